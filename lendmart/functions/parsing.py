@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from lendmart.functions.names import quoted
 
 
-def _without(name: str, unwanted: str) -> str:
-    # Most values are clean, and finding that out is cheaper than rebuilding them.
-    text = quoted(name)
-    return f"IF({text} RLIKE '{unwanted}', regexp_replace({text}, '{unwanted}', ''), {text})"
-
-
 def stripped_number(name: str) -> Column:
     """The double that is left when everything but ASCII digits, ``.`` and ``-`` is deleted.
 
     That rescues ``$1,200.50`` and ``23_``, but it is blind: ``1e5`` becomes 15 and ``(3.5)`` becomes 3.5.
     """
-    return F.expr(f"try_cast({_without(name, '[^0-9.-]')} AS DOUBLE)")
+    return F.expr(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS DOUBLE)")
 
 
 def stripped_integer(name: str) -> Column:
@@ -27,14 +21,18 @@ def stripped_integer(name: str) -> Column:
 
 def stripped_identifier(name: str) -> Column:
     """The ASCII digits and hyphens of an identity number, which may be none at all."""
-    return F.expr(_without(name, "[^0-9-]"))
+    return F.regexp_replace(quoted(name), "[^0-9-]", "")
 
 
 def plain_number(name: str, data_type: str = "double") -> Column:
     """A finite number written with digits and, at most, a sign, fraction, exponent and spaces around it."""
     text = quoted(name)
     number = f"try_cast(IF({text} RLIKE '[^ 0-9.eE+-]', NULL, {text}) AS {data_type})"
-    return F.expr(f"IF(abs({number}) < double('inf'), {number}, NULL)")
+    if data_type not in ("float", "double"):
+        return F.expr(number)
+    # The remainder by infinity keeps every finite number and makes NaN of an infinite one. A comparison would
+    # state the number twice, and for twenty columns that is more generated code than the JVM will compile.
+    return F.expr(f"nanvl(mod({number}, {data_type}('inf')), {data_type}(NULL))")
 
 
 def iso_date(name: str) -> Column:

@@ -7,8 +7,9 @@ joins the list.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from lendmart.jobs.feature_refresh import FEATURE_STORE, LAYERS, SILVER_CLICKSTREAM, SILVER_LOANS, SILVER_PROFILE
 from lendmart.jobs.silver_merges import merge_clicks, merge_loans
 from lendmart.operators.changes import changed_rows, upsert
+from lendmart.operators.columns import select_columns
 from lendmart.operators.rows import stamp, union_all
 from lendmart.plans import features, silver
 from lendmart.runtime import concurrently, materialize, small_frame
@@ -32,7 +34,7 @@ from lendmart.sources.feeds import (
     LOAN_DAY,
     Feed,
 )
-from lendmart.sources.merged import MergedTable
+from lendmart.sources.merged import MergedTable, months_of, snapshot_month
 from lendmart.sources.tables import BatchLog
 
 log = logging.getLogger(__name__)
@@ -88,34 +90,31 @@ def apply_batch(mart: IncrementalMart, batch_id: int, rows: Mapping[Feed, DataFr
     new = dict(zip(FEEDS, concurrently(mart.spark, [partial(land, feed) for feed in FEEDS])))
     previous = silver.Repairs(*mart.repairs.batch(done[-1]).read().first()) if done else None
     merges = [
-        partial(_merge_profile, mart, new, previous),
+        partial(_update_profile, mart, new, previous),
         partial(merge_loans, mart.table(SILVER_LOANS), new[LEDGER]),
         partial(merge_clicks, mart.table(SILVER_CLICKSTREAM), new[CLICKSTREAM]),
     ]
     repairs, profile_keys = concurrently(mart.spark, merges)[0]
 
-    if previous is None:
-        changes = _features(mart).withColumn("change_type", F.lit("inserted"))
+    if done:
+        touched = (profile_keys, silver.typed_loans(new[LEDGER]), silver.typed_clicks(new[CLICKSTREAM]))
+        months = _update_features(mart, batch_id, _keys(touched))
     else:
-        touched = [profile_keys, _keys(silver.typed_loans(new[LEDGER])), _keys(silver.typed_clicks(new[CLICKSTREAM]))]
-        stale = union_all(touched).groupBy("customer_id").agg(F.min("snapshot_date").alias("stale_from"))
-        changes = changed_rows(mart.table(FEATURE_STORE).read(), _features(mart, materialize(stale)), LOAN_DAY)
-    numbered = materialize(changes.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint")))
-    months = mart.table(FEATURE_STORE).merge(numbered, partial(upsert, key=LOAN_DAY))
+        months = _build_features(mart, batch_id)
     log.info("batch %d changed features in %d months", batch_id, len(months))
 
     mart.repairs.write(small_frame(mart.spark, [repairs], silver.REPAIRS_SCHEMA), batch_id)
     return True
 
 
-def _keys(typed: DataFrame) -> DataFrame:
-    return silver.keyed(typed).select(*CUSTOMER_DAY)
+def _keys(typed: Iterable[DataFrame]) -> DataFrame:
+    return silver.keyed(union_all(rows.select(*CUSTOMER_DAY) for rows in typed))
 
 
-def _merge_profile(
+def _update_profile(
     mart: IncrementalMart, new: Mapping[Feed, DataFrame], previous: silver.Repairs | None
 ) -> tuple[silver.Repairs, DataFrame]:
-    """Refit the repairs and rebuild the profile rows that may differ. Returns the repairs and those keys."""
+    """Refit the repairs and rebuild the months whose rows may differ. Returns the repairs and those rows' keys."""
     attributes = silver.typed_attributes(mart.bronze(ATTRIBUTES).read())
     financials = silver.typed_financials(mart.bronze(FINANCIALS).read())
     repairs = silver.fit_repairs(attributes, financials)
@@ -127,20 +126,36 @@ def _merge_profile(
     if previous not in (None, repairs):
         touched.append(attributes.where(differ(previous.attribute_columns(), repairs.attribute_columns())))
         touched.append(financials.where(differ(previous.financial_columns(), repairs.financial_columns())))
-    keys = union_all(map(_keys, touched)).distinct()
-    if previous is not None:
-        keys = materialize(keys)
-        attributes, financials = (side.join(keys, list(CUSTOMER_DAY), "semi") for side in (attributes, financials))
-    profile = materialize(silver.silver_profile(attributes, financials, repairs))
-    mart.table(SILVER_PROFILE).merge(profile, partial(upsert, key=CUSTOMER_DAY))
+    keys = _keys(touched)
+    in_touched_month = snapshot_month().isin(months_of(keys))
+    profile = silver.silver_profile(attributes.where(in_touched_month), financials.where(in_touched_month), repairs)
+    mart.table(SILVER_PROFILE).replace_months(profile)
     return repairs, keys
 
 
-def _features(mart: IncrementalMart, stale: DataFrame | None = None) -> DataFrame:
-    """The feature rows of the ``stale`` customers from their ``stale_from`` date on, or else all of them."""
-    loans, profile, clicks = (mart.table(name).read() for name in (SILVER_LOANS, SILVER_PROFILE, SILVER_CLICKSTREAM))
-    if stale is None:
-        return features.feature_store(loans, profile, clicks)
-    rows = loans.join(stale, "customer_id").where("snapshot_date >= stale_from").drop("stale_from")
-    histories = (loans.select(*CUSTOMER_DAY).distinct(), profile, clicks)
-    return features.feature_store(*(df.join(stale, "customer_id", "semi") for df in histories), rows=rows)
+def _silver_tables(mart: IncrementalMart) -> list[DataFrame]:
+    return [mart.table(name).read() for name in (SILVER_LOANS, SILVER_PROFILE, SILVER_CLICKSTREAM)]
+
+
+def _numbered(changes: DataFrame, batch_id: int) -> DataFrame:
+    return changes.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint"))
+
+
+def _build_features(mart: IncrementalMart, batch_id: int) -> list[date]:
+    rows = features.feature_store(*_silver_tables(mart)).withColumn("change_type", F.lit("inserted"))
+    return mart.table(FEATURE_STORE).replace_months(_numbered(rows, batch_id))
+
+
+def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -> list[date]:
+    """Rebuild each touched customer's rows from the first touched date on, and merge those that differ."""
+    stale = materialize(touched.groupBy("customer_id").agg(F.min("snapshot_date").alias("stale_from")))
+
+    def stale_rows(rows: DataFrame) -> DataFrame:
+        return select_columns(rows.join(stale, "customer_id").where("snapshot_date >= stale_from"), rows.columns)
+
+    loans, profile, clicks = _silver_tables(mart)
+    histories = (rows.join(stale, "customer_id", "semi") for rows in (loans, profile, clicks))
+    rebuilt = features.feature_store(*histories, rows=stale_rows(loans))
+    store = mart.table(FEATURE_STORE)
+    changes = materialize(_numbered(changed_rows(stale_rows(store.read()), rebuilt, LOAN_DAY), batch_id))
+    return store.merge(changes, partial(upsert, key=LOAN_DAY))

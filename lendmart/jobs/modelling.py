@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.jobs.feature_refresh import FEATURE_STORE, FeatureMart
@@ -13,6 +13,7 @@ from lendmart.model.logistic import BASELINE, FitSettings, LabelCounts, Logistic
 from lendmart.model.validation import random_holdout
 from lendmart.policy import LabelDefinition
 from lendmart.runtime import materialize
+from lendmart.sources import files
 from lendmart.sources.feeds import LOAN
 from lendmart.sources.tables import ParquetTable
 
@@ -48,6 +49,11 @@ def train(
     return model
 
 
+def model_table(spark: SparkSession, root: str, definition: LabelDefinition, name: str) -> ParquetTable:
+    """Where a mart keeps the ``coefficients`` or the ``scores`` of the model for a label definition."""
+    return ParquetTable(spark, files.join(root, "models", definition.tag, f"{name}.parquet"))
+
+
 def store_model(model: LogisticModel, table: ParquetTable) -> None:
     table.replace(model.to_table(table.spark))
 
@@ -56,9 +62,9 @@ def load_model(table: ParquetTable) -> LogisticModel:
     return LogisticModel.from_table(table.read())
 
 
-def score_book(openings: DataFrame, model_table: ParquetTable, scores: ParquetTable) -> int:
+def score_book(openings: DataFrame, coefficients: ParquetTable, scores: ParquetTable) -> int:
     """Store a score for each loan's opening feature row. Returns the loans skipped for null features."""
-    model = load_model(model_table)
+    model = load_model(coefficients)
     scored = model.score(openings).select(
         *LOAN,
         F.col("snapshot_date").alias("feature_date"),
@@ -72,6 +78,10 @@ def score_book(openings: DataFrame, model_table: ParquetTable, scores: ParquetTa
     return skipped
 
 
+def stored_examples(features: FeatureMart, labels: LabelMart, definition: LabelDefinition) -> DataFrame:
+    return training_set(features.table(FEATURE_STORE).read(), labels.labels(definition).read())
+
+
 def check_model(features: FeatureMart, labels: LabelMart, definition: LabelDefinition) -> DataFrame:
     """Train and test the baseline model on the stored features and labels, as a check on both."""
-    return random_holdout(training_set(features.table(FEATURE_STORE).read(), labels.labels(definition).read()))
+    return random_holdout(stored_examples(features, labels, definition))

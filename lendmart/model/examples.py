@@ -37,10 +37,11 @@ def labelled_openings(loan_rows: DataFrame, labels: DataFrame) -> DataFrame:
     return opening_rows(loan_rows).join(loan_labels(labels), list(LOAN)).where("snapshot_date < label_date")
 
 
-def label_date_rows(loan_rows: DataFrame, examples: DataFrame) -> DataFrame:
-    """The loan rows dated on each example's ``label_date``, with its ``label``."""
-    labelled = examples.selectExpr(*LOAN, "label_date AS snapshot_date", "label")
-    return loan_rows.join(labelled, list(LOAN_DAY))
+def first_and_label_rows(loans: DataFrame, labels: DataFrame) -> DataFrame:
+    """Two silver rows of each example, its first and that of its ``label_date``, both with the ``label``."""
+    examples = labelled_openings(loans.select(*LOAN_DAY), labels)
+    days = examples.withColumn("snapshot_date", F.explode(F.array("snapshot_date", "label_date")))
+    return loans.join(days, list(LOAN_DAY))
 
 
 def training_columns(labelled: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Logistic regression: fitted by MLlib, kept as a table of coefficients, and scored as a SQL expression."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,6 +15,9 @@ from lendmart.runtime import small_frame
 
 DECISION_THRESHOLD = 0.5
 
+# Every iteration starts a task per partition, which for fewer rows than this takes longer than the arithmetic.
+_MIN_ROWS_PER_TASK = 50_000
+
 _TABLE_SCHEMA = "position int, term string, coefficient double, examples bigint, converged boolean"
 
 
@@ -87,7 +91,8 @@ def fit(assembled: DataFrame, features: Sequence[str], counts: LabelCounts, sett
     if not counts.has_both_labels:
         return LogisticModel(tuple(features), None, counts.rows, converged=False)
     learner = LogisticRegression(maxIter=settings.max_iterations, tol=settings.tolerance, regParam=settings.penalty)
-    fitted = learner.fit(assembled.select("label", array_to_vector("features").alias("features")))
+    rows = assembled.coalesce(math.ceil(counts.rows / _MIN_ROWS_PER_TASK))
+    fitted = learner.fit(rows.select("label", array_to_vector("features").alias("features")))
     weights = (fitted.intercept, *fitted.coefficients.toArray().tolist())
     converged = fitted.summary.totalIterations < settings.max_iterations
     return LogisticModel(tuple(features), weights, counts.rows, converged)

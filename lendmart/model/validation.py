@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from lendmart.functions.dates import OUT_OF_TIME, TRAIN, temporal_split
 from lendmart.model.examples import SEED, feature_names, feature_vector, train_or_test
 from lendmart.model.logistic import BASELINE, FitSettings, LabelCounts, LogisticModel, fit, with_scores
+from lendmart.operators.columns import numeric_columns
 from lendmart.operators.roc import auc_verdict, exact_auc
 from lendmart.operators.splits import random_fold
 from lendmart.policy import OUT_OF_TIME_START
 from lendmart.runtime import concurrently, materialize, small_frame
-from lendmart.sources.feeds import LOAN
+from lendmart.sources.feeds import LOAN, LOAN_DAY
 
 log = logging.getLogger(__name__)
 
@@ -153,24 +154,24 @@ def cross_validate(
     return small_frame(examples.sparkSession, rows, "penalty double, examples bigint, mean_auc double, chosen boolean")
 
 
-def leakage_probe(at_opening: DataFrame, at_label_date: DataFrame, seed: int = SEED) -> DataFrame:
-    """The test AUC from honest features, beside that from all numbers of the label date's own row.
+def leakage_probe(first_and_label_rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """The test AUC from a loan's opening features, beside that from all numbers of its label date's row.
 
     Both models get the same loans, those complete in both sets, and the same split.
     """
-    spark = at_opening.sparkSession
-    names = {
-        "at_opening": feature_names(at_opening),
-        "at_label_date": feature_names(at_label_date, with_repayment=True),
-    }
-    early, late = (
-        rows.select(*LOAN, "label", feature_vector(features).alias(feature_set))
-        for rows, (feature_set, features) in zip((at_opening, at_label_date), names.items())
-    )
-    both = materialize(early.join(late, [*LOAN, "label"])).dropna()
+    spark = first_and_label_rows.sparkSession
+    stored = materialize(first_and_label_rows.select(*LOAN_DAY, "label_date", *numeric_columns(first_and_label_rows)))
+    names = {"at_opening": feature_names(stored), "at_label_date": feature_names(stored, with_repayment=True)}
+
+    def vectors(feature_set: str, dated: str) -> DataFrame:
+        return stored.where(dated).select(*LOAN, "label", feature_vector(names[feature_set]).alias(feature_set))
+
+    early = vectors("at_opening", "snapshot_date < label_date")
+    both = early.join(vectors("at_label_date", "snapshot_date = label_date"), [*LOAN, "label"])
+    complete = materialize(both).dropna()
 
     def probe(feature_set: str) -> tuple:
-        split = PartedExamples(both, train_or_test(seed), names[feature_set], vector=F.col(feature_set))
+        split = PartedExamples(complete, train_or_test(seed), names[feature_set], vector=F.col(feature_set))
         return feature_set, split.counts(*split.parts).rows, _test_auc(split)
 
     rows = concurrently(spark, [partial(probe, feature_set) for feature_set in names])

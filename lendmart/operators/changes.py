@@ -26,7 +26,8 @@ def _same_value(name: str, data_type: str) -> str:
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of ``after`` that are new or differ, with a ``change_type`` of ``inserted`` or ``updated``."""
     checks = ", ".join(_same_value(name, data_type) for name, data_type in after.dtypes)
-    old = before.withColumn("_known", F.lit(True)).alias("old")
+    added = {name: F.lit(None).cast(data_type) for name, data_type in after.dtypes if name not in before.columns}
+    old = before.withColumns({"_known": F.lit(True), **added}).alias("old")
     return (
         after.alias("new")
         .join(old, _same_key(key), "left")
@@ -37,4 +38,5 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, and the stored rows whose keys are not among them."""
-    return stored.alias("old").join(rows.alias("new"), _same_key(key), "anti").unionByName(rows)
+    kept = stored.alias("old").join(rows.alias("new"), _same_key(key), "anti")
+    return rows.unionByName(kept, allowMissingColumns=True)

@@ -13,7 +13,7 @@ def running_totals(df: DataFrame, by: Sequence[str], order: str, counts: Sequenc
 
     ``df`` has one row per group and ``order`` value, and no null in ``by``. A window would sort each group
     in one task. Here the rows are cut into ordered slices of similar size, every slice is summed on its
-    own, and only the slices' totals meet. The slices are checkpointed, since their bounds are sampled and
+    own, and only the slices' totals meet. The slices are stored, since their bounds are sampled and
     both passes must see the same ones.
     """
     sliced = materialize(df.repartitionByRange(*by, order).withColumn("_slice", F.spark_partition_id()))

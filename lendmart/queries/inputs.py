@@ -41,10 +41,13 @@ class FeedFolder:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._tables: dict[Feed, DataFrame] = {}
 
     def raw(self, feed: Feed) -> DataFrame:
         """A feed's rows with their delivery times."""
-        return self.spark.read.parquet(feed.path(self.data_dir))
+        if feed not in self._tables:
+            self._tables[feed] = self.spark.read.parquet(feed.path(self.data_dir))
+        return self._tables[feed]
 
     def text(self, feed: Feed) -> DataFrame:
         """A feed's rows as the sender wrote them."""

@@ -33,10 +33,6 @@ def stored_scorecard(folder: FeedFolder) -> ParquetTable:
     return _stored(folder, modelling.train(known, SCORECARD_FEATURES, TO_CONVERGENCE))
 
 
-def _label_date_features(folder: FeedFolder) -> DataFrame:
-    return folder.with_features(examples.label_date_rows(folder.loans, folder.example_keys))
-
-
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's label with the features of its first snapshot, without those that reveal the outcome."""
     return pack_clicks(FeedFolder(spark, data_dir).examples)
@@ -77,7 +73,9 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store columns that give the label away when both are taken from the same date."""
-    return examples.leakage_screen(_label_date_features(FeedFolder(spark, data_dir)))
+    folder = FeedFolder(spark, data_dir)
+    rows = examples.first_and_label_rows(folder.loans, folder.labels).where("snapshot_date = label_date")
+    return examples.leakage_screen(folder.with_features(rows))
 
 
 def model_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +128,7 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better the model looks when it is given the label date's row instead of the opening one."""
     folder = FeedFolder(spark, data_dir)
-    return validation.leakage_probe(folder.examples, _label_date_features(folder))
+    return validation.leakage_probe(folder.with_features(examples.first_and_label_rows(folder.loans, folder.labels)))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # Local files are cheap to open and list, so small ones are still split and no job lists them.
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Many short tasks would each claim and clear a page of up to 64 MB.
+        "spark.buffer.pageSize": "2m",
+        # Keep generated code, and the JVM's compilation of it, from one stage and query to the next.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Recording the Python call site of every expression takes longer than building it.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,15 @@ from lendmart.sources import files
 _MONTH = "snapshot_month"
 
 
+def snapshot_month() -> Column:
+    return F.trunc("snapshot_date", "month")
+
+
+def months_of(rows: DataFrame) -> list[date]:
+    """The first days of the months in which the rows lie. The calendar bounds their number."""
+    return sorted(row[0] for row in rows.select(snapshot_month()).distinct().collect())
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -52,22 +61,24 @@ class MergedTable:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
         """Replace the months that ``batch`` touches with ``combine(their stored rows, batch)``.
 
-        ``combine`` decides which row a key keeps; it must not drop keys. The batch is read twice.
-        Returns those months.
+        ``combine`` decides which row a key keeps. The batch is read twice. Returns those months.
         """
-        month = F.trunc("snapshot_date", "month")
-        months = sorted(batch.agg(F.collect_set(month)).first()[0])
-        previous = self._current() or _Version(0, batch.schema.jsonValue(), {})
-        if previous.number and not months:
-            return months
-
-        merged = combine(self._read(previous, months), batch)
+        if not self.exists():
+            return self.replace_months(combine(batch.limit(0), batch))
+        months = months_of(batch)
+        return months and self.replace_months(combine(self.read(months), batch))
+
+    def replace_months(self, rows: DataFrame) -> list[date]:
+        """Publish ``rows`` in place of all stored rows of the months in which they lie, and return those."""
+        previous = self._current() or _Version(0, {}, {})
         target = f"merge-{previous.number + 1}-{uuid.uuid4().hex}"
-        by_month = merged.withColumn(_MONTH, month).hint("rebalance", _MONTH)
+        by_month = rows.withColumn(_MONTH, snapshot_month()).hint("rebalance", _MONTH)
         by_month.write.partitionBy(_MONTH).parquet(files.join(self.path, target))
 
-        folders = previous.folders | {str(first): f"{target}/{_MONTH}={first}" for first in months}
-        version = _Version(previous.number + 1, merged.schema.toNullable().jsonValue(), folders)
+        written = files.glob(self.spark, files.join(self.path, target, f"{_MONTH}=*"))
+        months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in written]
+        folders = previous.folders | {str(month): f"{target}/{_MONTH}={month}" for month in months}
+        version = _Version(previous.number + 1, rows.schema.toNullable().jsonValue(), folders)
         files.publish_text(
             self.spark,
             json.dumps(asdict(version)),

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendmart.jobs.silver_merges import merge_latest
-from lendmart.operators.changes import upsert
 from lendmart.operators.rows import union_all
-from lendmart.operators.temporal import timeline
 from lendmart.plans import anomalies, silver
-from lendmart.runtime import concurrently, materialize
+from lendmart.runtime import concurrently
 from lendmart.sources import files
 from lendmart.sources.feeds import CUSTOMER_DAY, DELIVERED_AT
 from lendmart.sources.merged import MergedTable
@@ -42,18 +40,15 @@ def join_profiles(attributes: DataFrame, financials: DataFrame, tables: ProfileT
     """Keep one unrepaired profile per customer and date, from each side's latest delivery.
 
     A stream-to-stream join could neither wait without limit nor take a joined row back when one of its
-    sides is corrected, so each side is merged into a table and the batch's keys are joined from those.
+    sides is corrected, so each side is merged into a table and the batch's months are joined from those.
     """
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in _SIDES}
         merges = [partial(merge_latest, tables.side(name), rows, CUSTOMER_DAY) for name, rows in arrived.items()]
         months = set().union(*concurrently(tables.spark, merges))
-        keys = timeline(arrived.values(), CUSTOMER_DAY)
-        sides = (
-            tables.side(name).read(months).drop(DELIVERED_AT).join(keys, list(CUSTOMER_DAY), "semi") for name in _SIDES
-        )
-        tables.profiles.merge(materialize(silver.join_profile(*sides)), partial(upsert, key=CUSTOMER_DAY))
+        sides = (tables.side(name).read(months).drop(DELIVERED_AT) for name in _SIDES)
+        tables.profiles.replace_months(silver.join_profile(*sides))
 
     typed = (
         silver.typed_attributes(attributes, keep=[DELIVERED_AT]).withColumn("age", F.col("age").cast("double")),

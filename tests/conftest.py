@@ -7,7 +7,7 @@ from lendmart.session import local_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "6g"}
+    settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
     session = local_session(cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
