@@ -1,4 +1,9 @@
-"""Typed values from text columns. Unreadable text gives null, whether or not ANSI mode is on."""
+"""Typed values from text columns. Unreadable text gives null, whether or not ANSI mode is on.
+
+Spark puts the parsing of all of a feed's columns into one generated method, and the JVM does not compile
+methods beyond 8,000 bytes, which makes a scan three times slower. The expressions here are chosen to
+generate little code: ``regexp_replace``, or stating a number twice, would take a feed over that limit.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,7 +16,9 @@ def stripped_number(name: str) -> Column:
 
     That rescues ``$1,200.50`` and ``23_``, but it is blind: ``1e5`` becomes 15 and ``(3.5)`` becomes 3.5.
     """
-    return F.expr(f"try_cast(regexp_replace({quoted(name)}, '[^0-9.-]', '') AS DOUBLE)")
+    text, junk = quoted(name), "'[^0-9.-]'"
+    # Most values are clean, and finding that out is cheaper than rebuilding them.
+    return F.expr(f"try_cast(IF({text} RLIKE {junk}, concat_ws('', split({text}, {junk})), {text}) AS DOUBLE)")
 
 
 def stripped_integer(name: str) -> Column:
@@ -30,8 +37,7 @@ def plain_number(name: str, data_type: str = "double") -> Column:
     number = f"try_cast(IF({text} RLIKE '[^ 0-9.eE+-]', NULL, {text}) AS {data_type})"
     if data_type not in ("float", "double"):
         return F.expr(number)
-    # The remainder by infinity keeps every finite number and makes NaN of an infinite one. A comparison would
-    # state the number twice, and for twenty columns that is more generated code than the JVM will compile.
+    # The remainder by infinity keeps every finite number and makes NaN of an infinite one.
     return F.expr(f"nanvl(mod({number}, {data_type}('inf')), {data_type}(NULL))")
 
 

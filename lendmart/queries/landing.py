@@ -7,6 +7,7 @@ from lendmart.jobs.feature_refresh import FEATURE_STORE, FeatureMart
 from lendmart.plans import landing_checks
 from lendmart.plans.features import pack_clicks
 from lendmart.queries.inputs import FeedFolder
+from lendmart.runtime import small_frame
 from lendmart.sources import files, landing
 from lendmart.sources.feeds import FEEDS
 
@@ -37,9 +38,14 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature store built from the branch files. Their unknown loan and profile columns are in it."""
+    """The feature store built from the branch files. Their unknown loan and profile columns are in it.
+
+    It has no rows if some feed has no usable file.
+    """
     folder = FeedFolder(spark, data_dir)
     path = _restored_files(folder)
     mart = FeatureMart(spark, folder.scratch("mart"))
     refresh_from_branches(mart, {feed.name: files.join(path, f"feed={feed.name}") for feed in FEEDS})
+    if not mart.table(FEATURE_STORE).exists():
+        return small_frame(spark, [], "loan_id string, customer_id string, snapshot_date date")
     return pack_clicks(mart.table(FEATURE_STORE).read())

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, text_array
-from lendmart.runtime import materialize
+from lendmart.runtime import materialize, small_frame
+from lendmart.sources import files
 
 # A table of landed lines has these two columns, `line_no` and `line_text`.
 FILE = ("feed", "file_name")
@@ -71,6 +72,8 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_P
 def read_headers(spark: SparkSession, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
     """One row per file that has a header: ``file_path``, ``header`` and the named partition folders."""
     schema = ", ".join(f"{name} string" for name in ("value", *folder_columns))
+    if not files.exists(spark, files.join(path, *(f"{name}=*" for name in folder_columns))):
+        return small_frame(spark, [], f"file_path string, {schema}, header array<string>").drop("value")
     # A task reads its piece of a file in order, so this orders the lines of each file.
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     lines = spark.read.schema(schema).text(path).select("*", "_metadata.file_path", position.alias("position"))

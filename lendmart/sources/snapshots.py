@@ -42,6 +42,8 @@ class SnapshotTable:
 
     def read(self, dates: Collection[date | str] | None = None) -> DataFrame:
         """The rows of ``dates``. The files of other dates are not even listed."""
+        if dates is not None and self._is_streamed():
+            return on_dates(self.read(), dates)
         if dates is None:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
@@ -57,6 +59,8 @@ class SnapshotTable:
 
         A date for which it has none is emptied, and other dates' files are left alone.
         """
+        if self._is_streamed():
+            raise ValueError(f"{self.path} belongs to a streaming job, whose log would not list the new files")
         rows = on_dates(df, dates).select(self._columns())
         rows = rows.withColumn(self._partition_column, F.col("snapshot_date").try_cast("date"))
         written = Observation()
@@ -71,6 +75,10 @@ class SnapshotTable:
             self._empty(set(map(as_date, dates)).difference(written.get["dates"]))
         return written.get["rows"]
 
+    def _is_streamed(self) -> bool:
+        """Whether a file sink appends to the table. Only its log then tells committed files from abandoned ones."""
+        return files.exists(self.spark, files.join(self.path, "_spark_metadata"))
+
     def _empty(self, dates: set[date]) -> None:
         """A dynamic overwrite passes over dates without rows, which would keep their old ones."""
         for day in dates and dates & self.dates():

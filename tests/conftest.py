@@ -3,6 +3,7 @@ import os
 import pytest
 
 from lendmart.session import local_session
+from tests.odd_feeds import write_feeds
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +26,16 @@ def large_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def odd_data_dir(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("odd_feeds"))
+
+
+@pytest.fixture(scope="session")
+def empty_data_dir(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("empty_feeds"), empty=True)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.runtime import small_frame
-from lendmart.sources.feeds import FEEDS, Feed
+from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER, Feed
 
 day = date.fromisoformat
 
@@ -23,6 +23,24 @@ def feed_rows(spark: SparkSession, feed: Feed, *rows: dict) -> DataFrame:
     return small_frame(spark, values, f"{feed.text_schema}, delivered_at timestamp_ntz")
 
 
+def write_sources(folder: Path) -> dict[str, str]:
+    """One folder of CSV per feed, about one made-up customer whose loan defaults in its sixth month."""
+    contents = {
+        LEDGER: [
+            ",".join(LEDGER.columns),
+            "L1,c1,2024-01-01,12,0,1200,0,0,0,1200,2024-01-01",
+            "L1,c1,2024-01-01,12,6,1200,100,0,100,700,2024-07-01",
+        ],
+        ATTRIBUTES: ["Customer_ID,Age,SSN,snapshot_date", "c1,40,000-00-0001,2024-01-01"],
+        FINANCIALS: ["Customer_ID,Annual_Income,Num_of_Loan,snapshot_date", 'c1,"$52,000.00",2,2024-01-01'],
+        CLICKSTREAM: [",".join(CLICKSTREAM.columns), "c1,2024-01-01,5"],
+    }
+    for feed, lines in contents.items():
+        (folder / feed.name).mkdir()
+        (folder / feed.name / "main.csv").write_text("\n".join(lines))
+    return {feed.name: str(folder / feed.name) for feed in contents}
+
+
 def _order(value):
     if isinstance(value, (list, tuple)):
         return 0, [_order(item) for item in value]
@@ -73,7 +91,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         for table in (actual, expected)
     )
     for got, wanted in zip(actual_rows, expected_rows):
-        assert got == wanted or _same(got, wanted), f"got {got}, wanted {wanted}"
+        if got != wanted:
+            cells = zip(actual.column_names, got, wanted)
+            differing = {name: (one, other) for name, one, other in cells if not _same(one, other)}
+            assert not differing, f"(got, wanted) {differing} in the row {got}"
 
 
 def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:

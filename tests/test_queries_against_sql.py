@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns the same rows as that SQL does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lendmart.queries import (
@@ -130,6 +132,21 @@ EXPECTED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, odd_data_dir):
+    """The selected comparisons, run four at a time, since on small feeds a query mostly waits for its stages."""
+    folders = {"typical": data_dir, "odd": odd_data_dir}
+
+    def compare(query, feeds):
+        assert_matches_sql(query(spark, folders[feeds]), EXPECTED[query], folders[feeds])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["query"], case["feeds"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("feeds", ["typical", "odd"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+def test_query_matches_its_sql(comparisons, query, feeds):
+    comparisons[query, feeds].result()
