@@ -13,7 +13,7 @@ from lendmart.jobs.branch_refresh import refresh_from_branches
 from lendmart.jobs.feature_refresh import FEATURE_STORE, STAGES, FeatureMart, TableStatus
 from lendmart.jobs.incremental_refresh import IncrementalMart, apply_batch
 from lendmart.jobs.label_runs import LabelMart
-from lendmart.model.examples import opening_rows
+from lendmart.model.examples import opening_features
 from lendmart.operators.profiling import profile
 from lendmart.policy import LabelDefinition
 from lendmart.session import local_session
@@ -84,7 +84,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Score every loan in the feature store with the stored model."""
-    openings = opening_rows(FeatureMart(spark, options.root).table(FEATURE_STORE).read())
+    openings = opening_features(FeatureMart(spark, options.root).table(FEATURE_STORE).read())
     modelling.score_book(openings, _model_table(spark, options, "coefficients"), _model_table(spark, options, "scores"))
 
 

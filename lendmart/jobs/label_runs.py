@@ -64,7 +64,7 @@ def extract_ledger(mart: LabelMart, ledger: DataFrame, dates: Dates = None) -> i
 
 def build_snapshots(mart: LabelMart, dates: Dates = None) -> int:
     """Silver: type the dates' extracts and add the arrears."""
-    return _replace(mart.snapshots, ledger_snapshots(mart.extracts.read(dates)), dates)
+    return _replace(mart.snapshots, ledger_snapshots(mart.extracts.read(dates)), dates, rebalance=False)
 
 
 def build_labels(mart: LabelMart, definition: LabelDefinition, dates: Dates = None) -> int:
@@ -161,7 +161,7 @@ def catch_up(mart: LabelMart, ledger: DataFrame, arrived: DataFrame, definition:
     )
 
 
-def _replace(table: SnapshotTable, rows: DataFrame, dates: Dates) -> int:
-    row_count = table.replace(rows, dates)
+def _replace(table: SnapshotTable, rows: DataFrame, dates: Dates, rebalance: bool = True) -> int:
+    row_count = table.replace(rows, dates, rebalance)
     log.info("%d rows stored in %s for %s dates", row_count, table.path, "all" if dates is None else len(dates))
     return row_count

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.operators.rows import union_tagged
+from lendmart.plans import silver
 from lendmart.plans.audits import dropped_rows, reconciliation
 from lendmart.runtime import concurrently
-from lendmart.sources.feeds import Feed
+from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, LEDGER, Feed
 from lendmart.sources.tables import ParquetTable
 
 
@@ -17,11 +18,20 @@ def quarantine_dropped_rows(spark: SparkSession, bronze: Mapping[Feed, DataFrame
 
     Identical rows that were dropped for the same ``reason`` are stored once, with their number of ``copies``.
     """
-
-    def store(feed: Feed, rows: DataFrame) -> tuple[str, DataFrame]:
+    attributes, financials = bronze[ATTRIBUTES], bronze[FINANCIALS]
+    repairs = silver.fit_repairs(silver.typed_attributes(attributes), silver.typed_financials(financials))
+    to_silver = {
+        LEDGER: silver.silver_loans,
+        ATTRIBUTES: lambda rows: silver.repaired_attributes(silver.typed_attributes(rows), repairs),
+        FINANCIALS: lambda rows: silver.repaired_financials(silver.typed_financials(rows), repairs),
+        CLICKSTREAM: silver.silver_clicks,
+    }
+    partners = {ATTRIBUTES: financials, FINANCIALS: attributes}
+
+    def account_for(feed: Feed) -> tuple[str, DataFrame]:
         table = ParquetTable(spark, feed.path(folder))
-        table.replace(rows)
+        table.replace(dropped_rows(bronze[feed], feed, to_silver[feed], partners.get(feed)))
         return feed.name, reconciliation(bronze[feed], table.read())
 
-    accounts = concurrently(spark, [partial(store, *dropped) for dropped in dropped_rows(bronze).items()])
+    accounts = concurrently(spark, [partial(account_for, feed) for feed in to_silver])
     return union_tagged(dict(accounts), "source_table")

@@ -11,6 +11,7 @@ from lendmart.operators.dedup import keep_lowest
 from lendmart.operators.roc import LEAKAGE_AUC, approx_auc, exact_auc
 from lendmart.operators.rows import drop_null_keys, one_row_each
 from lendmart.operators.splits import random_split
+from lendmart.operators.temporal import first_values
 from lendmart.plans.labels import loan_labels
 from lendmart.sources.feeds import LOAN, LOAN_DAY
 
@@ -28,19 +29,29 @@ def feature_names(df: DataFrame, with_repayment: bool = False) -> list[str]:
 
 
 def opening_rows(loan_rows: DataFrame) -> DataFrame:
-    """Each identified loan's earliest row. Among repeats on that date it is the one that silver keeps."""
+    """Each identified loan's earliest ledger row. Among repeats on that date it is the one that silver keeps."""
     return keep_lowest(drop_null_keys(loan_rows, LOAN), LOAN, first_by=F.col("snapshot_date"))
 
 
-def labelled_openings(loan_rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The opening rows with ``label_date`` and ``label``, of the loans that opened before that date."""
-    return opening_rows(loan_rows).join(loan_labels(labels), list(LOAN)).where("snapshot_date < label_date")
+def opening_features(features: DataFrame) -> DataFrame:
+    """Each identified loan's earliest date in a feature store, and its features on that date."""
+    numbers = select_columns(drop_null_keys(features, LOAN), (*LOAN_DAY, *feature_names(features)))
+    return first_values(numbers, LOAN, "snapshot_date")
+
+
+def with_labels(openings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add ``label_date`` and ``label`` to one row per loan, keeping the loans whose row is dated earlier."""
+    return openings.join(loan_labels(labels), list(LOAN)).where("snapshot_date < label_date")
+
+
+def example_keys(loan_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """The loans that make examples, with their opening ``snapshot_date`` and their label."""
+    return with_labels(opening_features(loan_rows.select(*LOAN_DAY)), labels)
 
 
 def first_and_label_rows(loans: DataFrame, labels: DataFrame) -> DataFrame:
     """Two silver rows of each example, its first and that of its ``label_date``, both with the ``label``."""
-    examples = labelled_openings(loans.select(*LOAN_DAY), labels)
-    days = examples.withColumn("snapshot_date", F.explode(F.array("snapshot_date", "label_date")))
+    days = example_keys(loans, labels).withColumn("snapshot_date", F.explode(F.array("snapshot_date", "label_date")))
     return loans.join(days, list(LOAN_DAY))
 
 
@@ -52,8 +63,7 @@ def training_columns(labelled: DataFrame) -> DataFrame:
 
 def training_set(features: DataFrame, labels: DataFrame) -> DataFrame:
     """One example per loan, from a feature store and a label store."""
-    numbers = select_columns(features, (*LOAN_DAY, *feature_names(features)))
-    return training_columns(labelled_openings(numbers, labels))
+    return training_columns(with_labels(opening_features(features), labels))
 
 
 def feature_vector(names: Sequence[str]) -> Column:

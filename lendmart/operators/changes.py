@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
+from lendmart.operators.dedup import same_key
 
 # Doubles this close, relative to the larger, count as equal: sums vary that much with their order.
 RELATIVE_TOLERANCE = 1e-9
 
 
-def _same_key(key: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, key)))
-
-
 def _same_value(name: str, data_type: str) -> str:
     old, new = f"old.{quoted(name)}", f"new.{quoted(name)}"
     if data_type != "double":
@@ -30,7 +27,7 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
     old = before.withColumns({"_known": F.lit(True), **added}).alias("old")
     return (
         after.alias("new")
-        .join(old, _same_key(key), "left")
+        .join(old, same_key(key, "old", "new"), "left")
         .where(f"_known IS NULL OR array_contains(array({checks}), false)")
         .selectExpr("new.*", "IF(_known, 'updated', 'inserted') AS change_type")
     )
@@ -38,5 +35,5 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, and the stored rows whose keys are not among them."""
-    kept = stored.alias("old").join(rows.alias("new"), _same_key(key), "anti")
+    kept = stored.alias("old").join(rows.alias("new"), same_key(key, "old", "new"), "anti")
     return rows.unionByName(kept, allowMissingColumns=True)

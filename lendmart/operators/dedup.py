@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
-from lendmart.operators.columns import other_columns, text_array
+from lendmart.operators.columns import other_columns, string_columns, text_array
+from lendmart.runtime import materialize
 
 
 def keep_lowest(df: DataFrame, key: Sequence[str], first_by: Column | None = None) -> DataFrame:
@@ -22,7 +23,9 @@ def keep_lowest(df: DataFrame, key: Sequence[str], first_by: Column | None = Non
     if first_by is not None:
         rows, order = df.withColumn("_first_by", first_by), ["_first_by", *values]
     ranked = ", ".join(f"{name} IS NULL AS _null_{number}, {name}" for number, name in enumerate(order))
-    lowest = rows.groupBy(*map(quoted, key)).agg(F.expr(f"min(struct({ranked})) AS _row"))
+    # Spark sorts by the key, and a leading date settles far more comparisons than the first bytes of an id.
+    text_last = sorted(key, key=set(string_columns(df)).__contains__)
+    lowest = rows.groupBy(*map(quoted, text_last)).agg(F.expr(f"min(struct({ranked})) AS _row"))
     return lowest.selectExpr(*(f"_row.{n}" if n in values else n for n in map(quoted, df.columns)))
 
 
@@ -32,10 +35,28 @@ def keep_latest(df: DataFrame, key: Sequence[str], on: str) -> DataFrame:
     return keep_lowest(df, key, first_by=origin - F.col(quoted(on)))
 
 
+def same_key(key: Sequence[str], left: str, right: str) -> Column:
+    """A join condition between two aliased tables under which null equals null."""
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in map(quoted, key)))
+
+
+def with_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is listed. The list is distinct, so adaptive execution can split a key with many rows."""
+    return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "semi")
+
+
+def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    return df.groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+
+
 def key_conflicts(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys whose rows disagree, with ``row_count``, ``version_count`` and ``differing_columns``."""
+    """The keys whose rows disagree, with ``row_count``, ``version_count`` and ``differing_columns``.
+
+    Most keys occur once, so they are counted first, and only the others' rows are compared.
+    """
     values = other_columns(df, key)
-    versions = df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
+    repeats = with_keys_in(df, materialize(repeated_keys(df, key)))
+    versions = repeats.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
     # Inside a struct, null is compared like any other value.
     differs = ", ".join(f"min(struct({n})) != max(struct({n}))" for n in map(quoted, values))
     per_key = versions.groupBy(*key).agg(

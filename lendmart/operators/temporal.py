@@ -43,6 +43,12 @@ def latest_values(history: DataFrame, by: str, on: str) -> DataFrame:
     return history.groupBy(by).agg(F.expr(f"struct({latest}) AS _latest")).select(by, "_latest.*")
 
 
+def first_values(history: DataFrame, by: Sequence[str], on: str) -> DataFrame:
+    """Each entity's earliest row. If its values are all numbers or dates, Spark finds it without sorting."""
+    first = ", ".join(f"min_by({n}, {quoted(on)}) AS {n}" for n in map(quoted, other_columns(history, by)))
+    return history.groupBy(*by).agg(F.expr(f"struct({first}) AS _first")).select(*by, "_first.*")
+
+
 def rolling_name(measure: str, statistic: str, days: int) -> str:
     return f"{measure}_{statistic}_{days}d"
 
@@ -60,12 +66,19 @@ def rolling(
     Nulls are ignored, and a window without values gives null. Other columns pass through.
     """
     frame = _trailing(by, on, days)
+    # Spark adds a window up afresh for every row, so the mean reuses the sum instead of forming its own.
+    totals = (
+        f"{total}({quoted(measure)}) OVER ({frame}) AS _{total}_{number}"
+        for number, measure in enumerate(measures)
+        for total in ("sum", "count")
+    )
+    formulas = {"sum": "_sum_{0}", "avg": "try_divide(_sum_{0}, _count_{0})"}
     rolled = (
-        f"{statistic}({quoted(measure)}) OVER ({frame}) AS {quoted(rolling_name(measure, statistic, days))}"
-        for measure in measures
+        f"{formulas[statistic].format(number)} AS {quoted(rolling_name(measure, statistic, days))}"
+        for number, measure in enumerate(measures)
         for statistic in statistics
     )
-    return history.selectExpr(*map(quoted, other_columns(history, measures)), *rolled)
+    return history.selectExpr("*", *totals).selectExpr(*map(quoted, other_columns(history, measures)), *rolled)
 
 
 def expiring_rolling(history: DataFrame, by: str, on: str, measures: Sequence[str], days: int) -> DataFrame:

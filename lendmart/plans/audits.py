@@ -1,6 +1,6 @@
 """Audits of what cleaning, deduplication and labelling do to the raw rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,20 +9,12 @@ from lendmart.functions.dates import month_number
 from lendmart.functions.names import quoted
 from lendmart.functions.parsing import iso_date, plain_number, stripped_number
 from lendmart.operators.columns import empty_to_null, melt
-from lendmart.operators.dedup import key_conflicts
+from lendmart.operators.dedup import key_conflicts, repeated_keys, with_keys_in
 from lendmart.operators.rows import drop_null_keys, one_row_each, union_all
 from lendmart.plans import silver
 from lendmart.policy import STANDARD_LABEL
-from lendmart.sources.feeds import (
-    ARRIVAL_COLUMNS,
-    ATTRIBUTES,
-    CLICKSTREAM,
-    CUSTOMER_DAY,
-    FINANCIALS,
-    LEDGER,
-    LOAN,
-    Feed,
-)
+from lendmart.runtime import materialize
+from lendmart.sources.feeds import ARRIVAL_COLUMNS, LOAN, Feed
 
 # Why a raw row does not reach silver.
 DROP_REASONS = ("bad_key", "repeat", "unmatched")
@@ -36,46 +28,36 @@ def conflicting_keys(bronze: DataFrame, feed: Feed) -> DataFrame:
     return key_conflicts(silver.keyed(rows), feed.key)
 
 
-def dropped_rows(bronze: Mapping[Feed, DataFrame]) -> dict[Feed, DataFrame]:
-    """For each of the four feeds, the raw rows that silver drops, with their ``reason`` and ``copies``."""
-    text = {feed: empty_to_null(df.drop(*ARRIVAL_COLUMNS)) for feed, df in bronze.items()}
-    # Silver passes unknown columns through, so each survivor can carry the text that it came from.
-    traced = {feed: df.selectExpr("*", "struct(*) AS _raw") for feed, df in text.items()}
-    attributes, financials = silver.typed_attributes(traced[ATTRIBUTES]), silver.typed_financials(traced[FINANCIALS])
-    repairs = silver.fit_repairs(attributes, financials)
-
-    def matched(survivors: DataFrame, other_side: DataFrame) -> DataFrame:
-        partners = silver.keyed(other_side).select(*CUSTOMER_DAY).distinct().withColumn("_kept", F.lit(True))
-        return survivors.join(partners, list(CUSTOMER_DAY), "left")
-
-    survivors = {
-        LEDGER: silver.silver_loans(traced[LEDGER]).withColumn("_kept", F.lit(True)),
-        ATTRIBUTES: matched(silver.repaired_attributes(attributes, repairs), financials),
-        FINANCIALS: matched(silver.repaired_financials(financials, repairs), attributes),
-        CLICKSTREAM: silver.silver_clicks(traced[CLICKSTREAM]).withColumn("_kept", F.lit(True)),
-    }
-    return {feed: _all_but_kept(text[feed], survivors[feed]) for feed in survivors}
-
-
-def _all_but_kept(text: DataFrame, survivors: DataFrame) -> DataFrame:
-    """Subtract the survivors by counting each distinct row. Numbering a key's rows would gather them all."""
-    tallied = union_all(
-        [
-            text.selectExpr("*", "1 AS _surplus", "0 AS _unmatched"),
-            survivors.selectExpr("_raw.*", "-1 AS _surplus", "IF(_kept, 0, 1) AS _unmatched"),
-        ]
-    )
-    names = [quoted(name) for name in text.columns]
+def dropped_rows(
+    bronze: DataFrame, feed: Feed, to_silver: Callable[[DataFrame], DataFrame], partner: DataFrame | None = None
+) -> DataFrame:
+    """The raw rows that do not reach silver, each with a ``reason`` and its number of ``copies``.
+
+    ``to_silver`` gives the surviving row of each key. A key must also occur in the ``partner`` feed, if any.
+    """
+    text = empty_to_null(bronze.drop(*ARRIVAL_COLUMNS))
     has_key = F.isnotnull("customer_id") & iso_date("snapshot_date").isNotNull()
-    reasons = F.create_map(
-        F.when(has_key, "repeat").otherwise("bad_key"), F.sum("_surplus"), F.lit("unmatched"), F.sum("_unmatched")
-    )
-    return (
-        tallied.groupBy(*names)
-        .agg(reasons.alias("_reasons"))
-        .selectExpr(*names, "explode(_reasons) AS (reason, copies)")
-        .where("copies > 0")
-    )
+    keyed = text.where(has_key)
+
+    # A valid date has one spelling, so keys can be compared as text. Only the doubtful ones need a survivor.
+    doubtful = repeated_keys(keyed, feed.key)
+    unmatched = doubtful.limit(0)
+    if partner is not None:
+        keys, partner_keys = (side.select(*feed.key).distinct() for side in (keyed, partner))
+        unmatched = keys.join(partner_keys, list(feed.key), "anti")
+    contenders = materialize(with_keys_in(keyed, materialize(doubtful.union(unmatched).distinct())))
+    # Silver passes unknown columns through, so each survivor can carry the text that it came from.
+    survivors = to_silver(contenders.selectExpr("*", "struct(*) AS _raw")).select("_raw.*")
+
+    # Survivors are subtracted by counting, because numbering a key's rows would gather them in one task.
+    entries = [
+        text.where(~has_key).selectExpr("*", "'bad_key' AS reason", "1 AS copies"),
+        contenders.selectExpr("*", "'repeat' AS reason", "1 AS copies"),
+        survivors.selectExpr("*", "'repeat' AS reason", "-1 AS copies"),
+        with_keys_in(survivors, unmatched).selectExpr("*", "'unmatched' AS reason", "1 AS copies"),
+    ]
+    totals = union_all(entries).groupBy(*map(quoted, text.columns), "reason").agg(F.sum("copies").alias("copies"))
+    return totals.where("copies > 0")
 
 
 def reconciliation(bronze: DataFrame, dropped: DataFrame) -> DataFrame:

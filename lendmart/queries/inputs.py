@@ -21,7 +21,6 @@ from lendmart.sources.feeds import (
     FEEDS,
     FINANCIALS,
     LEDGER,
-    LOAN_DAY,
     Feed,
 )
 from lendmart.sources.tables import ParquetTable
@@ -126,13 +125,10 @@ class FeedFolder:
     @cached_property
     def examples(self) -> DataFrame:
         """The training set. Features are attached after the opening rows are chosen, not to every row."""
-        return examples.training_columns(self.with_features(examples.labelled_openings(self.loan_rows, self.labels)))
-
-    @cached_property
-    def example_keys(self) -> DataFrame:
-        """The loans of the training set, with their opening ``snapshot_date`` and their label."""
-        return examples.labelled_openings(self.loan_rows.select(*LOAN_DAY), self.labels)
+        openings = examples.with_labels(examples.opening_rows(self.loan_rows), self.labels)
+        return examples.training_columns(self.with_features(openings))
 
     def profile_examples(self, columns: Sequence[str]) -> DataFrame:
         """The loans of the training set with some profile columns. Clicks are not read."""
-        return features.attach_profile(self.example_keys, select_columns(self.profile, (*CUSTOMER_DAY, *columns)))
+        loans = examples.example_keys(self.loan_rows, self.labels)
+        return features.attach_profile(loans, select_columns(self.profile, (*CUSTOMER_DAY, *columns)))

@@ -104,7 +104,7 @@ def logistic_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored baseline model's score for every loan, also for those too young to have a label."""
     folder = FeedFolder(spark, data_dir)
     book = materialize(folder.with_features(examples.opening_rows(folder.loan_rows)))
-    model = modelling.train(examples.training_set(book, folder.labels))
+    model = modelling.train(examples.with_labels(book, folder.labels))
     scores = folder.scratch_table("scores")
     modelling.score_book(book, _stored(folder, model), scores)
     return scores.read()

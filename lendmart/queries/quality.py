@@ -65,8 +65,8 @@ def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of each feed whose repeated rows disagree, and in which columns."""
     folder = FeedFolder(spark, data_dir)
-    conflicts = {feed.name: audits.conflicting_keys(folder.raw(feed), feed) for feed in FEEDS}
-    return union_tagged(conflicts, "source_table")
+    searches = {feed.name: partial(audits.conflicting_keys, folder.raw(feed), feed) for feed in FEEDS}
+    return union_tagged(dict(zip(searches, concurrently(spark, searches.values()))), "source_table")
 
 
 def numeric_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

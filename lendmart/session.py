@@ -14,6 +14,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         # Local files are cheap to open and list, so small ones are still split and no job lists them.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Many short tasks would each claim and clear a page of up to 64 MB.
         "spark.buffer.pageSize": "2m",

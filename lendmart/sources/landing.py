@@ -95,17 +95,13 @@ def read_rows(spark: SparkSession, path: str, headers: DataFrame, names: Sequenc
     about_file = other_columns(headers, ["header"])
     positions = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = headers.select(*about_file, positions.alias("_positions"))
-    width, size = layouts.selectExpr(
-        "greatest(max(array_max(_positions)) + 1, 1)", "coalesce(sum(length(to_json(struct(*)))), 0)"
-    ).first()
-    if size <= MAX_BROADCAST_BYTES:
+    if layouts.selectExpr("coalesce(sum(length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
 
-    slots = [f"_field_{position}" for position in range(width)]
-    reader = spark.read.schema(", ".join(f"{slot} string" for slot in slots))
-    records = reader.csv(path, header=True, escape='"', maxColumns=1_000_000).selectExpr(
-        "_metadata.file_path", f"array({', '.join(slots)}) AS _fields"
-    )
+    # Spark's reader drops each file's header and blank lines, but fails on a line of very many fields. It is
+    # given a separator that no line can hold, and the lines are split just as they are for validation.
+    lines = spark.read.schema("line string").csv(path, header=True, sep="\r", quote="", maxColumns=2)
+    records = lines.select("_metadata.file_path", split_fields(F.col("line")).alias("_fields"))
     named = (f"get(_fields, _positions[{number}]) AS {quoted(name)}" for number, name in enumerate(names))
     return records.join(layouts, "file_path").selectExpr(*map(quoted, about_file), *named)
 

@@ -54,18 +54,21 @@ class SnapshotTable:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         return reader.load(folders, basePath=self.path, **options).select(self._columns())
 
-    def replace(self, df: DataFrame, dates: Collection[date | str] | None = None) -> int:
+    def replace(self, df: DataFrame, dates: Collection[date | str] | None = None, rebalance: bool = True) -> int:
         """Store the rows that ``df`` has for ``dates`` in one pass, and return their number.
 
-        A date for which it has none is emptied, and other dates' files are left alone.
+        A date for which it has none is emptied, and other dates' files are left alone. Rebalancing gathers
+        a small date in one file and shares a large one among tasks; rows that come straight from another
+        table's date folders can do without that shuffle.
         """
         if self._is_streamed():
             raise ValueError(f"{self.path} belongs to a streaming job, whose log would not list the new files")
         rows = on_dates(df, dates).select(self._columns())
         rows = rows.withColumn(self._partition_column, F.col("snapshot_date").try_cast("date"))
+        if rebalance:
+            rows = rows.hint("rebalance", self._partition_column)
         written = Observation()
-        # Rebalancing gathers a small date in one file and shares a large one among tasks.
-        counted = rows.hint("rebalance", self._partition_column).observe(
+        counted = rows.observe(
             written, F.count("*").alias("rows"), F.collect_set(self._partition_column).alias("dates")
         )
         self._writer(counted).partitionBy(self._partition_column).save(

@@ -51,7 +51,7 @@ def test_each_piece_of_a_split_file_gets_the_files_header(spark, tmp_path, confi
     configure("spark.sql.files.maxPartitionBytes", "1024")
     monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", broadcast_limit)
     (tmp_path / "long one.csv").write_text("\n \nY,X\n" + "".join(f"y{n},x{n}\n" for n in range(1000)))
-    (tmp_path / "short.csv").write_text("﻿x,z\nx,z\n", encoding="utf-8")
+    (tmp_path / "short.csv").write_text("\ufeffx,z\r\nx,z" + ",surplus" * 30_000, encoding="utf-8")
     headers = landing.read_headers(spark, str(tmp_path))
     rows = landing.read_rows(spark, str(tmp_path), headers, ["x", "y"])
     assert rows_of(rows, "x", "y") == [("x", None), *sorted((f"x{n}", f"y{n}") for n in range(1000))]
