@@ -42,7 +42,7 @@ LAYERS = {
 
 @dataclass(frozen=True)
 class FeatureMart:
-    """The tables under one root. ``bronze_dir`` names bronze tables that were landed somewhere else."""
+    """The tables under one root. ``bronze_dir`` names bronze tables landed by others, which are only read."""
 
     spark: SparkSession
     root: str
@@ -120,6 +120,8 @@ def run_bronze(mart: FeatureMart, sources: Mapping[str, str], multiline: bool =
 
 def land(mart: FeatureMart, feed: Feed, rows: DataFrame | None) -> TableStatus:
     """Store a feed's text rows, stamped, as its bronze table. None means that the source did not arrive."""
+    if mart.bronze_dir:
+        raise ValueError(f"the bronze tables in {mart.bronze_dir} are not this mart's to replace")
     if rows is None:
         return _skip(feed.name, "its source", logging.WARNING)
     return _store(mart, feed.name, stamp(rows, INGESTED_AT))
@@ -143,8 +145,9 @@ def build_silver_profile(mart: FeatureMart, repairs: silver.Repairs | None = Non
 
     def checked_profile(bronze_attributes: DataFrame, bronze_financials: DataFrame) -> DataFrame:
         typed = silver.typed_attributes(bronze_attributes), silver.typed_financials(bronze_financials)
-        steps = [partial(silver.silver_profile, *typed, repairs), lambda: log_findings(anomalies.rates_by(*typed))]
-        return concurrently(mart.spark, steps)[0]
+        check = partial(log_findings, anomalies.overall_rates(*typed))
+        _, profile = concurrently(mart.spark, [check, partial(silver.silver_profile, *typed, repairs)])
+        return profile
 
     return _build(mart, SILVER_PROFILE, [ATTRIBUTES.name, FINANCIALS.name], checked_profile)
 

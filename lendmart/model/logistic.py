@@ -30,8 +30,10 @@ class FitSettings:
     penalty: float = 0.0
 
 
-# A quick fit that is good enough to judge features by, and one whose coefficients can be reproduced.
+# A quick fit for checking features, one that has settled enough to compare AUCs, and one whose very
+# coefficients can be reproduced.
 BASELINE = FitSettings(max_iterations=10)
+FOR_RANKING = FitSettings(max_iterations=100, tolerance=1e-4)
 TO_CONVERGENCE = FitSettings(max_iterations=500, tolerance=1e-12)
 
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection, Hashable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 from statistics import fmean
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import OUT_OF_TIME, TRAIN, temporal_split
 from lendmart.model.examples import SEED, feature_names, feature_vector, train_or_test
-from lendmart.model.logistic import BASELINE, FitSettings, LabelCounts, LogisticModel, fit, with_scores
+from lendmart.model.logistic import BASELINE, FOR_RANKING, FitSettings, LabelCounts, LogisticModel, fit, with_scores
 from lendmart.operators.columns import numeric_columns
 from lendmart.operators.roc import auc_verdict, exact_auc
 from lendmart.operators.splits import random_fold
@@ -76,7 +76,8 @@ class PartedExamples:
         weights = small_frame(self._spark, assignments, f"trial int, part {part_type}, weights array<double>")
         tested = self._complete.join(F.broadcast(weights), "part")
         scored = with_scores(tested, F.col("features"), F.col("weights"))
-        areas = {(row.trial, row.part): row.auc for row in exact_auc(scored, ["trial", "part"], "probability").collect()}
+        measured = exact_auc(scored, ["trial", "part"], "probability").collect()
+        areas = {(row.trial, row.part): row.auc for row in measured}
         return {
             name: {part: areas.get((number, part)) for part in trial.test_on}
             for number, (name, trial) in enumerate(trials.items())
@@ -139,7 +140,7 @@ def cross_validate(
     """
     dealt = PartedExamples(examples, random_fold(["customer_id"], folds, seed))
     trials = {
-        (penalty, fold): Trial(set(range(folds)) - {fold}, [fold], FitSettings(100, penalty=penalty))
+        (penalty, fold): Trial(set(range(folds)) - {fold}, [fold], replace(FOR_RANKING, penalty=penalty))
         for penalty in penalties
         for fold in range(folds)
     }

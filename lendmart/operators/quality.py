@@ -62,16 +62,17 @@ def graded(counts: DataFrame) -> DataFrame:
 
 
 def log_findings(rates: DataFrame) -> DataFrame:
-    """Log each rule's row at its severity and hand the rows on. No finding stops a run."""
+    """Log each rule's row at its severity, ``OK`` as information, and hand the rows on. No finding stops a run."""
     findings = rates.collect()
     for finding in findings:
         log.log(
-            logging.getLevelNamesMapping().get(finding.severity, logging.DEBUG),
-            "%s is missing or out of range in %d of %d rows (%.2f%%)",
+            logging.getLevelNamesMapping().get(finding.severity, logging.INFO),
+            "%s is missing or out of range in %d of %d rows (%.2f%%): %s",
             finding.rule_name,
             finding.bad_rows,
             finding.total_rows,
             100 * finding.bad_rate,
+            finding.severity,
         )
     return small_frame(rates.sparkSession, findings, rates.schema.toDDL())
 

@@ -79,7 +79,7 @@ def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features and labels, then train and test the baseline model on them and judge its AUC."""
+    """Store the features and labels, then train and test the baseline model on them and grade its AUC."""
     folder = FeedFolder(spark, data_dir)
     builds = [
         partial(feature_refresh.refresh, folder.feature_mart, start_at="silver"),

@@ -1,5 +1,6 @@
 """What the raw feeds and the feature store look like."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ from lendmart.plans.anomalies import CAP_RANK_ERROR
 from lendmart.queries.inputs import FeedFolder
 from lendmart.runtime import concurrently
 from lendmart.sources.csv import read_typed_csv
-from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, LEDGER
+from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS
 
 PREVIEW_ROWS = 10_000
 PERCENTILES = (25, 50, 75, 99)
 
 
-def _of_every_feed(folder: FeedFolder, describe) -> DataFrame:
+def _of_every_feed(folder: FeedFolder, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     return union_tagged({feed.name: describe(empty_to_null(folder.text(feed))) for feed in FEEDS}, "source_table")
 
 
@@ -49,7 +50,7 @@ def approx_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics of every feed's numbers as silver reads them, before repair and deduplication."""
     folder = FeedFolder(spark, data_dir)
-    typed = (silver.typed_loans(folder.raw(LEDGER)), *folder.typed_profiles, silver.typed_clicks(folder.raw(CLICKSTREAM)))
+    typed = (silver.typed_loans(folder.ledger), *folder.typed_profiles, silver.typed_clicks(folder.raw(CLICKSTREAM)))
     return union_tagged({feed.name: profiling.summary_stats(df) for feed, df in zip(FEEDS, typed)}, "source_table")
 
 

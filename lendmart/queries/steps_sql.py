@@ -33,7 +33,9 @@ KEYED_LOANS = f"{_CONTENT} FROM ({TYPED_LOANS}) WHERE {HAS_KEY}"
 CLICKS_AS_DOUBLES = f"{_CONTENT} REPLACE ({each(PLAIN + ' AS @', CLICK_MEASURES)}) FROM clickstream"
 STRIPPED_MEASURES = f"{_CONTENT} REPLACE ({each(STRIPPED + ' AS @', FINANCIAL_MEASURES)}) FROM customer_financials"
 CLEAN_AGES = f"{_CUSTOMER_DAY}, age, {AGE}::INTEGER AS clean_age FROM customer_attributes"
-CLEAN_IDENTIFIERS = f"{_CUSTOMER_DAY}, ssn, regexp_replace(ssn, '[^0-9-]', '', 'g') AS clean_ssn FROM customer_attributes"
+CLEAN_IDENTIFIERS = f"""
+    {_CUSTOMER_DAY}, ssn, regexp_replace(ssn, '[^0-9-]', '', 'g') AS clean_ssn FROM customer_attributes
+"""
 PARSED_DATES = f"{_CUSTOMER_DAY}, {_DATE} AS parsed_date FROM clickstream"
 EPOCH_SECONDS = f"SELECT *, epoch(parsed_date)::BIGINT AS epoch_seconds FROM ({PARSED_DATES})"
 

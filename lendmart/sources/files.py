@@ -29,6 +29,16 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last path of :func:`glob`, without fetching the others from the JVM one by one."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    if not matches:
+        return None
+    java = spark._jvm.java.util
+    return java.Collections.max(java.Arrays.asList(matches)).getPath().toString()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. It must not exist yet."""
     system, location = _locate(spark, path)

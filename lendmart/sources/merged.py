@@ -95,8 +95,8 @@ class MergedTable:
         return [folder for folder in stored if not folder.endswith(used)]
 
     def _current(self) -> _Version | None:
-        versions = files.glob(self.spark, files.join(self.path, "_versions", "*.json"))
-        return _Version(**json.loads(files.read_text(self.spark, versions[-1]))) if versions else None
+        latest = files.last_match(self.spark, files.join(self.path, "_versions", "*.json"))
+        return _Version(**json.loads(files.read_text(self.spark, latest))) if latest else None
 
     def _read(self, version: _Version, months: Iterable[date | str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)

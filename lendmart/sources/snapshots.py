@@ -3,6 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from lendmart.functions.dates import as_date
 from lendmart.operators.rows import on_dates
-from lendmart.runtime import small_frame
+from lendmart.runtime import concurrently, small_frame
 from lendmart.sources import csv, files
 
 
@@ -75,18 +76,18 @@ class SnapshotTable:
             self.path, partitionOverwriteMode="static" if dates is None else "dynamic"
         )
         if dates is not None:
-            self._empty(set(map(as_date, dates)).difference(written.get["dates"]))
+            # A dynamic overwrite passes over dates without rows, which would keep their old ones.
+            vacant = set(map(as_date, dates)).difference(written.get["dates"])
+            concurrently(self.spark, [partial(self._write_empty, day) for day in vacant])
         return written.get["rows"]
 
     def _is_streamed(self) -> bool:
         """Whether a file sink appends to the table. Only its log then tells committed files from abandoned ones."""
         return files.exists(self.spark, files.join(self.path, "_spark_metadata"))
 
-    def _empty(self, dates: set[date]) -> None:
-        """A dynamic overwrite passes over dates without rows, which would keep their old ones."""
-        for day in dates and dates & self.dates():
-            nothing = small_frame(self.spark, [], self.schema).drop(self._partition_column)
-            self._writer(nothing).save(self.folder(day))
+    def _write_empty(self, day: date) -> None:
+        nothing = small_frame(self.spark, [], self.schema).drop(self._partition_column)
+        self._writer(nothing).save(self.folder(day))
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         options = csv.WRITE_OPTIONS if self.file_format == "csv" else {}

@@ -22,7 +22,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def large_data_dir():
-    """Feeds ten times that size, large enough to judge sketches and fitted models."""
+    """Feeds ten times that size, large enough to assess sketches and fitted models."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 

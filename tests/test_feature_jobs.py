@@ -62,6 +62,12 @@ def test_mistaken_arguments_are_rejected(spark, tmp_path, arguments):
         refresh(FeatureMart(spark, str(tmp_path)), **arguments)
 
 
+def test_bronze_tables_landed_by_others_are_never_replaced(spark, tmp_path):
+    mart = FeatureMart(spark, str(tmp_path / "mart"), bronze_dir=str(tmp_path / "landed"))
+    with pytest.raises(ValueError, match="not this mart's"):
+        refresh(mart, write_sources(tmp_path))
+
+
 def test_branch_files_are_merged_by_name_and_unusable_ones_recorded(spark, tmp_path):
     mart, sources = FeatureMart(spark, str(tmp_path / "mart")), write_sources(tmp_path)
     Path(sources[LEDGER.name], "branch.csv").write_text(
@@ -123,7 +129,8 @@ def test_a_batch_reaches_other_customers_through_the_median_even_if_it_was_stopp
         raise InterruptedError
 
     mart = IncrementalMart(spark, str(tmp_path))
-    apply_batch(mart, 1, reviews({"imputed": None, "known": "30"}) | loans(("imputed", "2024-02-01"), ("known", "2024-03-01")))
+    first = reviews({"imputed": None, "known": "30"}) | loans(("imputed", "2024-02-01"), ("known", "2024-03-01"))
+    apply_batch(mart, 1, first)
     second = reviews({"x": "60", "y": "70"}) | loans(("known", "2024-04-01"))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(incremental_refresh, "_update_features", stop)
@@ -146,7 +153,8 @@ def test_a_batch_reaches_other_customers_through_the_median_even_if_it_was_stopp
 def test_dropped_rows_are_quarantined_as_they_arrived(spark, tmp_path):
     key = {"customer_id": "A", "snapshot_date": "2024-01-01"}
     attributes = [key | {"age": "30_"}] * 3 + [key | {"age": "31"}, {"age": "32"}, key | {"customer_id": "B"}]
-    bronze = {feed: feed_rows(spark, feed, key) for feed in FEEDS} | {ATTRIBUTES: feed_rows(spark, ATTRIBUTES, *attributes)}
+    bronze = {feed: feed_rows(spark, feed, key) for feed in FEEDS}
+    bronze[ATTRIBUTES] = feed_rows(spark, ATTRIBUTES, *attributes)
     assert (ATTRIBUTES.name, 6, 1, 3, 1, 1) in rows_of(quarantine_dropped_rows(spark, bronze, str(tmp_path)))
     assert rows_of(spark.read.parquet(ATTRIBUTES.path(tmp_path)), "customer_id", "age", "reason", "copies") == [
         ("A", "30_", "repeat", 2),

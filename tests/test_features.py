@@ -18,7 +18,10 @@ def of_customer(spark, feed, by_date):
 
 @pytest.mark.parametrize("every_click_date, later_sum", [(False, 10), (True, 80)])
 def test_a_loan_row_gets_each_columns_latest_value(spark, every_click_date, later_sum):
-    reviews = {"2023-01-01": {"annual_income": "999", "outstanding_debt": "100"}, "2023-03-01": {"annual_income": "1999"}}
+    reviews = {
+        "2023-01-01": {"annual_income": "999", "outstanding_debt": "100"},
+        "2023-03-01": {"annual_income": "1999"},
+    }
     profile = silver.silver_profile(
         silver.typed_attributes(of_customer(spark, ATTRIBUTES, reviews)),
         silver.typed_financials(of_customer(spark, FINANCIALS, reviews)),

@@ -1,5 +1,7 @@
 """Reruns, backfills and catch-ups of the label store."""
 
+from pathlib import Path
+
 import pytest
 
 from lendmart.jobs import label_runs
@@ -43,6 +45,12 @@ def test_a_rerun_replaces_or_clears_its_date_in_every_layer_and_no_other(spark,
     assert june and files_of(mart, JUNE) == june
 
 
+def test_a_date_without_rows_gets_an_extract_with_just_the_header(spark, mart):
+    assert label_runs.run_dates(mart, sixth_months(spark, ("a", JUNE, 0)), STANDARD_LABEL, [JULY]) == 0
+    (extract,) = Path(mart.extracts.folder(JULY)).glob("*.csv")
+    assert extract.read_text().splitlines() == [",".join(LEDGER.columns)]
+
+
 def test_nothing_is_written_for_a_malformed_date_or_an_incomplete_source(spark, mart):
     ledger = sixth_months(spark, ("a", JULY, 0))
     with pytest.raises(ValueError, match="2024-7-1"):
@@ -84,7 +92,8 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_dates(spark, mart, monke
 
 
 def test_a_catch_up_rebuilds_only_the_dates_of_the_new_rows(spark, mart):
-    old, new = sixth_months(spark, ("a", JUNE, 0), ("b", JULY, 0)), sixth_months(spark, ("c", JULY, 1), ("d", AUGUST, 0))
+    old = sixth_months(spark, ("a", JUNE, 0), ("b", JULY, 0))
+    new = sixth_months(spark, ("c", JULY, 1), ("d", AUGUST, 0))
     label_runs.run_dates(mart, old, STANDARD_LABEL)
     june = files_of(mart, JUNE)
     report = label_runs.catch_up(mart, old.union(new), new, STANDARD_LABEL)

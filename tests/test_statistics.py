@@ -50,7 +50,7 @@ def test_severities_begin_above_their_thresholds_and_set_the_log_level(spark, ca
     with caplog.at_level(logging.INFO, "lendmart"):
         rates = quality.graded(small_frame(spark, counts, "rule_name string, bad_rows long, total_rows long"))
         assert [row.severity for row in quality.log_findings(rates).collect()] == [*expected.values(), "OK"]
-    assert [record.levelname for record in caplog.records] == list(expected.values())[1:]
+    assert [record.levelname for record in caplog.records] == ["INFO", *list(expected.values())[1:], "INFO"]
 
 
 def test_repairs_replace_exactly_the_values_that_break_the_rule(spark):

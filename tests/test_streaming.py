@@ -20,7 +20,7 @@ from tests.support import assert_matches_sql
 
 @pytest.fixture
 def run_roughly(spark, tmp_path, odd_data_dir):
-    """Run a job on the first feed's later half, then its earlier one. A second feed comes the other way round."""
+    """Run a job on the first feed's later half, then its earlier one. A second feed comes in the opposite order."""
     folder, checkpoint = FeedFolder(spark, odd_data_dir), tmp_path / "checkpoint"
     is_later = F.col(DELIVERED_AT) >= "2025-01-01"
 

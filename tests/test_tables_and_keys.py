@@ -15,7 +15,8 @@ NAN = float("nan")
 
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_the_lowest_row_survives_whole_with_nulls_last(spark, partitions):
-    repeats = [(None, "a", "k"), (2.0, "a", "k"), (1.0, None, "k"), (1.0, "z", "k"), (5.0, "b", None), (4.0, None, None)]
+    repeats = [(None, "a", "k"), (2.0, "a", "k"), (1.0, None, "k"), (1.0, "z", "k")]
+    repeats += [(5.0, "b", None), (4.0, None, None)]
     df = small_frame(spark, repeats, "x double, `y.z` string, key string").repartition(partitions)
     assert rows_of(keep_lowest(df, ["key"])) == [(1.0, "z", "k"), (4.0, None, None)]
 
