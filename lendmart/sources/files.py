@@ -30,13 +30,10 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last path of :func:`glob`, without fetching the others from the JVM one by one."""
+    """The last path of :func:`glob`. Hadoop sorts the matches, so the others need not leave the JVM."""
     system, location = _locate(spark, pattern)
     matches = system.globStatus(location)
-    if not matches:
-        return None
-    java = spark._jvm.java.util
-    return java.Collections.max(java.Arrays.asList(matches)).getPath().toString()
+    return matches[-1].getPath().toString() if matches else None
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
