@@ -40,13 +40,13 @@ def train(
     """Fit on all complete examples, by default with all their features."""
     features = features or feature_names(examples)
     assembled, counts = assemble(examples, features)
-    model = fit(assembled, features, counts, settings)
-    if model.weights is None:
+    weights, converged = fit(assembled, counts, settings)
+    if weights is None:
         log.warning("no model fitted: the %d examples do not hold both labels", counts.rows)
     else:
-        outcome = "converged" if model.converged else f"stopped after {settings.max_iterations} iterations"
+        outcome = "converged" if converged else f"stopped after {settings.max_iterations} iterations"
         log.info("the fit on %d examples %s", counts.rows, outcome)
-    return model
+    return LogisticModel(tuple(features), weights, counts.rows, converged)
 
 
 def model_table(spark: SparkSession, root: str, definition: LabelDefinition, name: str) -> ParquetTable:

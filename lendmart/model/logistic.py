@@ -1,7 +1,6 @@
 """Logistic regression: fitted by MLlib, kept as a table of coefficients, and scored as a SQL expression."""
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +12,10 @@ from pyspark.sql import functions as F
 from lendmart.model.examples import feature_vector
 from lendmart.runtime import small_frame
 
+# The intercept and then one coefficient per feature, in log odds on the feature's own scale; None if there
+# was nothing to learn from.
+Weights = tuple[float, ...] | None
+
 DECISION_THRESHOLD = 0.5
 
 # Every iteration starts a task per partition, which for fewer rows than this takes longer than the arithmetic.
@@ -48,13 +51,10 @@ class LabelCounts(NamedTuple):
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """``weights`` are the intercept and then one coefficient per feature, in log odds on its own scale.
-
-    They are None if there was nothing to learn from, and then so is every score.
-    """
+    """A fitted model with the order of its features. Without weights, every score is null."""
 
     features: tuple[str, ...]
-    weights: tuple[float, ...] | None
+    weights: Weights
     examples: int
     converged: bool
 
@@ -88,13 +88,15 @@ def with_scores(df: DataFrame, vector: Column, weights: Column) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
-def fit(assembled: DataFrame, features: Sequence[str], counts: LabelCounts, settings: FitSettings) -> LogisticModel:
-    """Learn ``label`` from the ``features`` array, with an intercept. ``counts`` describe the same rows."""
+def fit(assembled: DataFrame, counts: LabelCounts, settings: FitSettings) -> tuple[Weights, bool]:
+    """The weights that predict ``label`` from the ``features`` array, and whether they converged.
+
+    ``counts`` describe the same rows.
+    """
     if not counts.has_both_labels:
-        return LogisticModel(tuple(features), None, counts.rows, converged=False)
+        return None, False
     learner = LogisticRegression(maxIter=settings.max_iterations, tol=settings.tolerance, regParam=settings.penalty)
     rows = assembled.coalesce(math.ceil(counts.rows / _MIN_ROWS_PER_TASK))
     fitted = learner.fit(rows.select("label", array_to_vector("features").alias("features")))
     weights = (fitted.intercept, *fitted.coefficients.toArray().tolist())
-    converged = fitted.summary.totalIterations < settings.max_iterations
-    return LogisticModel(tuple(features), weights, counts.rows, converged)
+    return weights, fitted.summary.totalIterations < settings.max_iterations

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import OUT_OF_TIME, TRAIN, temporal_split
 from lendmart.model.examples import SEED, feature_names, feature_vector, train_or_test
-from lendmart.model.logistic import BASELINE, FOR_RANKING, FitSettings, LabelCounts, LogisticModel, fit, with_scores
-from lendmart.operators.columns import numeric_columns
+from lendmart.model.logistic import BASELINE, FOR_RANKING, FitSettings, LabelCounts, Weights, fit, with_scores
 from lendmart.operators.roc import auc_verdict, exact_auc
 from lendmart.operators.splits import random_fold
 from lendmart.policy import OUT_OF_TIME_START
 from lendmart.runtime import concurrently, materialize, small_frame
-from lendmart.sources.feeds import LOAN, LOAN_DAY
+from lendmart.sources.feeds import LOAN
 
 log = logging.getLogger(__name__)
 
@@ -37,17 +36,11 @@ class Trial:
 class PartedExamples:
     """Examples divided into a few parts, such as folds or quarters. Those that lack a feature are skipped."""
 
-    def __init__(
-        self,
-        examples: DataFrame,
-        part: Column,
-        features: Sequence[str] | None = None,
-        vector: Column | None = None,
-    ):
-        """``vector`` holds the values of the ``features``, if they are not columns of their own."""
+    def __init__(self, examples: DataFrame, part: Column, vector: Column | None = None):
+        """``vector`` is the array of features to learn from, by default that of all of them."""
         self._spark = examples.sparkSession
-        self._features = features or feature_names(examples)
-        vector = feature_vector(self._features) if vector is None else vector
+        if vector is None:
+            vector = feature_vector(feature_names(examples))
         assembled = materialize(examples.select(part.alias("part"), "label", vector.alias("features")))
         self._complete = assembled.where("features IS NOT NULL")
 
@@ -66,11 +59,9 @@ class PartedExamples:
 
         The models are fitted side by side, and all of them are then scored in one pass.
         """
-        models = concurrently(self._spark, [partial(self._fit, trial) for trial in trials.values()])
+        fitted = concurrently(self._spark, [partial(self._fit, trial) for trial in trials.values()])
         assignments = [
-            (number, part, model.weights)
-            for number, (trial, model) in enumerate(zip(trials.values(), models))
-            for part in trial.test_on
+            (number, part, fitted[number]) for number, trial in enumerate(trials.values()) for part in trial.test_on
         ]
         part_type = self._complete.schema["part"].dataType.simpleString()
         weights = small_frame(self._spark, assignments, f"trial int, part {part_type}, weights array<double>")
@@ -83,9 +74,10 @@ class PartedExamples:
             for number, (name, trial) in enumerate(trials.items())
         }
 
-    def _fit(self, trial: Trial) -> LogisticModel:
+    def _fit(self, trial: Trial) -> Weights:
         rows = self._complete.where(F.col("part").isin(list(trial.train_on)))
-        return fit(rows, self._features, self.counts(*trial.train_on), trial.settings)
+        weights, _ = fit(rows, self.counts(*trial.train_on), trial.settings)
+        return weights
 
 
 def _with_verdict(report: DataFrame) -> DataFrame:
@@ -160,22 +152,19 @@ def leakage_probe(first_and_label_rows: DataFrame, seed: int = SEED) -> DataFram
 
     Both models get the same loans, those complete in both sets, and the same split.
     """
-    spark = first_and_label_rows.sparkSession
-    stored = materialize(first_and_label_rows.select(*LOAN_DAY, "label_date", *numeric_columns(first_and_label_rows)))
-    names = {"at_opening": feature_names(stored), "at_label_date": feature_names(stored, with_repayment=True)}
-
-    def vectors(feature_set: str, dated: str) -> DataFrame:
-        return stored.where(dated).select(*LOAN, "label", feature_vector(names[feature_set]).alias(feature_set))
-
-    early = vectors("at_opening", "snapshot_date < label_date")
-    both = early.join(vectors("at_label_date", "snapshot_date = label_date"), [*LOAN, "label"])
-    complete = materialize(both).dropna()
+    spark, opens = first_and_label_rows.sparkSession, F.col("snapshot_date") < F.col("label_date")
+    vectors = {
+        "at_opening": F.when(opens, feature_vector(feature_names(first_and_label_rows))),
+        "at_label_date": F.when(~opens, feature_vector(feature_names(first_and_label_rows, with_repayment=True))),
+    }
+    per_loan = first_and_label_rows.withColumns(vectors).groupBy(*LOAN, "label")
+    complete = materialize(per_loan.agg(*(F.max(name).alias(name) for name in vectors)).dropna())
 
     def probe(feature_set: str) -> tuple:
-        split = PartedExamples(complete, train_or_test(seed), names[feature_set], vector=F.col(feature_set))
+        split = PartedExamples(complete, train_or_test(seed), F.col(feature_set))
         return feature_set, split.counts(*split.parts).rows, _test_auc(split)
 
-    rows = concurrently(spark, [partial(probe, feature_set) for feature_set in names])
+    rows = concurrently(spark, [partial(probe, feature_set) for feature_set in vectors])
     return _with_verdict(small_frame(spark, rows, "feature_set string, examples bigint, auc double"))
 
 

@@ -12,9 +12,10 @@ from lendmart.operators.columns import empty_to_null, melt
 from lendmart.operators.dedup import key_conflicts, repeated_keys, with_keys_in
 from lendmart.operators.rows import drop_null_keys, one_row_each, union_all
 from lendmart.plans import silver
+from lendmart.plans.labels import ledger_snapshots, with_arrears
 from lendmart.policy import STANDARD_LABEL
 from lendmart.runtime import materialize
-from lendmart.sources.feeds import ARRIVAL_COLUMNS, LOAN, Feed
+from lendmart.sources.feeds import ARRIVAL_COLUMNS, LOAN, LOAN_DAY, Feed
 
 # Why a raw row does not reach silver.
 DROP_REASONS = ("bad_key", "repeat", "unmatched")
@@ -112,6 +113,17 @@ def label_joinability(labels: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+def miscounted_arrears(ledger: DataFrame) -> DataFrame:
+    """The text ledger rows in which the label job's float money counts other installments than exact cents do."""
+    amounts, results = ("due_amt", "overdue_amt"), ("installments_missed", "dpd")
+    cents = {f"_{name}": plain_number(name, "decimal(18,2)") for name in amounts}
+    in_floats = ledger_snapshots(ledger.withColumns(cents)).withColumnsRenamed({n: f"float_{n}" for n in results})
+    in_cents = with_arrears(in_floats.withColumns({name: F.col(f"_{name}") for name in amounts}))
+    return in_cents.where("installments_missed != float_installments_missed").select(
+        *LOAN_DAY, "mob", *amounts, *results, *(f"float_{name}" for name in results)
+    )
+
+
 def ledger_gaps(loans: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> DataFrame:
     """The runs of calendar months missing inside a loan's silver history, and whether they cost its label."""
     loan = Window.partitionBy(*LOAN).orderBy("snapshot_date")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.asof import asof_join
 from lendmart.operators.rows import drop_null_keys
+from lendmart.operators.temporal import timeline
 from lendmart.plans.features import dated
 from lendmart.policy import CLICK_WINDOW_DAYS
 from lendmart.sources.feeds import CUSTOMER_DAY, DELIVERED_AT, LOAN_DAY
@@ -34,6 +35,27 @@ def feature_freshness(loans: DataFrame, profile: DataFrame, clicks: DataFrame) -
     )
 
 
+def passed_over_clicks(loans: DataFrame, profile: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Per date of the silver ledger, what is lost by taking clicks up only on loan and profile dates.
+
+    Of the rows ``with_clicks``, those ``unseen`` get none of them in the feature store, and those ``behind``
+    get an older click date than their customer's latest.
+    """
+    click_days = clicks.select(*CUSTOMER_DAY)
+    taken_up = click_days.join(timeline([loans, profile], CUSTOMER_DAY), list(CUSTOMER_DAY), "semi")
+    days_behind = F.nullif(F.datediff("latest", "used"), F.lit(0))
+    return (
+        asof_join(loans.select(*LOAN_DAY), [dated(click_days, "latest"), dated(taken_up, "used")], *CUSTOMER_DAY)
+        .groupBy("snapshot_date")
+        .agg(
+            F.count("latest").alias("with_clicks"),
+            (F.count("latest") - F.count("used")).alias("unseen"),
+            F.count(days_behind).alias("behind"),
+            F.avg(days_behind).alias("mean_days_behind"),
+        )
+    )
+
+
 def late_debt(loans: DataFrame, financials: DataFrame) -> DataFrame:
     """Each silver loan row's as-of debt in hindsight, and as it was known from the deliveries up to that day.
 

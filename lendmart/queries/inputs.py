@@ -89,6 +89,11 @@ class FeedFolder:
     def profile(self) -> DataFrame:
         return silver.silver_profile(*self.typed_profiles)
 
+    @cached_property
+    def profile_days(self) -> DataFrame:
+        """The keys of the silver profiles. They do not depend on the repairs, so none are fitted."""
+        return silver.silver_profile(*self.typed_profiles, silver.Repairs(None, None, None)).select(*CUSTOMER_DAY)
+
     @cached_property
     def clicks(self) -> DataFrame:
         return silver.silver_clicks(self.raw(CLICKSTREAM))

@@ -83,6 +83,11 @@ def label_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.label_joinability(folder.labels, folder.loan_rows)
 
 
+def float_money_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows whose missed installments the label job miscounts, because it holds money in floats."""
+    return audits.miscounted_arrears(FeedFolder(spark, data_dir).ledger)
+
+
 def ledger_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months missing from loans' histories, and whether they cover the month of the label."""
     return audits.ledger_gaps(FeedFolder(spark, data_dir).loans)
@@ -91,9 +96,13 @@ def ledger_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how many loan snapshots have profile and click history, and how old it is."""
     folder = FeedFolder(spark, data_dir)
-    # Only the profiles' dates matter, and those do not depend on the repairs.
-    profile = silver.silver_profile(*folder.typed_profiles, silver.Repairs(None, None, None))
-    return monitoring.feature_freshness(folder.loans, profile, folder.clicks)
+    return monitoring.feature_freshness(folder.loans, folder.profile_days, folder.clicks)
+
+
+def click_uptake_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, how many loan snapshots lose click activity because it fell on no loan or profile date."""
+    folder = FeedFolder(spark, data_dir)
+    return monitoring.passed_over_clicks(folder.loans, folder.profile_days, folder.clicks)
 
 
 def late_data_leakage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The data quality queries in DuckDB SQL."""
 
-from lendmart.queries.features_sql import SILVER_CLICKS, SILVER_LOANS, SILVER_PROFILE
+from lendmart.queries.features_sql import SILVER_CLICKS, SILVER_LOANS, SILVER_PROFILE, TIMELINE
 from lendmart.queries.inputs_sql import (
     AGE,
     HAS_KEY,
@@ -136,6 +136,38 @@ FEATURE_AGES = f"""
     ) GROUP BY snapshot_date
 """
 
+PASSED_OVER_CLICKS = f"""
+    SELECT snapshot_date, count(latest) AS with_clicks, count(latest) FILTER (used IS NULL) AS unseen,
+        count(*) FILTER (used < latest) AS behind, avg(latest - used) FILTER (used < latest) AS mean_days_behind
+    FROM (
+        SELECT loans.snapshot_date, clicks.snapshot_date AS latest, taken.snapshot_date AS used
+        FROM ({SILVER_LOANS}) loans
+        ASOF LEFT JOIN ({SILVER_CLICKS}) clicks
+            ON loans.customer_id = clicks.customer_id AND loans.snapshot_date >= clicks.snapshot_date
+        ASOF LEFT JOIN (SELECT * FROM ({SILVER_CLICKS}) JOIN ({TIMELINE}) USING (customer_id, snapshot_date)) taken
+            ON loans.customer_id = taken.customer_id AND loans.snapshot_date >= taken.snapshot_date
+    ) GROUP BY snapshot_date
+"""
+
+_MISSED = "coalesce(ceil(@overdue / nullif(@due, 0)), 0)::INTEGER"
+_DPD = "IF(overdue_amt > 0, snapshot_date - IF(@ > 0, (snapshot_date - to_months(@))::DATE, NULL), 0)::INTEGER"
+
+MISCOUNTED_ARREARS = f"""
+    SELECT loan_id, customer_id, snapshot_date, mob, due_amt, overdue_amt,
+        {each(_MISSED, "cents_")} AS installments_missed, {each(_DPD, "installments_missed")} AS dpd,
+        {each(_MISSED, "float_")} AS float_installments_missed, {each(_DPD, "float_installments_missed")} AS float_dpd
+    FROM (
+        SELECT *, {each("(@_amt * 100)::BIGINT AS cents_@", ["due", "overdue"])} FROM (
+            SELECT loan_id, customer_id, snapshot_date,
+                coalesce(trunc({each(PLAIN, "installment_num")}), 0)::INTEGER AS mob,
+                ({each(PLAIN, "due_amt")})::FLOAT::DOUBLE AS float_due,
+                ({each(PLAIN, "overdue_amt")})::FLOAT::DOUBLE AS float_overdue,
+                {each(f"({PLAIN})::VARCHAR::DECIMAL(18, 2) AS @", ["due_amt", "overdue_amt"])}
+            FROM ({_dated(LEDGER)}) WHERE snapshot_date IS NOT NULL
+        )
+    ) WHERE installments_missed != float_installments_missed
+"""
+
 _BEST_DEBT = "first(outstanding_debt ORDER BY records.snapshot_date DESC, delivered_at DESC, outstanding_debt)"
 
 DEBT_IN_HINDSIGHT_AND_AS_KNOWN = f"""

@@ -163,7 +163,7 @@ def distinct_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def timeline_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dates that have a loan or a profile row. The feature store takes clicks up on these."""
     folder = FeedFolder(spark, data_dir)
-    return temporal.timeline([folder.loan_rows, folder.profile], CUSTOMER_DAY)
+    return temporal.timeline([folder.loan_rows, folder.profile_days], CUSTOMER_DAY)
 
 
 def timeline_left_join(spark: SparkSession, data_dir: str) -> DataFrame:

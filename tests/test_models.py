@@ -12,6 +12,7 @@ from lendmart.jobs import modelling
 from lendmart.jobs.modelling import SCORECARD_FEATURES
 from lendmart.model import validation
 from lendmart.model.examples import train_or_test
+from lendmart.model.logistic import LogisticModel
 from lendmart.operators.splits import random_fold
 from lendmart.queries import features_sql, model, model_sql, steps_sql, streams
 from lendmart.queries.model_sql import FEATURES
@@ -107,7 +108,9 @@ def test_calibration_bands_hold_the_later_loans(spark, large_data_dir, scorecard
         assert measures == pytest.approx([inside.sum(), later.label[inside].sum(), *means], abs=1e-6)
 
 
-def test_arriving_loans_are_scored_by_the_stored_scorecard(spark, data_dir):
+@pytest.mark.parametrize("feeds", ["data_dir", "odd_data_dir"])
+def test_arriving_loans_are_scored_by_the_stored_scorecard(request, spark, feeds):
+    data_dir = request.getfixturevalue(feeds)
     known = run_sql(model_sql.TRAINING_SET, data_dir).to_pandas().dropna(subset=SCORECARD_FEATURES)
     sql = f"""
         SELECT * FROM ({steps_sql.KEYED_LOANS}) JOIN ({features_sql.FILLED_PROFILE}) USING (customer_id, snapshot_date)
@@ -192,3 +195,49 @@ def test_one_label_alone_gives_no_model_no_scores_and_no_verdict(spark):
     assert set(rows_of(fitted.score(known), "probability", "prediction")) == {(None, None)}
     assert rows_of(validation.random_holdout(known), "examples", "skipped", "auc", "verdict") == [(32, 2, None, None)]
     assert set(rows_of(validation.cross_validate(known), "mean_auc", "chosen")) == {(None, False)}
+
+
+def test_a_pattern_that_reverses_later_shows_that_only_earlier_labels_are_learned(spark):
+    periods = {"2025-01-31": 1, "2025-04-30": 1, "2025-07-01": -1}
+    rows = [(day(at), n % 2, sign * (n % 2) + n / 1000) for at, sign in periods.items() for n in range(20)]
+    rows += [(day("2025-07-01"), n % 2, -(n % 2)) for n in range(200)] + [(day("2024-01-01"), 1, None)]
+    known = small_frame(spark, rows, "label_date date, label int, x double")
+    assert rows_of(validation.out_of_time(known)) == [
+        ("OOT", 220, 110, 0, "worse_than_random"),
+        ("Train", 40, 20, 1, "leakage"),
+    ]
+    assert rows_of(validation.walk_forward(known)) == [
+        (day("2025-01-01"), 0, 20, 10, None),
+        (day("2025-04-01"), 20, 20, 10, 1),
+        (day("2025-07-01"), 40, 220, 110, 0),
+    ]
+
+
+def test_the_probe_gives_repayment_columns_to_the_label_date_model_only(spark):
+    opened, labelled = day("2024-01-01"), day("2024-07-01")
+    rows = [
+        (f"L{n}", "c", at, labelled, n % 2, None if (n, at) in ((0, opened), (1, labelled)) else 7.0, float(n % 2))
+        for n in range(100)
+        for at in (opened, labelled)
+    ]
+    schema = "loan_id string, customer_id string, snapshot_date date, label_date date, label int, x double"
+    assert rows_of(validation.leakage_probe(small_frame(spark, rows, f"{schema}, overdue_amt double"))) == [
+        ("at_label_date", 98, 1, "leakage"),
+        ("at_opening", 98, 0.5, "normal"),
+    ]
+
+
+def test_a_band_holds_its_lower_edge_and_the_last_one_certainty(spark):
+    scored = small_frame(spark, [(0.0, 0), (0.5, 0), (0.5, 1), (1.0, 1), (None, 1)], "probability double, label int")
+    filled = {0: (1, 0, 0, 0), 5: (2, 1, 0.5, 0.5), 9: (1, 1, 1, 1)}
+    expected = [(band, *filled.get(band, (0, 0, None, None))) for band in range(10)]
+    assert rows_of(validation.calibration(scored)) == expected
+
+
+def test_the_book_is_scored_except_for_loans_that_lack_a_feature(spark, tmp_path):
+    coefficients, scores = (ParquetTable(spark, str(tmp_path / name)) for name in ("model", "scores"))
+    modelling.store_model(LogisticModel(("constant", "telling"), (-7.0, 1.0, 5000.0), 2, True), coefficients)
+    book = small_examples(spark, [0, 1, -1]).selectExpr("*", "DATE '2024-01-01' AS snapshot_date")
+    assert modelling.score_book(book, coefficients, scores) == 2
+    stored = rows_of(scores.read(), "loan_id", "probability", "prediction")
+    assert stored == [("L0", 0.5, 0), ("L1", 1, 1), ("L2", 0, 0)]

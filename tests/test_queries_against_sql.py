@@ -67,6 +67,8 @@ EXPECTED = {
     quality.label_join_audit: quality_sql.LABEL_JOINABILITY,
     quality.ledger_gap_audit: quality_sql.LEDGER_GAPS,
     quality.feature_freshness: quality_sql.FEATURE_AGES,
+    quality.click_uptake_audit: quality_sql.PASSED_OVER_CLICKS,
+    quality.float_money_audit: quality_sql.MISCOUNTED_ARREARS,
     quality.late_data_leakage: quality_sql.DEBT_IN_HINDSIGHT_AND_AS_KNOWN,
     profiling.row_count: profiling_sql.ROW_COUNTS,
     profiling.null_counts: profiling_sql.MISSING_VALUES,

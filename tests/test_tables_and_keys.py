@@ -6,7 +6,7 @@ import pytest
 
 from lendmart.operators import columns, rows
 from lendmart.operators.changes import changed_rows, upsert
-from lendmart.operators.dedup import keep_latest, keep_lowest, key_conflicts
+from lendmart.operators.dedup import keep_latest, keep_lowest, key_conflicts, repeated_keys, with_keys_in
 from lendmart.runtime import small_frame
 from tests.support import day, plan_of, rows_of
 
@@ -40,6 +40,17 @@ def test_only_keys_whose_rows_disagree_are_conflicts(spark):
     ]
 
 
+def test_a_key_with_a_third_of_the_rows_is_split_when_its_rows_are_looked_up(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    df = spark.range(90_000, numPartitions=9).selectExpr("string(greatest(id, 29999)) AS key", "md5(string(id)) AS x")
+    found = with_keys_in(df, repeated_keys(df, ["key"]))
+    assert len(found.collect()) == 30_000
+    assert "skew=true" in plan_of(found)
+
+
 def test_changes_ignore_rounding_noise_and_match_null_keys(spark):
     before = small_frame(spark, [("noise", 1.0), ("gone", 1.0), ("null", None), (None, 1.0)], "key string, x double")
     after = [("noise", 1 + 1e-12), ("gone", None), ("null", None), (None, 1.001), ("new", 0.0)]
