@@ -32,7 +32,7 @@ def refresh_from_branches(mart: FeatureMart, sources: Mapping[str, str]) -> list
 
 
 def _land_files(mart: FeatureMart, feed: Feed, folder: str | None) -> TableStatus:
-    if folder is None or not files.exists(mart.spark, folder):
+    if folder is None or not files.has_data(mart.spark, folder):
         return land(mart, feed, None)
     missing = F.array_except(text_array(feed.required), "header")
     headers = landing.read_headers(mart.spark, folder)

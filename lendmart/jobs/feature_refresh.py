@@ -112,7 +112,7 @@ def run_bronze(mart: FeatureMart, sources: Mapping[str, str], multiline: bool =
 
     def load(feed: Feed) -> TableStatus:
         path = sources.get(feed.name)
-        arrived = path is not None and files.exists(mart.spark, path)
+        arrived = path is not None and files.has_data(mart.spark, path)
         return land(mart, feed, read_csv(mart.spark, path, multiline) if arrived else None)
 
     return concurrently(mart.spark, [partial(load, feed) for feed in FEEDS])

@@ -158,4 +158,4 @@ def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -
     rebuilt = features.feature_store(*histories, rows=stale_rows(loans))
     store = mart.table(FEATURE_STORE)
     changes = materialize(_numbered(changed_rows(stale_rows(store.read()), rebuilt, LOAN_DAY), batch_id))
-    return store.merge(changes, partial(upsert, key=LOAN_DAY))
+    return store.merge(changes, LOAN_DAY, partial(upsert, key=LOAN_DAY))

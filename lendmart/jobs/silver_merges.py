@@ -17,12 +17,12 @@ from lendmart.sources.merged import MergedTable
 
 def merge_lowest(table: MergedTable, typed: DataFrame, key: tuple[str, ...]) -> list[date]:
     """Keep the row that a full refresh would keep. Returns the months that were rewritten."""
-    return table.merge(silver.keyed(typed), lambda *versions: keep_lowest(union_all(versions), key))
+    return table.merge(silver.keyed(typed), key, lambda *versions: keep_lowest(union_all(versions), key))
 
 
 def merge_latest(table: MergedTable, typed: DataFrame, key: tuple[str, ...]) -> list[date]:
     """Keep the row that was delivered last. Returns the months that were rewritten."""
-    return table.merge(silver.keyed(typed), lambda *versions: keep_latest(union_all(versions), key, DELIVERED_AT))
+    return table.merge(silver.keyed(typed), key, lambda *versions: keep_latest(union_all(versions), key, DELIVERED_AT))
 
 
 def merge_clicks(table: MergedTable, bronze: DataFrame) -> list[date]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
-from lendmart.operators.dedup import same_key
+from lendmart.operators.dedup import same_key, without_keys_in
 
 # Doubles this close, relative to the larger, count as equal: sums vary that much with their order.
 RELATIVE_TOLERANCE = 1e-9
@@ -35,5 +35,4 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
 
 def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``rows``, and the stored rows whose keys are not among them."""
-    kept = stored.alias("old").join(rows.alias("new"), same_key(key, "old", "new"), "anti")
-    return rows.unionByName(kept, allowMissingColumns=True)
+    return rows.unionByName(without_keys_in(stored, rows.select(*key)), allowMissingColumns=True)

@@ -45,6 +45,10 @@ def with_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "semi")
 
 
+def without_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
+    return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "anti")
+
+
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
 

@@ -1,4 +1,4 @@
-"""Shared scratch space, lineage cuts and concurrent Spark actions."""
+"""Shared scratch space, lineage cuts, concurrent Spark actions and the limit on broadcasts."""
 
 import tempfile
 import uuid
@@ -8,7 +8,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,9 @@ from lendmart.sources import files
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The most that is broadcast of anything that grows with the data, as measured by `text_size`.
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -59,6 +63,11 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
         return [action.result() for action in running]
 
 
+def text_size(columns: Sequence[str]) -> Column:
+    """The bytes of the columns as JSON, which is in the order of what a row takes in a broadcast."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as statuses or coefficients. Arrow spares it the Python workers."""
     struct = StructType.fromDDL(schema)

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Like :func:`exists`, but a folder must hold something that Spark would read."""
+    system, location = _locate(spark, path)
+    return exists(spark, join(path, "[!_.]*") if system.isDirectory(location) else path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.isFile(location)

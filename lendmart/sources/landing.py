@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, text_array
-from lendmart.runtime import materialize, small_frame
+from lendmart.runtime import MAX_BROADCAST_BYTES, materialize, small_frame, text_size
 from lendmart.sources import files
 
 # A table of landed lines has these two columns, `line_no` and `line_text`.
@@ -20,8 +20,6 @@ FILE = ("feed", "file_name")
 # Long files are handled in parts of this many lines.
 LINES_PER_PART = 200_000
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
 # A field and its comma: either wrapped in quotes, with quotes inside doubled, or plain.
 _FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -95,7 +93,7 @@ def read_rows(spark: SparkSession, path: str, headers: DataFrame, names: Sequenc
     about_file = other_columns(headers, ["header"])
     positions = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
     layouts = headers.select(*about_file, positions.alias("_positions"))
-    if layouts.selectExpr("coalesce(sum(length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+    if (layouts.agg(F.sum(text_size(layouts.columns))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
         layouts = F.broadcast(layouts)
 
     # Spark's reader drops each file's header and blank lines, but fails on a line of very many fields. It is

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.runtime import small_frame
+from lendmart.operators.dedup import with_keys_in, without_keys_in
+from lendmart.operators.rows import union_all
+from lendmart.runtime import MAX_BROADCAST_BYTES, small_frame, text_size
 from lendmart.sources import files
 
 _MONTH = "snapshot_month"
@@ -25,6 +27,11 @@ def months_of(rows: DataFrame) -> list[date]:
     return sorted(row[0] for row in rows.select(snapshot_month()).distinct().collect())
 
 
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Gather a small month in one task, and share a large one among several."""
+    return rows.withColumn(_MONTH, snapshot_month()).hint("rebalance", _MONTH).drop(_MONTH)
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int
@@ -58,22 +65,41 @@ class MergedTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._read(version, version.folders if months is None else months)
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
-        """Replace the months that ``batch`` touches with ``combine(their stored rows, batch)``.
+    def merge(
+        self, batch: DataFrame, key: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> list[date]:
+        """Merge ``batch`` into the months that it touches, and return those. It is read more than once.
 
-        ``combine`` decides which row a key keeps. The batch is read twice. Returns those months.
+        ``combine(stored rows, batch)`` decides which row each key keeps. If the batch's keys are few enough
+        to broadcast, it only gets the stored rows of those keys, and the rest is copied without a shuffle.
         """
         if not self.exists():
             return self.replace_months(combine(batch.limit(0), batch))
-        months = months_of(batch)
-        return months and self.replace_months(combine(self.read(months), batch))
+        key_bytes = dict(batch.groupBy(snapshot_month()).agg(F.sum(text_size(key))).collect())
+        if not key_bytes:
+            return []
+        stored = self.read(key_bytes)
+        if sum(key_bytes.values()) > MAX_BROADCAST_BYTES:
+            return self.replace_months(combine(stored, batch))
+        keys = F.broadcast(batch.select(*key).distinct())
+        merged = _by_month(combine(with_keys_in(stored, keys), batch))
+        return self._publish(union_all([merged, without_keys_in(stored, keys)]))
 
     def replace_months(self, rows: DataFrame) -> list[date]:
         """Publish ``rows`` in place of all stored rows of the months in which they lie, and return those."""
+        return self._publish(_by_month(rows))
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that the current version does not use. Between merges, a retention job may remove them."""
+        version = self._current()
+        used = tuple(version.folders.values()) if version else ()
+        stored = files.glob(self.spark, files.join(self.path, "merge-*", f"{_MONTH}=*"))
+        return [folder for folder in stored if not folder.endswith(used)]
+
+    def _publish(self, rows: DataFrame) -> list[date]:
         previous = self._current() or _Version(0, {}, {})
         target = f"merge-{previous.number + 1}-{uuid.uuid4().hex}"
-        by_month = rows.withColumn(_MONTH, snapshot_month()).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(files.join(self.path, target))
+        rows.withColumn(_MONTH, snapshot_month()).write.partitionBy(_MONTH).parquet(files.join(self.path, target))
 
         written = files.glob(self.spark, files.join(self.path, target, f"{_MONTH}=*"))
         months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in written]
@@ -87,13 +113,6 @@ class MergedTable:
         )
         return months
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use. Between merges, a retention job may remove them."""
-        version = self._current()
-        used = tuple(version.folders.values()) if version else ()
-        stored = files.glob(self.spark, files.join(self.path, "merge-*", f"{_MONTH}=*"))
-        return [folder for folder in stored if not folder.endswith(used)]
-
     def _current(self) -> _Version | None:
         latest = files.last_match(self.spark, files.join(self.path, "_versions", "*.json"))
         return _Version(**json.loads(files.read_text(self.spark, latest))) if latest else None

@@ -22,8 +22,8 @@ class ParquetTable:
 
     def exists(self) -> bool:
         """Whether a finished table is stored. What a stopped write left behind does not count."""
-        finished = files.join(self.path, "{_SUCCESS,_spark_metadata}")
-        return files.is_file(self.spark, self.path) or files.exists(self.spark, finished)
+        marks = (files.join(self.path, mark) for mark in ("_SUCCESS", "_spark_metadata"))
+        return any(files.exists(self.spark, mark) for mark in marks) or files.is_file(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self.exists():

@@ -34,7 +34,9 @@ def test_a_missing_source_keeps_its_bronze_table_and_all_else_is_replaced(spark,
 
 def test_tables_without_input_are_skipped_and_not_stored(spark, tmp_path, caplog):
     mart, sources = FeatureMart(spark, str(tmp_path / "mart")), write_sources(tmp_path)
-    del sources[FINANCIALS.name]
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "_SUCCESS").touch()
+    sources[FINANCIALS.name] = str(tmp_path / "empty")
     skipped = [table.table_name for table in refresh(mart, sources) if table.status == "skipped"]
     assert skipped == [FINANCIALS.name, SILVER_PROFILE, FEATURE_STORE]
     assert not any(Path(mart.table(name).path).exists() for name in skipped)

@@ -1,5 +1,6 @@
 """Files and stored tables. The awkward and corrupted text is made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -46,7 +47,7 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv.read_csv(spark, str(tmp_path)).collect()
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, landing.MAX_BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_limit", [0, runtime.MAX_BROADCAST_BYTES])
 def test_each_piece_of_a_split_file_gets_the_files_header(spark, tmp_path, configure, monkeypatch, broadcast_limit):
     configure("spark.sql.files.maxPartitionBytes", "1024")
     monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", broadcast_limit)
@@ -99,14 +100,14 @@ def test_dates_are_replaced_and_emptied_without_touching_others(spark, tmp_path,
     assert all("2024-07-01" in path for path in table.read([JULY]).inputFiles())
 
 
-def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path / "table"))
-
-    def replace_by_key(stored, batch):
-        return upsert(stored, batch, ["key", "snapshot_date"])
+@pytest.mark.parametrize("broadcast_limit", [0, runtime.MAX_BROADCAST_BYTES])
+def test_a_merge_rewrites_only_its_months_and_a_stopped_one_nothing(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("lendmart.sources.merged.MAX_BROADCAST_BYTES", broadcast_limit)
+    table, key = MergedTable(spark, str(tmp_path / "table")), ["key", "snapshot_date"]
+    replace_by_key = partial(upsert, key=key)
 
     def merge(*rows):
-        return table.merge(small_frame(spark, rows, DATED), replace_by_key)
+        return table.merge(small_frame(spark, rows, DATED), key, replace_by_key)
 
     assert (merge(), rows_of(table.read())) == ([], [])
     assert merge(("a", JULY, 1), ("b", JULY, 1), ("a", AUGUST, 1)) == [JULY, AUGUST]
@@ -116,7 +117,7 @@ def test_a_merge_rewrites_only_its_months_and_a_stopped_one_changes_nothing(spar
     assert [Path(folder).name for folder in table.superseded_folders()] == ["snapshot_month=2024-07-01"]
 
     with pytest.raises(Exception, match="stopped"):
-        table.merge(failing(small_frame(spark, [("a", AUGUST, 3)], DATED)), replace_by_key)
+        table.merge(failing(small_frame(spark, [("a", AUGUST, 3)], DATED)), key, replace_by_key)
     assert rows_of(table.read()) == [("a", JULY, 2), ("a", AUGUST, 1), ("b", JULY, 1)]
     assert rows_of(earlier_reader, "x") == [(1,)] * 3
 
