@@ -84,7 +84,8 @@ def apply_batch(mart: IncrementalMart, batch_id: int, rows: Mapping[Feed, DataFr
     def land(feed: Feed) -> DataFrame:
         text = rows[feed] if feed in rows else small_frame(mart.spark, [], feed.text_schema)
         table = mart.bronze(feed).batch(batch_id)
-        log.info("batch %d brings %d %s rows", batch_id, table.replace(stamp(text, INGESTED_AT)), feed.name)
+        row_count = table.replace(stamp(text, INGESTED_AT))
+        log.info("batch %d brings %d %s rows", batch_id, row_count, feed.name)
         return table.read()
 
     new = dict(zip(FEEDS, concurrently(mart.spark, [partial(land, feed) for feed in FEEDS])))

@@ -4,35 +4,44 @@ Each merge picks a key's row by a fixed order over all its versions. Merging a b
 another order, therefore gives the same table.
 """
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lendmart.operators.dedup import keep_latest, keep_lowest
 from lendmart.operators.rows import union_all
 from lendmart.plans import silver
-from lendmart.sources.feeds import CUSTOMER_DAY, DELIVERED_AT, LOAN_DAY
+from lendmart.sources.feeds import CLICKSTREAM, DELIVERED_AT, LEDGER, Feed
 from lendmart.sources.merged import MergedTable
 
 
-def merge_lowest(table: MergedTable, typed: DataFrame, key: tuple[str, ...]) -> list[date]:
+def merge_lowest(table: MergedTable, typed: DataFrame, feed: Feed) -> list[date]:
     """Keep the row that a full refresh would keep. Returns the months that were rewritten."""
-    return table.merge(silver.keyed(typed), key, lambda *versions: keep_lowest(union_all(versions), key))
+    return _merge(table, typed, feed, keep_lowest)
 
 
-def merge_latest(table: MergedTable, typed: DataFrame, key: tuple[str, ...]) -> list[date]:
+def merge_latest(table: MergedTable, typed: DataFrame, feed: Feed) -> list[date]:
     """Keep the row that was delivered last. Returns the months that were rewritten."""
-    return table.merge(silver.keyed(typed), key, lambda *versions: keep_latest(union_all(versions), key, DELIVERED_AT))
+    return _merge(table, typed, feed, partial(keep_latest, on=DELIVERED_AT))
 
 
 def merge_clicks(table: MergedTable, bronze: DataFrame) -> list[date]:
-    return merge_lowest(table, silver.typed_clicks(bronze), CUSTOMER_DAY)
+    return merge_lowest(table, silver.typed_clicks(bronze), CLICKSTREAM)
 
 
 def merge_loans(table: MergedTable, bronze: DataFrame) -> list[date]:
-    return merge_lowest(table, silver.typed_loans(bronze), LOAN_DAY)
+    return merge_lowest(table, silver.typed_loans(bronze), LEDGER)
 
 
 def upsert_loans(table: MergedTable, bronze: DataFrame) -> list[date]:
     """Merge ledger rows as corrections: a later delivery replaces its key's row whole, nulls included."""
-    return merge_latest(table, silver.typed_loans(bronze, keep=[DELIVERED_AT]), LOAN_DAY)
+    return merge_latest(table, silver.typed_loans(bronze, keep=[DELIVERED_AT]), LEDGER)
+
+
+def _merge(table: MergedTable, typed: DataFrame, feed: Feed, choose: Callable[..., DataFrame]) -> list[date]:
+    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        return choose(silver.in_feed_order(union_all([stored, batch]), feed), feed.key)
+
+    return table.merge(silver.keyed(typed), feed.key, combine)

@@ -46,14 +46,17 @@ from lendmart.sources.feeds import (
 )
 
 
+def in_feed_order(df: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's own columns first and in its order, which decides among repeats whatever a file's order was."""
+    known = [name for name in feed.columns if name in df.columns]
+    return select_columns(df, (*known, *other_columns(df, known)))
+
+
 def _typed(
     bronze: DataFrame, feed: Feed, parsers: Mapping[str, Callable[[str], Column]], keep: Sequence[str]
 ) -> DataFrame:
     require_columns(bronze, feed.required, feed.name)
-    # The feed's own column order decides among repeated keys, whatever the order in the file was.
-    known = [name for name in feed.columns if name in bronze.columns]
-    unknown = other_columns(bronze, (*known, *ARRIVAL_COLUMNS))
-    text = select_columns(bronze, (*known, *unknown, *keep))
+    text = in_feed_order(bronze, feed).drop(*set(ARRIVAL_COLUMNS).difference(keep))
     return empty_to_null(parse_columns(text, {**parsers, "snapshot_date": iso_date}))
 
 

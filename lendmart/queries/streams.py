@@ -12,7 +12,7 @@ from lendmart.queries.model import stored_scorecard
 from lendmart.runtime import concurrently
 from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, INGESTED_AT, LEDGER, LOAN, Feed
 from lendmart.sources.merged import MergedTable
-from lendmart.sources.tables import BatchLog
+from lendmart.sources.tables import BatchLog, ChangeLog
 from lendmart.streaming import clicks, ledger, profiles
 from lendmart.streaming.running import replay
 
@@ -40,9 +40,9 @@ def stream_label_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per loan that has been 30 days past due: when it began and how bad it got."""
     folder = FeedFolder(spark, data_dir)
-    alerts = BatchLog(spark, folder.scratch("alerts"))
+    alerts = ChangeLog(spark, folder.scratch("alerts"), LOAN)
     _replay(folder, partial(ledger.default_alerts, alerts=alerts), LEDGER)
-    return alerts.latest(LOAN)
+    return alerts.read()
 
 
 def stream_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +78,10 @@ def stream_silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current 90-day click features, kept current from the click stream."""
     folder = FeedFolder(spark, data_dir)
-    table, published = MergedTable(spark, folder.scratch("clicks")), BatchLog(spark, folder.scratch("features"))
-    _replay(folder, partial(clicks.keep_click_features, table=table, published=published), CLICKSTREAM)
-    return published.latest(["customer_id"])
+    table = MergedTable(spark, folder.scratch("clicks"))
+    published = ChangeLog(spark, folder.scratch("features"), ["customer_id"])
+    _replay(folder, partial(clicks.keep_click_features, table=table, features=published), CLICKSTREAM)
+    return published.read()
 
 
 def stream_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,6 @@ def stream_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_anomaly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The graded anomaly rates of each day's profile deliveries."""
     folder = FeedFolder(spark, data_dir)
-    rates = BatchLog(spark, folder.scratch("rates"))
+    rates = ChangeLog(spark, folder.scratch("rates"), profiles.RATE_KEY)
     _replay(folder, partial(profiles.monitor_anomalies, rates=rates), ATTRIBUTES, FINANCIALS)
-    return rates.latest(profiles.RATE_KEY)
+    return rates.read()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.operators.dedup import keep_lowest
+from lendmart.operators.rows import union_all
 from lendmart.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -49,7 +50,7 @@ class BatchLog:
         return ParquetTable(self.spark, files.join(self.path, f"batch_id={batch_id:d}"))
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
-        """Store a batch and return its number of rows. It can be handed to ``foreachBatch`` as it is."""
+        """Store a batch and return its number of rows."""
         return self.batch(batch_id).replace(rows)
 
     def batch_ids(self) -> list[int]:
@@ -59,14 +60,48 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
-        return self._numbered().drop("batch_id")
+        return self.numbered(self.batch_ids()).drop("batch_id")
 
-    def latest(self, key: Sequence[str]) -> DataFrame:
-        """Each key's row from the last batch that holds it: the current state of a log of changes."""
-        return keep_lowest(self._numbered(), key, first_by=-F.col("batch_id")).drop("batch_id")
-
-    def _numbered(self) -> DataFrame:
-        folders = [self.batch(batch_id).path for batch_id in self.batch_ids()]
-        if not folders:
+    def numbered(self, batch_ids: Sequence[int]) -> DataFrame:
+        """The rows of some batches, each with its ``batch_id``."""
+        if not batch_ids:
             raise FileNotFoundError(f"no finished batch at {self.path}")
+        folders = [self.batch(batch_id).path for batch_id in batch_ids]
         return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """One current row per key, published as the rows that each batch changed.
+
+    Publishing costs no more than the batch. Now and then the whole state is stored too, so that a reader
+    never has to go back more than ``batches_per_state`` batches.
+    """
+
+    spark: SparkSession
+    path: str
+    key: Sequence[str]
+    batches_per_state: int = 100
+
+    @property
+    def changes(self) -> BatchLog:
+        return BatchLog(self.spark, files.join(self.path, "changes"))
+
+    @property
+    def _states(self) -> BatchLog:
+        return BatchLog(self.spark, files.join(self.path, "states"))
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, one per changed key. It can be handed to ``foreachBatch`` as it is."""
+        self.changes.write(rows, batch_id)
+        if batch_id - max(self._states.batch_ids(), default=-1) >= self.batches_per_state:
+            self._states.write(self.read(), batch_id)
+
+    def read(self) -> DataFrame:
+        """Each key's row from the last batch that changed it."""
+        last_state = self._states.batch_ids()[-1:]
+        later = [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(last_state, default=-1)]
+        if last_state and not later:
+            return self._states.batch(*last_state).read()
+        versions = [self.changes.numbered(later), *(self._states.numbered([state]) for state in last_state)]
+        return keep_lowest(union_all(versions), self.key, first_by=-F.col("batch_id")).drop("batch_id")

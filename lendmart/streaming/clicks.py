@@ -14,7 +14,7 @@ from lendmart.plans import silver
 from lendmart.plans.features import current_click_window
 from lendmart.policy import CLICK_WINDOW_DAYS
 from lendmart.sources.merged import MergedTable
-from lendmart.sources.tables import BatchLog
+from lendmart.sources.tables import ChangeLog
 
 
 def keep_silver_clicks(clicks: DataFrame, table: MergedTable) -> DataStreamWriter:
@@ -22,11 +22,8 @@ def keep_silver_clicks(clicks: DataFrame, table: MergedTable) -> DataStreamWrite
     return clicks.writeStream.foreachBatch(lambda rows, _: merge_clicks(table, rows))
 
 
-def keep_click_features(clicks: DataFrame, table: MergedTable, published: BatchLog) -> DataStreamWriter:
-    """Keep the silver ``table`` current too, and publish the current features of each batch's customers.
-
-    ``published.latest(["customer_id"])`` gives those of all customers.
-    """
+def keep_click_features(clicks: DataFrame, table: MergedTable, features: ChangeLog) -> DataStreamWriter:
+    """Keep the silver ``table`` current too, and publish each batch's customers to a log keyed by customer."""
 
     def update(rows: DataFrame, batch_id: int) -> None:
         first_month = min(merge_clicks(table, rows), default=date.max)
@@ -34,6 +31,6 @@ def keep_click_features(clicks: DataFrame, table: MergedTable, published: BatchL
         in_reach = [month for month in table.months() if (first_month - month).days <= CLICK_WINDOW_DAYS + 31]
         customers = silver.keyed(silver.typed_clicks(rows)).select("customer_id").distinct()
         recent = table.read(in_reach).join(customers, "customer_id", "semi")
-        published.write(current_click_window(recent), batch_id)
+        features.publish(current_click_window(recent), batch_id)
 
     return clicks.writeStream.foreachBatch(update)

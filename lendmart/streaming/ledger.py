@@ -11,7 +11,7 @@ from lendmart.plans.labels import default_labels, ledger_snapshots
 from lendmart.policy import STANDARD_LABEL, LabelDefinition
 from lendmart.sources.feeds import CUSTOMER_DAY, INGESTED_AT, LOAN, LOAN_DAY
 from lendmart.sources.snapshots import SnapshotTable
-from lendmart.sources.tables import BatchLog, ParquetTable
+from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 
 
 def ingest(rows: DataFrame, bronze: ParquetTable) -> DataStreamWriter:
@@ -25,8 +25,8 @@ def append_labels(ledger: DataFrame, store: SnapshotTable, definition: LabelDefi
     return labels.writeStream.format("parquet").partitionBy("snapshot_date").option("path", store.path)
 
 
-def default_alerts(ledger: DataFrame, alerts: BatchLog, dpd: int = STANDARD_LABEL.dpd) -> DataStreamWriter:
-    """Publish after each batch the alerts that it raised or touched; ``alerts.latest(LOAN)`` gives them all.
+def default_alerts(ledger: DataFrame, alerts: ChangeLog, dpd: int = STANDARD_LABEL.dpd) -> DataStreamWriter:
+    """Publish after each batch the alerts that it raised or touched, to a log that is keyed by loan.
 
     An alert tells when a loan was first and last that late, and its worst delay. It is never withdrawn and
     any late row may still change it, so there is no watermark: the state is one small row per late loan.
@@ -37,7 +37,7 @@ def default_alerts(ledger: DataFrame, alerts: BatchLog, dpd: int = STANDARD_LABE
         F.max("snapshot_date").alias("last_default_date"),
         F.max("dpd").alias("worst_dpd"),
     )
-    return per_loan.writeStream.outputMode("update").foreachBatch(alerts.write)
+    return per_loan.writeStream.outputMode("update").foreachBatch(alerts.publish)
 
 
 def enrich(

@@ -1,6 +1,7 @@
 """Streaming jobs over the text rows of the attribute and financial feeds, with their delivery times."""
 
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,13 @@ from lendmart.operators.rows import union_all
 from lendmart.plans import anomalies, silver
 from lendmart.runtime import concurrently
 from lendmart.sources import files
-from lendmart.sources.feeds import CUSTOMER_DAY, DELIVERED_AT
+from lendmart.sources.feeds import ATTRIBUTES, DELIVERED_AT, FINANCIALS, Feed
 from lendmart.sources.merged import MergedTable
-from lendmart.sources.tables import BatchLog
+from lendmart.sources.tables import ChangeLog
 
 RATE_KEY = ("rule_name", "delivery_day")
 
-_SIDES = ("attributes", "financials")
+_SIDES = (ATTRIBUTES, FINANCIALS)
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,8 @@ class ProfileTables:
     spark: SparkSession
     root: str
 
-    def side(self, name: str) -> MergedTable:
-        return MergedTable(self.spark, files.join(self.root, name))
+    def side(self, feed: Feed) -> MergedTable:
+        return MergedTable(self.spark, files.join(self.root, feed.name))
 
     @property
     def profiles(self) -> MergedTable:
@@ -43,29 +44,30 @@ def join_profiles(attributes: DataFrame, financials: DataFrame, tables: ProfileT
     sides is corrected, so each side is merged into a table and the batch's months are joined from those.
     """
 
+    def merge_side(batch: DataFrame, feed: Feed) -> list[date]:
+        return merge_latest(tables.side(feed), batch.where(F.isnotnull(feed.name)).select(f"{feed.name}.*"), feed)
+
     def update(batch: DataFrame, _: int) -> None:
-        arrived = {name: batch.where(F.isnotnull(name)).select(f"{name}.*") for name in _SIDES}
-        merges = [partial(merge_latest, tables.side(name), rows, CUSTOMER_DAY) for name, rows in arrived.items()]
-        months = set().union(*concurrently(tables.spark, merges))
-        sides = (tables.side(name).read(months).drop(DELIVERED_AT) for name in _SIDES)
+        months = set().union(*concurrently(tables.spark, [partial(merge_side, batch, feed) for feed in _SIDES]))
+        sides = (tables.side(feed).read(months).drop(DELIVERED_AT) for feed in _SIDES)
         tables.profiles.replace_months(silver.join_profile(*sides))
 
     typed = (
         silver.typed_attributes(attributes, keep=[DELIVERED_AT]).withColumn("age", F.col("age").cast("double")),
         silver.typed_financials(financials, keep=[DELIVERED_AT]),
     )
-    both = union_all(rows.select(F.struct("*").alias(name)) for name, rows in zip(_SIDES, typed))
+    both = union_all(rows.select(F.struct("*").alias(feed.name)) for feed, rows in zip(_SIDES, typed))
     return both.writeStream.foreachBatch(update)
 
 
-def monitor_anomalies(attributes: DataFrame, financials: DataFrame, rates: BatchLog) -> DataStreamWriter:
+def monitor_anomalies(attributes: DataFrame, financials: DataFrame, rates: ChangeLog) -> DataStreamWriter:
     """Publish after each batch the anomaly rates of the delivery days in it, over all their rows so far.
 
-    ``rates.latest(RATE_KEY)`` gives all days. The state is two counts per rule and day.
+    The log is keyed by ``RATE_KEY``. The state is two counts per rule and day.
     """
     per_day = anomalies.rates_by(
         silver.typed_attributes(attributes, keep=[DELIVERED_AT]),
         silver.typed_financials(financials, keep=[DELIVERED_AT]),
         F.to_date(DELIVERED_AT).alias("delivery_day"),
     )
-    return per_day.writeStream.outputMode("update").foreachBatch(rates.write)
+    return per_day.writeStream.outputMode("update").foreachBatch(rates.publish)

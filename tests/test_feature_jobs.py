@@ -11,9 +11,12 @@ from lendmart.jobs.branch_refresh import refresh_from_branches, rejected_files
 from lendmart.jobs.feature_refresh import FEATURE_STORE, SILVER_LOANS, SILVER_PROFILE, FeatureMart, refresh
 from lendmart.jobs.incremental_refresh import IncrementalMart, apply_batch
 from lendmart.jobs.quarantine import quarantine_dropped_rows
-from lendmart.jobs.silver_merges import upsert_loans
+from lendmart.jobs.silver_merges import merge_loans, upsert_loans
+from lendmart.operators.rows import split_at
+from lendmart.plans.features import pack_clicks
 from lendmart.queries import features_sql, landing, landing_sql, steps
-from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FEEDS, FINANCIALS, INGESTED_AT, LEDGER
+from lendmart.queries.inputs import FeedFolder
+from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, DELIVERED_AT, FEEDS, FINANCIALS, INGESTED_AT, LEDGER
 from lendmart.sources.merged import MergedTable
 from tests.support import assert_matches_sql, day, feed_rows, file_times, rows_of, write_sources
 
@@ -119,6 +122,23 @@ def test_upserts_give_the_same_table_in_any_order_and_when_replayed(spark, tmp_p
         assert rows_of(table.read(), "loan_id", "tenure", "balance") == [("L", None, None), (None, 7, None)]
 
 
+def test_a_column_that_only_a_later_batch_brings_takes_its_usual_place(spark, tmp_path):
+    key, table = {"customer_id": "A", "snapshot_date": "2024-01-01"}, MergedTable(spark, str(tmp_path))
+    other_month = {"customer_id": "B", "snapshot_date": "2024-02-01", "balance": "3"}
+    merge_loans(table, feed_rows(spark, LEDGER, key | {"balance": "1"}, other_month).drop("tenure"))
+    merge_loans(table, feed_rows(spark, LEDGER, key | {"tenure": "7", "balance": "2"}))
+    assert rows_of(table.read(), "customer_id", "tenure", "balance") == [("A", 7, 2), ("B", None, 3)]
+
+
+def test_batches_in_any_order_and_with_feeds_left_out_add_up_to_a_full_refresh(spark, tmp_path, odd_data_dir):
+    folder, mart = FeedFolder(spark, odd_data_dir), IncrementalMart(spark, str(tmp_path))
+    halves = {feed: list(split_at(folder.raw(feed), DELIVERED_AT, day("2024-10-01"))) for feed in FEEDS}
+    for batch_id, feeds in enumerate([(LEDGER, ATTRIBUTES, CLICKSTREAM), FEEDS, (FINANCIALS,)]):
+        apply_batch(mart, batch_id, {feed: halves[feed].pop() for feed in feeds})
+    store = pack_clicks(mart.feature_store().drop("change_type"))
+    assert_matches_sql(store, features_sql.PACKED_FEATURE_STORE, odd_data_dir)
+
+
 def test_a_batch_reaches_other_customers_through_the_median_even_if_it_was_stopped(spark, tmp_path, monkeypatch):
     def reviews(ages):
         rows = [{"customer_id": who, "snapshot_date": "2024-01-01", "age": age} for who, age in ages.items()]

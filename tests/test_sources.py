@@ -13,7 +13,7 @@ from lendmart.runtime import small_frame
 from lendmart.sources import csv, landing
 from lendmart.sources.merged import MergedTable
 from lendmart.sources.snapshots import SnapshotTable
-from lendmart.sources.tables import BatchLog, ParquetTable
+from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 from tests.odd_feeds import ODD_TEXTS
 from tests.support import assert_same_rows, day, file_times, rows_of
 
@@ -82,8 +82,17 @@ def test_a_log_keeps_each_batch_once_and_orders_batches_by_number(spark, tmp_pat
         log.write(small_frame(spark, rows, "key string, x int"), batch_id)
     with pytest.raises(Exception, match="stopped"):
         log.write(failing(log.read()), 11)
-    assert (log.batch_ids(), log.read().count()) == ([2, 10], 3)
-    assert rows_of(log.latest(["key"])) == [("a", 5), ("b", 1)]
+    assert (log.batch_ids(), rows_of(log.read())) == ([2, 10], [("a", 1), ("a", 5), ("b", 1)])
+
+
+def test_a_log_of_changes_is_read_from_its_last_stored_state_on(spark, tmp_path):
+    log, current = ChangeLog(spark, str(tmp_path / "log"), ["key"], batches_per_state=3), {}
+    for batch_id, changed in [(0, {"a": 1, "b": 1}), (1, {"a": 7}), (2, {"a": None}), (2, {"a": None}), (3, {"b": 5})]:
+        log.publish(small_frame(spark, changed.items(), "key string, x int"), batch_id)
+        current |= changed
+        assert rows_of(log.read()) == sorted(current.items())
+    folders = {"/".join(Path(path).parts[-3:-1]) for path in log.read().inputFiles()}
+    assert folders == {"states/batch_id=2", "changes/batch_id=3"}
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])

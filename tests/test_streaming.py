@@ -12,7 +12,7 @@ from lendmart.queries import features_sql, labels_sql, streams_sql
 from lendmart.queries.inputs import FeedFolder
 from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, DELIVERED_AT, FINANCIALS, INGESTED_AT, LEDGER, LOAN
 from lendmart.sources.merged import MergedTable
-from lendmart.sources.tables import BatchLog, ParquetTable
+from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 from lendmart.streaming import clicks, ledger, profiles
 from lendmart.streaming.running import run_available
 from tests.support import assert_matches_sql
@@ -40,11 +40,6 @@ def run_roughly(spark, tmp_path, odd_data_dir):
     return run
 
 
-@pytest.fixture
-def log(spark, tmp_path):
-    return BatchLog(spark, str(tmp_path / "log"))
-
-
 def test_ingest(spark, tmp_path, odd_data_dir, run_roughly):
     bronze = ParquetTable(spark, str(tmp_path / "bronze"))
     run_roughly(partial(ledger.ingest, bronze=bronze), LEDGER)
@@ -61,14 +56,15 @@ def test_labels(spark, tmp_path, odd_data_dir, run_roughly):
     assert_matches_sql(store.read(["2024-07-01"]), labels_sql.LABELS_OF_ONE_DATE, odd_data_dir)
 
 
-def test_alerts(odd_data_dir, run_roughly, log):
+def test_alerts(spark, tmp_path, odd_data_dir, run_roughly):
+    log = ChangeLog(spark, str(tmp_path / "log"), LOAN, batches_per_state=2)
     run_roughly(partial(ledger.default_alerts, alerts=log), LEDGER)
-    assert log.batch_ids() == [0, 1]
-    assert_matches_sql(log.latest(LOAN), streams_sql.DEFAULT_ALERTS, odd_data_dir)
+    assert log.changes.batch_ids() == [0, 1]
+    assert_matches_sql(log.read(), streams_sql.DEFAULT_ALERTS, odd_data_dir)
 
 
-def test_enrichment(spark, odd_data_dir, run_roughly, log):
-    folder = FeedFolder(spark, odd_data_dir)
+def test_enrichment(spark, tmp_path, odd_data_dir, run_roughly):
+    folder, log = FeedFolder(spark, odd_data_dir), BatchLog(spark, str(tmp_path / "log"))
     profile, rolled = folder.scratch_table("profile"), folder.scratch_table("rolled")
     profile.replace(folder.profile)
     rolled.replace(features.click_features(folder.clicks))
@@ -76,11 +72,12 @@ def test_enrichment(spark, odd_data_dir, run_roughly, log):
     assert_matches_sql(features.pack_clicks(log.read()), streams_sql.ENRICHED_LEDGER_ROWS, odd_data_dir)
 
 
-def test_clicks(spark, tmp_path, odd_data_dir, run_roughly, log):
+def test_clicks(spark, tmp_path, odd_data_dir, run_roughly):
+    log = ChangeLog(spark, str(tmp_path / "log"), ["customer_id"])
     table = MergedTable(spark, str(tmp_path / "clicks"))
-    run_roughly(partial(clicks.keep_click_features, table=table, published=log), CLICKSTREAM)
+    run_roughly(partial(clicks.keep_click_features, table=table, features=log), CLICKSTREAM)
     assert_matches_sql(table.read(), features_sql.SILVER_CLICKS, odd_data_dir)
-    assert_matches_sql(log.latest(["customer_id"]), streams_sql.CURRENT_CLICK_WINDOWS, odd_data_dir)
+    assert_matches_sql(log.read(), streams_sql.CURRENT_CLICK_WINDOWS, odd_data_dir)
 
 
 def test_profiles(spark, tmp_path, odd_data_dir, run_roughly):
@@ -89,6 +86,7 @@ def test_profiles(spark, tmp_path, odd_data_dir, run_roughly):
     assert_matches_sql(tables.profiles.read(), streams_sql.LAST_DELIVERED_PROFILES, odd_data_dir)
 
 
-def test_anomaly_rates(odd_data_dir, run_roughly, log):
+def test_anomaly_rates(spark, tmp_path, odd_data_dir, run_roughly):
+    log = ChangeLog(spark, str(tmp_path / "log"), profiles.RATE_KEY)
     run_roughly(partial(profiles.monitor_anomalies, rates=log), ATTRIBUTES, FINANCIALS)
-    assert_matches_sql(log.latest(profiles.RATE_KEY), streams_sql.DAILY_ANOMALY_RATES, odd_data_dir)
+    assert_matches_sql(log.read(), streams_sql.DAILY_ANOMALY_RATES, odd_data_dir)
