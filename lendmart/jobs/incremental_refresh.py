@@ -20,6 +20,7 @@ from lendmart.jobs.silver_merges import merge_clicks, merge_loans
 from lendmart.operators.changes import changed_rows, upsert
 from lendmart.operators.columns import select_columns
 from lendmart.operators.rows import stamp, union_all
+from lendmart.operators.temporal import timeline
 from lendmart.plans import features, silver
 from lendmart.runtime import concurrently, materialize, small_frame
 from lendmart.sources import files
@@ -155,8 +156,11 @@ def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -
         return select_columns(rows.join(stale, "customer_id").where("snapshot_date >= stale_from"), rows.columns)
 
     loans, profile, clicks = _silver_tables(mart)
-    histories = (rows.join(stale, "customer_id", "semi") for rows in (loans, profile, clicks))
-    rebuilt = features.feature_store(*histories, rows=stale_rows(loans))
+    histories = (timeline([loans], CUSTOMER_DAY), profile, clicks)
+    # Adaptive execution splits a busy customer's part of a join only if no later step relies on the join's
+    # partitioning, so the loan rows are stored in between.
+    wanted = materialize(stale_rows(loans))
+    rebuilt = features.feature_store(*(rows.join(stale, "customer_id", "semi") for rows in histories), rows=wanted)
     store = mart.table(FEATURE_STORE)
     changes = materialize(_numbered(changed_rows(stale_rows(store.read()), rebuilt, LOAN_DAY), batch_id))
     return store.merge(changes, LOAN_DAY, partial(upsert, key=LOAN_DAY))

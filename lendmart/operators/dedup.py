@@ -10,6 +10,15 @@ from lendmart.operators.columns import other_columns, string_columns, text_array
 from lendmart.runtime import materialize
 
 
+def grouping_order(df: DataFrame, key: Sequence[str]) -> list[str]:
+    """A key with its text columns last. Tables that are grouped in the same order join without a new shuffle.
+
+    Where Spark sorts by the key, a leading date settles far more comparisons than the first bytes of an id.
+    """
+    text = string_columns(df)
+    return sorted(key, key=lambda name: name in text)
+
+
 def keep_lowest(df: DataFrame, key: Sequence[str], first_by: Column | None = None) -> DataFrame:
     """One whole row per key: the lowest by ``first_by``, then by the other columns in order, nulls last.
 
@@ -23,9 +32,7 @@ def keep_lowest(df: DataFrame, key: Sequence[str], first_by: Column | None = Non
     if first_by is not None:
         rows, order = df.withColumn("_first_by", first_by), ["_first_by", *values]
     ranked = ", ".join(f"{name} IS NULL AS _null_{number}, {name}" for number, name in enumerate(order))
-    # Spark sorts by the key, and a leading date settles far more comparisons than the first bytes of an id.
-    text_last = sorted(key, key=set(string_columns(df)).__contains__)
-    lowest = rows.groupBy(*map(quoted, text_last)).agg(F.expr(f"min(struct({ranked})) AS _row"))
+    lowest = rows.groupBy(*map(quoted, grouping_order(df, key))).agg(F.expr(f"min(struct({ranked})) AS _row"))
     return lowest.selectExpr(*(f"_row.{n}" if n in values else n for n in map(quoted, df.columns)))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, select_columns
+from lendmart.operators.dedup import grouping_order
 from lendmart.operators.rows import union_all
 
 ROLLING_STATISTICS = ("sum", "avg")
@@ -18,7 +19,8 @@ ROLLING_STATISTICS = ("sum", "avg")
 
 def timeline(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     """The distinct (entity, date) pairs that occur in any of the frames."""
-    return union_all(select_columns(df, key) for df in frames).distinct()
+    days = union_all(select_columns(df, key) for df in frames)
+    return select_columns(select_columns(days, grouping_order(days, key)).distinct(), key)
 
 
 def on_timeline(days: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -92,7 +92,7 @@ def feature_store(
 
     Click features are taken up only on dates on which the customer also has a loan or profile row, unless
     ``every_click_date`` is set. ``rows`` picks some of the loan rows; they get the very features that they
-    have in the whole store, and the rest of it is not built.
+    have in the whole store, and the rest of it is not built. Of ``loans`` only the customer dates then matter.
     """
     loans, profile = loans.drop(*ARRIVAL_COLUMNS), profile.drop(*ARRIVAL_COLUMNS)
     click_dates = None if every_click_date else timeline([loans, profile], CUSTOMER_DAY)
