@@ -2,8 +2,10 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from importlib import import_module
+from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -93,6 +95,15 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(profile(read_typed_csv(spark, options.source, options.multiline)))
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of Parquet feeds, and store its result or print the first rows."""
+    result = options.query(spark, options.data_dir)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=False)
+
+
 def _sources(options: argparse.Namespace) -> dict[str, str]:
     return {feed.name: path for feed in FEEDS if (path := getattr(options, feed.name))}
 
@@ -121,6 +132,17 @@ def _day(text: str) -> date:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _named_query(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, name = text.partition(".")
+    try:
+        query = getattr(import_module(f"lendmart.queries.{module}"), name)
+        if "data_dir" in signature(query).parameters and isfunction(query):
+            return query
+    except (ModuleNotFoundError, AttributeError, TypeError):
+        pass
+    raise argparse.ArgumentTypeError(f"{text!r} is no query in lendmart.queries")
+
+
 def _parser() -> argparse.ArgumentParser:
     root, feeds, ledger, csv, label = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     root.add_argument("--root", required=True, help="folder under which the tables are stored")
@@ -156,4 +178,9 @@ def _parser() -> argparse.ArgumentParser:
     command("train", _train, root, label)
     command("score", _score, root, label)
     command("profile", _profile, csv).add_argument("source", help="CSV file or folder")
+    query = command("query", _query)
+    query.add_argument("query", type=_named_query, help="module and name, such as portfolio.portfolio_at_risk")
+    query.add_argument("--data-dir", required=True, help="folder with one Parquet table per feed")
+    query.add_argument("--output", help="a new folder to store the whole result in")
+    query.add_argument("--rows", type=int, default=100, help="how many rows to print otherwise")
     return parser

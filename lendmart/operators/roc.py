@@ -26,14 +26,17 @@ def auc_verdict(auc: Column) -> Column:
     )
 
 
-def _scored(df: DataFrame, score: str) -> DataFrame:
-    return df.where(F.col(score).isNotNull() & ~F.isnan(score))
+def _has_score(score: str) -> Column:
+    return F.isnotnull(score) & ~F.isnan(score)
 
 
 def _ranked(df: DataFrame, by: Sequence[str], score: str) -> DataFrame:
-    per_score = _scored(df, score).groupBy(*by, F.col(score).alias("threshold"))
-    counts = per_score.agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
-    return running_totals(counts, by, "threshold", ["ones", "zeros"])
+    # Unscored rows are left out by not counting them. A filter would be pushed down and compute the score again.
+    counts = df.groupBy(*by, F.col(score).alias("threshold")).agg(
+        F.count_if(_has_score(score) & (F.col("label") == 1)).alias("ones"),
+        F.count_if(_has_score(score) & (F.col("label") == 0)).alias("zeros"),
+    )
+    return running_totals(counts.where("ones + zeros > 0"), by, "threshold", ["ones", "zeros"])
 
 
 def _area() -> Column:
@@ -73,7 +76,8 @@ def approx_auc(df: DataFrame, by: Sequence[str], score: str, points: int = 1000)
     """
     shares = " ".join(str((point + 0.5) / points) for point in range(points))
     quantiles = F.percentile_approx(score, F.split(F.lit(shares), " ").cast("array<double>"), 4 * points)
-    sketches = _scored(df, score).groupBy(*by, "label").agg(F.count("*").alias("rows"), quantiles.alias("points"))
+    per_label = df.where(_has_score(score)).groupBy(*by, "label")
+    sketches = per_label.agg(F.count("*").alias("rows"), quantiles.alias("points"))
     per_point = (
         sketches.select(*by, "label", "rows", F.explode("points").alias("threshold"))
         .groupBy(*by, "threshold")

@@ -12,9 +12,13 @@ from lendmart.policy import STANDARD_LABEL
 from tests.support import rows_of, write_sources
 
 
-@pytest.fixture
-def feed_options(spark, tmp_path, caplog):
+@pytest.fixture(autouse=True)
+def restored_log_level(caplog):
     caplog.set_level(logging.INFO, "lendmart")
+
+
+@pytest.fixture
+def feed_options(spark, tmp_path):
     return [f"--{name.replace('_', '-')}={path}" for name, path in write_sources(tmp_path).items()]
 
 
@@ -41,6 +45,23 @@ def test_a_source_is_profiled(tmp_path, feed_options, capsys):
     assert "installment_num|int" in capsys.readouterr().out
 
 
+def test_a_query_is_printed_or_stored_but_never_over_a_folder(spark, tmp_path, odd_data_dir, capsys):
+    command = ["query", "profiling.row_count", "--data-dir", odd_data_dir]
+    assert main(command) == 0
+    assert "clickstream" in capsys.readouterr().out
+    assert main([*command, "--output", str(tmp_path / "counts")]) == 0
+    with pytest.raises(Exception, match="already exists"):
+        main([*command, "--output", str(tmp_path / "counts")])
+    assert spark.read.parquet(str(tmp_path / "counts")).count() == 4
+
+
+@pytest.mark.parametrize("name", ["row_count", "profiling.absent", "profiling.PREVIEW_ROWS", "profiling.union_all"])
+def test_an_unknown_query_is_a_usage_error(name, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", name, "--data-dir", "feeds"])
+    assert "is no query" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("job", ["refresh", "refresh-branches"])
 def test_a_refresh_that_yields_no_features_fails(tmp_path, feed_options, job):
     assert main([job, "--root", str(tmp_path / "mart")]) == 1
