@@ -1,7 +1,6 @@
 """Shared scratch space, lineage cuts, concurrent Spark actions and the limit on broadcasts."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -24,22 +23,19 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; the machine's folder for temporary files then serves.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lendmart-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    path = files.join(shared_folder(spark), f"lendmart-{uuid.uuid4().hex}")
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.make_temporary_folder(spark, shared_folder(spark))
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Paths and small files on whatever file system the session can reach: local, HDFS or an object store."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +16,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full and with its scheme, so that it means the same in every process."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether anything lies at ``path``, which may be a glob pattern."""
     system, location = _locate(spark, path)
@@ -42,13 +52,26 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().toString() if matches else None
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a new folder inside ``parent`` that is removed when the application ends, and return its path."""
+    path = join(parent, f"lendmart-{uuid.uuid4().hex}")
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder inside ``parent``, and remove it again when the block ends."""
+    path = make_temporary_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -60,15 +83,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, content: bytes, path: str) -> None:
+    """Write a file that does not exist yet."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, text: str, draft: str, path: str) -> None:
     """Make a new file appear whole or not at all, by writing it as ``draft`` and then renaming it."""
     system, draft_location = _locate(spark, draft)
     _, location = _locate(spark, path)
-    stream = system.create(draft_location, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_bytes(spark, text.encode(), draft)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location.getParent())
