@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_number
 
+# The Gregorian calendar repeats after 400 years.
+_CYCLE_MONTHS, _CYCLE_DAYS = 4800, 146_097
+
 
 def month_on_book(installment_num: Column) -> Column:
     """A loan's age in months, which is the number of its current installment."""
@@ -22,16 +25,18 @@ def installments_missed(overdue: Column, due: Column) -> Column:
 
 
 def first_missed_date(snapshot: Column, missed: Column) -> Column:
-    """The due date of the oldest unpaid monthly installment; null if there is none.
+    """The due date of the oldest unpaid monthly installment; null if there is none, or it lies before year 1."""
+    return F.when(missed.between(1, month_number(snapshot)), F.add_months(snapshot, -missed))
 
-    Absurd arrears stop at year 1 rather than leave the calendar and fail the job.
-    """
-    return F.when(missed > 0, F.add_months(snapshot, -F.least(missed, month_number(snapshot))))
 
+def days_past_due(snapshot: Column, missed: Column, overdue: Column) -> Column:
+    """Days since the oldest unpaid installment: 0 without arrears, null if none is missed or they exceed 32 bits.
 
-def days_past_due(snapshot: Column, first_missed: Column, overdue: Column) -> Column:
-    """Days since the oldest unpaid installment: 0 without arrears, null if they cannot be dated."""
-    return F.when(overdue > 0, F.datediff(snapshot, first_missed)).otherwise(0)
+    Whole calendar cycles are counted apart, so arrears that reach back beyond any date still get their days.
+    """
+    within_cycle = F.datediff(snapshot, F.add_months(snapshot, -(missed % _CYCLE_MONTHS)))
+    days = F.floor(missed / _CYCLE_MONTHS) * _CYCLE_DAYS + within_cycle
+    return F.when(overdue > 0, F.when(missed > 0, days.try_cast("int"))).otherwise(0)
 
 
 def default_label(dpd: Column, threshold: int) -> Column:

@@ -42,7 +42,7 @@ def with_arrears(ledger: DataFrame) -> DataFrame:
         ledger.withColumn("mob", month_on_book(F.col("installment_num")))
         .withColumn("installments_missed", installments_missed(overdue, F.col("due_amt")))
         .withColumn("first_missed_date", first_missed_date(snapshot, F.col("installments_missed")))
-        .withColumn("dpd", days_past_due(snapshot, F.col("first_missed_date"), overdue))
+        .withColumn("dpd", days_past_due(snapshot, F.col("installments_missed"), overdue))
     )
 
 

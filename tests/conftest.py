@@ -6,6 +6,12 @@ from lendmart.session import local_session
 from tests.odd_feeds import write_feeds
 
 
+def generated_feeds(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the generated tables in sf0.01 and sf0.1", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")), "spark.driver.memory": "4g"}
@@ -17,13 +23,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """Generated feeds of some 25,000 ledger rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_feeds("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data_dir():
     """Feeds ten times that size, large enough to assess sketches and fitted models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return generated_feeds("sf0.1")
 
 
 @pytest.fixture(scope="session")

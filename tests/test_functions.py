@@ -98,7 +98,10 @@ def test_malformed_date_arguments_are_rejected(text):
         ("2023-07-01", 0, 500, 0, None, None, 0),
         ("2023-07-01", 1000, None, 0, None, 0, 0),
         ("2023-07-01", 1000, -1500, -1, None, 0, 0),
-        ("2023-07-01", 1, 2_000_000_000, 2_000_000_000, "0001-01-01", 738_701, 1),
+        ("2023-07-01", 1, 24_270, 24_270, "0001-01-01", 738_701, 1),
+        ("2023-07-01", 1, 24_271, 24_271, None, 738_701 + 31, 1),
+        ("2023-07-01", 1, 4_800_001, 4_800_001, None, 146_097_000 + 30, 1),
+        ("2023-07-01", 1, 2_000_000_000, 2_000_000_000, None, None, 0),
     ],
 )
 def test_arrears(spark, snapshot, due, overdue, missed, first_missed, dpd, label):
