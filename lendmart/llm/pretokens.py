@@ -8,7 +8,7 @@ import sys
 from functools import cache
 
 import numpy as np
-import regex
+import tiktoken
 
 from lendmart.llm.arrays import Ragged
 
@@ -21,11 +21,14 @@ _OTHER, _LETTER, _NUMBER, _SPACE = range(4)
 
 @cache
 def _code_point_classes() -> np.ndarray:
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(1 << 21, _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for match in regex.finditer(pattern, characters):
-            classes[match.start() : match.end()] = kind
+    """Newer Unicode versions add letters, so the classes are those that tiktoken's own matcher knows."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    characters = points[(points < 0xD800) | (points > 0xDFFF)].tobytes().decode("utf-32-le")
+    classes, single_bytes = np.full(1 << 21, _OTHER, np.uint8), {bytes([byte]): byte for byte in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        matcher = tiktoken.Encoding("class", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        members = bytes(matcher.encode_ordinary(characters)).decode()
+        classes[np.frombuffer(members.encode("utf-32-le"), "<u4")] = kind
     return classes
 
 
