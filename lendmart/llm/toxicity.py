@@ -13,43 +13,53 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.arrays import Ragged, offsets_of, opens_run
+from lendmart.llm.arrays import Ragged, counted, offsets_of, opens_run
 from lendmart.llm.joins import broadcast_if_small
 from lendmart.llm.scratch import interim_tables
 from lendmart.llm.tasks import id_and_text, map_partitions, map_tables
 
-NGRAM_SIZES = (3, 4, 5)
+NGRAM_SIZES = range(3, 9)
+
+# An n-gram is known by a 32-bit hash, and counted in the bucket of that hash's leading bits.
 BUCKET_BITS = 22
+_BUCKET_SHIFT = 32 - BUCKET_BITS
 
-# Each character gives several n-grams, so batches are smaller than usual.
+# Each character gives several n-grams, so batches are smaller than usual, and long texts are hashed in stretches.
 _BATCH_BYTES = 256 * 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
-def ngram_buckets(texts: pa.ChunkedArray, wanted: np.ndarray | None = None) -> Ragged:
-    """The distinct hash buckets of each text's n-grams, in rising order; only those in a mask if one is given.
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    keys = np.sort(np.concatenate(parts))
+    return keys[opens_run(keys)]
 
-    Texts are lower-cased, white space becomes blanks, and a blank at either end marks the outer words' edges.
-    """
-    lowered = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
-    utf32 = Ragged.from_binary(lowered).values.tobytes().decode().encode("utf-32-le")
-    points = np.maximum(np.frombuffer(utf32, "<u4"), ord(" "))
-    owners = Ragged(points, offsets_of(pc.utf8_length(lowered).to_numpy())).owners
+
+def _ngram_keys(points: np.ndarray, owners: np.ndarray, buckets: np.ndarray | None) -> np.ndarray:
+    """Each text's number joined with the hash of each of its n-grams in a stretch of code points."""
     hashes, keys = np.zeros(len(points), np.uint32), []
     for size in range(1, max(NGRAM_SIZES) + 1):
         last = points[size - 1 :]
         hashes = hashes[: len(last)]
         hashes = ((hashes ^ hashes >> 15) + last) * _MULTIPLIER
         if size in NGRAM_SIZES:
-            buckets = hashes >> 32 - BUCKET_BITS
             inside = owners[size - 1 :] == owners[: len(last)]
-            places = np.flatnonzero(inside if wanted is None else inside & wanted.take(buckets))
-            keys.append(owners[places].astype(np.int64) << BUCKET_BITS | buckets[places])
-    kind = np.min_scalar_type(len(texts) << BUCKET_BITS)
-    keys = np.sort(np.concatenate(keys).astype(kind))
-    keys = keys[opens_run(keys)]
-    firsts = (np.arange(len(texts) + 1) << BUCKET_BITS).astype(kind)
-    return Ragged((keys & (1 << BUCKET_BITS) - 1).astype(np.int32), keys.searchsorted(firsts))
+            places = np.flatnonzero(inside if buckets is None else inside & buckets.take(hashes >> _BUCKET_SHIFT))
+            keys.append(owners[places].astype(np.int64) << 32 | hashes[places])
+    return _distinct(keys)
+
+
+def ngram_hashes(texts: pa.ChunkedArray, buckets: np.ndarray | None = None) -> Ragged:
+    """The distinct hashes of each text's n-grams, in rising order; only those in a mask of buckets if one is given.
+
+    Texts are lower-cased, white space becomes blanks, and a blank at either end marks the outer words' edges.
+    """
+    lowered = pc.binary_join_element_wise(" ", pc.utf8_lower(texts).cast(pa.string()), " ", "")
+    utf32 = Ragged.from_binary(lowered).values.tobytes().decode().encode("utf-32-le")
+    points = np.maximum(np.frombuffer(utf32, "<u4"), ord(" "))
+    owners = Ragged(points, offsets_of(pc.utf8_length(lowered).to_numpy())).owners
+    stretches = (slice(start, start + _BATCH_BYTES + max(NGRAM_SIZES)) for start in range(0, len(points), _BATCH_BYTES))
+    keys = _distinct([_ngram_keys(points[stretch], owners[stretch], buckets) for stretch in stretches])
+    return Ragged(keys.astype(np.uint32), keys.searchsorted(np.arange(len(texts) + 1) << 32))
 
 
 def _mask_of(buckets: np.ndarray) -> np.ndarray:
@@ -58,15 +68,21 @@ def _mask_of(buckets: np.ndarray) -> np.ndarray:
     return mask
 
 
+def _features(found: Ragged, ngrams: np.ndarray) -> Ragged:
+    """The places in the sorted ``ngrams`` of those that each text has."""
+    known = found.keep(np.isin(found.values, ngrams))
+    return Ragged(ngrams.searchsorted(known.values), known.offsets)
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen buckets in rising order, their log-count ratios, and the regression on the scaled features."""
+    """The sorted hashes of the chosen n-grams, their log-count ratios, and the regression on the scaled features."""
 
-    buckets: np.ndarray
+    ngrams: np.ndarray
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
@@ -78,13 +94,15 @@ def _bucket_counts(examples: DataFrame) -> DataFrame:
     def count(tables):
         counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for table in tables:
-            buckets = ngram_buckets(table["text"])
+            found = ngram_hashes(table["text"])
+            buckets = Ragged(found.values >> _BUCKET_SHIFT, found.offsets)
+            buckets = buckets.keep(opens_run(buckets.values, buckets.owners))
             cells = np.repeat(table["label"].to_numpy() << BUCKET_BITS, buckets.lengths) + buckets.values
             np.add.at(counts.ravel(), cells, np.int32(1))
         seen = np.flatnonzero(counts.any(axis=0))
         yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
 
-    partial = map_partitions(examples.select("label", "text"), count, "bucket int, clean int, toxic int", limit=_BATCH_BYTES)
+    partial = map_partitions(examples, count, "bucket int, clean int, toxic int", limit=_BATCH_BYTES)
     return partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
@@ -135,7 +153,7 @@ def _fit_logistic(features: Ragged, scales: np.ndarray, labels: np.ndarray, pena
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_features: int = 512, max_fit_rows: int = 20_000, penalty: float = 10.0
+    docs: DataFrame, labels: DataFrame, max_features: int = 1024, max_fit_rows: int = 10_000, penalty: float = 2.0
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` marks by ``doc_id`` with ``toxic``, 0 or 1.
 
@@ -150,7 +168,7 @@ def train(
         toxic_rows, clean_rows = examples.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
         if not (toxic_rows and clean_rows):
             none = np.empty(0)
-            return ToxicityModel(none.astype(np.int32), none, none, float(np.log((toxic_rows + 1) / (clean_rows + 2))))
+            return ToxicityModel(none.astype(np.uint32), none, none, float(np.log((toxic_rows + 1) / (clean_rows + 2))))
 
         chosen = _telling_buckets(_bucket_counts(examples), toxic_rows, clean_rows, max_features)
         buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
@@ -158,18 +176,23 @@ def train(
         def featurise(tables):
             wanted = _mask_of(buckets)
             for table in tables:
-                found = ngram_buckets(table["text"], wanted)
-                places = Ragged(buckets.searchsorted(found.values).astype(np.int32), found.offsets)
-                yield {"draw": table["draw"], "label": table["label"], "features": places.to_binary()}
+                found = ngram_hashes(table["text"], wanted)
+                yield {"draw": table["draw"], "label": table["label"], "ngrams": found.to_binary()}
 
         drawn = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
         last = drawn.select("draw").orderBy("draw").limit(max_fit_rows).agg(F.max("draw")).scalar()
-        schema = "draw long, label int, features binary"
+        schema = "draw long, label int, ngrams binary"
         rows = map_partitions(drawn.where(F.col("draw") <= last), featurise, schema, limit=_BATCH_BYTES)
         sample = rows.orderBy("draw").limit(max_fit_rows).toArrow()
-    features = Ragged.from_binary(sample["features"], np.int32)
-    weights = _fit_logistic(features, ratios, sample["label"].to_numpy(), penalty)
-    return ToxicityModel(buckets, ratios, weights[:-1], float(weights[-1]))
+
+    # A bucket stands for its most common n-gram. The rare ones that share it would add up in long texts.
+    found = Ragged.from_binary(sample["ngrams"], np.uint32)
+    hashes, counts = counted(found.values)
+    hashes = hashes[np.lexsort((-counts, hashes >> _BUCKET_SHIFT))]
+    ngrams = hashes[opens_run(hashes >> _BUCKET_SHIFT)]
+    ratios = ratios[buckets.searchsorted(ngrams >> _BUCKET_SHIFT)]
+    weights = _fit_logistic(_features(found, ngrams), ratios, sample["label"].to_numpy(), penalty)
+    return ToxicityModel(ngrams, ratios, weights[:-1], float(weights[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -180,10 +203,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def work(tables):
-        wanted, effects = _mask_of(model.buckets), model.ratios * model.weights
+        wanted, effects = _mask_of(model.ngrams >> _BUCKET_SHIFT), model.ratios * model.weights
         for table in tables:
-            found = ngram_buckets(table["text"], wanted)
-            margins = np.bincount(found.owners, effects[model.buckets.searchsorted(found.values)], len(found))
+            found = _features(ngram_hashes(table["text"], wanted), model.ngrams)
+            margins = np.bincount(found.owners, effects[found.values], len(found))
             yield {"doc_id": table["doc_id"], "score": _sigmoid(margins + model.intercept)}
 
     return map_partitions(id_and_text(docs), work, "doc_id long, score double", limit=_BATCH_BYTES)
