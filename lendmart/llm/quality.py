@@ -30,8 +30,8 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.22
-    max_word_distance: float = 0.33
+    max_character_distance: float = 0.30
+    max_word_distance: float = 0.24
 
 
 @dataclass(frozen=True)

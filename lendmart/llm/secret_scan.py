@@ -142,7 +142,7 @@ def _identifier(words: Sequence[str], chance: random.Random) -> str:
         parts[0] = parts[0].lower()
     numbers = [str(chance.randrange(10 ** chance.choice((1, 2, 4, 8, 16)))) for _ in range(chance.choice((0, 0, 1, 2)))]
     parts = numbers if numbers and chance.random() < 0.3 else parts + numbers
-    return chance.choice(("", "_", "-", "/")).join(parts)
+    return (chance.choice(("", "_", "-", "/", "=")) * chance.choice((1, 1, 1, 2, 5))).join(parts)
 
 
 def bootstrap_samples(docs: DataFrame, max_documents: int = 1000, per_document: int = 40) -> DataFrame:
