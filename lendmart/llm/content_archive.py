@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm import warc
 from lendmart.llm.joins import salted_lookup
-from lendmart.llm.scratch import release_shuffles, store, write_long_rows
+from lendmart.llm.scratch import store, write_long_rows
 from lendmart.sources import files
 from lendmart.sources.tables import ParquetTable
 
@@ -45,7 +45,6 @@ class ContentArchive:
         rows = records.where("header IS NOT NULL").select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
         rows = rows.withColumn("digest", digest_of("payload"))
         write_long_rows(rows.select("digest", "payload").distinct(), archive.payloads.path)
-        release_shuffles(archive.spark)
         if clash := archive.payloads.read().groupBy("digest").count().where("count > 1").first():
             raise ValueError(f"different payloads have the digest {clash.digest.hex()}")
         write_long_rows(rows.select("header", "digest", F.octet_length("payload").alias("payload_bytes")), archive.headers.path)
@@ -76,6 +75,5 @@ class ContentArchive:
         revisits = eligible & F.coalesce(F.col("header") != F.col("original"), F.lit(False))
         header = F.when(revisits, warc.revisit_header(F.col("header"), F.col("original"))).otherwise(F.col("header"))
         rewritten = store(matched.select(header.alias("header"), "digest", revisits.alias("revisits")))
-        release_shuffles(self.spark)
         whole = self._with_payloads(rewritten.where("NOT revisits"))
         return whole.union(rewritten.where("revisits").select("header", F.lit(b"")))

@@ -24,7 +24,7 @@ from lendmart.llm.blocks import Blocks, Sizing, Store
 from lendmart.llm.mapped import map_arrays, write_arrays
 from lendmart.llm.ngram_trie import Quantiser, map_trie, write_trie
 from lendmart.llm.parcels import PARCELS, Columns, Route, pack, unpack_all
-from lendmart.llm.scratch import interim_tables, release_shuffles, store
+from lendmart.llm.scratch import interim_tables, shuffles_released, store
 from lendmart.llm.tasks import id_and_text, map_groups
 from lendmart.operators.rows import union_all
 from lendmart.sources import files
@@ -140,7 +140,6 @@ def _numbered(blocks: Blocks, model: LanguageModel, keep: Store) -> Blocks:
         yield {"address": [address], "parcel": [pack(block | {"ids": ids[order], "counts": counts[order], "tokens": tokens})]}
 
     numbered = keep(blocks.with_replies(route.receive(blocks.map(ask), answer, PARCELS), number, PARCELS))
-    release_shuffles(numbered.sparkSession)
     return replace(blocks, table=numbered)
 
 
@@ -183,13 +182,12 @@ def train(
     if files.exists(spark, description):
         raise FileExistsError(description)
 
-    with interim_tables(spark) as until_written:
+    with shuffles_released(spark), interim_tables(spark) as until_written:
         with interim_tables(spark) as until_numbered:
             blocks = Blocks.cut(id_and_text(docs), _tokenised, until_numbered, sizing)
             # Words repeat within a block, so fewer of them travel than there are tokens.
             word_route, trie_route = sizing.route(blocks.items / 3), sizing.route(blocks.items)
             seen = _write_vocabulary(blocks, word_route, folder)
-            release_shuffles(spark)
             layout = word_route.receivers, trie_route.receivers, max(1, sizing.shard_items // _LANES_PER_SHARD)
             model = LanguageModel(folder, order, discount, bits, *seen, *layout)
             blocks = _numbered(blocks, model, until_written)

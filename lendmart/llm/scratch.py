@@ -1,7 +1,8 @@
 """Intermediate tables that last only as long as an operator needs them, and files that tasks write themselves."""
 
-import gc
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import urlsplit
@@ -12,6 +13,31 @@ from pyspark.sql import DataFrame, SparkSession
 from lendmart.runtime import scratch_folder, shared_folder
 from lendmart.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as soon as it ends, and not at some later garbage collection.
+
+    The setting holds only while some thread is inside such a block. A session that sets it itself is left alone.
+    """
+    with _cleanup_lock:
+        if is_ours := spark in _cleanup_users or spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if is_ours and _cleanup_users[spark] > 1:
+                _cleanup_users[spark] -= 1
+            elif is_ours:
+                del _cleanup_users[spark]
+                spark.conf.unset(_SHUFFLE_CLEANUP)
+
 
 def write_long_rows(df: DataFrame, path: str) -> None:
     """Write a new table whose rows may be megabytes long, in row groups that a reader can hold."""
@@ -20,7 +46,8 @@ def write_long_rows(df: DataFrame, path: str) -> None:
         "parquet.page.size.row.check.min": 1,
         "parquet.page.size.row.check.max": 100,
     }
-    df.write.options(**sizes).parquet(path, compression="zstd")
+    with shuffles_released(df.sparkSession):
+        df.write.options(**sizes).parquet(path, compression="zstd")
 
 
 def _store_in(folder: str, df: DataFrame) -> DataFrame:
@@ -36,16 +63,9 @@ def store(df: DataFrame) -> DataFrame:
 
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Gives a function like :func:`store` whose tables are removed when the block ends, as are finished shuffles."""
+    """Gives a function like :func:`store` whose tables are removed when the block ends."""
     with files.short_lived_folder(spark, shared_folder(spark)) as folder:
         yield lambda df: _store_in(folder, df)
-    release_shuffles(spark)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark drop the shuffle files of finished queries now. It only does so after a garbage collection."""
-    gc.collect()
-    spark._jvm.System.gc()
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:

@@ -17,7 +17,7 @@ from typing import BinaryIO
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm.scratch import locate, store
+from lendmart.llm.scratch import locate, store, write_long_rows
 from lendmart.llm.tasks import BATCH_BYTES, map_partitions, whole_text
 from lendmart.sources import files
 from lendmart.sources.tables import ParquetTable
@@ -132,7 +132,7 @@ def write_files(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
             yield {"name": [name]}
 
     filled = records.select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    map_partitions(filled, write, "name string", "payload").write.parquet(files.join(folder, _MANIFEST))
+    write_long_rows(map_partitions(filled, write, "name string", "payload"), files.join(folder, _MANIFEST))
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
