@@ -3,24 +3,24 @@
 A silver row affects just its own customer's features, from its own date on. So a batch leads to a list of
 customers and first affected dates, and only those rows are rebuilt. The medians and the income cap are the
 exception, being taken over all customers: where they shift, every row that they now repair differently
-joins the list.
+joins the list. Text is parsed once, when it lands, and the statistics come from tallies of the values.
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.jobs.feature_refresh import FEATURE_STORE, LAYERS, SILVER_CLICKSTREAM, SILVER_LOANS, SILVER_PROFILE
-from lendmart.jobs.silver_merges import merge_clicks, merge_loans
-from lendmart.operators.changes import changed_rows, upsert
+from lendmart.jobs.silver_merges import silver_table
+from lendmart.operators.changes import changed_rows
 from lendmart.operators.columns import select_columns
+from lendmart.operators.dedup import key_filter, with_keys_in
+from lendmart.operators.quantiles import tallied_quantiles, value_tally
 from lendmart.operators.rows import stamp, union_all
-from lendmart.operators.temporal import timeline
 from lendmart.plans import features, silver
 from lendmart.runtime import concurrently, materialize, small_frame
 from lendmart.sources import files
@@ -35,11 +35,19 @@ from lendmart.sources.feeds import (
     LOAN_DAY,
     Feed,
 )
-from lendmart.sources.merged import MergedTable, months_of, snapshot_month
+from lendmart.sources.merged import MONTH, MergedTable, MonthlyLog, from_month_of, on_keys
 from lendmart.sources.tables import BatchLog
 
 log = logging.getLogger(__name__)
 
+_PARSERS = {
+    LEDGER: silver.typed_loans,
+    ATTRIBUTES: silver.typed_attributes,
+    FINANCIALS: silver.typed_financials,
+    CLICKSTREAM: silver.typed_clicks,
+}
+_PROFILE_FEEDS = (ATTRIBUTES, FINANCIALS)
+
 
 @dataclass(frozen=True)
 class IncrementalMart:
@@ -51,8 +59,20 @@ class IncrementalMart:
     def bronze(self, feed: Feed) -> BatchLog:
         return BatchLog(self.spark, files.join(self.root, "bronze", feed.name))
 
+    def reviews(self, feed: Feed) -> MonthlyLog:
+        """All typed rows of a profile feed. Which of a key's rows survives depends on the repairs, so none is lost."""
+        return MonthlyLog(self.spark, files.join(self.root, "silver", feed.name))
+
     def table(self, name: str) -> MergedTable:
-        return MergedTable(self.spark, files.join(self.root, LAYERS[name], name))
+        path = files.join(self.root, LAYERS[name], name)
+        if feed := {SILVER_LOANS: LEDGER, SILVER_CLICKSTREAM: CLICKSTREAM}.get(name):
+            return silver_table(self.spark, path, feed)
+        return MergedTable(self.spark, path, CUSTOMER_DAY if name == SILVER_PROFILE else LOAN_DAY)
+
+    @property
+    def tallies(self) -> BatchLog:
+        """How often each value of the repaired columns occurs in each batch."""
+        return BatchLog(self.spark, files.join(self.root, "tallies"))
 
     @property
     def repairs(self) -> BatchLog:
@@ -83,84 +103,101 @@ def apply_batch(mart: IncrementalMart, batch_id: int, rows: Mapping[Feed, DataFr
         raise ValueError(f"batch {batch_id} cannot follow batch {done[-1]}")
 
     def land(feed: Feed) -> DataFrame:
-        text = rows[feed] if feed in rows else small_frame(mart.spark, [], feed.text_schema)
+        arrived = feed in rows and rows[feed].columns
+        text = rows[feed] if arrived else small_frame(mart.spark, [], feed.text_schema)
         table = mart.bronze(feed).batch(batch_id)
         row_count = table.replace(stamp(text, INGESTED_AT))
         log.info("batch %d brings %d %s rows", batch_id, row_count, feed.name)
-        return table.read()
+        return _PARSERS[feed](table.read())
 
     new = dict(zip(FEEDS, concurrently(mart.spark, [partial(land, feed) for feed in FEEDS])))
     previous = silver.Repairs(*mart.repairs.batch(done[-1]).read().first()) if done else None
     merges = [
-        partial(_update_profile, mart, new, previous),
-        partial(merge_loans, mart.table(SILVER_LOANS), new[LEDGER]),
-        partial(merge_clicks, mart.table(SILVER_CLICKSTREAM), new[CLICKSTREAM]),
+        partial(_update_profile, mart, batch_id, new, previous),
+        partial(mart.table(SILVER_LOANS).merge, silver.keyed(new[LEDGER])),
+        partial(mart.table(SILVER_CLICKSTREAM).merge, silver.keyed(new[CLICKSTREAM])),
     ]
     repairs, profile_keys = concurrently(mart.spark, merges)[0]
 
     if done:
-        touched = (profile_keys, silver.typed_loans(new[LEDGER]), silver.typed_clicks(new[CLICKSTREAM]))
-        months = _update_features(mart, batch_id, _keys(touched))
+        changed = _update_features(mart, batch_id, _keys(profile_keys, new[LEDGER], new[CLICKSTREAM]))
     else:
-        months = _build_features(mart, batch_id)
-    log.info("batch %d changed features in %d months", batch_id, len(months))
+        changed = _build_features(mart, batch_id)
+    log.info("batch %d changed %d feature rows", batch_id, changed)
 
     mart.repairs.write(small_frame(mart.spark, [repairs], silver.REPAIRS_SCHEMA), batch_id)
     return True
 
 
-def _keys(typed: Iterable[DataFrame]) -> DataFrame:
+def _keys(*typed: DataFrame) -> DataFrame:
     return silver.keyed(union_all(rows.select(*CUSTOMER_DAY) for rows in typed))
 
 
+def _refit(mart: IncrementalMart, batch_id: int, new: Mapping[Feed, DataFrame]) -> silver.Repairs:
+    values = union_all(select_columns(new[feed], feed.required) for feed in _PROFILE_FEEDS)
+    mart.tallies.write(value_tally(values, [column for column, _ in silver.REPAIR_QUANTILES]), batch_id)
+    return silver.Repairs(*tallied_quantiles(mart.tallies.read(), silver.REPAIR_QUANTILES))
+
+
+def _repaired_differently(mart: IncrementalMart, before: silver.Repairs, after: silver.Repairs) -> list[DataFrame]:
+    """The stored reviews that shifted statistics affect. A feed whose statistics stand is not read."""
+
+    def differ(old: dict[str, Column], new: dict[str, Column]) -> Column:
+        return F.array(*old.values()) != F.array(*new.values())
+
+    shifts = {}
+    if before.age_median != after.age_median:
+        shifts[ATTRIBUTES] = differ(before.attribute_columns(), after.attribute_columns())
+    if (before.loan_count_median, before.income_cap) != (after.loan_count_median, after.income_cap):
+        shifts[FINANCIALS] = differ(before.financial_columns(), after.financial_columns())
+    return [mart.reviews(feed).read().where(affected) for feed, affected in shifts.items()]
+
+
 def _update_profile(
-    mart: IncrementalMart, new: Mapping[Feed, DataFrame], previous: silver.Repairs | None
+    mart: IncrementalMart, batch_id: int, new: Mapping[Feed, DataFrame], previous: silver.Repairs | None
 ) -> tuple[silver.Repairs, DataFrame]:
-    """Refit the repairs and rebuild the months whose rows may differ. Returns the repairs and those rows' keys."""
-    attributes = silver.typed_attributes(mart.bronze(ATTRIBUTES).read())
-    financials = silver.typed_financials(mart.bronze(FINANCIALS).read())
-    repairs = silver.fit_repairs(attributes, financials)
-
-    def differ(before: dict[str, Column], after: dict[str, Column]) -> Column:
-        return F.array(*before.values()) != F.array(*after.values())
-
-    touched = [silver.typed_attributes(new[ATTRIBUTES]), silver.typed_financials(new[FINANCIALS])]
-    if previous not in (None, repairs):
-        touched.append(attributes.where(differ(previous.attribute_columns(), repairs.attribute_columns())))
-        touched.append(financials.where(differ(previous.financial_columns(), repairs.financial_columns())))
-    keys = _keys(touched)
-    in_touched_month = snapshot_month().isin(months_of(keys))
-    profile = silver.silver_profile(attributes.where(in_touched_month), financials.where(in_touched_month), repairs)
-    mart.table(SILVER_PROFILE).replace_months(profile)
+    """Refit the repairs and rebuild the profiles that may differ. Returns the repairs and those profiles' keys."""
+    writes = [partial(mart.reviews(feed).write, silver.keyed(new[feed]), batch_id) for feed in _PROFILE_FEEDS]
+    repairs = concurrently(mart.spark, [partial(_refit, mart, batch_id, new), *writes])[0]
+    sides = [new[feed] for feed in _PROFILE_FEEDS]
+    keys = _keys(*sides)
+    if previous is not None:
+        keys = materialize(_keys(keys, *_repaired_differently(mart, previous, repairs)).distinct())
+        touched = on_keys(keys)
+        sides = [touched(silver.in_feed_order(mart.reviews(feed).read(), feed)).drop(MONTH) for feed in _PROFILE_FEEDS]
+    mart.table(SILVER_PROFILE).append(silver.silver_profile(*sides, repairs))
     return repairs, keys
 
 
-def _silver_tables(mart: IncrementalMart) -> list[DataFrame]:
-    return [mart.table(name).read() for name in (SILVER_LOANS, SILVER_PROFILE, SILVER_CLICKSTREAM)]
-
-
 def _numbered(changes: DataFrame, batch_id: int) -> DataFrame:
     return changes.withColumn("changed_in_batch", F.lit(batch_id).cast("bigint"))
 
 
-def _build_features(mart: IncrementalMart, batch_id: int) -> list[date]:
-    rows = features.feature_store(*_silver_tables(mart)).withColumn("change_type", F.lit("inserted"))
-    return mart.table(FEATURE_STORE).replace_months(_numbered(rows, batch_id))
+def _silver_tables(mart: IncrementalMart) -> list[MergedTable]:
+    return [mart.table(name) for name in (SILVER_LOANS, SILVER_PROFILE, SILVER_CLICKSTREAM)]
+
+
+def _build_features(mart: IncrementalMart, batch_id: int) -> int:
+    rows = features.feature_store(*(table.read() for table in _silver_tables(mart)))
+    return mart.table(FEATURE_STORE).append(_numbered(rows.withColumn("change_type", F.lit("inserted")), batch_id))
 
 
-def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -> list[date]:
+def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -> int:
     """Rebuild each touched customer's rows from the first touched date on, and merge those that differ."""
     stale = materialize(touched.groupBy("customer_id").agg(F.min("snapshot_date").alias("stale_from")))
+    earliest = stale.agg(F.min("stale_from")).first()[0]
+    if earliest is None:
+        return 0
 
     def stale_rows(rows: DataFrame) -> DataFrame:
-        return select_columns(rows.join(stale, "customer_id").where("snapshot_date >= stale_from"), rows.columns)
+        recent = rows.where(from_month_of(earliest)).join(stale, "customer_id")
+        return select_columns(recent.where("snapshot_date >= stale_from"), rows.columns)
 
-    loans, profile, clicks = _silver_tables(mart)
-    histories = (timeline([loans], CUSTOMER_DAY), profile, clicks)
+    of_customers = key_filter(stale, "customer_id")
     # Adaptive execution splits a busy customer's part of a join only if no later step relies on the join's
     # partitioning, so the loan rows are stored in between.
-    wanted = materialize(stale_rows(loans))
-    rebuilt = features.feature_store(*(rows.join(stale, "customer_id", "semi") for rows in histories), rows=wanted)
+    wanted = materialize(mart.table(SILVER_LOANS).read(stale_rows))
+    rebuilt = features.feature_store(*(table.read(of_customers) for table in _silver_tables(mart)), rows=wanted)
     store = mart.table(FEATURE_STORE)
-    changes = materialize(_numbered(changed_rows(stale_rows(store.read()), rebuilt, LOAN_DAY), batch_id))
-    return store.merge(changes, LOAN_DAY, partial(upsert, key=LOAN_DAY))
+    before = store.read(lambda rows: with_keys_in(rows.where(from_month_of(earliest)), wanted.select(*LOAN_DAY)))
+    return store.append(_numbered(changed_rows(before, rebuilt, LOAN_DAY), batch_id))

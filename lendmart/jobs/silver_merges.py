@@ -4,44 +4,44 @@ Each merge picks a key's row by a fixed order over all its versions. Merging a b
 another order, therefore gives the same table.
 """
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.operators.dedup import keep_latest, keep_lowest
-from lendmart.operators.rows import union_all
 from lendmart.plans import silver
-from lendmart.sources.feeds import CLICKSTREAM, DELIVERED_AT, LEDGER, Feed
+from lendmart.sources.feeds import DELIVERED_AT, Feed
 from lendmart.sources.merged import MergedTable
 
 
-def merge_lowest(table: MergedTable, typed: DataFrame, feed: Feed) -> list[date]:
-    """Keep the row that a full refresh would keep. Returns the months that were rewritten."""
-    return _merge(table, typed, feed, keep_lowest)
+def silver_table(spark: SparkSession, path: str, feed: Feed) -> MergedTable:
+    """A table that keeps of each key the row that a full refresh would keep."""
+    return _table(spark, path, feed, keep_lowest)
 
 
-def merge_latest(table: MergedTable, typed: DataFrame, feed: Feed) -> list[date]:
-    """Keep the row that was delivered last. Returns the months that were rewritten."""
-    return _merge(table, typed, feed, partial(keep_latest, on=DELIVERED_AT))
+def corrected_table(spark: SparkSession, path: str, feed: Feed) -> MergedTable:
+    """A table in which a later delivery replaces its key's row whole, nulls included."""
+    return _table(spark, path, feed, partial(keep_latest, on=DELIVERED_AT))
 
 
-def merge_clicks(table: MergedTable, bronze: DataFrame) -> list[date]:
-    return merge_lowest(table, silver.typed_clicks(bronze), CLICKSTREAM)
+def merge_clicks(table: MergedTable, bronze: DataFrame) -> int:
+    """Merge text click rows into a :func:`silver_table`."""
+    return table.merge(silver.keyed(silver.typed_clicks(bronze)))
 
 
-def merge_loans(table: MergedTable, bronze: DataFrame) -> list[date]:
-    return merge_lowest(table, silver.typed_loans(bronze), LEDGER)
+def merge_loans(table: MergedTable, bronze: DataFrame) -> int:
+    """Merge text ledger rows into a :func:`silver_table`."""
+    return table.merge(silver.keyed(silver.typed_loans(bronze)))
 
 
-def upsert_loans(table: MergedTable, bronze: DataFrame) -> list[date]:
-    """Merge ledger rows as corrections: a later delivery replaces its key's row whole, nulls included."""
-    return merge_latest(table, silver.typed_loans(bronze, keep=[DELIVERED_AT]), LEDGER)
+def upsert_loans(table: MergedTable, bronze: DataFrame) -> int:
+    """Merge text ledger rows with their delivery times into a :func:`corrected_table`."""
+    return table.merge(silver.keyed(silver.typed_loans(bronze, keep=[DELIVERED_AT])))
 
 
-def _merge(table: MergedTable, typed: DataFrame, feed: Feed, choose: Callable[..., DataFrame]) -> list[date]:
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return choose(silver.in_feed_order(union_all([stored, batch]), feed), feed.key)
+def _table(spark: SparkSession, path: str, feed: Feed, keep: Callable[..., DataFrame]) -> MergedTable:
+    def choose(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+        return keep(silver.in_feed_order(versions.drop("batch_id"), feed), key)
 
-    return table.merge(silver.keyed(typed), feed.key, combine)
+    return MergedTable(spark, path, feed.key, choose=choose)

@@ -18,7 +18,12 @@ MAX_BUSY_ENTITIES = 100_000
 
 
 def asof_join(
-    rows: DataFrame, histories: Sequence[DataFrame], by: str, on: str, rows_per_lane: int = ROWS_PER_LANE
+    rows: DataFrame,
+    histories: Sequence[DataFrame],
+    by: str,
+    on: str,
+    rows_per_lane: int = ROWS_PER_LANE,
+    row_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add to every row the columns of each history's latest row for that entity dated on or before it.
 
@@ -26,7 +31,8 @@ def asof_join(
     it first to get each column's latest value. Rows without a match stay, with nulls.
 
     All inputs are merged in one shuffle and sort, and the wide result is only put together after it. The
-    rows of a busy entity are salted into lanes, each with its own copy of the entity's histories.
+    rows of a busy entity are salted into lanes, each with its own copy of the entity's histories. Finding
+    those takes a pass over ``rows``, unless ``row_counts`` has the entity and a ``count`` that about adds up to them.
     """
     payloads = [other_columns(history, (by, on)) for history in histories]
     _reject_clashes([rows.columns, *payloads])
@@ -39,7 +45,7 @@ def asof_join(
     ]
     merged = union_all([rows.withColumn("_wanted", F.lit(True)), *packed])
 
-    busy = F.broadcast(_busy_entities(rows, by, rows_per_lane))
+    busy = F.broadcast(_busy_entities(row_counts or rows.select(by, F.lit(1).alias("count")), by, rows_per_lane))
     lanes = F.coalesce("_lanes", F.lit(1))
     # The input partition is part of the salt so that even identical rows spread out.
     salt = F.expr(f"hash({', '.join(map(quoted, rows.columns))}, spark_partition_id())")
@@ -54,10 +60,11 @@ def asof_join(
     return matched.where("_wanted").selectExpr(*map(quoted, rows.columns), *(f"{slot}.*" for slot in slots))
 
 
-def _busy_entities(rows: DataFrame, by: str, rows_per_lane: int) -> DataFrame:
+def _busy_entities(counts: DataFrame, by: str, rows_per_lane: int) -> DataFrame:
     """The entities that need several lanes, and how many. Lanes far beyond the task count gain nothing."""
-    most_lanes = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.col(by).alias("_entity")).count().where(F.col("count") > rows_per_lane)
+    most_lanes = 2 * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = counts.groupBy(F.col(by).alias("_entity")).agg(F.sum("count").alias("count"))
+    sizes = sizes.where(F.col("count") > rows_per_lane)
     lanes = F.least(F.ceil(F.col("count") / rows_per_lane), F.lit(most_lanes)).cast("int")
     return sizes.orderBy(F.desc("count")).limit(MAX_BUSY_ENTITIES).select("_entity", lanes.alias("_lanes"))
 

@@ -44,9 +44,17 @@ def lower_case_names(df: DataFrame) -> DataFrame:
 
 
 def prefix_clashes(df: DataFrame, taken: Iterable[str], prefix: str) -> DataFrame:
-    """Rename the columns whose names are ``taken``, so that both sides of a join can keep theirs."""
-    clashes = set(df.columns).intersection(taken)
-    return df.withColumnsRenamed({name: f"{prefix}_{name}" for name in clashes}) if clashes else df
+    """Rename the columns whose names are ``taken``, so that both sides of a join can keep theirs.
+
+    The prefix is repeated until a name is free.
+    """
+    taken, names = set(taken), df.columns
+    for position, name in enumerate(df.columns):
+        if name in taken:
+            while name in taken or name in names:
+                name = f"{prefix}_{name}"
+            names[position] = name
+    return df if names == df.columns else df.toDF(*names)
 
 
 def empty_to_null(df: DataFrame) -> DataFrame:

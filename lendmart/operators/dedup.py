@@ -1,14 +1,17 @@
 """Repeated keys: choosing one row, and finding where the choice matters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
-from lendmart.operators.columns import other_columns, string_columns, text_array
+from lendmart.operators.columns import other_columns, select_columns, string_columns, text_array
 from lendmart.runtime import materialize
 
+# Up to this many values are looked up as a list, which lets a scan of sorted files skip the rest.
+MAX_LISTED_KEYS = 200
+
 
 def grouping_order(df: DataFrame, key: Sequence[str]) -> list[str]:
     """A key with its text columns last. Tables that are grouped in the same order join without a new shuffle.
@@ -19,21 +22,26 @@ def grouping_order(df: DataFrame, key: Sequence[str]) -> list[str]:
     return sorted(key, key=lambda name: name in text)
 
 
+def lowest(order: Sequence[str]) -> Column:
+    """An aggregate: the named columns, as a struct, of the row that is lowest by them in order, nulls last."""
+    ranked = ", ".join(f"{name} IS NULL AS _null_{number}, {name}" for number, name in enumerate(map(quoted, order)))
+    return F.expr(f"min(struct({ranked}))")
+
+
 def keep_lowest(df: DataFrame, key: Sequence[str], first_by: Column | None = None) -> DataFrame:
     """One whole row per key: the lowest by ``first_by``, then by the other columns in order, nulls last.
 
     The survivor depends on no input order or partitioning, so a retried task chooses the same one. Being
     an aggregate, it shuffles one row per key and task, however often a key repeats. A null key is a value.
     """
-    values = [quoted(name) for name in other_columns(df, key)]
+    values = other_columns(df, key)
     if not values:
         return df.distinct()
     rows, order = df, values
     if first_by is not None:
         rows, order = df.withColumn("_first_by", first_by), ["_first_by", *values]
-    ranked = ", ".join(f"{name} IS NULL AS _null_{number}, {name}" for number, name in enumerate(order))
-    lowest = rows.groupBy(*map(quoted, grouping_order(df, key))).agg(F.expr(f"min(struct({ranked})) AS _row"))
-    return lowest.selectExpr(*(f"_row.{n}" if n in values else n for n in map(quoted, df.columns)))
+    chosen = rows.groupBy(*map(quoted, grouping_order(df, key))).agg(lowest(order).alias("_row"))
+    return chosen.selectExpr(*(f"_row.{quoted(name)}" if name in values else quoted(name) for name in df.columns))
 
 
 def keep_latest(df: DataFrame, key: Sequence[str], on: str) -> DataFrame:
@@ -56,6 +64,15 @@ def without_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "anti")
 
 
+def key_filter(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of any table whose column ``name`` has a value found in ``wanted``."""
+    values = wanted.select(name).distinct()
+    listed = [value for (value,) in values.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return lambda rows: rows.where(F.col(name).isin(listed))
+    return lambda rows: select_columns(rows.join(values, name, "semi"), rows.columns)
+
+
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return df.groupBy(*map(quoted, key)).agg(F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
 

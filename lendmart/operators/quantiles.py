@@ -4,11 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import melt
+from lendmart.operators.cumulative import running_totals
 from lendmart.operators.rows import one_row_each
 
 # The most different values that an exact quantile may gather in one place.
@@ -85,6 +86,23 @@ def exact_quantiles(
     return list(df.selectExpr(*(bracket.quantile(function) for bracket in brackets)).first())
 
 
+def value_tally(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` by ``column_name``. The tallies of several batches simply add up."""
+    return melt(df, columns).where("value IS NOT NULL AND NOT isnan(value)").groupBy("column_name", "value").count()
+
+
+def tallied_quantiles(tallies: DataFrame, wanted: Sequence[tuple[str, float]]) -> list[float | None]:
+    """What :func:`exact_quantiles` gives for the rows behind some tallies."""
+    summed = tallies.groupBy("column_name", "value").agg(F.sum("count").alias("count"))
+    ranked = running_totals(summed, ["column_name"], "value", ["count"])
+
+    def quantile(column: str, probability: float) -> Column:
+        reached = F.col("count_below") + F.col("count") >= F.col("count_total") * probability
+        return F.min(F.when((F.col("column_name") == column) & reached, F.col("value")))
+
+    return list(ranked.agg(*(quantile(*each) for each in wanted)).first())
+
+
 def _accuracy(rank_error: float) -> int:
     """Twice what the error asks for, since merging the tasks' sketches loses some."""
     return math.ceil(2 / rank_error)

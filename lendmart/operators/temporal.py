@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, select_columns
 from lendmart.operators.dedup import grouping_order
-from lendmart.operators.rows import union_all
+from lendmart.operators.rows import drop_null_keys, union_all
 
 ROLLING_STATISTICS = ("sum", "avg")
 
@@ -23,6 +23,12 @@ def timeline(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     return select_columns(select_columns(days, grouping_order(days, key)).distinct(), key)
 
 
+def counted_timeline(frames: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
+    """The pairs of :func:`timeline` that hold no null, each with the ``count`` of its rows."""
+    days = drop_null_keys(union_all(select_columns(df, key) for df in frames), key)
+    return days.groupBy(*grouping_order(days, key)).count()
+
+
 def on_timeline(days: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
     """The history with an empty row for each of ``days`` that it lacks. Its own rows are ``observed``."""
     marked = history.select(F.lit(True).alias("observed"), "*")

@@ -12,16 +12,16 @@ from lendmart.operators.asof import asof_join
 from lendmart.operators.columns import fill_nulls, other_columns, prefix_clashes, select_columns
 from lendmart.operators.temporal import (
     ROLLING_STATISTICS,
+    counted_timeline,
     expiring_rolling,
     forward_fill,
     last_window,
     latest_values,
     rolling,
     rolling_name,
-    timeline,
 )
 from lendmart.policy import CLICK_WINDOW_DAYS, OUT_OF_TIME_START
-from lendmart.sources.feeds import ARRIVAL_COLUMNS, CLICK_MEASURES, CLICKSTREAM, CUSTOMER_DAY
+from lendmart.sources.feeds import ARRIVAL_COLUMNS, CLICK_MEASURES, CLICKSTREAM, CUSTOMER_DAY, LEDGER
 
 CLICK_FEATURES = tuple(
     rolling_name(measure, statistic, CLICK_WINDOW_DAYS)
@@ -29,6 +29,16 @@ CLICK_FEATURES = tuple(
     for statistic in ROLLING_STATISTICS
 )
 
+# The names that the feature store, packed or not and however it is refreshed, gives to columns of its own.
+DERIVED_COLUMNS = (
+    "debt_to_income",
+    *CLICK_FEATURES,
+    *(rolling_name("fe", statistic, CLICK_WINDOW_DAYS) for statistic in ROLLING_STATISTICS),
+    "dataset_split",
+    "change_type",
+    "changed_in_batch",
+)
+
 
 def with_debt_to_income(profile: DataFrame) -> DataFrame:
     """Add ``debt_to_income``, unless the feed does not report debt."""
@@ -52,16 +62,21 @@ def profile_history(profile: DataFrame) -> DataFrame:
 def click_features(clicks: DataFrame, only_on: DataFrame | None = None) -> DataFrame:
     """The trailing sum and mean of each measure at every click date.
 
-    ``only_on`` holds distinct customer dates and limits the result to them. All clicks still feed the sums.
+    ``only_on``, a counted timeline, limits the result to its customer dates. All clicks still feed the sums.
     """
     measures = select_columns(clicks, CLICKSTREAM.columns)
     if only_on is None:
         return rolling(measures, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS)
     # Marking comes before the window, while the rows are half as wide.
-    marked = measures.join(only_on.withColumn("_listed", F.lit(True)), list(CUSTOMER_DAY), "left")
+    marked = measures.join(only_on.selectExpr(*CUSTOMER_DAY, "count > 0 AS _listed"), list(CUSTOMER_DAY), "left")
     return rolling(marked, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS).where("_listed").drop("_listed")
 
 
+def click_history(rolled_clicks: DataFrame) -> DataFrame:
+    """Each click feature's latest value at every click date, however old."""
+    return forward_fill(rolled_clicks, *CUSTOMER_DAY)
+
+
 def attach_profile(rows: DataFrame, profile: DataFrame) -> DataFrame:
     """Add the profile as of each row's customer and date, and the ``profile_date`` of the last review."""
     return asof_join(rows, [dated(profile_history(profile), "profile_date")], *CUSTOMER_DAY)
@@ -69,15 +84,15 @@ def attach_profile(rows: DataFrame, profile: DataFrame) -> DataFrame:
 
 def attach_clicks(rows: DataFrame, rolled_clicks: DataFrame) -> DataFrame:
     """Add each click feature's latest value, however old and else 0, and the last ``click_date``."""
-    history = dated(forward_fill(rolled_clicks, *CUSTOMER_DAY), "click_date")
+    history = dated(click_history(rolled_clicks), "click_date")
     return fill_nulls(asof_join(rows, [history], *CUSTOMER_DAY), CLICK_FEATURES)
 
 
-def attach_features(rows: DataFrame, profile: DataFrame, rolled_clicks: DataFrame) -> DataFrame:
-    """Add the profile and the click features in one shuffle. Profile columns yield on a clash of names."""
-    profile = prefix_clashes(profile, other_columns(rows, CUSTOMER_DAY), "profile")
-    histories = [profile_history(profile), forward_fill(rolled_clicks, *CUSTOMER_DAY)]
-    return fill_nulls(asof_join(rows, histories, *CUSTOMER_DAY), CLICK_FEATURES)
+def attach_histories(
+    rows: DataFrame, profiles: DataFrame, clicks: DataFrame, row_counts: DataFrame | None = None
+) -> DataFrame:
+    """Add a :func:`profile_history` and a :func:`click_history` in one shuffle."""
+    return fill_nulls(asof_join(rows, [profiles, clicks], *CUSTOMER_DAY, row_counts=row_counts), CLICK_FEATURES)
 
 
 def feature_store(
@@ -93,10 +108,15 @@ def feature_store(
     Click features are taken up only on dates on which the customer also has a loan or profile row, unless
     ``every_click_date`` is set. ``rows`` picks some of the loan rows; they get the very features that they
     have in the whole store, and the rest of it is not built. Of ``loans`` only the customer dates then matter.
+
+    Unknown columns pass through. One whose name is taken gets the prefix ``loan_ledger_`` or ``profile_``.
     """
-    loans, profile = loans.drop(*ARRIVAL_COLUMNS), profile.drop(*ARRIVAL_COLUMNS)
-    click_dates = None if every_click_date else timeline([loans, profile], CUSTOMER_DAY)
-    features = attach_features(loans if rows is None else rows, profile, click_features(clicks, click_dates))
+    # Both users of the timeline need its counts, which lets them share one scan and one shuffle.
+    days = None if every_click_date else counted_timeline([loans, profile], CUSTOMER_DAY)
+    wanted = prefix_clashes(rows or loans.drop(*ARRIVAL_COLUMNS), DERIVED_COLUMNS, LEDGER.name)
+    taken = (*DERIVED_COLUMNS, *other_columns(wanted, CUSTOMER_DAY))
+    profiles = profile_history(prefix_clashes(profile.drop(*ARRIVAL_COLUMNS), taken, "profile"))
+    features = attach_histories(wanted, profiles, click_history(click_features(clicks, days)), None if rows else days)
     return features.withColumn("dataset_split", temporal_split(F.col("snapshot_date"), cutoff))
 
 

@@ -112,6 +112,9 @@ class Repairs(NamedTuple):
 
 REPAIRS_SCHEMA = ", ".join(f"{name} double" for name in Repairs._fields)
 
+# The column and the quantile behind each field of Repairs.
+REPAIR_QUANTILES = ((AGE_RULE.column, 0.5), (LOAN_COUNT_RULE.column, 0.5), (INCOME_RULE.column, INCOME_CAP_QUANTILE))
+
 
 def fit_repairs(attributes: DataFrame, financials: DataFrame, before: date | None = None) -> Repairs:
     """Exact statistics over all typed rows, repeats and anomalies included.
@@ -126,8 +129,7 @@ def fit_repairs(attributes: DataFrame, financials: DataFrame, before: date | Non
     )
     if before is not None:
         values = values.where(F.col("snapshot_date") < F.lit(before))
-    wanted = [(AGE_RULE.column, 0.5), (LOAN_COUNT_RULE.column, 0.5), (INCOME_RULE.column, INCOME_CAP_QUANTILE)]
-    return Repairs(*exact_quantiles(values, wanted))
+    return Repairs(*exact_quantiles(values, REPAIR_QUANTILES))
 
 
 def repaired_attributes(attributes: DataFrame, repairs: Repairs) -> DataFrame:

@@ -14,7 +14,7 @@ from lendmart.jobs.feature_refresh import (
     FeatureMart,
 )
 from lendmart.jobs.incremental_refresh import IncrementalMart, apply_batch
-from lendmart.jobs.silver_merges import upsert_loans
+from lendmart.jobs.silver_merges import corrected_table, upsert_loans
 from lendmart.operators import temporal
 from lendmart.operators.profiling import text_volume
 from lendmart.operators.rows import split_at, union_tagged
@@ -23,7 +23,6 @@ from lendmart.policy import OUT_OF_TIME_START
 from lendmart.queries.inputs import FeedFolder
 from lendmart.runtime import small_frame
 from lendmart.sources.feeds import CUSTOMER_DAY, DELIVERED_AT, FEEDS, INGESTED_AT, LEDGER, LOAN_DAY
-from lendmart.sources.merged import MergedTable
 
 # Rows delivered before this day make up the first load of the tables that later deliveries are merged into.
 FIRST_LOAD_END = date(2025, 10, 1)
@@ -96,7 +95,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, since: date = F
 def silver_loans_upsert(spark: SparkSession, data_dir: str, since: date = FIRST_LOAD_END) -> DataFrame:
     """The silver ledger in which the last delivery of a row wins, merged month by month ``since`` a day."""
     folder = FeedFolder(spark, data_dir)
-    table = MergedTable(spark, folder.scratch(SILVER_LOANS))
+    table = corrected_table(spark, folder.scratch(SILVER_LOANS), LEDGER)
     first_load, later = split_at(folder.raw(LEDGER), DELIVERED_AT, since)
     upsert_loans(table, first_load)
     delivery_month = F.trunc(DELIVERED_AT, "month")

@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.jobs.modelling import load_model
+from lendmart.jobs.silver_merges import silver_table
 from lendmart.plans import features
 from lendmart.policy import STANDARD_LABEL
 from lendmart.queries.inputs import FeedFolder
 from lendmart.queries.model import stored_scorecard
 from lendmart.runtime import concurrently
 from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, FINANCIALS, INGESTED_AT, LEDGER, LOAN, Feed
-from lendmart.sources.merged import MergedTable
+from lendmart.sources.histories import HistoryTable
 from lendmart.sources.tables import BatchLog, ChangeLog
 from lendmart.streaming import clicks, ledger, profiles
 from lendmart.streaming.running import replay
@@ -21,6 +22,18 @@ def _replay(folder: FeedFolder, job: partial, *feeds: Feed, as_csv: bool = False
     replay(job, [folder.raw(feed) for feed in feeds], folder.scratch("replay"), as_csv=as_csv)
 
 
+def stored_profiles(folder: FeedFolder) -> HistoryTable:
+    history = HistoryTable(folder.scratch_table("profile_history"))
+    history.replace(features.profile_history(folder.profile))
+    return history
+
+
+def stored_clicks(folder: FeedFolder) -> HistoryTable:
+    history = HistoryTable(folder.scratch_table("click_history"))
+    history.replace(features.click_history(features.click_features(folder.clicks)))
+    return history
+
+
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze ledger, landed from arriving CSV files."""
     folder = FeedFolder(spark, data_dir)
@@ -48,20 +61,16 @@ def stream_default_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving ledger row with the profile and click features of its own date."""
     folder = FeedFolder(spark, data_dir)
-    profile, rolled = folder.scratch_table("profile"), folder.scratch_table("click_features")
-    concurrently(
-        spark, [lambda: profile.replace(folder.profile), lambda: rolled.replace(features.click_features(folder.clicks))]
-    )
+    profile, rolled = concurrently(spark, [partial(stored_profiles, folder), partial(stored_clicks, folder)])
     enriched = BatchLog(spark, folder.scratch("enriched"))
-    _replay(folder, partial(ledger.enrich, profile=profile, rolled_clicks=rolled, enriched=enriched), LEDGER)
+    _replay(folder, partial(ledger.enrich, profile=profile, clicks=rolled, enriched=enriched), LEDGER)
     return features.pack_clicks(enriched.read())
 
 
 def stream_loan_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scorecard's default probability for each loan, given as its opening row arrived."""
     folder = FeedFolder(spark, data_dir)
-    profile = folder.scratch_table("profile")
-    _, scorecard = concurrently(spark, [partial(profile.replace, folder.profile), partial(stored_scorecard, folder)])
+    profile, scorecard = concurrently(spark, [partial(stored_profiles, folder), partial(stored_scorecard, folder)])
     scores = BatchLog(spark, folder.scratch("scores"))
     _replay(folder, partial(ledger.score_openings, profile=profile, model=load_model(scorecard), scores=scores), LEDGER)
     return scores.read()
@@ -70,7 +79,7 @@ def stream_loan_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver clicks, kept current from the click stream."""
     folder = FeedFolder(spark, data_dir)
-    table = MergedTable(spark, folder.scratch("clicks"))
+    table = silver_table(spark, folder.scratch("clicks"), CLICKSTREAM)
     _replay(folder, partial(clicks.keep_silver_clicks, table=table), CLICKSTREAM)
     return table.read()
 
@@ -78,7 +87,7 @@ def stream_silver_clickstream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_click_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's current 90-day click features, kept current from the click stream."""
     folder = FeedFolder(spark, data_dir)
-    table = MergedTable(spark, folder.scratch("clicks"))
+    table = silver_table(spark, folder.scratch("clicks"), CLICKSTREAM)
     published = ChangeLog(spark, folder.scratch("features"), ["customer_id"])
     _replay(folder, partial(clicks.keep_click_features, table=table, features=published), CLICKSTREAM)
     return published.read()

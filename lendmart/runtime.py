@@ -64,6 +64,11 @@ def text_size(columns: Sequence[str]) -> Column:
     return F.octet_length(F.to_json(F.struct(*columns)))
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether the rows may be broadcast. It takes a pass over them."""
+    return (df.agg(F.sum(text_size(["*"]))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few rows, such as statuses or coefficients. Arrow spares it the Python workers."""
     struct = StructType.fromDDL(schema)

@@ -1,21 +1,20 @@
-"""Tables with one row per key, into which batches of new and corrected rows are merged."""
+"""Tables of dated customer rows that grow batch by batch, and can be read by month and by customer."""
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lendmart.operators.dedup import with_keys_in, without_keys_in
-from lendmart.operators.rows import union_all
-from lendmart.runtime import MAX_BROADCAST_BYTES, small_frame, text_size
+from lendmart.operators.dedup import with_keys_in
 from lendmart.sources import files
+from lendmart.sources.tables import BatchLog, ChangeLog
 
-_MONTH = "snapshot_month"
+# The first day of a stored row's month. A filter on it decides which folders are read.
+MONTH = "_snapshot_month"
 
 
 def snapshot_month() -> Column:
@@ -24,103 +23,63 @@ def snapshot_month() -> Column:
 
 def months_of(rows: DataFrame) -> list[date]:
     """The first days of the months in which the rows lie. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(snapshot_month()).distinct().collect())
+    return sorted(rows.agg(F.collect_set(snapshot_month())).first()[0])
 
 
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather a small month in one task, and share a large one among several."""
-    return rows.withColumn(_MONTH, snapshot_month()).hint("rebalance", _MONTH).drop(_MONTH)
+def from_month_of(day: date) -> Column:
+    return F.col(MONTH) >= day.replace(day=1)
+
+
+def on_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the stored rows of some distinct keys, and reads their months only."""
+    in_their_months = F.col(MONTH).isin(months_of(keys))
+    return lambda stored: with_keys_in(stored.where(in_their_months), keys)
 
 
 @dataclass(frozen=True)
-class _Version:
-    number: int
-    schema: dict
-    folders: dict[str, str]
+class MonthlyLog(BatchLog):
+    """A log whose batches have a folder per month, sorted by customer. Its rows are read with their ``MONTH``.
+
+    A batch's mark holds its schema, so a reader opens no file of a month that it does not ask for.
+    """
+
+    mark = "_schema.json"
+
+    def write(self, rows: DataFrame, batch_id: int) -> int:
+        table = self.batch(batch_id)
+        # Rebalancing gathers a small month in one task, and shares a large one among several.
+        by_month = rows.withColumn(MONTH, snapshot_month()).hint("rebalance", MONTH)
+        row_count = table.replace(by_month.sortWithinPartitions(MONTH, "customer_id"), partition_by=[MONTH])
+        draft, mark = (files.join(table.path, name) for name in ("_draft", self.mark))
+        files.publish_text(self.spark, rows.schema.toNullable().json(), draft, mark)
+        return row_count
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
+        marks = (files.read_text(self.spark, files.join(folder, self.mark)) for folder in folders)
+        fields = {field.name: field for mark in marks for field in StructType.fromJson(json.loads(mark))}
+        schema = StructType([*fields.values(), *StructType.fromDDL(f"batch_id bigint, {MONTH} date")])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
 @dataclass(frozen=True)
-class MergedTable:
-    """Parquet folders by month of ``snapshot_date``, and a small file per version that lists the current ones.
+class MergedTable(ChangeLog):
+    """One row per key, of which ``customer_id`` and ``snapshot_date`` are part.
 
-    A merge writes only the months that its batch touches, into new folders, and publishes the next version
-    file last. Readers therefore see all of a merge or none of it. There must be one writer at a time.
+    A merge stores its batch's own winners and reads nothing, so it costs what the batch costs. Readers see all
+    of it or none, and settle it against the older rows by the same rule. There must be one writer at a time.
     """
 
-    spark: SparkSession
-    path: str
-
-    def exists(self) -> bool:
-        return self._current() is not None
-
-    def months(self) -> list[date]:
-        """The first days of the months that hold rows."""
-        version = self._current()
-        return sorted(map(date.fromisoformat, version.folders)) if version else []
-
-    def read(self, months: Iterable[date] | None = None) -> DataFrame:
-        """The current rows, of all months or of those given by their first days."""
-        version = self._current()
-        if version is None:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._read(version, version.folders if months is None else months)
-
-    def merge(
-        self, batch: DataFrame, key: Sequence[str], combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> list[date]:
-        """Merge ``batch`` into the months that it touches, and return those. It is read more than once.
-
-        ``combine(stored rows, batch)`` decides which row each key keeps. If the batch's keys are few enough
-        to broadcast, it only gets the stored rows of those keys, and the rest is copied without a shuffle.
-        """
-        if not self.exists():
-            return self.replace_months(combine(batch.limit(0), batch))
-        key_bytes = dict(batch.groupBy(snapshot_month()).agg(F.sum(text_size(key))).collect())
-        if not key_bytes:
-            return []
-        stored = self.read(key_bytes)
-        if sum(key_bytes.values()) > MAX_BROADCAST_BYTES:
-            return self.replace_months(combine(stored, batch))
-        keys = F.broadcast(batch.select(*key).distinct())
-        merged = _by_month(combine(with_keys_in(stored, keys), batch))
-        return self._publish(union_all([merged, without_keys_in(stored, keys)]))
-
-    def replace_months(self, rows: DataFrame) -> list[date]:
-        """Publish ``rows`` in place of all stored rows of the months in which they lie, and return those."""
-        return self._publish(_by_month(rows))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use. Between merges, a retention job may remove them."""
-        version = self._current()
-        used = tuple(version.folders.values()) if version else ()
-        stored = files.glob(self.spark, files.join(self.path, "merge-*", f"{_MONTH}=*"))
-        return [folder for folder in stored if not folder.endswith(used)]
-
-    def _publish(self, rows: DataFrame) -> list[date]:
-        previous = self._current() or _Version(0, {}, {})
-        target = f"merge-{previous.number + 1}-{uuid.uuid4().hex}"
-        rows.withColumn(_MONTH, snapshot_month()).write.partitionBy(_MONTH).parquet(files.join(self.path, target))
-
-        written = files.glob(self.spark, files.join(self.path, target, f"{_MONTH}=*"))
-        months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in written]
-        folders = previous.folders | {str(month): f"{target}/{_MONTH}={month}" for month in months}
-        version = _Version(previous.number + 1, rows.schema.toNullable().jsonValue(), folders)
-        files.publish_text(
-            self.spark,
-            json.dumps(asdict(version)),
-            draft=files.join(self.path, target, "_version"),
-            path=files.join(self.path, "_versions", f"{version.number:012d}.json"),
-        )
-        return months
-
-    def _current(self) -> _Version | None:
-        latest = files.last_match(self.spark, files.join(self.path, "_versions", "*.json"))
-        return _Version(**json.loads(files.read_text(self.spark, latest))) if latest else None
-
-    def _read(self, version: _Version, months: Iterable[date | str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        stored = sorted(version.folders.keys() & set(map(str, months)))
-        folders = [files.join(self.path, version.folders[month]) for month in stored]
-        if not folders:
-            return small_frame(self.spark, [], schema.toDDL())
-        return self.spark.read.schema(schema).parquet(*folders)
+    log_type = MonthlyLog
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge rows, among which keys may repeat. Returns the number of their keys."""
+        return self.append(self.choose(batch.withColumn("batch_id", F.lit(0)), self.key).drop("batch_id"))
+
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Each key's current row. ``only`` picks whole keys from the stored rows, which have their ``MONTH``."""
+        return super().read(only).drop(MONTH)
+
+    def append(self, rows: DataFrame) -> int:
+        """Merge rows that already have a key each."""
+        last_state, later = self._in_use()
+        return self.publish(rows, max(last_state + later) + 1) if last_state else self._states.write(rows, 0)

@@ -1,14 +1,17 @@
 """Parquet tables that are replaced whole, and logs that grow by one numbered batch at a time."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators.dedup import keep_lowest
+from lendmart.operators.columns import select_columns
+from lendmart.operators.dedup import keep_lowest, with_keys_in, without_keys_in
 from lendmart.operators.rows import union_all
+from lendmart.runtime import is_small
 from lendmart.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -16,13 +19,16 @@ _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 @dataclass(frozen=True)
 class ParquetTable:
-    """A table that is only ever replaced whole."""
+    """A table that is only ever replaced whole. A ``foreign`` one is written by others, who may leave no mark."""
 
     spark: SparkSession
     path: str
+    foreign: bool = False
 
     def exists(self) -> bool:
-        """Whether a finished table is stored. What a stopped write left behind does not count."""
+        """Whether a finished table is stored. What a stopped write of our own left behind does not count."""
+        if self.foreign:
+            return files.has_data(self.spark, self.path)
         marks = (files.join(self.path, mark) for mark in ("_SUCCESS", "_spark_metadata"))
         return any(files.exists(self.spark, mark) for mark in marks) or files.is_file(self.spark, self.path)
 
@@ -31,11 +37,11 @@ class ParquetTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self.spark.read.parquet(self.path)
 
-    def replace(self, df: DataFrame) -> int:
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Store ``df`` in place of the table. Returns its rows, counted during the write."""
         written = Observation()
         counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").option(_MARK_SUCCESS, True).parquet(self.path)
+        counted.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*partition_by).parquet(self.path)
         return written.get["rows"]
 
 
@@ -46,6 +52,9 @@ class BatchLog:
     spark: SparkSession
     path: str
 
+    # The file that a batch gets last.
+    mark: ClassVar[str] = "_SUCCESS"
+
     def batch(self, batch_id: int) -> ParquetTable:
         return ParquetTable(self.spark, files.join(self.path, f"batch_id={batch_id:d}"))
 
@@ -55,8 +64,8 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The finished batches, in rising order."""
-        marks = files.glob(self.spark, files.join(self.path, "batch_id=*", "_SUCCESS"))
-        return sorted(int(re.search(r"=(-?\d+)/_SUCCESS$", mark)[1]) for mark in marks)
+        marks = files.glob(self.spark, files.join(self.path, "batch_id=*", self.mark))
+        return sorted(int(re.search(r"=(-?\d+)/[^/]+$", mark)[1]) for mark in marks)
 
     def read(self) -> DataFrame:
         """The rows of all finished batches."""
@@ -66,42 +75,73 @@ class BatchLog:
         """The rows of some batches, each with its ``batch_id``."""
         if not batch_ids:
             raise FileNotFoundError(f"no finished batch at {self.path}")
-        folders = [self.batch(batch_id).path for batch_id in batch_ids]
+        return self._load([self.batch(batch_id).path for batch_id in batch_ids])
+
+    def _load(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.options(basePath=self.path, mergeSchema=True).parquet(*folders)
 
 
+def last_published(versions: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's row from the last batch that has one."""
+    return keep_lowest(versions, key, first_by=-F.col("batch_id"))
+
+
 @dataclass(frozen=True)
 class ChangeLog:
     """One current row per key, published as the rows that each batch changed.
 
     Publishing costs no more than the batch. Now and then the whole state is stored too, so that a reader
-    never has to go back more than ``batches_per_state`` batches.
+    never has to go back more than ``batches_per_state`` batches. Where several batches hold a key, the reader
+    lets ``choose`` pick among those rows, which come with their ``batch_id``.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     batches_per_state: int = 100
+    choose: Callable[[DataFrame, Sequence[str]], DataFrame] = last_published
+
+    log_type: ClassVar[type[BatchLog]] = BatchLog
 
     @property
     def changes(self) -> BatchLog:
-        return BatchLog(self.spark, files.join(self.path, "changes"))
+        return self.log_type(self.spark, files.join(self.path, "changes"))
 
     @property
     def _states(self) -> BatchLog:
-        return BatchLog(self.spark, files.join(self.path, "states"))
+        return self.log_type(self.spark, files.join(self.path, "states"))
 
-    def publish(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, one per changed key. It can be handed to ``foreachBatch`` as it is."""
-        self.changes.write(rows, batch_id)
+    def publish(self, rows: DataFrame, batch_id: int) -> int:
+        """Store a batch's rows, one per changed key, and count them. It can be handed to ``foreachBatch`` as it is."""
+        row_count = self.changes.write(rows, batch_id)
         if batch_id - max(self._states.batch_ids(), default=-1) >= self.batches_per_state:
             self._states.write(self.read(), batch_id)
+        return row_count
 
-    def read(self) -> DataFrame:
-        """Each key's row from the last batch that changed it."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Each key's current row. ``only`` picks whole keys from the stored rows, before any is shuffled."""
+        last_state, later = self._in_use()
+        parts = [log.numbered(ids) for log, ids in ((self._states, last_state), (self.changes, later)) if ids]
+        if not parts:
+            raise FileNotFoundError(f"no finished batch at {self.path}")
+        parts = list(map(only, parts)) if only else parts
+        if not later:
+            return parts[0].drop("batch_id")
+        changed = select_columns(parts[-1], self.key)
+        if only or not last_state or not is_small(changed):
+            return self.choose(union_all(parts), self.key).drop("batch_id")
+        # Few keys have changed, so the rest of the state needs no shuffle.
+        (state, changes), changed = parts, F.broadcast(changed.distinct())
+        contested = self.choose(union_all([with_keys_in(state, changed), changes]), self.key)
+        return union_all([contested, without_keys_in(state, changed)]).drop("batch_id")
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the last state has made needless. A retention job may remove them."""
+        last_state, later = self._in_use()
+        logs = ((self._states, last_state), (self.changes, later))
+        return [log.batch(number).path for log, used in logs for number in log.batch_ids() if number not in used]
+
+    def _in_use(self) -> tuple[list[int], list[int]]:
+        """The last state, if there is one, and the batches after it."""
         last_state = self._states.batch_ids()[-1:]
-        later = [batch_id for batch_id in self.changes.batch_ids() if batch_id > max(last_state, default=-1)]
-        if last_state and not later:
-            return self._states.batch(*last_state).read()
-        versions = [self.changes.numbered(later), *(self._states.numbered([state]) for state in last_state)]
-        return keep_lowest(union_all(versions), self.key, first_by=-F.col("batch_id")).drop("batch_id")
+        return last_state, [number for number in self.changes.batch_ids() if number > max(last_state, default=-1)]

@@ -7,13 +7,16 @@ serves as the state, instead of a second copy of it in a state store.
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendmart.jobs.silver_merges import merge_clicks
+from lendmart.operators.dedup import key_filter
 from lendmart.plans import silver
 from lendmart.plans.features import current_click_window
 from lendmart.policy import CLICK_WINDOW_DAYS
-from lendmart.sources.merged import MergedTable
+from lendmart.runtime import materialize
+from lendmart.sources.merged import MONTH, MergedTable, months_of
 from lendmart.sources.tables import ChangeLog
 
 
@@ -26,11 +29,13 @@ def keep_click_features(clicks: DataFrame, table: MergedTable, features: ChangeL
     """Keep the silver ``table`` current too, and publish each batch's customers to a log keyed by customer."""
 
     def update(rows: DataFrame, batch_id: int) -> None:
-        first_month = min(merge_clicks(table, rows), default=date.max)
+        typed = materialize(silver.keyed(silver.typed_clicks(rows)))
+        table.merge(typed)
         # No window of these customers ends before the batch's first month, which limits the months to read.
-        in_reach = [month for month in table.months() if (first_month - month).days <= CLICK_WINDOW_DAYS + 31]
-        customers = silver.keyed(silver.typed_clicks(rows)).select("customer_id").distinct()
-        recent = table.read(in_reach).join(customers, "customer_id", "semi")
+        first_month = F.lit(min(months_of(typed), default=date.max))
+        in_reach = F.col(MONTH) >= F.trunc(F.date_sub(first_month, CLICK_WINDOW_DAYS), "month")
+        of_customers = key_filter(typed, "customer_id")
+        recent = table.read(lambda stored: of_customers(stored.where(in_reach)))
         features.publish(current_click_window(recent), batch_id)
 
     return clicks.writeStream.foreachBatch(update)

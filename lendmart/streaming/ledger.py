@@ -1,15 +1,20 @@
 """Streaming jobs over text ledger rows."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lendmart.model.logistic import LogisticModel
+from lendmart.operators.asof import asof_join
 from lendmart.operators.rows import drop_null_keys, stamp
 from lendmart.plans import features, silver
 from lendmart.plans.labels import default_labels, ledger_snapshots
 from lendmart.policy import STANDARD_LABEL, LabelDefinition
+from lendmart.runtime import concurrently, materialize
 from lendmart.sources.feeds import CUSTOMER_DAY, INGESTED_AT, LOAN, LOAN_DAY
+from lendmart.sources.histories import HistoryTable
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 
@@ -40,31 +45,29 @@ def default_alerts(ledger: DataFrame, alerts: ChangeLog, dpd: int = STANDARD_LAB
     return per_loan.writeStream.outputMode("update").foreachBatch(alerts.publish)
 
 
-def enrich(
-    ledger: DataFrame, profile: ParquetTable, rolled_clicks: ParquetTable, enriched: BatchLog
-) -> DataStreamWriter:
-    """Append each keyed ledger row with the stored profile and click features of its own snapshot date."""
+def enrich(ledger: DataFrame, profile: HistoryTable, clicks: HistoryTable, enriched: BatchLog) -> DataStreamWriter:
+    """Append each keyed ledger row with the stored profile and click features of its own snapshot date.
+
+    The tables hold a ``features.profile_history`` and a ``features.click_history``.
+    """
 
     def attach(rows: DataFrame, batch_id: int) -> None:
-        histories = (_of_customers(table.read(), rows) for table in (profile, rolled_clicks))
-        enriched.write(features.attach_features(rows, *histories), batch_id)
+        rows = materialize(rows)
+        histories = concurrently(rows.sparkSession, [partial(table.rows_for, rows) for table in (profile, clicks)])
+        enriched.write(features.attach_histories(rows, *histories), batch_id)
 
     return silver.keyed(silver.typed_loans(ledger)).select(*LOAN_DAY).writeStream.foreachBatch(attach)
 
 
 def score_openings(
-    ledger: DataFrame, profile: ParquetTable, model: LogisticModel, scores: BatchLog
+    ledger: DataFrame, profile: HistoryTable, model: LogisticModel, scores: BatchLog
 ) -> DataStreamWriter:
     """Append the default probability of each loan's opening row. The model's features are profile columns."""
 
     def score(rows: DataFrame, batch_id: int) -> None:
-        known = _of_customers(profile.read().select(*CUSTOMER_DAY, *model.features), rows)
-        scores.write(model.score(features.attach_profile(rows, known)).select(*LOAN_DAY, "probability"), batch_id)
+        rows = materialize(rows)
+        known = asof_join(rows, [profile.rows_for(rows).select(*CUSTOMER_DAY, *model.features)], *CUSTOMER_DAY)
+        scores.write(model.score(known).select(*LOAN_DAY, "probability"), batch_id)
 
     openings = silver.keyed(silver.typed_loans(ledger)).where("installment_num = 0")
     return openings.select(*LOAN_DAY).writeStream.foreachBatch(score)
-
-
-def _of_customers(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """Only the batch's customers, so that the windows' work grows with the batch and not with the table."""
-    return history.join(batch.select("customer_id").distinct(), "customer_id", "semi")

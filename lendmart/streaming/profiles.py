@@ -1,20 +1,19 @@
 """Streaming jobs over the text rows of the attribute and financial feeds, with their delivery times."""
 
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lendmart.jobs.silver_merges import merge_latest
+from lendmart.jobs.silver_merges import corrected_table
 from lendmart.operators.rows import union_all
 from lendmart.plans import anomalies, silver
-from lendmart.runtime import concurrently
+from lendmart.runtime import concurrently, materialize
 from lendmart.sources import files
-from lendmart.sources.feeds import ATTRIBUTES, DELIVERED_AT, FINANCIALS, Feed
-from lendmart.sources.merged import MergedTable
+from lendmart.sources.feeds import ATTRIBUTES, CUSTOMER_DAY, DELIVERED_AT, FINANCIALS, Feed
+from lendmart.sources.merged import MergedTable, on_keys
 from lendmart.sources.tables import ChangeLog
 
 RATE_KEY = ("rule_name", "delivery_day")
@@ -30,27 +29,30 @@ class ProfileTables:
     root: str
 
     def side(self, feed: Feed) -> MergedTable:
-        return MergedTable(self.spark, files.join(self.root, feed.name))
+        return corrected_table(self.spark, files.join(self.root, feed.name), feed)
 
     @property
     def profiles(self) -> MergedTable:
-        return MergedTable(self.spark, files.join(self.root, "profiles"))
+        return MergedTable(self.spark, files.join(self.root, "profiles"), CUSTOMER_DAY)
 
 
 def join_profiles(attributes: DataFrame, financials: DataFrame, tables: ProfileTables) -> DataStreamWriter:
     """Keep one unrepaired profile per customer and date, from each side's latest delivery.
 
     A stream-to-stream join could neither wait without limit nor take a joined row back when one of its
-    sides is corrected, so each side is merged into a table and the batch's months are joined from those.
+    sides is corrected, so each side is merged into a table and the batch's keys are joined from those.
     """
 
-    def merge_side(batch: DataFrame, feed: Feed) -> list[date]:
-        return merge_latest(tables.side(feed), batch.where(F.isnotnull(feed.name)).select(f"{feed.name}.*"), feed)
+    def merge_side(batch: DataFrame, feed: Feed) -> DataFrame:
+        rows = materialize(silver.keyed(batch.select(f"{feed.name}.*")))
+        tables.side(feed).merge(rows)
+        return rows.select(*CUSTOMER_DAY)
 
     def update(batch: DataFrame, _: int) -> None:
-        months = set().union(*concurrently(tables.spark, [partial(merge_side, batch, feed) for feed in _SIDES]))
-        sides = (tables.side(feed).read(months).drop(DELIVERED_AT) for feed in _SIDES)
-        tables.profiles.replace_months(silver.join_profile(*sides))
+        keys = union_all(concurrently(tables.spark, [partial(merge_side, batch, feed) for feed in _SIDES]))
+        touched = on_keys(keys.distinct())
+        sides = (tables.side(feed).read(touched).drop(DELIVERED_AT) for feed in _SIDES)
+        tables.profiles.append(silver.join_profile(*sides))
 
     typed = (
         silver.typed_attributes(attributes, keep=[DELIVERED_AT]).withColumn("age", F.col("age").cast("double")),

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.runtime import small_frame
@@ -63,6 +64,19 @@ def file_times(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def stored_rows(folder) -> int:
+    """The rows of all Parquet files under a folder, whether or not a table still uses them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
+def spoil_files(folder, path_part: str) -> None:
+    """Corrupt the Parquet files whose path holds some text, so that a test fails if they are read."""
+    paths = [path for path in Path(folder).rglob("part-*.parquet") if path_part in str(path)]
+    assert paths
+    for path in paths:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as database:

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmart.jobs.label_runs import LabelMart
+from lendmart.jobs.silver_merges import silver_table
+from lendmart.model.logistic import LogisticModel
 from lendmart.plans import features
 from lendmart.policy import STANDARD_LABEL
-from lendmart.queries import features_sql, labels_sql, streams_sql
+from lendmart.queries import features_sql, labels_sql, steps_sql, streams, streams_sql
 from lendmart.queries.inputs import FeedFolder
 from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, DELIVERED_AT, FINANCIALS, INGESTED_AT, LEDGER, LOAN
-from lendmart.sources.merged import MergedTable
 from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 from lendmart.streaming import clicks, ledger, profiles
 from lendmart.streaming.running import run_available
@@ -65,16 +66,26 @@ def test_alerts(spark, tmp_path, odd_data_dir, run_roughly):
 
 def test_enrichment(spark, tmp_path, odd_data_dir, run_roughly):
     folder, log = FeedFolder(spark, odd_data_dir), BatchLog(spark, str(tmp_path / "log"))
-    profile, rolled = folder.scratch_table("profile"), folder.scratch_table("rolled")
-    profile.replace(folder.profile)
-    rolled.replace(features.click_features(folder.clicks))
-    run_roughly(partial(ledger.enrich, profile=profile, rolled_clicks=rolled, enriched=log), LEDGER)
+    profile, rolled = streams.stored_profiles(folder), streams.stored_clicks(folder)
+    run_roughly(partial(ledger.enrich, profile=profile, clicks=rolled, enriched=log), LEDGER)
     assert_matches_sql(features.pack_clicks(log.read()), streams_sql.ENRICHED_LEDGER_ROWS, odd_data_dir)
 
 
+def test_scoring(spark, tmp_path, odd_data_dir, run_roughly):
+    profile, log = streams.stored_profiles(FeedFolder(spark, odd_data_dir)), BatchLog(spark, str(tmp_path / "log"))
+    model = LogisticModel(("age",), (-2.0, 0.05), examples=2, converged=True)
+    run_roughly(partial(ledger.score_openings, profile=profile, model=model, scores=log), LEDGER)
+    scored_openings = f"""
+        SELECT loan_id, customer_id, snapshot_date, 1 / (1 + exp(2 - 0.05 * age)) AS probability
+        FROM ({steps_sql.KEYED_LOANS}) JOIN ({features_sql.FILLED_PROFILE}) USING (customer_id, snapshot_date)
+        WHERE installment_num = 0
+    """
+    assert_matches_sql(log.read(), scored_openings, odd_data_dir)
+
+
 def test_clicks(spark, tmp_path, odd_data_dir, run_roughly):
     log = ChangeLog(spark, str(tmp_path / "log"), ["customer_id"])
-    table = MergedTable(spark, str(tmp_path / "clicks"))
+    table = silver_table(spark, str(tmp_path / "clicks"), CLICKSTREAM)
     run_roughly(partial(clicks.keep_click_features, table=table, features=log), CLICKSTREAM)
     assert_matches_sql(table.read(), features_sql.SILVER_CLICKS, odd_data_dir)
     assert_matches_sql(log.read(), streams_sql.CURRENT_CLICK_WINDOWS, odd_data_dir)
