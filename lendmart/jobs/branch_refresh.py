@@ -1,20 +1,15 @@
 """The feature refresh from branch files, whose headers vary from file to file."""
 
-import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import functions as F
-
 from lendmart.jobs.feature_refresh import FeatureMart, TableStatus, land, refresh
-from lendmart.operators.columns import select_columns, text_array
+from lendmart.operators.columns import prefix_clashes
 from lendmart.runtime import concurrently
 from lendmart.sources import files, landing
 from lendmart.sources.feeds import ARRIVAL_COLUMNS, FEEDS, Feed
 from lendmart.sources.tables import ParquetTable
 
-log = logging.getLogger(__name__)
-
 
 def rejected_files(mart: FeatureMart, feed: Feed) -> ParquetTable:
     """The files that the last load of a feed turned away: ``file_path`` and ``missing_columns``."""
@@ -32,19 +27,5 @@ def refresh_from_branches(mart: FeatureMart, sources: Mapping[str, str]) -> list
 
 
 def _land_files(mart: FeatureMart, feed: Feed, folder: str | None) -> TableStatus:
-    if folder is None or not files.has_data(mart.spark, folder):
-        return land(mart, feed, None)
-    missing = F.array_except(text_array(feed.required), "header")
-    headers = landing.read_headers(mart.spark, folder)
-
-    turned_away = headers.where(F.size(missing) > 0).select("file_path", missing.alias("missing_columns"))
-    if count := rejected_files(mart, feed).replace(turned_away):
-        log.warning("%d %s files rejected for lack of required columns", count, feed.name)
-
-    accepted = headers.where(F.size(missing) == 0)
-    found = set(accepted.select(F.explode("header").alias("name")).agg(F.collect_set("name")).first()[0])
-    if not found:
-        return land(mart, feed, None)
-    known = [name for name in feed.columns if name in found]
-    names = known + sorted(found.difference(known, ARRIVAL_COLUMNS, ["file_path"]))
-    return land(mart, feed, select_columns(landing.read_rows(mart.spark, folder, accepted, names), names))
+    rows = folder and landing.read_accepted(mart.spark, folder, feed.columns, feed.required, rejected_files(mart, feed))
+    return land(mart, feed, prefix_clashes(rows, ARRIVAL_COLUMNS, feed.name) if rows else None)

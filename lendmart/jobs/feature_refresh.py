@@ -49,9 +49,9 @@ class FeatureMart:
     bronze_dir: str | None = None
 
     def table(self, name: str) -> ParquetTable:
-        layer = LAYERS[name]
-        folder = self.bronze_dir if layer == "bronze" and self.bronze_dir else files.join(self.root, layer)
-        return ParquetTable(self.spark, files.join(folder, f"{name}.parquet"))
+        if LAYERS[name] == "bronze" and self.bronze_dir:
+            return ParquetTable(self.spark, files.join(self.bronze_dir, f"{name}.parquet"), foreign=True)
+        return ParquetTable(self.spark, files.join(self.root, LAYERS[name], f"{name}.parquet"))
 
 
 class TableStatus(NamedTuple):
@@ -119,10 +119,13 @@ def run_bronze(mart: FeatureMart, sources: Mapping[str, str], multiline: bool =
 
 
 def land(mart: FeatureMart, feed: Feed, rows: DataFrame | None) -> TableStatus:
-    """Store a feed's text rows, stamped, as its bronze table. None means that the source did not arrive."""
+    """Store a feed's text rows, stamped, as its bronze table.
+
+    None means that the source did not arrive. Nor did one that lacks even a header, such as an empty file.
+    """
     if mart.bronze_dir:
         raise ValueError(f"the bronze tables in {mart.bronze_dir} are not this mart's to replace")
-    if rows is None:
+    if rows is None or not rows.columns:
         return _skip(feed.name, "its source", logging.WARNING)
     return _store(mart, feed.name, stamp(rows, INGESTED_AT))
 

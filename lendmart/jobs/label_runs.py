@@ -1,7 +1,8 @@
 """Building labels by snapshot date: a CSV extract, a typed snapshot with arrears, and the labels.
 
 Each step takes any number of dates in one pass, all of them if ``dates`` is left out, and touches no other
-date's files. Running a step again replaces what it stored before.
+date's files. Running a step again replaces what it stored before. A step whose input is not stored raises a
+MissingInputError before it writes anything.
 """
 
 import logging
@@ -20,10 +21,10 @@ from lendmart.operators.rows import distinct_dates, on_dates, union_all
 from lendmart.plans.labels import LABEL_SCHEMA, SNAPSHOT_SCHEMA, default_labels, label_counts, ledger_snapshots
 from lendmart.policy import LabelDefinition
 from lendmart.runtime import concurrently, materialize, small_frame
-from lendmart.sources import files
+from lendmart.sources import files, landing
 from lendmart.sources.feeds import LEDGER
 from lendmart.sources.snapshots import SnapshotTable
-from lendmart.sources.tables import BatchLog
+from lendmart.sources.tables import BatchLog, ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +33,8 @@ Dates = Collection[date | str] | None
 # A backfill records its progress after this many dates. Every such step scans the source once.
 DATES_PER_STEP = 120
 
+_BACKFILL_SCHEMA = "snapshot_date date, run_no int"
+
 
 @dataclass(frozen=True)
 class LabelMart:
@@ -51,24 +54,31 @@ class LabelMart:
     def labels(self, definition: LabelDefinition) -> SnapshotTable:
         return SnapshotTable(self.spark, files.join(self.root, "gold", "label_store", definition.tag), LABEL_SCHEMA)
 
+    @property
+    def rejected_files(self) -> ParquetTable:
+        """The files that the last run from branch files turned away: ``file_path`` and ``missing_columns``."""
+        return ParquetTable(self.spark, files.join(self.root, "rejected", "ledger_extracts.parquet"))
+
     def backfilled(self, definition: LabelDefinition) -> BatchLog:
         """Each ``snapshot_date`` that a backfill has completed, with the ``run_no`` that did."""
         return BatchLog(self.spark, files.join(self.root, "backfills", definition.tag))
 
 
 def extract_ledger(mart: LabelMart, ledger: DataFrame, dates: Dates = None) -> int:
-    """Bronze: copy the text rows of the dates into their CSV extracts."""
+    """Bronze: copy the text rows of the dates into their CSV extracts, unknown columns included."""
     require_columns(ledger, LEDGER.columns, LEDGER.name)
     return _replace(mart.extracts, ledger, dates)
 
 
 def build_snapshots(mart: LabelMart, dates: Dates = None) -> int:
-    """Silver: type the dates' extracts and add the arrears."""
+    """Silver: type the dates' extracts and add the arrears. Unknown columns stay as text."""
+    dates = _dates_to_build(mart.extracts, mart.snapshots, dates)
     return _replace(mart.snapshots, ledger_snapshots(mart.extracts.read(dates)), dates, rebalance=False)
 
 
 def build_labels(mart: LabelMart, definition: LabelDefinition, dates: Dates = None) -> int:
     """Gold: label the loans that reach the definition's month on book on the dates."""
+    dates = _dates_to_build(mart.snapshots, mart.labels(definition), dates)
     return _replace(mart.labels(definition), default_labels(mart.snapshots.read(dates), definition), dates)
 
 
@@ -79,6 +89,18 @@ def run_dates(mart: LabelMart, ledger: DataFrame, definition: LabelDefinition, d
     return build_labels(mart, definition, dates)
 
 
+def run_branch_files(mart: LabelMart, folder: str, definition: LabelDefinition) -> int:
+    """Take all dates of a folder of ledger files with varying headers through the layers, and count the labels.
+
+    A file that lacks a ledger column is rejected whole, and recorded. If none is left, nothing stored changes.
+    """
+    ledger = landing.read_accepted(mart.spark, folder, LEDGER.columns, LEDGER.columns, mart.rejected_files)
+    if ledger is None:
+        log.warning("no usable ledger file in %s", folder)
+        return 0
+    return run_dates(mart, ledger, definition)
+
+
 def compare_definitions(mart: LabelMart, snapshots: DataFrame, definitions: Sequence[LabelDefinition]) -> DataFrame:
     """Store the labels of several definitions side by side, and return their default rates by date."""
     mobs = sorted({definition.mob for definition in definitions})
@@ -110,31 +132,31 @@ def backfill(
     for step, start in enumerate(range(0, len(pending), dates_per_step), start=max(steps, default=0) + 1):
         dates = pending[start : start + dates_per_step]
         run_dates(mart, ledger, definition, dates)
-        done = small_frame(mart.spark, [(day, run_no) for day in dates], "snapshot_date date, run_no int")
+        done = small_frame(mart.spark, [(day, run_no) for day in dates], _BACKFILL_SCHEMA)
         record.write(done, step)
     return pending
 
 
+def layer_report(mart: LabelMart, definition: LabelDefinition) -> DataFrame:
+    """Per date that any layer has, the rows in each: 0 where it is stored without rows, and null where it is not."""
+    tables = {"bronze": mart.extracts, "silver": mart.snapshots, "label": mart.labels(definition)}
+
+    def counts(layer: str, table: SnapshotTable) -> DataFrame:
+        rows = table.read().withColumns({"snapshot_date": F.col("snapshot_date").cast("date"), "rows": F.lit(1)})
+        zeros = [(day, 0, 0) for day in table.dates()]
+        stored = small_frame(mart.spark, zeros, "snapshot_date date, rows int, label int")
+        columns = ["snapshot_date", f"rows AS {layer}_rows", *(["label AS default_rows"] if layer == "label" else [])]
+        return rows.selectExpr(*columns).union(stored.selectExpr(*columns))
+
+    stacked = union_all(counts(*layer) for layer in tables.items())
+    return stacked.groupBy("snapshot_date").agg(*(F.sum(name).alias(name) for name in stacked.columns[1:]))
+
+
 def backfill_report(mart: LabelMart, definition: LabelDefinition) -> DataFrame:
-    """Per date, the rows stored in each layer and the backfill run that completed it."""
+    """The :func:`layer_report`, with the backfill run that completed each date."""
     record = mart.backfilled(definition)
-    layers = [
-        mart.extracts.read().select(iso_date("snapshot_date").alias("snapshot_date"), F.lit(1).alias("bronze")),
-        mart.snapshots.read().selectExpr("snapshot_date", "1 AS silver"),
-        mart.labels(definition).read().selectExpr("snapshot_date", "label", "int(NULL) AS run_no"),
-        *([record.read()] if record.batch_ids() else []),
-    ]
-    return (
-        union_all(layers)
-        .groupBy("snapshot_date")
-        .agg(
-            F.count("bronze").alias("bronze_rows"),
-            F.count("silver").alias("silver_rows"),
-            F.count("label").alias("label_rows"),
-            F.expr("count_if(label = 1) AS default_rows"),
-            F.max("run_no").alias("run_no"),
-        )
-    )
+    runs = record.read() if record.batch_ids() else small_frame(mart.spark, [], _BACKFILL_SCHEMA)
+    return layer_report(mart, definition).join(runs, "snapshot_date", "left")
 
 
 def catch_up(mart: LabelMart, ledger: DataFrame, arrived: DataFrame, definition: LabelDefinition) -> DataFrame:
@@ -161,6 +183,12 @@ def catch_up(mart: LabelMart, ledger: DataFrame, arrived: DataFrame, definition:
     )
 
 
+def _dates_to_build(source: SnapshotTable, target: SnapshotTable, dates: Dates) -> Collection[date | str]:
+    """The dates of a step, whose input must be stored. "All" includes those that only the target still has."""
+    stored = source.require(target.dates() if dates is None else dates)
+    return stored if dates is None else dates
+
+
 def _replace(table: SnapshotTable, rows: DataFrame, dates: Dates, rebalance: bool = True) -> int:
     row_count = table.replace(rows, dates, rebalance)
     log.info("%d rows stored in %s for %s dates", row_count, table.path, "all" if dates is None else len(dates))

@@ -10,11 +10,11 @@ from lendmart.functions.credit import (
     installments_missed,
     month_on_book,
 )
-from lendmart.operators.columns import empty_to_null, enforce_schema, fill_nulls
+from lendmart.operators.columns import empty_to_null, enforce_schema, fill_nulls, prefix_clashes
 from lendmart.operators.dedup import keep_lowest
 from lendmart.operators.rows import drop_null_keys
 from lendmart.policy import LabelDefinition
-from lendmart.sources.feeds import LEDGER_AMOUNTS, LOAN
+from lendmart.sources.feeds import LEDGER, LEDGER_AMOUNTS, LOAN
 
 
 def ledger_types(money: str = "float") -> dict[str, str]:
@@ -28,10 +28,8 @@ def ledger_types(money: str = "float") -> dict[str, str]:
     }
 
 
-SNAPSHOT_SCHEMA = (
-    ", ".join(f"{name} {data_type}" for name, data_type in ledger_types().items())
-    + ", mob int, installments_missed int, first_missed_date date, dpd int"
-)
+ARREARS_TYPES = {"mob": "int", "installments_missed": "int", "first_missed_date": "date", "dpd": "int"}
+SNAPSHOT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in (ledger_types() | ARREARS_TYPES).items())
 LABEL_SCHEMA = "loan_id string, customer_id string, label int, label_def string, snapshot_date date"
 
 
@@ -50,9 +48,10 @@ def ledger_snapshots(ledger: DataFrame, money: str = "float") -> DataFrame:
     """Every text ledger row that has a valid date, typed and with its arrears. It may be a stream.
 
     Junk is not stripped and repeats stay. A missing or unreadable number counts as 0. With a decimal type
-    for ``money``, missed installments are counted exactly.
+    for ``money``, missed installments are counted exactly. Unknown columns pass through, with the prefix
+    ``loan_ledger_`` if they are named like one that is added here.
     """
-    typed = empty_to_null(enforce_schema(ledger, ledger_types(money)))
+    typed = empty_to_null(enforce_schema(prefix_clashes(ledger, ARREARS_TYPES, LEDGER.name), ledger_types(money)))
     return with_arrears(fill_nulls(drop_null_keys(typed, ["snapshot_date"])))
 
 

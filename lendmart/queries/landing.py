@@ -1,15 +1,21 @@
 """The CSV files that branches send, from the table of their landed lines."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendmart.functions.names import quoted
 from lendmart.jobs.branch_refresh import refresh_from_branches
 from lendmart.jobs.feature_refresh import FEATURE_STORE, FeatureMart
-from lendmart.plans import landing_checks
-from lendmart.plans.features import pack_clicks
+from lendmart.jobs.label_runs import run_branch_files
+from lendmart.operators.columns import other_columns
+from lendmart.plans import landing_checks, silver
+from lendmart.plans.features import feature_store, pack_clicks
+from lendmart.plans.labels import ARREARS_TYPES
+from lendmart.policy import STANDARD_LABEL
 from lendmart.queries.inputs import FeedFolder
 from lendmart.runtime import small_frame
 from lendmart.sources import files, landing
-from lendmart.sources.feeds import FEEDS
+from lendmart.sources.feeds import FEEDS, LEDGER
 
 FEED_COLUMNS = tuple(dict.fromkeys(name for feed in FEEDS for name in feed.columns))
 
@@ -24,7 +30,7 @@ def csv_scan_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data lines of all files as named text columns, each found through its own file's header."""
     path = _restored_files(FeedFolder(spark, data_dir))
     headers = landing.read_headers(spark, path, landing.FILE)
-    return landing.read_rows(spark, path, headers, FEED_COLUMNS).drop("file_path")
+    return landing.read_rows(spark, path, headers, FEED_COLUMNS, landing.FILE)
 
 
 def csv_scan_infer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +53,21 @@ def open_schema_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = FeatureMart(spark, folder.scratch("mart"))
     refresh_from_branches(mart, {feed.name: files.join(path, f"feed={feed.name}") for feed in FEEDS})
     if not mart.table(FEATURE_STORE).exists():
-        return small_frame(spark, [], "loan_id string, customer_id string, snapshot_date date")
+        return pack_clicks(_empty_feature_store(spark))
     return pack_clicks(mart.table(FEATURE_STORE).read())
+
+
+def _empty_feature_store(spark: SparkSession) -> DataFrame:
+    ledger, attributes, financials, clicks = (small_frame(spark, [], feed.text_schema) for feed in FEEDS)
+    typed = silver.typed_attributes(attributes), silver.typed_financials(financials)
+    profile = silver.silver_profile(*typed, silver.Repairs(None, None, None))
+    return feature_store(silver.silver_loans(ledger), profile, silver.silver_clicks(clicks))
+
+
+def label_open_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored ledger snapshots built from the branch files, with their unknown columns as ``name=value``."""
+    folder = FeedFolder(spark, data_dir)
+    run_branch_files(folder.label_mart, files.join(_restored_files(folder), f"feed={LEDGER.name}"), STANDARD_LABEL)
+    snapshots, known = folder.label_mart.snapshots.read(), (*LEDGER.columns, *ARREARS_TYPES)
+    entries = (F.concat(F.lit(f"{name}="), quoted(name)) for name in sorted(other_columns(snapshots, known)))
+    return snapshots.select(*known, F.array_compact(F.array(*entries).cast("array<string>")).alias("extra_columns"))

@@ -1,6 +1,7 @@
 """The queries over landed lines in DuckDB SQL."""
 
 from lendmart.queries.inputs_sql import each
+from lendmart.queries.labels_sql import LEDGER_SNAPSHOTS
 from lendmart.queries.profiling_sql import DATA_TYPE
 from lendmart.sources.feeds import CLICKSTREAM, FEEDS, LEDGER
 
@@ -48,3 +49,15 @@ FILE_CHECKS = f"""
         GROUP BY feed, file_name
     )
 """
+
+BRANCH_SNAPSHOTS = f"""
+    WITH loan_ledger AS (
+        SELECT {each("fields[list_position(header, '@')] AS @", LEDGER.columns)}, NULL AS delivered_at, [
+            name || '=' || fields[list_position(header, name)] FOR name IN list_sort(list_distinct(header))
+            IF name NOT IN ({each("'@'", LEDGER.columns)}) AND fields[list_position(header, name)] IS NOT NULL
+        ] AS extra_columns
+        FROM ({_LINES}) JOIN ({FILE_CHECKS}) USING (feed, file_name)
+        WHERE feed = 'loan_ledger' AND accepted AND is_data
+    )
+    SELECT * FROM ({LEDGER_SNAPSHOTS})
+"""

@@ -4,15 +4,24 @@ Spark's CSV reader applies one header to a whole folder. Here the fields are rea
 file's own header then says which position holds which column.
 """
 
+import io
+import logging
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
-from lendmart.operators.columns import other_columns, text_array
-from lendmart.runtime import MAX_BROADCAST_BYTES, materialize, small_frame, text_size
+from lendmart.operators.columns import text_array
+from lendmart.runtime import is_small, materialize, small_frame
 from lendmart.sources import files
+from lendmart.sources.tables import ParquetTable
+
+log = logging.getLogger(__name__)
 
 # A table of landed lines has these two columns, `line_no` and `line_text`.
 FILE = ("feed", "file_name")
@@ -20,6 +29,21 @@ FILE = ("feed", "file_name")
 # Long files are handled in parts of this many lines.
 LINES_PER_PART = 200_000
 
+# More header names than this mean that something other than headers is being read.
+MAX_COLUMNS = 2000
+
+# A long file meets its layout in stretches of this size, so that no task gets all of its rows.
+_STRETCH_BYTES = 128 * 1024 * 1024
+
+# The stores whose files a task can open by itself. Elsewhere, finding the headers takes a full scan.
+_SCHEMES_OF_ARROW = ("file:", "hdfs:", "s3:", "s3a:", "gs:")
+
+# What Spark's binary source offers of a file. The content is only read if it is selected.
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# What makes a line more than blank to a CSV reader.
+_FILLED = r"[^\x00-\x20]"
+
 # A field and its comma: either wrapped in quotes, with quotes inside doubled, or plain.
 _FIELD = '("(?:[^"]++|"")*+"|[^,]*+),'
 
@@ -35,8 +59,7 @@ def split_fields(line: Column) -> Column:
 def lines_with_headers(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """The data lines of a table of landed lines, each with its file's ``header`` and its ``part`` number."""
     headers = _part_headers(lines, lines_per_part).withColumn("header", _header(F.col("header_text")))
-    with_header = _filled_lines(lines, lines_per_part).join(headers, [*FILE, "part"])
-    return with_header.where("line_no > header_no").drop("header_no", "header_text")
+    return _data_lines(lines, headers, lines_per_part)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -50,11 +73,12 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_P
 
     Every part starts with the file's header, so many tasks can share the writing of one long file.
     """
-    headers = _part_headers(lines, lines_per_part).select(*FILE, "part", F.col("header_text").alias("line_text"))
-    data = lines_with_headers(lines, lines_per_part).drop("header")
+    parts = materialize(_part_headers(lines, lines_per_part))
+    headers = parts.select(*FILE, "part", F.col("header_text").alias("line_text"))
+    data = _data_lines(lines, parts, lines_per_part)
     text = F.col("line_text")
     # CSV readers would take a line of tabs or other control characters for a blank one.
-    guarded = F.when(text.rlike(r"[^\x00-\x20]"), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
+    guarded = F.when(text.rlike(_FILLED), text).otherwise(F.concat(F.lit('"'), text, F.lit('"')))
     (
         data.unionByName(headers, allowMissingColumns=True)
         .withColumns({name: F.url_encode(name) for name in FILE})
@@ -68,40 +92,89 @@ def write_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_P
 
 
 def read_headers(spark: SparkSession, path: str, folder_columns: Sequence[str] = ()) -> DataFrame:
-    """One row per file that has a header: ``file_path``, ``header`` and the named partition folders."""
-    schema = ", ".join(f"{name} string" for name in ("value", *folder_columns))
+    """One row per file that has a header: ``file_path``, ``file_size``, ``header`` and the named partition folders."""
+    folders = "".join(f", {name} string" for name in folder_columns)
     if not files.exists(spark, files.join(path, *(f"{name}=*" for name in folder_columns))):
-        return small_frame(spark, [], f"file_path string, {schema}, header array<string>").drop("value")
-    # A task reads its piece of a file in order, so this orders the lines of each file.
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = spark.read.schema(schema).text(path).select("*", "_metadata.file_path", position.alias("position"))
-    first = (
-        lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
-        .groupBy("file_path", *folder_columns)
-        .agg(F.min_by("value", "position").alias("header"))
-    )
-    folders = {name: F.coalesce(F.url_decode(name), F.lit("")) for name in folder_columns}
-    return materialize(first.withColumns({"header": _header(F.col("header")), **folders}))
+        return small_frame(spark, [], f"file_path string, file_size bigint{folders}, header array<string>")
+    about_file = ("_metadata.file_path", "_metadata.file_size", *folder_columns)
+    if files.qualified(spark, path).startswith(_SCHEMES_OF_ARROW):
+        listing = spark.read.format("binaryFile").schema(_LISTING_SCHEMA + folders).load(path)
+        first = _first_lines(listing.select(*about_file, F.col("path").alias("header")))
+    else:
+        # A task reads its piece of a file in order, so this orders the lines of each file.
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+        lines = spark.read.schema(f"value string{folders}").text(path).select(*about_file, "value", position)
+        filled = lines.where(F.col("value").rlike(_FILLED)).groupBy("file_path", "file_size", *folder_columns)
+        first = filled.agg(F.min_by("value", "position").alias("header"))
+    decoded = {name: F.coalesce(F.url_decode(name), F.lit("")) for name in folder_columns}
+    return materialize(first.where("header IS NOT NULL").withColumns({"header": _header(F.col("header")), **decoded}))
+
+
+def _first_lines(listing: DataFrame) -> DataFrame:
+    """Replace the path in the last column by its file's first filled line. Tasks read no further than that.
+
+    The code for the tasks refers to nothing else in this library, so executors need not have it.
+    """
+    filled = re.compile(_FILLED)
+
+    def first_line(path: str) -> str | None:
+        store, name = re.fullmatch(r"(\w+:(?://[^/]*)?)(.*)", path, re.DOTALL).groups()
+        system, inside = fs.FileSystem.from_uri(store.replace("s3a:", "s3:") + quote(name))
+        with io.TextIOWrapper(system.open_input_stream(inside), "utf-8-sig", "replace") as text:
+            return next((line.rstrip("\n") for line in text if filled.search(line)), None)
 
+    def replace_paths(batches):
+        for batch in batches:
+            lines = pa.array([first_line(path) for path in batch.columns[-1].to_pylist()], pa.string())
+            yield pa.record_batch([*batch.columns[:-1], lines], batch.schema.names)
 
-def read_rows(spark: SparkSession, path: str, headers: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The data lines of the files in ``headers``, as the named text columns and the other ones of ``headers``.
+    return listing.mapInArrow(replace_paths, listing.schema.toNullable())
+
+
+def read_rows(
+    spark: SparkSession, path: str, headers: DataFrame, names: Sequence[str], about_file: Sequence[str] = ()
+) -> DataFrame:
+    """The data lines of the files in ``headers``: the ``about_file`` columns of that table, then the named ones.
 
     A column that a header lacks is null, and a name given twice means its first position. Short lines end
     in nulls and surplus fields are dropped.
     """
-    about_file = other_columns(headers, ["header"])
     positions = F.transform(text_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
-    layouts = headers.select(*about_file, positions.alias("_positions"))
-    if (layouts.agg(F.sum(text_size(layouts.columns))).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+    stretches = F.expr(f"explode(sequence(0L, file_size DIV {_STRETCH_BYTES})) AS _stretch")
+    layouts = headers.select("file_path", stretches, *about_file, positions.alias("_positions"))
+    if is_small(layouts):
         layouts = F.broadcast(layouts)
 
     # Spark's reader drops each file's header and blank lines, but fails on a line of very many fields. It is
     # given a separator that no line can hold, and the lines are split just as they are for validation.
     lines = spark.read.schema("line string").csv(path, header=True, sep="\r", quote="", maxColumns=2)
-    records = lines.select("_metadata.file_path", split_fields(F.col("line")).alias("_fields"))
+    stretch = F.expr(f"_metadata.file_block_start DIV {_STRETCH_BYTES} AS _stretch")
+    records = lines.select("_metadata.file_path", stretch, split_fields(F.col("line")).alias("_fields"))
     named = (f"get(_fields, _positions[{number}]) AS {quoted(name)}" for number, name in enumerate(names))
-    return records.join(layouts, "file_path").selectExpr(*map(quoted, about_file), *named)
+    return records.join(layouts, ["file_path", "_stretch"]).selectExpr(*map(quoted, about_file), *named)
+
+
+def read_accepted(
+    spark: SparkSession, path: str, known: Sequence[str], required: Sequence[str], rejected: ParquetTable
+) -> DataFrame | None:
+    """The rows of the files that have all ``required`` columns, or None if there is no such file.
+
+    They have every column that any of those files has, the ``known`` ones first. The other files are stored in
+    ``rejected`` as ``file_path`` and ``missing_columns``.
+    """
+    if not files.has_data(spark, path):
+        return None
+    headers, missing = read_headers(spark, path), F.array_except(text_array(required), "header")
+    turned_away = headers.where(F.size(missing) > 0).select("file_path", missing.alias("missing_columns"))
+    if count := rejected.replace(turned_away):
+        log.warning("%d files in %s rejected for lack of required columns; see %s", count, path, rejected.path)
+
+    accepted = headers.where(F.size(missing) == 0)
+    found = {name for (name,) in accepted.select(F.explode("header")).dropna().distinct().head(MAX_COLUMNS + 1)}
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the headers in {path} name more than {MAX_COLUMNS} different columns")
+    names = [name for name in known if name in found] + sorted(found.difference(known))
+    return read_rows(spark, path, accepted, names) if names else None
 
 
 def _header(line: Column) -> Column:
@@ -116,6 +189,11 @@ def _filled_lines(lines: DataFrame, lines_per_part: int) -> DataFrame:
     return lines.where(_is_filled()).withColumn("part", F.expr(f"line_no DIV {lines_per_part:d}"))
 
 
+def _data_lines(lines: DataFrame, part_headers: DataFrame, lines_per_part: int) -> DataFrame:
+    with_header = _filled_lines(lines, lines_per_part).join(part_headers, [*FILE, "part"])
+    return with_header.where("line_no > header_no").drop("header_no", "header_text")
+
+
 def _part_headers(lines: DataFrame, lines_per_part: int) -> DataFrame:
     """The header line of each part's file. Joining by part keeps a long file from loading one task."""
     first = F.expr("min(struct(line_no AS header_no, line_text AS header_text)) AS first")

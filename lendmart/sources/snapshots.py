@@ -1,5 +1,7 @@
 """Tables with one folder per snapshot date, so that dates can be read and replaced on their own."""
 
+import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -11,15 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lendmart.functions.dates import as_date
+from lendmart.functions.names import quoted
+from lendmart.operators.columns import prefix_clashes, select_columns, string_columns
 from lendmart.operators.rows import on_dates
 from lendmart.runtime import concurrently, small_frame
 from lendmart.sources import csv, files
 
 
+class MissingInputError(FileNotFoundError):
+    """A table, or a date of it, was never stored or is lost. That is not the same as having no rows."""
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table partitioned by ``snapshot_date``. Wherever ``dates`` is left out, all dates are meant.
 
+    Text columns beyond ``schema`` are kept too. The table lists them in the order in which they first came, and
+    a date that was stored without one reads it as null.
+
     CSV extracts are passed around as files, so they keep the date as a column too, and their folders are
     named ``extract_date=...`` instead.
     """
@@ -41,30 +52,44 @@ class SnapshotTable:
         folders = files.glob(self.spark, self.folder("*"))
         return {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}
 
+    def require(self, dates: Collection[date | str] = ()) -> set[date]:
+        """All stored dates. Raises a MissingInputError unless the table and each of ``dates`` is stored."""
+        stored = self.dates()
+        if absent := sorted(set(map(as_date, dates)) - stored):
+            raise MissingInputError(f"not stored: {', '.join(map(self.folder, absent))}")
+        if not stored and self._further_columns() is None:
+            raise MissingInputError(f"not stored: {self.path}")
+        return stored
+
     def read(self, dates: Collection[date | str] | None = None) -> DataFrame:
-        """The rows of ``dates``. The files of other dates are not even listed."""
+        """The rows of those of ``dates`` that are stored. The files of other dates are not even listed."""
         if dates is not None and self._is_streamed():
             return on_dates(self.read(), dates)
         if dates is None:
             folders = [self.path] if files.exists(self.spark, self.path) else []
         else:
             folders = [self.folder(day) for day in sorted(self.dates().intersection(map(as_date, dates)))]
+        further = self._further_columns() or []
+        schema = self._schema_with(further)
         if not folders:
-            return small_frame(self.spark, [], self.schema)
-        options = csv.read_options(multiline=True) if self.file_format == "csv" else {}
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load(folders, basePath=self.path, **options).select(self._columns())
+            return small_frame(self.spark, [], schema)
+        # Older extracts have only the first of the further columns, so those are read by position.
+        by_position = {"enforceSchema": bool(further)}
+        options = csv.read_options(multiline=True) | by_position if self.file_format == "csv" else {}
+        rows = self.spark.read.format(self.file_format).schema(schema).load(folders, basePath=self.path, **options)
+        return select_columns(rows, StructType.fromDDL(schema).names)
 
     def replace(self, df: DataFrame, dates: Collection[date | str] | None = None, rebalance: bool = True) -> int:
         """Store the rows that ``df`` has for ``dates`` in one pass, and return their number.
 
-        A date for which it has none is emptied, and other dates' files are left alone. Rebalancing gathers
-        a small date in one file and shares a large one among tasks; rows that come straight from another
-        table's date folders can do without that shuffle.
+        A date for which it has none is emptied, and other dates' files are left alone. Old rows go only once the
+        new ones are complete. Rebalancing gathers a small date in one file and shares a large one among tasks;
+        rows that come straight from another table's date folders can do without that shuffle.
         """
         if self._is_streamed():
             raise ValueError(f"{self.path} belongs to a streaming job, whose log would not list the new files")
-        rows = on_dates(df, dates).select(self._columns())
+        rows, stored = self._in_stored_layout(on_dates(df, dates)), self.dates()
+        nothing = small_frame(self.spark, [], rows.schema.toDDL()).drop(self._partition_column)
         rows = rows.withColumn(self._partition_column, F.col("snapshot_date").try_cast("date"))
         if rebalance:
             rows = rows.hint("rebalance", self._partition_column)
@@ -72,26 +97,43 @@ class SnapshotTable:
         counted = rows.observe(
             written, F.count("*").alias("rows"), F.collect_set(self._partition_column).alias("dates")
         )
-        self._writer(counted).partitionBy(self._partition_column).save(
-            self.path, partitionOverwriteMode="static" if dates is None else "dynamic"
-        )
-        if dates is not None:
-            # A dynamic overwrite passes over dates without rows, which would keep their old ones.
-            vacant = set(map(as_date, dates)).difference(written.get["dates"])
-            concurrently(self.spark, [partial(self._write_empty, day) for day in vacant])
+        self._writer(counted).partitionBy(self._partition_column).save(self.path, partitionOverwriteMode="dynamic")
+        # A dynamic overwrite passes over dates without rows, which would keep their old ones.
+        vacant = (stored if dates is None else set(map(as_date, dates))).difference(written.get["dates"])
+        concurrently(self.spark, [partial(self._write_empty, nothing, day, day in stored) for day in vacant])
         return written.get["rows"]
 
     def _is_streamed(self) -> bool:
         """Whether a file sink appends to the table. Only its log then tells committed files from abandoned ones."""
         return files.exists(self.spark, files.join(self.path, "_spark_metadata"))
 
-    def _write_empty(self, day: date) -> None:
-        nothing = small_frame(self.spark, [], self.schema).drop(self._partition_column)
-        self._writer(nothing).save(self.folder(day))
+    def _further_columns(self) -> list[str] | None:
+        """The columns beyond ``schema``, or None if the table was never written."""
+        listing = files.last_match(self.spark, files.join(self.path, "_columns", "*.json"))
+        return listing and json.loads(files.read_text(self.spark, listing))
+
+    def _schema_with(self, further: Collection[str]) -> str:
+        return ", ".join([self.schema, *(f"{quoted(name)} string" for name in further)])
+
+    def _in_stored_layout(self, df: DataFrame) -> DataFrame:
+        """``df`` with the table's columns, to which its new text columns are added first."""
+        known, listed = StructType.fromDDL(self.schema).names, self._further_columns()
+        df = prefix_clashes(df, {self._partition_column}.difference(known), "source")
+        further = [name for name in dict.fromkeys([*(listed or ()), *string_columns(df)]) if name not in known]
+        if further != listed:
+            folder = files.join(self.path, "_columns")
+            draft, listing = (files.join(folder, name) for name in (uuid.uuid4().hex, f"{len(further):06d}.json"))
+            files.publish_text(self.spark, json.dumps(further), draft, listing)
+        lacking = {name: F.lit(None).cast("string") for name in further if name not in df.columns}
+        return select_columns(df.withColumns(lacking), (*known, *further))
+
+    def _write_empty(self, nothing: DataFrame, day: date, has_folder: bool) -> None:
+        """An extract gets its header. A new date of a Parquet table needs no job, just a folder with a mark."""
+        if has_folder or self.file_format == "csv":
+            self._writer(nothing).save(self.folder(day))
+        else:
+            files.write_bytes(self.spark, b"", files.join(self.folder(day), "_SUCCESS"))
 
     def _writer(self, df: DataFrame) -> DataFrameWriter:
         options = csv.WRITE_OPTIONS if self.file_format == "csv" else {}
         return df.write.format(self.file_format).options(**options).mode("overwrite")
-
-    def _columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names

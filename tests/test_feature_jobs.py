@@ -4,6 +4,7 @@ import logging
 from itertools import permutations
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from lendmart.jobs import incremental_refresh
@@ -11,14 +12,14 @@ from lendmart.jobs.branch_refresh import refresh_from_branches, rejected_files
 from lendmart.jobs.feature_refresh import FEATURE_STORE, SILVER_LOANS, SILVER_PROFILE, FeatureMart, refresh
 from lendmart.jobs.incremental_refresh import IncrementalMart, apply_batch
 from lendmart.jobs.quarantine import quarantine_dropped_rows
-from lendmart.jobs.silver_merges import merge_loans, upsert_loans
+from lendmart.jobs.silver_merges import corrected_table, merge_loans, silver_table, upsert_loans
 from lendmart.operators.rows import split_at
 from lendmart.plans.features import pack_clicks
-from lendmart.queries import features_sql, landing, landing_sql, steps
+from lendmart.queries import features, features_sql, landing, landing_sql, steps
 from lendmart.queries.inputs import FeedFolder
 from lendmart.sources.feeds import ATTRIBUTES, CLICKSTREAM, DELIVERED_AT, FEEDS, FINANCIALS, INGESTED_AT, LEDGER
-from lendmart.sources.merged import MergedTable
-from tests.support import assert_matches_sql, day, feed_rows, file_times, rows_of, write_sources
+from lendmart.sources.merged import from_month_of
+from tests.support import assert_matches_sql, day, feed_rows, file_times, rows_of, spoil_files, write_sources
 
 
 def test_a_missing_source_keeps_its_bronze_table_and_all_else_is_replaced(spark, tmp_path, caplog):
@@ -35,6 +36,27 @@ def test_a_missing_source_keeps_its_bronze_table_and_all_else_is_replaced(spark,
     assert INGESTED_AT not in mart.table(FEATURE_STORE).read().columns
 
 
+@pytest.mark.parametrize("content, multiline", [("", False), ("", True), ("\n\n", False)])
+def test_a_source_without_a_header_counts_as_not_arrived(spark, tmp_path, caplog, content, multiline):
+    mart, sources = FeatureMart(spark, str(tmp_path / "mart")), write_sources(tmp_path)
+    sources = {CLICKSTREAM.name: sources[CLICKSTREAM.name]}
+    refresh(mart, sources, stop_after="bronze")
+    stored = file_times(mart.root)
+    Path(sources[CLICKSTREAM.name], "main.csv").write_text(content)
+    assert {table.status for table in refresh(mart, sources, stop_after="bronze", multiline=multiline)} == {"skipped"}
+    assert "clickstream skipped" in caplog.text and file_times(mart.root) == stored
+
+
+def test_bronze_tables_of_others_may_be_folders_of_parts_without_a_mark(spark, tmp_path, odd_data_dir):
+    for feed in FEEDS:
+        rows = pq.read_table(feed.path(odd_data_dir))
+        Path(feed.path(tmp_path)).mkdir()
+        for number, part in enumerate([rows[:40], rows[40:]]):
+            pq.write_table(part, Path(feed.path(tmp_path), f"part-{number}.parquet"))
+    store = features.gold_feature_store(spark, str(tmp_path))
+    assert_matches_sql(store, features_sql.PACKED_FEATURE_STORE, odd_data_dir)
+
+
 def test_tables_without_input_are_skipped_and_not_stored(spark, tmp_path, caplog):
     mart, sources = FeatureMart(spark, str(tmp_path / "mart")), write_sources(tmp_path)
     (tmp_path / "empty").mkdir()
@@ -89,6 +111,38 @@ def test_branch_files_are_merged_by_name_and_unusable_ones_recorded(spark, tmp_p
     assert (Path(path).name, missing) == ("no_age.csv", ["age"])
 
 
+def test_branch_columns_named_like_derived_ones_reach_gold_beside_them(spark, tmp_path):
+    mart, sources = FeatureMart(spark, str(tmp_path / "mart")), write_sources(tmp_path)
+    Path(sources[LEDGER.name], "main.csv").write_text(
+        "loan_id,customer_id,snapshot_date,loan_start_date,debt_to_income,dataset_split,loan_ledger_dataset_split,"
+        "file_path,fe_1_sum_90d,delivered_at\nL1,c1,2024-01-01,,a,b,c,d,e,f"
+    )
+    Path(sources[FINANCIALS.name], "main.csv").write_text(
+        "customer_id,snapshot_date,annual_income,num_of_loan,outstanding_debt,debt_to_income,file_path\n"
+        "c1,2024-01-01,9,1,5,g,h"
+    )
+    refresh_from_branches(mart, sources)
+    expected = {
+        "debt_to_income": 0.5,
+        "dataset_split": "Train",
+        "fe_1_sum_90d": 5,
+        "loan_ledger_debt_to_income": "a",
+        "loan_ledger_loan_ledger_dataset_split": "b",
+        "loan_ledger_dataset_split": "c",
+        "file_path": "d",
+        "loan_ledger_fe_1_sum_90d": "e",
+        "loan_ledger_delivered_at": "f",
+        "profile_debt_to_income": "g",
+        "profile_file_path": "h",
+    }
+    assert mart.table(FEATURE_STORE).read().select(*expected).first().asDict() == expected
+
+
+def test_a_branch_store_without_usable_files_has_all_columns(spark, empty_data_dir):
+    store = landing.open_schema_refresh(spark, empty_data_dir)
+    assert_matches_sql(store, features_sql.PACKED_FEATURE_STORE, empty_data_dir)
+
+
 def test_the_branch_store_is_the_feature_store_of_the_usable_files(spark, data_dir):
     def usable_rows(feed):
         return f"""{feed.name} AS (
@@ -116,14 +170,14 @@ def test_upserts_give_the_same_table_in_any_order_and_when_replayed(spark, tmp_p
         feed_rows(spark, LEDGER, key | {"tenure": "7", "delivered_at": "2024-03-01"}),
     ]
     for number, order in enumerate(permutations(batches)):
-        table = MergedTable(spark, str(tmp_path / f"order-{number}"))
+        table = corrected_table(spark, str(tmp_path / f"order-{number}"), LEDGER)
         for batch in (*order, order[0]):
             upsert_loans(table, batch)
         assert rows_of(table.read(), "loan_id", "tenure", "balance") == [("L", None, None), (None, 7, None)]
 
 
 def test_a_column_that_only_a_later_batch_brings_takes_its_usual_place(spark, tmp_path):
-    key, table = {"customer_id": "A", "snapshot_date": "2024-01-01"}, MergedTable(spark, str(tmp_path))
+    key, table = {"customer_id": "A", "snapshot_date": "2024-01-01"}, silver_table(spark, str(tmp_path), LEDGER)
     other_month = {"customer_id": "B", "snapshot_date": "2024-02-01", "balance": "3"}
     merge_loans(table, feed_rows(spark, LEDGER, key | {"balance": "1"}, other_month).drop("tenure"))
     merge_loans(table, feed_rows(spark, LEDGER, key | {"tenure": "7", "balance": "2"}))
@@ -172,6 +226,20 @@ def test_a_batch_reaches_other_customers_through_the_median_even_if_it_was_stopp
     assert file_times(tmp_path) == stored
 
 
+def test_a_small_batch_reads_neither_old_bronze_nor_gold_before_its_first_date(spark, tmp_path):
+    mart = IncrementalMart(spark, str(tmp_path))
+    first = [{"customer_id": who, "snapshot_date": f"2024-0{month}-01"} for who in "AB" for month in (1, 3, 4)]
+    apply_batch(mart, 1, {feed: feed_rows(spark, feed, *first) for feed in FEEDS})
+    spoil_files(tmp_path, "bronze/")
+    spoil_files(tmp_path / "gold", "month=2024-01-01")
+    late_click = {"customer_id": "A", "snapshot_date": "2024-03-20", "fe_1": "4"}
+    apply_batch(mart, 2, {CLICKSTREAM: feed_rows(spark, CLICKSTREAM, late_click)})
+    store = mart.table(FEATURE_STORE)
+    assert rows_of(store.changes.read(), "customer_id", "snapshot_date") == [("A", day("2024-04-01"))]
+    recent = store.read(lambda stored: stored.where(from_month_of(day("2024-03-01"))))
+    assert rows_of(recent, "fe_1_sum_90d") == [(0,), (0,), (0,), (4,)]
+
+
 def test_dropped_rows_are_quarantined_as_they_arrived(spark, tmp_path):
     key = {"customer_id": "A", "snapshot_date": "2024-01-01"}
     attributes = [key | {"age": "30_"}] * 3 + [key | {"age": "31"}, {"age": "32"}, key | {"customer_id": "B"}]

@@ -1,14 +1,18 @@
 """Reruns, backfills and catch-ups of the label store."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendmart.jobs import label_runs
 from lendmart.jobs.label_runs import LabelMart
 from lendmart.operators.columns import MissingColumnsError
+from lendmart.plans.labels import default_labels, ledger_snapshots
 from lendmart.policy import STANDARD_LABEL, LabelDefinition
 from lendmart.sources.feeds import LEDGER
+from lendmart.sources.snapshots import MissingInputError
 from tests.support import day, feed_rows, file_times, rows_of
 
 JUNE, JULY, AUGUST = day("2024-06-01"), day("2024-07-01"), day("2024-08-01")
@@ -60,6 +64,41 @@ def test_nothing_is_written_for_a_malformed_date_or_an_incomplete_source(spark,
     assert not file_times(mart.root)
 
 
+def test_a_stage_without_its_input_fails_and_changes_nothing(spark, mart):
+    stages = [partial(label_runs.build_snapshots, mart), partial(label_runs.build_labels, mart, STANDARD_LABEL)]
+    for stage in stages:
+        with pytest.raises(MissingInputError):
+            stage()
+    # July has labels but neither extract nor snapshot, and August lacks only its extract.
+    ledger = sixth_months(spark, ("a", JUNE, 0), ("b", JULY, 1), ("c", AUGUST, 0))
+    label_runs.extract_ledger(mart, ledger, [JUNE])
+    mart.snapshots.replace(ledger_snapshots(ledger), [JUNE, AUGUST])
+    mart.labels(STANDARD_LABEL).replace(default_labels(ledger_snapshots(ledger), STANDARD_LABEL))
+    stored = file_times(mart.root)
+    for stage, absent in zip(stages, [AUGUST, JULY]):
+        for dates in ([absent], [JUNE, absent], None):
+            with pytest.raises(MissingInputError, match=str(absent)):
+                stage(dates)
+    assert file_times(mart.root) == stored
+    assert rows_of(label_runs.layer_report(mart, STANDARD_LABEL)) == [
+        (JUNE, 1, 1, 1, 0),
+        (JULY, None, None, 1, 1),
+        (AUGUST, None, 1, 1, 0),
+    ]
+
+
+def test_unknown_columns_stay_in_bronze_and_silver_whichever_run_brought_them(spark, mart):
+    runs = {JUNE: {}, JULY: {"desk.code": " 07 ", "dpd": "x"}, AUGUST: {"dpd": "y", "extract_date": "z"}}
+    for at, unknown in runs.items():
+        ledger = sixth_months(spark, ("a", at, 0)).withColumns({name: F.lit(text) for name, text in unknown.items()})
+        label_runs.run_dates(mart, ledger, STANDARD_LABEL, [at])
+    expected = [(" 07 ", "x", None), (None, "y", "z"), (None, None, None)]
+    assert rows_of(mart.extracts.read(), "`desk.code`", "dpd", "source_extract_date") == expected
+    assert rows_of(mart.snapshots.read(), "`desk.code`", "loan_ledger_dpd", "source_extract_date") == expected
+    assert rows_of(mart.snapshots.read(), "dpd") == [(0,)] * 3
+    assert len(mart.labels(STANDARD_LABEL).read().columns) == 5
+
+
 def test_definitions_do_not_replace_each_other(spark, mart):
     lenient = LabelDefinition(dpd=60, mob=6)
     label_runs.run_dates(mart, sixth_months(spark, ("a", JULY, 1)), STANDARD_LABEL)

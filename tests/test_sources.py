@@ -1,6 +1,6 @@
 """Files and stored tables. The awkward and corrupted text is made up for the tests."""
 
-from functools import partial
+import gzip
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendmart import runtime
-from lendmart.operators.changes import upsert
 from lendmart.runtime import small_frame
 from lendmart.sources import csv, landing
-from lendmart.sources.merged import MergedTable
+from lendmart.sources.feeds import CUSTOMER_DAY
+from lendmart.sources.histories import HistoryTable
+from lendmart.sources.merged import MergedTable, from_month_of
 from lendmart.sources.snapshots import SnapshotTable
 from lendmart.sources.tables import BatchLog, ChangeLog, ParquetTable
 from tests.odd_feeds import ODD_TEXTS
-from tests.support import assert_same_rows, day, file_times, rows_of
+from tests.support import assert_same_rows, day, file_times, plan_of, rows_of, spoil_files, stored_rows
 
 JULY, AUGUST, SEPTEMBER = day("2024-07-01"), day("2024-08-01"), day("2024-09-01")
 DATED = "key string, snapshot_date date, x int"
+OF_CUSTOMERS = "customer_id string, snapshot_date date, x int"
 
 
 def failing(df):
@@ -50,7 +52,9 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 @pytest.mark.parametrize("broadcast_limit", [0, runtime.MAX_BROADCAST_BYTES])
 def test_each_piece_of_a_split_file_gets_the_files_header(spark, tmp_path, configure, monkeypatch, broadcast_limit):
     configure("spark.sql.files.maxPartitionBytes", "1024")
-    monkeypatch.setattr(landing, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_limit)
+    monkeypatch.setattr(landing, "_STRETCH_BYTES", 3000)
+    monkeypatch.setattr(landing, "_SCHEMES_OF_ARROW", ("file:",) if broadcast_limit else ())
     (tmp_path / "long one.csv").write_text("\n \nY,X\n" + "".join(f"y{n},x{n}\n" for n in range(1000)))
     (tmp_path / "short.csv").write_text("\ufeffx,z\r\nx,z" + ",surplus" * 30_000, encoding="utf-8")
     headers = landing.read_headers(spark, str(tmp_path))
@@ -58,6 +62,20 @@ def test_each_piece_of_a_split_file_gets_the_files_header(spark, tmp_path, confi
     assert rows_of(rows, "x", "y") == [("x", None), *sorted((f"x{n}", f"y{n}") for n in range(1000))]
 
 
+def test_headers_are_found_without_reading_whole_files(spark, tmp_path):
+    # The file is deliberately cut short for the test, so reading it to its end would fail.
+    lines = "".join(f"{n * 7919},{n}\n" for n in range(500_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(f"\nX,y\n{lines}".encode(), 1)[:-5000])
+    assert rows_of(landing.read_headers(spark, str(tmp_path)), "header") == [(["x", "y"],)]
+
+
+def test_an_absurd_number_of_column_names_is_refused(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "wide.csv").write_text(",".join(f"c{n}" for n in range(landing.MAX_COLUMNS + 1)))
+    with pytest.raises(ValueError, match="different columns"):
+        landing.read_accepted(spark, str(tmp_path / "in"), ["c0"], ["c0"], ParquetTable(spark, str(tmp_path / "out")))
+
+
 def test_a_long_file_is_restored_in_parts_that_each_have_the_header(spark, tmp_path):
     lines = [("f", "a.csv", number, text) for number, text in enumerate(["", "h", "1", "2", "3", "4"])]
     schema = "feed string, file_name string, line_no long, line_text string"
@@ -110,25 +128,48 @@ def test_dates_are_replaced_and_emptied_without_touching_others(spark, tmp_path,
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, runtime.MAX_BROADCAST_BYTES])
-def test_a_merge_rewrites_only_its_months_and_a_stopped_one_nothing(spark, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr("lendmart.sources.merged.MAX_BROADCAST_BYTES", broadcast_limit)
-    table, key = MergedTable(spark, str(tmp_path / "table")), ["key", "snapshot_date"]
-    replace_by_key = partial(upsert, key=key)
+def test_a_merge_writes_only_its_batch_and_a_stopped_one_nothing(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_limit)
+    table = MergedTable(spark, str(tmp_path), CUSTOMER_DAY, batches_per_state=3)
 
     def merge(*rows):
-        return table.merge(small_frame(spark, rows, DATED), key, replace_by_key)
+        return table.merge(small_frame(spark, rows, OF_CUSTOMERS))
 
-    assert (merge(), rows_of(table.read())) == ([], [])
-    assert merge(("a", JULY, 1), ("b", JULY, 1), ("a", AUGUST, 1)) == [JULY, AUGUST]
-    earlier_reader = table.read()
-    assert (merge(("a", JULY, 2)), merge()) == ([JULY], [])
-    assert len(set(earlier_reader.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert [Path(folder).name for folder in table.superseded_folders()] == ["snapshot_month=2024-07-01"]
+    assert merge(("a", JULY, 1), ("b", JULY, 1), ("a", AUGUST, 1)) == 3
+    earlier_reader, earlier_files = table.read(), file_times(tmp_path)
+    assert (merge(("a", JULY, 2), ("a", JULY, 2)), merge()) == (1, 0)
+    assert stored_rows(tmp_path) == 4 and earlier_files.items() <= file_times(tmp_path).items()
 
     with pytest.raises(Exception, match="stopped"):
-        table.merge(failing(small_frame(spark, [("a", AUGUST, 3)], DATED)), key, replace_by_key)
+        table.merge(failing(small_frame(spark, [("a", AUGUST, 3)], OF_CUSTOMERS)))
     assert rows_of(table.read()) == [("a", JULY, 2), ("a", AUGUST, 1), ("b", JULY, 1)]
-    assert rows_of(earlier_reader, "x") == [(1,)] * 3
+    assert rows_of(earlier_reader, "x") == [(1,)] * 3 and table.superseded_folders() == []
+
+    merge(("b", JULY, 5))
+    assert rows_of(table.read()) == [("a", JULY, 2), ("a", AUGUST, 1), ("b", JULY, 5)]
+    assert all("states/batch_id=3" in path for path in table.read().inputFiles())
+    assert len(table.superseded_folders()) == 4
+    spoil_files(tmp_path, f"month={JULY}")
+    assert rows_of(table.read(lambda rows: rows.where(from_month_of(day("2024-08-15"))))) == [("a", AUGUST, 1)]
+
+
+def test_a_table_can_start_without_rows(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), CUSTOMER_DAY)
+    for rows in ([], [("a", JULY, 1)]):
+        table.merge(small_frame(spark, rows, OF_CUSTOMERS))
+        assert rows_of(table.read()) == rows
+
+
+def test_a_batch_fetches_only_its_customers_rows_that_hold_on_its_dates(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    rows = [(f"c{n}", at, n) for n in range(50) for at in (JULY, AUGUST, SEPTEMBER)]
+    HistoryTable(ParquetTable(spark, str(tmp_path)), buckets=5).replace(small_frame(spark, rows, OF_CUSTOMERS))
+    history = HistoryTable(ParquetTable(spark, str(tmp_path)))
+    fetched = history.rows_for(small_frame(spark, [("c7", day("2024-08-31"), 0)], OF_CUSTOMERS))
+    assert rows_of(fetched) == [("c7", AUGUST, 7)]
+    assert "Exchange" not in plan_of(fetched) and "EqualTo(customer_id,c7)" in plan_of(fetched)
+    assert "PartitionFilters: []" not in plan_of(fetched)
+    assert rows_of(history.rows_for(small_frame(spark, [], OF_CUSTOMERS))) == []
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
