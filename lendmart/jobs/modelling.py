@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lendmart.jobs.feature_refresh import FEATURE_STORE, FeatureMart
 from lendmart.jobs.label_runs import LabelMart
 from lendmart.model.examples import feature_names, feature_vector, training_set
-from lendmart.model.logistic import BASELINE, FitSettings, LabelCounts, LogisticModel, fit
-from lendmart.model.validation import random_holdout
+from lendmart.model.logistic import BASELINE, FitSettings, LabelCounts, LogisticModel, Outcome, fit, log_outcome
+from lendmart.model.validation import Holdout
 from lendmart.policy import LabelDefinition
 from lendmart.runtime import materialize
 from lendmart.sources import files
@@ -40,17 +40,13 @@ def train(
     """Fit on all complete examples, by default with all their features."""
     features = features or feature_names(examples)
     assembled, counts = assemble(examples, features)
-    weights, converged = fit(assembled, counts, settings)
-    if weights is None:
-        log.warning("no model fitted: the %d examples do not hold both labels", counts.rows)
-    else:
-        outcome = "converged" if converged else f"stopped after {settings.max_iterations} iterations"
-        log.info("the fit on %d examples %s", counts.rows, outcome)
-    return LogisticModel(tuple(features), weights, counts.rows, converged)
+    weights, outcome = fit(assembled, counts, settings)
+    log_outcome(outcome, counts, settings)
+    return LogisticModel(tuple(features), weights, counts.rows, outcome is Outcome.CONVERGED)
 
 
 def model_table(spark: SparkSession, root: str, definition: LabelDefinition, name: str) -> ParquetTable:
-    """Where a mart keeps the ``coefficients`` or the ``scores`` of the model for a label definition."""
+    """Where a mart keeps the ``coefficients``, ``scores`` or ``check_predictions`` for a label definition."""
     return ParquetTable(spark, files.join(root, "models", definition.tag, f"{name}.parquet"))
 
 
@@ -83,5 +79,12 @@ def stored_examples(features: FeatureMart, labels: LabelMart, definition: LabelD
 
 
 def check_model(features: FeatureMart, labels: LabelMart, definition: LabelDefinition) -> DataFrame:
-    """Train and test the baseline model on the stored features and labels, as a check on both."""
-    return random_holdout(stored_examples(features, labels, definition))
+    """Train and test the baseline model on the stored features and labels, as a check on both.
+
+    Its probability and prediction for each loan are stored as ``check_predictions``, and the report is taken
+    from those.
+    """
+    holdout = Holdout(stored_examples(features, labels, definition))
+    predictions = model_table(features.spark, features.root, definition, "check_predictions")
+    predictions.replace(holdout.predictions())
+    return holdout.report(predictions.read())

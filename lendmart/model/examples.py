@@ -5,19 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.credit import default_label
 from lendmart.functions.names import quoted
-from lendmart.operators.columns import melt, numeric_columns, select_columns
-from lendmart.operators.dedup import keep_lowest
+from lendmart.operators.columns import melt, numeric_columns, other_columns, select_columns
+from lendmart.operators.dedup import keep_lowest, lowest
 from lendmart.operators.roc import LEAKAGE_AUC, approx_auc, exact_auc
 from lendmart.operators.rows import drop_null_keys, one_row_each
 from lendmart.operators.splits import random_split
 from lendmart.operators.temporal import first_values
-from lendmart.plans.labels import loan_labels
-from lendmart.sources.feeds import LOAN, LOAN_DAY
+from lendmart.plans import silver
+from lendmart.plans.labels import ledger_snapshots, loan_labels
+from lendmart.policy import LabelDefinition
+from lendmart.sources.feeds import LEDGER, LOAN, LOAN_DAY
 
 # These columns record the outcome that the model is to predict.
 REPAYMENT_COLUMNS = ("paid_amt", "overdue_amt", "balance")
 
+LABEL = ("label_date", "label")
+
 SPLIT_WEIGHTS = {"train": 0.8, "test": 0.2}
 SEED = 42
 
@@ -44,20 +49,36 @@ def with_labels(openings: DataFrame, labels: DataFrame) -> DataFrame:
     return openings.join(loan_labels(labels), list(LOAN)).where("snapshot_date < label_date")
 
 
-def example_keys(loan_rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """The loans that make examples, with their opening ``snapshot_date`` and their label."""
-    return with_labels(opening_features(loan_rows.select(*LOAN_DAY)), labels)
+def labelled_openings(ledger: DataFrame, definition: LabelDefinition) -> DataFrame:
+    """What :func:`with_labels` makes of the :func:`opening_rows`, from one pass over the text ledger.
+
+    Each row is read twice in that pass: plainly for the label, and with junk stripped for the features.
+    """
+    # Silver passes unknown columns through, so the text travels beside its reading there.
+    typed = drop_null_keys(silver.typed_loans(ledger.withColumn("_text", F.struct(*LEDGER.columns))), LOAN_DAY)
+    columns = other_columns(typed, ["_text"])
+    snapshots = ledger_snapshots(typed.select(F.struct(*map(quoted, columns)).alias("_silver"), "_text.*"))
+    # The least of these is the highest label on the earliest date.
+    label = F.struct("snapshot_date", (-default_label(F.col("dpd"), definition.dpd)).alias("negated"))
+    rows = snapshots.select("_silver.*", F.when(F.col("mob") == definition.mob, label).alias("_label"))
+    opening = lowest(["snapshot_date", *(name for name in columns if name not in LOAN_DAY)])
+    loans = rows.groupBy(*LOAN).agg(opening.alias("_opening"), F.min("_label").alias("_label"))
+    return loans.where("_opening.snapshot_date < _label.snapshot_date").selectExpr(
+        *(name if name in LOAN else f"_opening.{quoted(name)}" for name in columns),
+        "_label.snapshot_date AS label_date",
+        "-_label.negated AS label",
+    )
 
 
-def first_and_label_rows(loans: DataFrame, labels: DataFrame) -> DataFrame:
-    """Two silver rows of each example, its first and that of its ``label_date``, both with the ``label``."""
-    days = example_keys(loans, labels).withColumn("snapshot_date", F.explode(F.array("snapshot_date", "label_date")))
+def first_and_label_rows(loans: DataFrame, openings: DataFrame) -> DataFrame:
+    """Two silver rows for each labelled opening, its own and that of its ``label_date``, both with the ``label``."""
+    days = openings.select(*LOAN, F.explode(F.array("snapshot_date", "label_date")).alias("snapshot_date"), *LABEL)
     return loans.join(days, list(LOAN_DAY))
 
 
 def training_columns(labelled: DataFrame) -> DataFrame:
     """Reduce labelled opening rows to the loan, both dates, the label and the features."""
-    leading = (*LOAN, "snapshot_date AS feature_date", "label_date", "label")
+    leading = (*LOAN, "snapshot_date AS feature_date", *LABEL)
     return labelled.selectExpr(*leading, *map(quoted, feature_names(labelled)))
 
 

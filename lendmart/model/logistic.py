@@ -1,7 +1,9 @@
 """Logistic regression: fitted by MLlib, kept as a table of coefficients, and scored as a SQL expression."""
 
+import logging
 import math
 from dataclasses import dataclass
+from enum import StrEnum
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,6 +14,8 @@ from pyspark.sql import functions as F
 from lendmart.model.examples import feature_vector
 from lendmart.runtime import small_frame
 
+log = logging.getLogger(__name__)
+
 # The intercept and then one coefficient per feature, in log odds on the feature's own scale; None if there
 # was nothing to learn from.
 Weights = tuple[float, ...] | None
@@ -19,7 +23,7 @@ Weights = tuple[float, ...] | None
 DECISION_THRESHOLD = 0.5
 
 # Every iteration starts a task per partition, which for fewer rows than this takes longer than the arithmetic.
-_MIN_ROWS_PER_TASK = 50_000
+MIN_ROWS_PER_TASK = 50_000
 
 _TABLE_SCHEMA = "position int, term string, coefficient double, examples bigint, converged boolean"
 
@@ -36,10 +40,19 @@ class FitSettings:
 # A quick fit for checking features, one that has settled enough to compare AUCs, and one whose very
 # coefficients can be reproduced.
 BASELINE = FitSettings(max_iterations=10)
-FOR_RANKING = FitSettings(max_iterations=100, tolerance=1e-4)
+FOR_RANKING = FitSettings(max_iterations=100)
 TO_CONVERGENCE = FitSettings(max_iterations=500, tolerance=1e-12)
 
 
+class Outcome(StrEnum):
+    """How a fit ended, in words that complete a sentence about it."""
+
+    CONVERGED = "converged"
+    STOPPED = "stopped short of the best weights"
+    SEPARABLE = "has no finite optimum, since the features separate the labels"
+    ONE_LABEL = "did not start, since the examples do not hold both labels"
+
+
 class LabelCounts(NamedTuple):
     rows: int = 0
     defaults: int = 0
@@ -88,15 +101,48 @@ def with_scores(df: DataFrame, vector: Column, weights: Column) -> DataFrame:
     return scored.withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
 
 
-def fit(assembled: DataFrame, counts: LabelCounts, settings: FitSettings) -> tuple[Weights, bool]:
-    """The weights that predict ``label`` from the ``features`` array, and whether they converged.
+def fit(assembled: DataFrame, counts: LabelCounts, settings: FitSettings) -> tuple[Weights, Outcome]:
+    """The weights that predict ``label`` from the ``features`` array, and how their fit ended.
 
     ``counts`` describe the same rows.
     """
     if not counts.has_both_labels:
-        return None, False
+        return None, Outcome.ONE_LABEL
     learner = LogisticRegression(maxIter=settings.max_iterations, tol=settings.tolerance, regParam=settings.penalty)
-    rows = assembled.coalesce(math.ceil(counts.rows / _MIN_ROWS_PER_TASK))
+    rows = assembled.coalesce(math.ceil(counts.rows / MIN_ROWS_PER_TASK))
     fitted = learner.fit(rows.select("label", array_to_vector("features").alias("features")))
     weights = (fitted.intercept, *fitted.coefficients.toArray().tolist())
-    return weights, fitted.summary.totalIterations < settings.max_iterations
+    if fitted.summary.totalIterations >= settings.max_iterations:
+        return weights, Outcome.STOPPED
+    return weights, _outcome(rows, weights, settings)
+
+
+def log_outcome(outcome: Outcome, counts: LabelCounts, settings: FitSettings) -> None:
+    """Warn unless the fit converged. The quick baseline is meant to stop early, so that is no cause for it."""
+    expected = outcome is Outcome.CONVERGED or (outcome is Outcome.STOPPED and settings == BASELINE)
+    log.log(logging.INFO if expected else logging.WARNING, "the fit on %d examples %s", counts.rows, outcome)
+
+
+def _outcome(rows: DataFrame, weights: tuple[float, ...], settings: FitSettings) -> Outcome:
+    """The optimiser also stops when it merely gains too little, so an early stop is checked against the gradient."""
+    scored = with_scores(rows, F.col("features"), F.lit(list(weights)))
+    cells = scored.select(
+        (F.col("probability") - F.col("label")).alias("error"),
+        F.posexplode(F.array_prepend("features", 1.0)).alias("position", "value"),
+    )
+    terms = cells.groupBy("position").agg(
+        F.avg("error").alias("mean_error"),
+        F.max(F.abs("error")).alias("worst_error"),
+        F.covar_pop("error", "value").alias("slope"),
+        F.stddev("value").alias("spread"),
+    )
+    intercept, *features = sorted(terms.collect())
+    if intercept.worst_error < DECISION_THRESHOLD and not settings.penalty:
+        return Outcome.SEPARABLE
+    gradient = [intercept.mean_error] + [
+        term.slope / term.spread + settings.penalty * weights[term.position] * term.spread
+        for term in features
+        if weights[term.position]
+    ]
+    # Near the optimum the loss changes with the square of the gradient.
+    return Outcome.CONVERGED if max(map(abs, gradient)) <= 10 * math.sqrt(settings.tolerance) else Outcome.STOPPED

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import OUT_OF_TIME, TRAIN, temporal_split
 from lendmart.model.examples import SEED, feature_names, feature_vector, train_or_test
-from lendmart.model.logistic import BASELINE, FOR_RANKING, FitSettings, LabelCounts, Weights, fit, with_scores
+from lendmart.model.logistic import (
+    BASELINE,
+    FOR_RANKING,
+    FitSettings,
+    LabelCounts,
+    Weights,
+    fit,
+    log_outcome,
+    with_scores,
+)
 from lendmart.operators.roc import auc_verdict, exact_auc
 from lendmart.operators.splits import random_fold
 from lendmart.policy import OUT_OF_TIME_START
@@ -36,12 +45,12 @@ class Trial:
 class PartedExamples:
     """Examples divided into a few parts, such as folds or quarters. Those that lack a feature are skipped."""
 
-    def __init__(self, examples: DataFrame, part: Column, vector: Column | None = None):
-        """``vector`` is the array of features to learn from, by default that of all of them."""
+    def __init__(self, examples: DataFrame, part: Column, vector: Column | None = None, keep: Sequence[str] = ()):
+        """``vector`` is the array of features to learn from, by default all. Scores come with the ``keep`` columns."""
         self._spark = examples.sparkSession
         if vector is None:
             vector = feature_vector(feature_names(examples))
-        assembled = materialize(examples.select(part.alias("part"), "label", vector.alias("features")))
+        assembled = materialize(examples.select(*keep, "label", part.alias("part"), vector.alias("features")))
         self._complete = assembled.where("features IS NOT NULL")
 
         groups = assembled.groupBy("part", F.isnotnull("features").alias("complete"))
@@ -74,9 +83,17 @@ class PartedExamples:
             for number, (name, trial) in enumerate(trials.items())
         }
 
+    def score(self, trial: Trial) -> DataFrame:
+        """The examples that a trial is tested on, with its model's ``probability`` and ``prediction``."""
+        weights, tested = self._fit(trial), self._complete.where(F.col("part").isin(list(trial.test_on)))
+        scored = with_scores(tested, F.col("features"), F.lit(weights and list(weights)).cast("array<double>"))
+        return scored.drop("features")
+
     def _fit(self, trial: Trial) -> Weights:
-        rows = self._complete.where(F.col("part").isin(list(trial.train_on)))
-        weights, _ = fit(rows, self.counts(*trial.train_on), trial.settings)
+        rows, counts = self._complete.where(F.col("part").isin(list(trial.train_on))), self.counts(*trial.train_on)
+        weights, outcome = fit(rows, counts, trial.settings)
+        if trial.settings != BASELINE:
+            log_outcome(outcome, counts, trial.settings)
         return weights
 
 
@@ -88,17 +105,34 @@ def _test_auc(split: PartedExamples) -> float | None:
     return split.evaluate({"baseline": Trial(["train"], ["test"])})["baseline"]["test"]
 
 
+class Holdout:
+    """The baseline model, trained on four fifths of the loans and tested on the rest."""
+
+    def __init__(self, examples: DataFrame, seed: int = SEED):
+        self._split = PartedExamples(examples, train_or_test(seed), keep=LOAN)
+
+    def predictions(self) -> DataFrame:
+        """Fit, and score the complete loans of both sides. Scores are null unless training holds both labels."""
+        return self._split.score(Trial(["train"], ["train", "test"])).withColumnRenamed("part", "split_name")
+
+    def report(self, predictions: DataFrame) -> DataFrame:
+        """The counts and the test rows' AUC. A suspicious one is logged as a warning."""
+        tested = exact_auc(predictions.where("split_name = 'test'"), ["split_name"], "probability").first()
+        skipped = self._split.skipped
+        train_rows, test_rows = self._split.counts("train").rows, self._split.counts("test").rows
+        row = (skipped + train_rows + test_rows, skipped, train_rows, test_rows, tested and tested.auc)
+        schema = "examples bigint, skipped bigint, train_rows bigint, test_rows bigint, auc double"
+        report = _with_verdict(small_frame(predictions.sparkSession, [row], schema))
+        outcome = report.first()
+        level = logging.INFO if outcome.verdict == "normal" else logging.WARNING
+        log.log(level, "baseline model: AUC %s on %d test rows, verdict %s", outcome.auc, test_rows, outcome.verdict)
+        return report
+
+
 def random_holdout(examples: DataFrame, seed: int = SEED) -> DataFrame:
-    """Train on four fifths of the loans and test on the rest. A suspicious AUC is logged as a warning."""
-    split = PartedExamples(examples, train_or_test(seed))
-    train_rows, test_rows = split.counts("train").rows, split.counts("test").rows
-    row = (split.skipped + train_rows + test_rows, split.skipped, train_rows, test_rows, _test_auc(split))
-    schema = "examples bigint, skipped bigint, train_rows bigint, test_rows bigint, auc double"
-    report = _with_verdict(small_frame(examples.sparkSession, [row], schema))
-    outcome = report.first()
-    level = logging.INFO if outcome.verdict == "normal" else logging.WARNING
-    log.log(level, "baseline model: AUC %s on %d test rows, verdict %s", outcome.auc, test_rows, outcome.verdict)
-    return report
+    """The report of a :class:`Holdout`."""
+    holdout = Holdout(examples, seed)
+    return holdout.report(holdout.predictions())
 
 
 def out_of_time(examples: DataFrame, cutoff: date = OUT_OF_TIME_START) -> DataFrame:
@@ -110,6 +144,13 @@ def out_of_time(examples: DataFrame, cutoff: date = OUT_OF_TIME_START) -> DataFr
     return _with_verdict(small_frame(examples.sparkSession, rows, schema))
 
 
+def log_out_of_time_auc(scored: DataFrame) -> float | None:
+    """Log and return how well ``probability`` ranks the labels whose ``dataset_split`` is out of time."""
+    area = exact_auc(scored.where(F.col("dataset_split") == OUT_OF_TIME), ["dataset_split"], "probability").first()
+    log.info("out-of-time AUC %s on %d examples", area and area.auc, area.examples if area else 0)
+    return area and area.auc
+
+
 def walk_forward(examples: DataFrame) -> DataFrame:
     """For each calendar quarter, train on all earlier labels and test on the quarter's own."""
     quarters = PartedExamples(examples, F.trunc("label_date", "quarter"))

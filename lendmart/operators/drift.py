@@ -13,6 +13,15 @@ from lendmart.operators.rows import one_row_each
 MIN_SHARE = 0.0001
 
 
+def edges_below(count: str, bins: int) -> Column:
+    """How many quantile edges lie below each ``value``, from the running totals of ``count``; null for null.
+
+    The k-th edge lies below a value exactly when k / bins of the counted values do, so a value's rank gives its
+    bin and the edges themselves need no pass of their own.
+    """
+    return F.expr(f"IF(value IS NULL, NULL, least({bins - 1}, {count}_below * {bins} DIV greatest({count}_total, 1)))")
+
+
 def population_stability(df: DataFrame, columns: Sequence[str], is_baseline: Column, bins: int = 10) -> DataFrame:
     """Per ``column_name``, the population stability index (``psi``) of the other rows against the baseline.
 
@@ -26,10 +35,7 @@ def population_stability(df: DataFrame, columns: Sequence[str], is_baseline: Col
     with_ranks = running_totals(
         per_value.selectExpr("*", "IF(value IS NULL, 0, baseline) AS ranked"), ["column_name"], "value", ["ranked"]
     )
-    # The k-th edge lies below a value exactly when k / bins of the baseline's values do, so a value's rank
-    # gives its bin and the edges themselves are never needed.
-    edges_below = f"least({bins - 1}, ranked_below * {bins} DIV greatest(ranked_total, 1))"
-    per_bin = with_ranks.groupBy("column_name", F.expr(f"IF(value IS NULL, NULL, {edges_below})")).agg(
+    per_bin = with_ranks.groupBy("column_name", edges_below("ranked", bins)).agg(
         F.sum("baseline").alias("baseline"), F.sum("recent").alias("recent")
     )
 

@@ -11,7 +11,7 @@ from lendmart.model import examples
 from lendmart.operators.columns import select_columns
 from lendmart.plans import features, labels, portfolio, silver
 from lendmart.policy import STANDARD_LABEL
-from lendmart.runtime import concurrently, scratch_folder
+from lendmart.runtime import concurrently, materialize, scratch_folder
 from lendmart.sources import csv, files
 from lendmart.sources.feeds import (
     ARRIVAL_COLUMNS,
@@ -21,6 +21,7 @@ from lendmart.sources.feeds import (
     FEEDS,
     FINANCIALS,
     LEDGER,
+    LOAN_DAY,
     Feed,
 )
 from lendmart.sources.tables import ParquetTable
@@ -127,13 +128,18 @@ class FeedFolder:
         """Some silver loan rows with the features that the feature store gives them."""
         return features.feature_store(self.loan_rows, self.profile, self.clicks, rows)
 
+    @cached_property
+    def openings(self) -> DataFrame:
+        """The first silver row of each loan that makes a training example, with its label."""
+        return materialize(examples.labelled_openings(self.ledger, STANDARD_LABEL))
+
     @cached_property
     def examples(self) -> DataFrame:
         """The training set. Features are attached after the opening rows are chosen, not to every row."""
-        openings = examples.with_labels(examples.opening_rows(self.loan_rows), self.labels)
+        openings, _ = concurrently(self.spark, [lambda: self.openings, lambda: self.profile])
         return examples.training_columns(self.with_features(openings))
 
     def profile_examples(self, columns: Sequence[str]) -> DataFrame:
         """The loans of the training set with some profile columns. Clicks are not read."""
-        loans = examples.example_keys(self.loan_rows, self.labels)
+        loans = self.openings.select(*LOAN_DAY, *examples.LABEL)
         return features.attach_profile(loans, select_columns(self.profile, (*CUSTOMER_DAY, *columns)))

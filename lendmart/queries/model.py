@@ -4,12 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.functions.dates import temporal_split
 from lendmart.jobs import feature_refresh, modelling
 from lendmart.jobs.modelling import SCORECARD_FEATURES
-from lendmart.model import examples, validation
+from lendmart.model import challenger, examples, scorecard, validation
 from lendmart.model.logistic import TO_CONVERGENCE, LogisticModel
 from lendmart.operators import roc
 from lendmart.operators.columns import melt
+from lendmart.operators.correlation import pairwise_correlations
 from lendmart.operators.rows import split_at
 from lendmart.plans.features import pack_clicks
 from lendmart.policy import OUT_OF_TIME_START, STANDARD_LABEL
@@ -74,21 +76,31 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_leakage_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature store columns that give the label away when both are taken from the same date."""
     folder = FeedFolder(spark, data_dir)
-    rows = examples.first_and_label_rows(folder.loans, folder.labels).where("snapshot_date = label_date")
+    rows = examples.first_and_label_rows(folder.loans, folder.openings).where("snapshot_date = label_date")
     return examples.leakage_screen(folder.with_features(rows))
 
 
-def model_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features and labels, then train and test the baseline model on them and grade its AUC."""
-    folder = FeedFolder(spark, data_dir)
+def _check_stored_tables(folder: FeedFolder) -> DataFrame:
     builds = [
         partial(feature_refresh.refresh, folder.feature_mart, start_at="silver"),
         partial(folder.label_mart.labels(STANDARD_LABEL).replace, folder.labels),
     ]
-    concurrently(spark, builds)
+    concurrently(folder.spark, builds)
     return modelling.check_model(folder.feature_mart, folder.label_mart, STANDARD_LABEL)
 
 
+def model_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features and labels, then train and test the baseline model on them and grade its AUC."""
+    return _check_stored_tables(FeedFolder(spark, data_dir))
+
+
+def model_check_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model of :func:`model_check` predicts for each loan, on its train and its test side."""
+    folder = FeedFolder(spark, data_dir)
+    _check_stored_tables(folder)
+    return modelling.model_table(spark, folder.feature_mart.root, STANDARD_LABEL, "check_predictions").read()
+
+
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored coefficients of the baseline model, fitted on all complete examples."""
     folder = FeedFolder(spark, data_dir)
@@ -128,7 +140,7 @@ def penalty_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def leakage_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better the model looks when it is given the label date's row instead of the opening one."""
     folder = FeedFolder(spark, data_dir)
-    return validation.leakage_probe(folder.with_features(examples.first_and_label_rows(folder.loans, folder.labels)))
+    return validation.leakage_probe(folder.with_features(examples.first_and_label_rows(folder.loans, folder.openings)))
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,3 +148,31 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     known = materialize(FeedFolder(spark, data_dir).profile_examples(SCORECARD_FEATURES))
     earlier, later = split_at(known, "label_date", OUT_OF_TIME_START)
     return validation.calibration(modelling.train(earlier, SCORECARD_FEATURES, TO_CONVERGENCE).score(later))
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each pair of training features moves together, to find redundant ones before fitting."""
+    known = FeedFolder(spark, data_dir).examples
+    return pairwise_correlations(known, examples.feature_names(known))
+
+
+def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored weight-of-evidence scorecard of the training period: each feature's bins and their log odds."""
+    folder = FeedFolder(spark, data_dir)
+    earlier, _ = split_at(folder.examples, "label_date", OUT_OF_TIME_START)
+    stored = folder.scratch_table("scorecard")
+    stored.replace(scorecard.fit_scorecard(earlier).to_table(spark))
+    return stored.read().drop("converged")
+
+
+def challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every example's default probability by a stored random forest that saw the training period only."""
+    folder = FeedFolder(spark, data_dir)
+    known = materialize(folder.with_features(folder.openings))
+    earlier, _ = split_at(known, "label_date", OUT_OF_TIME_START)
+    challenger.train(earlier, examples.feature_names(known), SEGMENTS).save(spark, folder.scratch("challenger"))
+    scored = challenger.Challenger.load(spark, folder.scratch("challenger")).score(known)
+    period = temporal_split(scored["label_date"], OUT_OF_TIME_START).alias("dataset_split")
+    scores = materialize(scored.select(*LOAN, "label", period, "probability"))
+    validation.log_out_of_time_auc(scores)
+    return scores

@@ -81,3 +81,14 @@ LEAKAGE_SUSPECTS = f"""
     SELECT column_name, examples, auc, coalesce(auc > 0.99 OR auc < 0.01, false) AS suspect
     FROM ({_rank_sum_areas(LABEL_DATE_ROWS, DOUBLE_COLUMNS)})
 """
+
+FEATURE_CORRELATIONS = f"""
+    SELECT names[i] AS feature_a, names[j] AS feature_b, count(a + b) AS examples,
+        IF(min(a + 0 * b) < max(a + 0 * b) AND min(b + 0 * a) < max(b + 0 * a), corr(a, b), NULL) AS correlation
+    FROM (
+        SELECT i, j, vector[i] AS a, vector[j] AS b
+        FROM range(1, {len(FEATURES) + 1}) one(i) JOIN range(1, {len(FEATURES) + 1}) other(j) ON i < j
+        LEFT JOIN (SELECT [{each("@", FEATURES)}] AS vector FROM ({TRAINING_SET})) ON true
+    ), (SELECT [{each("'@'", FEATURES)}] AS names)
+    GROUP BY ALL
+"""

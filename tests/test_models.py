@@ -10,9 +10,10 @@ import pytest
 
 from lendmart.jobs import modelling
 from lendmart.jobs.modelling import SCORECARD_FEATURES
-from lendmart.model import validation
+from lendmart.model import challenger, validation
 from lendmart.model.examples import train_or_test
-from lendmart.model.logistic import LogisticModel
+from lendmart.model.logistic import TO_CONVERGENCE, FitSettings, LogisticModel
+from lendmart.model.scorecard import Scorecard, fit_scorecard
 from lendmart.operators.splits import random_fold
 from lendmart.queries import features_sql, model, model_sql, steps_sql, streams
 from lendmart.queries.model_sql import FEATURES
@@ -73,6 +74,54 @@ def test_the_check_reports_the_area_on_the_held_out_loans(spark, large_data_dir,
     ]
 
 
+def test_the_check_predicts_both_sides_with_one_model_of_the_train_rows(spark, large_data_dir, complete):
+    predictions = model.model_check_predictions(spark, large_data_dir).toArrow().to_pandas()
+    scored = complete.merge(predictions, on=[*LOAN, "label"])
+    assert len(scored) == len(predictions) == len(complete)
+    assert (scored.split_name == drawn(spark, scored, train_or_test())).all()
+    assert (scored.prediction == (scored.probability > 0.5)).all()
+    train = scored[scored.split_name == "train"]
+    alone = modelling.train(spark.createDataFrame(pa.Table.from_pandas(train)), FEATURES)
+    assert scored.probability.to_numpy() == pytest.approx(predicted(alone.weights, scored), abs=1e-6)
+    lowest = log_loss(predicted(best_weights(train), train), train.label)
+    assert log_loss(train.probability, train.label) <= lowest + 0.005
+
+
+def test_the_binned_scorecard_matches_numpy(spark, large_data_dir, examples):
+    train, card = examples[examples.label_date < CUTOFF], rows_of(model.credit_scorecard(spark, large_data_dir))
+    labels, expected, evidence = train.label.to_numpy(), [], {}
+    for name in sorted(FEATURES):
+        values = np.sort(train[name].dropna())
+        edges = sorted({values[math.ceil(k * len(values) / 10) - 1] for k in range(1, 10)})
+        numbers = np.where(train[name].isna(), -1, np.searchsorted(edges, train[name]))
+        bins, places = np.unique(numbers, return_inverse=True)
+        good, bad = (np.bincount(places, labels == label) + 0.5 for label in (0, 1))
+        woe = np.log(good / good.sum() / (bad / bad.sum()))
+        information = (good / good.sum() - bad / bad.sum()) @ woe
+        if information >= 0.1:
+            evidence[name] = woe[places]
+        for number, *measures in zip(bins, good + bad - 1, bad - 0.5, woe):
+            expected.append((name, number, dict(enumerate(edges)).get(number), *measures, information))
+    assert [row[:5] for row in card] == [row[:5] for row in expected]
+    assert [row[5:7] for row in card] == [pytest.approx(row[5:]) for row in expected]
+    intercept, *coefficients = newton_fit(np.column_stack(list(evidence.values())), labels)
+    slopes = dict(zip(evidence, coefficients))
+    for name, *_, woe, _, selected, log_odds, found in card:
+        assert (selected, found) == (name in slopes, pytest.approx(intercept, abs=1e-5))
+        assert log_odds == (pytest.approx(slopes[name] * woe, abs=1e-5) if selected else None)
+
+
+def test_the_challenger_scores_every_loan_and_keeps_up_with_the_baseline(spark, large_data_dir, examples, complete):
+    scores = model.challenger_model(spark, large_data_dir).toArrow().to_pandas()
+    assert len(scores) == len(examples.merge(scores)) == len(examples) and scores.probability.between(0, 1).all()
+    train, later = (rows for _, rows in complete.groupby(complete.label_date >= CUTOFF))
+    later = later.merge(scores)
+    assert set(later.dataset_split) == {"OOT"}
+    assert pairwise_auc(later.probability.to_numpy(), later.label.to_numpy()) >= best_auc(train, later) - 0.02
+    baseline_loss = log_loss(predicted(best_weights(train), later), later.label)
+    assert log_loss(later.probability, later.label) <= baseline_loss + 0.015
+
+
 def test_the_baseline_comes_close_to_the_best_fit_and_scores_the_whole_book(spark, large_data_dir, complete):
     fitted = model.logistic_fit(spark, large_data_dir).collect()
     coefficients = {row.term: row.coefficient for row in fitted}
@@ -148,14 +197,15 @@ def test_each_quarter_is_tested_with_a_model_of_the_earlier_ones(spark, large_da
             assert auc == pytest.approx(best_auc(train, test), abs=0.04)
 
 
-def test_penalties_are_compared_on_the_same_folds_of_customers(spark, large_data_dir, complete):
+def test_penalties_are_compared_on_the_same_folds_of_customers(spark, large_data_dir, complete, caplog):
     fold_of = drawn(spark, complete, random_fold(["customer_id"], 5, 42))
     report = model.penalty_cross_validation(spark, large_data_dir).collect()
     assert sorted(row.penalty for row in report) == [0, 0.01, 0.1, 1]
     assert [row for row in report if row.chosen] == [max(report, key=lambda row: row.mean_auc)]
     for row in report:
         areas = [best_auc(complete[fold_of != k], complete[fold_of == k], penalty=row.penalty) for k in range(5)]
-        assert (row.examples, row.mean_auc) == (len(complete), pytest.approx(np.mean(areas), abs=0.002))
+        assert (row.examples, row.mean_auc) == (len(complete), pytest.approx(np.mean(areas), abs=3e-5))
+    assert not caplog.records
 
 
 def test_the_label_date_row_inflates_the_area(spark, large_data_dir, complete):
@@ -183,6 +233,42 @@ def test_a_model_survives_storage_and_gives_a_constant_feature_no_weight(spark,
     assert set(rows_of(fitted.score(known), "label", "prediction")) == {(0, 0), (1, 1), (1, None)}
 
 
+def test_separable_labels_are_not_reported_as_converged(spark, caplog):
+    assert not modelling.train(small_examples(spark, [0, 1] * 50), settings=TO_CONVERGENCE).converged
+    assert [(record.levelname, "separate" in record.message) for record in caplog.records] == [("WARNING", True)]
+
+
+def test_a_cross_validation_fit_that_stops_short_raises_a_warning(spark, caplog, monkeypatch):
+    monkeypatch.setattr(validation, "FOR_RANKING", FitSettings(max_iterations=1))
+    validation.cross_validate(small_examples(spark, [0, 1] * 20), penalties=[0.1], folds=2)
+    assert ["stopped short" in record.message for record in caplog.records] == [True, True]
+
+
+def test_a_stored_scorecard_gives_each_bin_its_default_rate(spark):
+    rows = [(int(n < defaults), x, 7.0) for x, defaults in ((None, 30), (1.0, 10)) for n in range(40)]
+    known = small_frame(spark, rows, "label int, x double, constant double")
+    card = Scorecard.from_table(fit_scorecard(known).to_table(spark))
+    assert [(*each[:5], each.selected) for each in card.bins] == [
+        ("constant", 0, 7, 80, 40, False),
+        ("x", -1, None, 40, 30, True),
+        ("x", 0, 1, 40, 10, True),
+    ]
+    new = small_frame(spark, [(-5.0,), (9.0,), (None,)], "x double")
+    assert card.converged and [row[1] for row in rows_of(card.score(new))] == pytest.approx([0.25, 0.5, 0.75])
+    assert fit_scorecard(known.where("x = 1")).intercept == pytest.approx(math.log(1 / 3))
+
+
+def test_a_stored_challenger_learns_from_nulls_and_categories_and_takes_unseen_ones(spark, tmp_path):
+    cases = [(None, "a", 1), (1.0, "a", 0), (1.0, "b", 1)]
+    rows = [(f"L{n}", "c", *cases[n % 3]) for n in range(600)]
+    known = small_frame(spark, rows, "loan_id string, customer_id string, x double, grade string, label int")
+    challenger.train(known, ["x"], ["grade"], trees=20).save(spark, str(tmp_path))
+    new = small_frame(spark, [*cases, (2.0, "unseen", None), (None, None, None)], "x double, grade string, label int")
+    scores = rows_of(challenger.Challenger.load(spark, str(tmp_path)).score(new))
+    assert all(0 <= chance <= 1 and label in (None, round(chance)) for *_, label, chance in scores)
+    assert scores == rows_of(challenger.train(known.repartition(5), ["x"], ["grade"], trees=20).score(new))
+
+
 def test_a_feature_that_gives_the_label_away_raises_a_warning(spark, caplog):
     assert rows_of(validation.random_holdout(small_examples(spark, [0, 1] * 50)), "auc", "verdict") == [(1, "leakage")]
     assert [(record.levelname, "leakage" in record.message) for record in caplog.records] == [("WARNING", True)]
