@@ -1,4 +1,4 @@
-"""Range rules: measuring how often they are broken, and repairing the values that break them."""
+"""Rules for rows: measuring how often they are broken, and repairing the values that break a range."""
 
 import logging
 from collections.abc import Sequence
@@ -15,6 +15,17 @@ log = logging.getLogger(__name__)
 SEVERITIES = {"CRITICAL": 0.20, "WARNING": 0.05, "INFO": 0.0}
 
 
+@dataclass(frozen=True, eq=False)
+class Rule:
+    """Any condition on a row that must not hold. Where it is unknown, the rule counts as kept."""
+
+    name: str
+    condition: Column
+
+    def broken(self) -> Column:
+        return self.condition.eqNullSafe(True)
+
+
 @dataclass(frozen=True)
 class RangeRule:
     """A numeric column must have a value from ``low`` through ``high``, if there is an upper bound."""
@@ -23,6 +34,10 @@ class RangeRule:
     low: float
     high: float | None = None
 
+    @property
+    def name(self) -> str:
+        return self.column
+
     def reason(self) -> Column:
         """``missing``, ``low`` or ``high``; null for a value that keeps the rule."""
         value = F.col(self.column)
@@ -38,14 +53,25 @@ def severity(bad_rate: Column) -> Column:
     return F.coalesce(*(F.when(bad_rate > rate, name) for name, rate in SEVERITIES.items()), F.lit("OK"))
 
 
-def rule_outcomes(df: DataFrame, rules: Sequence[RangeRule], *keep: Column | str) -> DataFrame:
+def rule_outcomes(df: DataFrame, rules: Sequence[Rule | RangeRule], *keep: Column | str) -> DataFrame:
     """One row per row and rule: ``rule_name``, ``broken`` and the ``keep`` columns."""
-    outcomes = [
-        F.struct(F.lit(rule.column).alias("rule_name"), rule.broken().alias("broken")) for rule in rules
-    ]
+    outcomes = [F.struct(F.lit(rule.name).alias("rule_name"), rule.broken().alias("broken")) for rule in rules]
     return df.select(F.inline(F.array(*outcomes)), *keep)
 
 
+def check_rules(df: DataFrame, rules: Sequence[Rule | RangeRule]) -> DataFrame:
+    """The graded rate of each rule over all rows, even if there are none. All rules share one pass."""
+    counts = (
+        F.struct(
+            F.lit(rule.name).alias("rule_name"),
+            F.count_if(rule.broken()).alias("bad_rows"),
+            F.count("*").alias("total_rows"),
+        )
+        for rule in rules
+    )
+    return graded(df.agg(F.array(*counts).alias("rules")).select(F.inline("rules")))
+
+
 def anomaly_rates(outcomes: DataFrame) -> DataFrame:
     """Count and grade the ``broken`` rows of each group of the other columns, in a batch or a stream."""
     groups = [name for name in outcomes.columns if name != "broken"]
@@ -67,7 +93,7 @@ def log_findings(rates: DataFrame) -> DataFrame:
     for finding in findings:
         log.log(
             logging.getLevelNamesMapping().get(finding.severity, logging.INFO),
-            "%s is missing or out of range in %d of %d rows (%.2f%%): %s",
+            "rule %s is broken in %d of %d rows (%.2f%%): %s",
             finding.rule_name,
             finding.bad_rows,
             finding.total_rows,

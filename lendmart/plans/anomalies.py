@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.parsing import stripped_integer, stripped_number
-from lendmart.operators.quality import RangeRule, anomaly_rates, graded, imputed, rule_outcomes, winsorized
+from lendmart.operators.quality import RangeRule, anomaly_rates, check_rules, imputed, rule_outcomes, winsorized
 from lendmart.operators.quantiles import approx_quantile
-from lendmart.operators.rows import one_row_each
 from lendmart.policy import AGE_RULE, INCOME_CAP_QUANTILE, INCOME_RULE, LOAN_COUNT_RULE
 from lendmart.sources.feeds import CUSTOMER_DAY
 
@@ -26,9 +25,7 @@ def rates_by(attributes: DataFrame, financials: DataFrame, *groups: Column) -> D
 
 def overall_rates(attributes: DataFrame, financials: DataFrame) -> DataFrame:
     """The graded rate of each rule over all typed rows, even if there are none."""
-    names = [rule.column for rule in (*ATTRIBUTE_RULES, *FINANCIAL_RULES)]
-    rates = rates_by(attributes, financials)
-    return graded(one_row_each(rates, "rule_name", names, counts=["bad_rows", "total_rows"]))
+    return check_rules(attributes, ATTRIBUTE_RULES).union(check_rules(financials, FINANCIAL_RULES))
 
 
 def monthly_rates(attributes: DataFrame, financials: DataFrame) -> DataFrame:

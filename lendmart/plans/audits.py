@@ -22,6 +22,9 @@ DROP_REASONS = ("bad_key", "repeat", "unmatched")
 
 _STRIPPING_OUTCOMES = ("missing", "unreadable", "rescued", "distorted", "intact")
 
+# Room for the sum of a few amounts in cents.
+_WIDE_MONEY = "decimal(20,2)"
+
 
 def conflicting_keys(bronze: DataFrame, feed: Feed) -> DataFrame:
     """The keys whose raw rows disagree. There, the choice of the surviving row can change features."""
@@ -138,3 +141,50 @@ def ledger_gaps(loans: DataFrame, label_mob: int = STANDARD_LABEL.mob) -> DataFr
     return neighbours.select(
         *LOAN, "last_seen", "next_seen", missing.alias("months_missing"), "covers_label_month"
     ).where("months_missing > 0")
+
+
+def balance_breaks(loans: DataFrame) -> DataFrame:
+    """The silver rows whose balance or arrears do not follow, to the cent, from the month before and the payment.
+
+    A row is checked only against one of the previous calendar month, which counts as it stands.
+    """
+    loan = Window.partitionBy(*LOAN).orderBy("snapshot_date")
+    due, paid, overdue, balance = (
+        F.col(name).try_cast("decimal(18,2)") for name in ("due_amt", "paid_amt", "overdue_amt", "balance")
+    )
+    expected_balance, expected_overdue = F.lag(balance).over(loan) - paid, F.lag(overdue).over(loan) + due - paid
+    checked = drop_null_keys(loans, LOAN).select(
+        *LOAN_DAY,
+        F.lag("snapshot_date").over(loan).alias("previous_date"),
+        balance.alias("balance"),
+        expected_balance.cast(_WIDE_MONEY).alias("expected_balance"),
+        (balance - expected_balance).cast(_WIDE_MONEY).alias("balance_gap"),
+        overdue.alias("overdue_amt"),
+        expected_overdue.cast(_WIDE_MONEY).alias("expected_overdue"),
+        (overdue - expected_overdue).cast(_WIDE_MONEY).alias("overdue_gap"),
+    )
+    follows = month_number(F.col("snapshot_date")) == month_number(F.col("previous_date")) + 1
+    return checked.where(follows).where("balance_gap != 0 OR overdue_gap != 0")
+
+
+def shared_identities(attributes: DataFrame, examples: DataFrame) -> DataFrame:
+    """The identity numbers that several customers of the raw attributes use, and how many have training examples.
+
+    Only the digits of a number count, so empty and fully masked ones match nothing. Customers are counted, never
+    paired, and both steps are aggregates, so a number that very many use loads no single task.
+    """
+    digits = F.regexp_replace("ssn", "[^0-9]", "").alias("identity_number")
+    uses = attributes.select(digits, "customer_id").where("identity_number != '' AND customer_id != ''").distinct()
+    labelled = examples.select("customer_id", F.lit(True).alias("labelled")).distinct()
+    plausible = F.col("identity_number").rlike("^(?!0{9})[0-9]{9}$").alias("plausible")
+    return (
+        uses.join(labelled, "customer_id", "left")
+        .groupBy("identity_number", plausible)
+        .agg(
+            F.count("*").alias("customers"),
+            F.count("labelled").alias("labelled_customers"),
+            F.min("customer_id").alias("first_customer_id"),
+            F.max("customer_id").alias("last_customer_id"),
+        )
+        .where("customers > 1")
+    )

@@ -15,6 +15,7 @@ from lendmart.operators.dedup import keep_latest
 from lendmart.operators.rows import drop_null_keys
 from lendmart.plans.labels import with_arrears
 from lendmart.policy import STANDARD_LABEL, LabelDefinition
+from lendmart.runtime import materialize
 from lendmart.sources.feeds import LOAN, LOAN_DAY
 
 # A loan's arrears state is its number of missed installments; the last one stands for that many or more.
@@ -88,14 +89,18 @@ def prior_default_history(delinquency: DataFrame, dpd: int = STANDARD_LABEL.dpd)
     loan = Window.partitionBy(*LOAN)
     day = F.col("snapshot_date")
     events = delinquency.select(
-        *LOAN,
+        F.when(day == F.min(day).over(loan), F.col("loan_id")).alias("loan_id"),
+        "customer_id",
         day.alias("opened_on"),
         "dpd",
-        (day == F.min(day).over(loan)).alias("opens"),
         (day == F.min(F.when(F.col("dpd") >= dpd, day)).over(loan)).alias("defaults"),
     )
+    # One row per opening, and one for all else that happens to a customer on a day. The ledger is not read again.
+    events = materialize(
+        events.groupBy(*LOAN, "opened_on").agg(F.count_if("defaults").alias("defaults"), F.max("dpd").alias("dpd"))
+    )
     per_day = events.groupBy("customer_id", "opened_on").agg(
-        F.count_if("opens").alias("opens"), F.count_if("defaults").alias("defaults"), F.max("dpd").alias("dpd")
+        F.count("loan_id").alias("opens"), F.sum("defaults").alias("defaults"), F.max("dpd").alias("dpd")
     )
     before = Window.partitionBy("customer_id").orderBy("opened_on").rowsBetween(Window.unboundedPreceding, -1)
     record = per_day.select(
@@ -106,10 +111,36 @@ def prior_default_history(delinquency: DataFrame, dpd: int = STANDARD_LABEL.dpd)
         F.coalesce(F.sum("defaults").over(before), F.lit(0)).alias("prior_defaults"),
         F.max("dpd").over(before).alias("worst_prior_dpd"),
     )
-    openings = delinquency.groupBy(*LOAN).agg(F.min(day).alias("opened_on"))
+    openings = events.where("loan_id IS NOT NULL").select(*LOAN, "opened_on")
     return asof_join(openings, [record.where("opens > 0").drop("opens")], "customer_id", "opened_on")
 
 
+def delinquency_episodes(loans: DataFrame) -> DataFrame:
+    """Each unbroken spell of arrears in the silver ledger: its length, its depth and when it was cured.
+
+    A row whose arrears are unknown, or a month without a row, neither breaks nor cures a spell.
+    """
+    loan, late = Window.partitionBy(*LOAN).orderBy("snapshot_date"), F.col("overdue_amt") > 0
+    rows = loan_delinquency(loans.where("overdue_amt IS NOT NULL")).withColumns(
+        {"begins": late & ~F.lag(late, default=False).over(loan), "next_date": F.lead("snapshot_date").over(loan)}
+    )
+    start, end, cure = F.min("snapshot_date"), F.max("snapshot_date"), F.max_by("next_date", "snapshot_date")
+    return (
+        rows.withColumn("episode_no", F.count_if("begins").over(loan).cast("int"))
+        .where(late)
+        .groupBy(*LOAN, "episode_no")
+        .agg(
+            start.alias("start_date"),
+            end.alias("end_date"),
+            (month_number(end) - month_number(start) + 1).alias("length_months"),
+            F.max("overdue_amt").alias("peak_overdue"),
+            F.max("dpd").alias("max_dpd"),
+            cure.isNotNull().alias("cured"),
+            cure.alias("cure_date"),
+        )
+    )
+
+
 def _state_changes(delinquency: DataFrame) -> DataFrame:
     """Counts of the rows with a known delay, by month, state and what the loan's next such row shows.
 

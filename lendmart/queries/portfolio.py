@@ -39,3 +39,8 @@ def portfolio_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_default_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan with its customer's repayment record as it stood when the loan opened."""
     return portfolio.prior_default_history(loan_delinquency(spark, data_dir))
+
+
+def delinquency_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken spell of arrears of a loan, with its length, its depth and whether it was cured."""
+    return portfolio.delinquency_episodes(FeedFolder(spark, data_dir).loans)

@@ -105,3 +105,20 @@ PRIOR_DEFAULTS = f"""
     )
     SELECT * FROM openings JOIN records USING (customer_id, opened_on)
 """
+
+DELINQUENCY_EPISODES = f"""
+    WITH used AS (
+        SELECT * FROM ({DELINQUENCY})
+        SEMI JOIN (SELECT * FROM ({SILVER_LOANS}) WHERE overdue_amt IS NOT NULL)
+            USING (loan_id, customer_id, snapshot_date)
+    ), cures AS (
+        SELECT *, min(IF(overdue_amt > 0, NULL, snapshot_date))
+            OVER (PARTITION BY loan_id, customer_id ORDER BY snapshot_date DESC) AS cure_date
+        FROM used
+    )
+    SELECT loan_id, customer_id, min(snapshot_date) AS start_date, max(snapshot_date) AS end_date,
+        (row_number() OVER (PARTITION BY loan_id, customer_id ORDER BY min(snapshot_date)))::INTEGER AS episode_no,
+        (date_diff('month', start_date, end_date) + 1)::INTEGER AS length_months,
+        max(overdue_amt) AS peak_overdue, max(dpd) AS max_dpd, cure_date IS NOT NULL AS cured, cure_date
+    FROM cures WHERE overdue_amt > 0 GROUP BY loan_id, customer_id, cure_date
+"""

@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.jobs.quarantine import quarantine_dropped_rows
-from lendmart.operators.quality import log_findings
+from lendmart.operators.quality import Rule, check_rules, log_findings
 from lendmart.operators.rows import union_tagged
 from lendmart.plans import anomalies, audits, monitoring, silver
 from lendmart.policy import AGE_RULE, INCOME_RULE, LOAN_COUNT_RULE
@@ -29,6 +30,21 @@ def anomaly_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_findings(anomalies.overall_rates(*FeedFolder(spark, data_dir).typed_profiles))
 
 
+def custom_anomaly_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw feeds graded against a text rule and two-column rules beside range rules. Findings are logged."""
+    folder = FeedFolder(spark, data_dir)
+    attributes, financials = folder.typed_profiles
+    malformed_ssn = Rule("ssn_malformed", F.isnull("ssn") | ~F.col("ssn").rlike(r"^\d{3}-\d{2}-\d{4}$"))
+    high_salary = Rule("salary_above_income", F.col("monthly_inhand_salary") > F.col("annual_income"))
+    high_arrears = Rule("overdue_above_balance", F.col("overdue_amt") > F.col("balance"))
+    rates = {
+        ATTRIBUTES.name: check_rules(attributes, [AGE_RULE, malformed_ssn]),
+        FINANCIALS.name: check_rules(financials, [INCOME_RULE, high_salary]),
+        LEDGER.name: check_rules(silver.typed_loans(folder.ledger), [high_arrears]),
+    }
+    return log_findings(union_tagged(rates, "source_table"))
+
+
 def anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly rates month by month, to find when a source went bad."""
     return anomalies.monthly_rates(*FeedFolder(spark, data_dir).typed_profiles)
@@ -93,6 +109,17 @@ def ledger_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.ledger_gaps(FeedFolder(spark, data_dir).loans)
 
 
+def ledger_balance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows whose balance or arrears do not follow from the month before and the payment."""
+    return audits.balance_breaks(FeedFolder(spark, data_dir).loans)
+
+
+def shared_identity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity numbers that several customers use, which can put one person on both sides of a split."""
+    folder = FeedFolder(spark, data_dir)
+    return audits.shared_identities(folder.raw(ATTRIBUTES), folder.openings)
+
+
 def feature_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, how many loan snapshots have profile and click history, and how old it is."""
     folder = FeedFolder(spark, data_dir)

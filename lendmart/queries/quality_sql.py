@@ -7,12 +7,15 @@ from lendmart.queries.inputs_sql import (
     ISO_DATE,
     PLAIN,
     STRIPPED,
+    TYPED_ATTRIBUTES,
     TYPED_FINANCIALS,
+    TYPED_LOANS,
     each,
     text_of,
     union,
 )
 from lendmart.queries.labels_sql import LABELS
+from lendmart.queries.model_sql import TRAINING_SET
 from lendmart.sources.feeds import (
     ATTRIBUTES,
     FEEDS,
@@ -179,3 +182,47 @@ DEBT_IN_HINDSIGHT_AND_AS_KNOWN = f"""
         ON records.customer_id = loans.customer_id AND records.snapshot_date <= loans.snapshot_date
     GROUP BY loan_id, loans.customer_id, loans.snapshot_date
 """
+
+_NAMED_CONDITIONS = (
+    (ATTRIBUTES, TYPED_ATTRIBUTES, "age", "age IS NULL OR age NOT BETWEEN 18 AND 100"),
+    (ATTRIBUTES, TYPED_ATTRIBUTES, "ssn_malformed", "ssn IS NULL OR ssn NOT SIMILAR TO '[0-9]{3}-[0-9]{2}-[0-9]{4}'"),
+    (FINANCIALS, TYPED_FINANCIALS, "annual_income", "annual_income IS NULL OR annual_income < 0"),
+    (FINANCIALS, TYPED_FINANCIALS, "salary_above_income", "monthly_inhand_salary > annual_income"),
+    (LEDGER, TYPED_LOANS, "overdue_above_balance", "overdue_amt > balance"),
+)
+
+NAMED_RULE_RATES = union(
+    f"""
+    SELECT '{feed.name}' AS source_table, '{name}' AS rule_name, {GRADED_RATE}
+    FROM (SELECT IF({condition}, 'broken', NULL) AS reason, delivered_at FROM ({rows}))
+    """
+    for feed, rows, name, condition in _NAMED_CONDITIONS
+)
+
+_LOANS_IN_CENTS = f"""
+    SELECT * REPLACE ({each("TRY_CAST(@::VARCHAR AS DECIMAL(18, 2)) AS @", LEDGER_NUMBERS)}) FROM ({SILVER_LOANS})
+"""
+
+BALANCE_BREAKS = f"""
+    SELECT * FROM (
+        SELECT now.loan_id, now.customer_id, now.snapshot_date, earlier.snapshot_date AS previous_date,
+            now.balance, earlier.balance - now.paid_amt AS expected_balance,
+            now.balance - expected_balance AS balance_gap,
+            now.overdue_amt, earlier.overdue_amt + now.due_amt - now.paid_amt AS expected_overdue,
+            now.overdue_amt - expected_overdue AS overdue_gap
+        FROM ({_LOANS_IN_CENTS}) now ASOF JOIN ({_LOANS_IN_CENTS}) earlier
+            ON now.loan_id = earlier.loan_id AND now.customer_id = earlier.customer_id
+                AND now.snapshot_date > earlier.snapshot_date
+    ) WHERE date_diff('month', previous_date, snapshot_date) = 1 AND (balance_gap != 0 OR overdue_gap != 0)
+"""
+
+SHARED_IDENTITIES = f"""
+    SELECT regexp_replace(ssn, '[^0-9]', '', 'g') AS identity_number,
+        length(identity_number) = 9 AND identity_number != '000000000' AS plausible,
+        count(DISTINCT customer_id) AS customers,
+        count(DISTINCT customer_id) FILTER (customer_id IN (SELECT customer_id FROM ({TRAINING_SET})))
+            AS labelled_customers,
+        min(customer_id) AS first_customer_id, max(customer_id) AS last_customer_id
+    FROM customer_attributes WHERE customer_id != '' AND identity_number != ''
+    GROUP BY identity_number HAVING customers > 1
+"""

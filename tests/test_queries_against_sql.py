@@ -51,6 +51,7 @@ EXPECTED = {
     landing.csv_scan_raw: landing_sql.NAMED_FIELDS,
     landing.csv_scan_infer: landing_sql.COLUMN_TYPES,
     landing.csv_file_validation: landing_sql.FILE_CHECKS,
+    landing.label_open_schema: landing_sql.BRANCH_SNAPSHOTS,
     portfolio.loan_delinquency: portfolio_sql.DELINQUENCY,
     portfolio.ever_default_labels: portfolio_sql.EVER_DEFAULT_LABELS,
     portfolio.vintage_default_curves: portfolio_sql.VINTAGE_CURVES,
@@ -58,7 +59,9 @@ EXPECTED = {
     portfolio.roll_rate_projection: portfolio_sql.PROJECTED_STATES,
     portfolio.portfolio_at_risk: portfolio_sql.PORTFOLIO_AT_RISK,
     portfolio.prior_default_history: portfolio_sql.PRIOR_DEFAULTS,
+    portfolio.delinquency_episodes: portfolio_sql.DELINQUENCY_EPISODES,
     quality.anomaly_check: quality_sql.ANOMALY_RATES,
+    quality.custom_anomaly_rules: quality_sql.NAMED_RULE_RATES,
     quality.anomaly_trend: quality_sql.MONTHLY_ANOMALY_RATES,
     quality.range_anomaly_rows: quality_sql.OFFENDING_VALUES,
     quality.row_reconciliation: quality_sql.ROW_RECONCILIATION,
@@ -66,6 +69,8 @@ EXPECTED = {
     quality.numeric_cleaning_audit: quality_sql.STRIPPING_OUTCOMES,
     quality.label_join_audit: quality_sql.LABEL_JOINABILITY,
     quality.ledger_gap_audit: quality_sql.LEDGER_GAPS,
+    quality.ledger_balance_audit: quality_sql.BALANCE_BREAKS,
+    quality.shared_identity_audit: quality_sql.SHARED_IDENTITIES,
     quality.feature_freshness: quality_sql.FEATURE_AGES,
     quality.click_uptake_audit: quality_sql.PASSED_OVER_CLICKS,
     quality.float_money_audit: quality_sql.MISCOUNTED_ARREARS,
@@ -86,6 +91,7 @@ EXPECTED = {
     model.roc_auc: model_sql.ROC_CURVE,
     model.auc_verdict: model_sql.SCORECARD_FEATURE_VERDICTS,
     model.feature_leakage_screen: model_sql.LEAKAGE_SUSPECTS,
+    model.feature_correlation: model_sql.FEATURE_CORRELATIONS,
     streams.stream_bronze_ingest: labels_sql.LEDGER_TEXT,
     streams.stream_label_store: labels_sql.LABELS,
     streams.stream_default_alerts: streams_sql.DEFAULT_ALERTS,

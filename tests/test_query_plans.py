@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lendmart.queries import features, landing, model, portfolio, profiling, quality, steps
 from tests.support import plan_of
@@ -33,6 +34,28 @@ def test_no_rows_pass_through_python_one_task_or_a_product(spark, odd_data_dir,
     assert not re.findall("Python|Pandas|Cartesian|NestedLoop|SinglePartition", plan_of(query(spark, odd_data_dir)))
 
 
+@pytest.mark.parametrize(
+    "query, table, most",
+    [
+        (model.training_set, "loan_ledger", 2),
+        (features.gold_feature_store, "silver_loans", 2),
+        (portfolio.prior_default_history, "loan_ledger", 1),
+        (portfolio.delinquency_episodes, "loan_ledger", 1),
+    ],
+)
+def test_the_ledger_is_not_scanned_more_than_needed(spark, odd_data_dir, configure, monkeypatch, query, table, most):
+    configure("spark.sql.adaptive.enabled", "false")
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    plans.append(plan_of(query(spark, odd_data_dir)))
+    assert 1 <= "".join(plans).count(f"/{table}.parquet]") <= most
+
+
 def test_labels_need_no_shuffle_and_only_their_own_columns(spark, odd_data_dir):
     plan = plan_of(steps.label_definition(spark, odd_data_dir))
     assert "Exchange" not in plan and "balance" not in plan
