@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # The multipliers of the SplitMix64 finaliser, and its increment.
 _MIX_FIRST, _MIX_SECOND, _GOLDEN = map(np.uint64, (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15))
@@ -131,6 +132,10 @@ class Ragged:
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
         return cls(values, (offsets - offsets[0]) // values.itemsize)
 
+    @classmethod
+    def from_list(cls, column: pa.Array | pa.ChunkedArray) -> "Ragged":
+        return cls(pc.list_flatten(column).to_numpy(), offsets_of(pc.list_value_length(column).to_numpy()))
+
     def to_binary(self) -> pa.Array:
         values = np.ascontiguousarray(self.values)
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

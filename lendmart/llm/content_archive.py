@@ -47,7 +47,8 @@ class ContentArchive:
         write_long_rows(rows.select("digest", "payload").distinct(), archive.payloads.path)
         if clash := archive.payloads.read().groupBy("digest").count().where("count > 1").first():
             raise ValueError(f"different payloads have the digest {clash.digest.hex()}")
-        write_long_rows(rows.select("header", "digest", F.octet_length("payload").alias("payload_bytes")), archive.headers.path)
+        headers = rows.select("header", "digest", F.octet_length("payload").alias("payload_bytes"))
+        write_long_rows(headers, archive.headers.path)
         return archive
 
     def _with_payloads(self, headers: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ class CountTree:
             firsts = np.arange(0, len(corners), NODE_SIZE)
             self._levels.insert(0, (np.maximum.reduceat(corners, firsts), np.minimum.reduceat(least, firsts)))
 
-    def candidates(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def candidates(self, points: np.ndarray, sizes: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Yield, in bounded batches, the pairs of a query and an indexed point that the bound cannot rule out."""
         step = max(1, _STEP_CELLS // self._levels[-1][0].size)
         for start in range(0, len(points), step):

@@ -81,7 +81,7 @@ def _profiles(block: Columns, recurrences: Recurrences, similarity: Similarity):
 
     # Two sums over all its shingles give a set a key of 128 bits.
     whole = sets.take(np.flatnonzero(can_link))
-    keys = np.column_stack([np.add.reduceat(hashes, whole.offsets[:-1]) for hashes in (whole.values, mix(whole.values))])
+    keys = np.column_stack([np.add.reduceat(half, whole.offsets[:-1]) for half in (whole.values, mix(whole.values))])
     yield {
         "doc_id": block["doc_id"],
         "text_key": block["text_key"],
@@ -118,7 +118,7 @@ def _join_tile(tile: dict, members: pa.Table, percent: int, each_pair_once: bool
         return
     sizes, copies = members["n_shingles"].to_numpy(), members["copies"].to_numpy()
     shingles = Ragged.from_binary(members["shared"], np.uint64)
-    homes = Ragged(pc.list_flatten(members["homes"]).to_numpy(), offsets_of(pc.list_value_length(members["homes"]).to_numpy()))
+    homes = Ragged.from_list(members["homes"])
     points, exact = count_vectors(shingles), BitSets(shingles)
     earlier_homes = BitSets(homes.keep((homes.values < tile["home"]) & each_pair_once))
 
@@ -169,8 +169,8 @@ def _settle_crowds(sets: DataFrame, visits: DataFrame, percent: int, keep: Store
     sizes = classed.groupBy("home", "root").count()
     largest = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
     settled = salted_lookup(classed, largest, "home", ["node"], "inner").where("root = largest")
-    marked = visits.drop("settled").join(settled.select("node", "home", F.lit(True).alias("settled")), ["node", "home"], "left")
-    return keep(marked.fillna({"settled": False})), found
+    marked = visits.join(settled, ["node", "home"], "left").withColumn("settled", F.isnotnull("largest"))
+    return keep(marked.select(*visits.columns)), found
 
 
 def _seats(visits: DataFrame) -> DataFrame:
@@ -192,8 +192,11 @@ def _classes(docs: DataFrame, similarity: Similarity, count_links: bool, sizing:
     with interim_tables(spark) as interim:
         profiles = _profiled(docs, similarity, sizing, interim)
         linkable = profiles.where("set_key IS NOT NULL")
-        content = [F.first(name).alias(name) for name in ("n_shingles", "shared", "homes")]
-        distinct = linkable.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *content)
+        distinct = linkable.groupBy("set_key").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("copies"),
+            *(F.first(name).alias(name) for name in ("n_shingles", "shared", "homes")),
+        )
         sets = interim(distinct.withColumn("node", F.struct("doc_id", "set_key")).drop("doc_id", "set_key"))
 
         visits = sets.select(
@@ -237,7 +240,9 @@ def similarity_classes(
     return _classes(docs, similarity, count_links, sizing).select(*columns)
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), sizing: Sizing = Sizing()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), sizing: Sizing = Sizing()
+) -> DataFrame:
     """One row of each class, that with the least id, with all its columns. Rows without words or id all stay."""
     classes = _classes(docs, similarity, False, sizing).where("linkable")
     members = classes.select("doc_id", "text_key", (F.col("doc_id") == F.col("component_id")).alias("stays"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.runtime import MAX_BROADCAST_BYTES, text_size
+from lendmart.runtime import is_small
 
 # A key is hot only if it holds this many rows, and at least one part in MAX_HOT_KEYS of all of them.
 MIN_HOT_ROWS = 100
@@ -14,8 +14,7 @@ MAX_HOT_KEYS = 2000
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a stored table if its measured size allows one. Otherwise it is joined by a shuffle."""
-    size = table.agg(F.sum(text_size(table.columns))).first()[0] or 0
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def lane_of(spread_by: Sequence[str], lanes: Column | str) -> Column:

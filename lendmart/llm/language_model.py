@@ -108,7 +108,8 @@ def _write_vocabulary(blocks: Blocks, route: Route, folder: str) -> tuple[int, i
         write_arrays(_shard_file(folder, "words", shard), {"words": words, "ids": ids, "counts": counts})
         yield {"texts": [counts[words == _END].sum()], "tokens": [counts.sum()], "words": [len(words)]}
 
-    parcels = _with_every_shard(blocks.map(send), route, {"word": np.empty(0, np.uint64), "count": np.empty(0, np.int64)})
+    nothing = {"word": np.empty(0, np.uint64), "count": np.empty(0, np.int64)}
+    parcels = _with_every_shard(blocks.map(send), route, nothing)
     return tuple(map_groups(parcels, "address", write, "texts long, tokens long, words long").groupBy().sum().first())
 
 
@@ -125,7 +126,8 @@ def _numbered(blocks: Blocks, model: LanguageModel, keep: Store) -> Blocks:
         rows = known["words"].searchsorted(items["word"])
         asked = np.flatnonzero(rows < len(known["words"]))
         asked = asked[known["words"][rows[asked]] == items["word"][asked]]
-        replies = {"place": items["place"][asked], "id": known["ids"][rows[asked]], "count": known["counts"][rows[asked]]}
+        rows = rows[asked]
+        replies = {"place": items["place"][asked], "id": known["ids"][rows], "count": known["counts"][rows]}
         yield back.send(shard, items["sender"][asked], replies)
 
     def number(address, block, replies):
@@ -137,7 +139,8 @@ def _numbered(blocks: Blocks, model: LanguageModel, keep: Store) -> Blocks:
         # In the order of the ids, frequent words have small numbers, which pack better.
         order = np.append([_START, _END], _END + 1 + np.argsort(ids[_END + 1 :]))
         tokens = np.argsort(order).astype(np.int32)[block["tokens"]]
-        yield {"address": [address], "parcel": [pack(block | {"ids": ids[order], "counts": counts[order], "tokens": tokens})]}
+        block |= {"ids": ids[order], "counts": counts[order], "tokens": tokens}
+        yield {"address": [address], "parcel": [pack(block)]}
 
     numbered = keep(blocks.with_replies(route.receive(blocks.map(ask), answer, PARCELS), number, PARCELS))
     return replace(blocks, table=numbered)
@@ -154,7 +157,8 @@ def _write_trie(blocks: Blocks, model: LanguageModel) -> None:
         return ngram_shards.split_totals(shard, unpack_all(parcels), model.order)
 
     def write(key, parcels, totals):
-        levels = ngram_shards.build_levels(unpack_all(parcels), totals, model.order, model.discount, Quantiser(model.bits))
+        quantiser = Quantiser(model.bits)
+        levels = ngram_shards.build_levels(unpack_all(parcels), totals, model.order, model.discount, quantiser)
         return pa.table({"bytes": [write_trie(_shard_file(model.folder, "trie", key[0].as_py()), levels)]})
 
     names = ("first", "depth", "split", "count", *(f"word{step}" for step in range(model.order)))

@@ -120,7 +120,8 @@ def split_totals(shard: int, items: Columns, order: int):
     levels = _nodes(items, order, np.flatnonzero(items["split"]))
     for contexts, below in zip(levels, levels[1:]):
         total, successors = (values[contexts.split] for values in below.context_totals(len(contexts.words)))
-        yield {"address": np.full(len(total), shard), "context": contexts.hashes, "total": total, "successors": successors}
+        address = np.full(len(total), shard)
+        yield {"address": address, "context": contexts.hashes, "total": total, "successors": successors}
 
 
 def build_levels(items: Columns, totals: pa.Table, order: int, discount: float, quantiser: Quantiser) -> list[Level]:

@@ -94,8 +94,8 @@ class Route:
 
     def send(self, sender: int, receivers: np.ndarray, items: Columns) -> dict:
         """Rows of PARCELS. The items arrive with a column ``sender``, so that they can be answered."""
-        addressed = {**items, "sender": np.full(len(receivers), sender, np.int32), "receiver": receivers.astype(np.int32)}
-        return _dealt(sender, self._spans[0], addressed)
+        addresses = {"sender": np.full(len(receivers), sender, np.int32), "receiver": receivers.astype(np.int32)}
+        return _dealt(sender, self._spans[0], items | addresses)
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """The sent items in parcels whose address is their receiver."""

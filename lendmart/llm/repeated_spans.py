@@ -106,13 +106,14 @@ def _passages(block: Columns, recurrences: Recurrences, segments: _Segments, rul
     bounds = run_bounds(targets, lanes, firsts - offsets_of(segments.counts[chosen])[:-1])
     opening, closing = bounds[:-1], bounds[1:] - 1
     texts, rows = texts_of(block), segments.rows[chosen[opening]]
+    lengths = ends[closing] - firsts[opening] + rules.min_bytes - 1
     yield {
         "shard": scaled(targets[opening], shards),
         "in_lane": lanes[opening] > 1,
         "doc_id": block["doc_id"][rows],
         "text_key": block["text_key"][rows],
         "start": block["start"][rows] + firsts[opening] - texts.offsets[rows],
-        "text": slices(texts.values, firsts[opening], ends[closing] - firsts[opening] + rules.min_bytes - 1).to_binary(),
+        "text": slices(texts.values, firsts[opening], lengths).to_binary(),
     }
 
 
@@ -125,8 +126,8 @@ def _findings(passages: pa.Table, length: int):
     is_first = opens_run(np.maximum.accumulate(numbered.indices.to_numpy()))
 
     def findings(rows: pa.Table, skipped, lengths, text) -> dict:
-        starts = rows["start"].to_numpy() + skipped
-        return {"doc_id": rows["doc_id"], "text_key": rows["text_key"], "start": starts, "text": text, "end": starts + lengths}
+        document, starts = {name: rows[name] for name in order[:2]}, rows["start"].to_numpy() + skipped
+        return document | {"start": starts, "text": text, "end": starts + lengths}
 
     # A passage that equals an earlier one matches it throughout, so only the first is indexed.
     copies = passages.filter(~is_first)
@@ -196,13 +197,14 @@ def _cut_out(table: pa.Table) -> dict:
 
     stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(texts.values))
     removed = np.bincount(rows, ends - starts, len(texts)).astype(np.int64)
-    kept = Ragged(texts.values[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], offsets_of(texts.lengths - removed))
+    stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    span_offsets = offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
     spans = pa.StructArray.from_arrays([starts - texts.offsets[rows], ends - texts.offsets[rows]], ["start", "end"])
     return {
         "doc_id": table["doc_id"],
         "n_bytes": texts.lengths,
-        "removed": pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))).astype(np.int32), spans),
-        "kept": kept.to_binary(),
+        "removed": pa.ListArray.from_arrays(span_offsets, spans),
+        "kept": Ragged(texts.values[stays], offsets_of(texts.lengths - removed)).to_binary(),
     }
 
 

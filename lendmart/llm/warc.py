@@ -53,7 +53,8 @@ def field(name: str, header: Column | str = "header") -> Column:
 
 def _lines(fields: dict[str, Column | str]) -> Column:
     """A line for each field whose value is not null."""
-    return F.concat_ws("", *(F.concat(F.lit(f"{name}: "), F.lit(value), F.lit("\r\n")) for name, value in fields.items()))
+    lines = (F.concat(F.lit(f"{name}: "), F.lit(value), F.lit("\r\n")) for name, value in fields.items())
+    return F.concat_ws("", *lines)
 
 
 def _safe_uri(url: Column) -> Column:

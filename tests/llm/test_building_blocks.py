@@ -78,7 +78,7 @@ def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure):
 
 def test_only_tables_of_a_checked_size_are_broadcast(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr("lendmart.runtime.MAX_BROADCAST_BYTES", 1000)
     plans = [plan_of(spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id")) for size in (10, 1000)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
@@ -99,3 +99,9 @@ def test_interim_tables_are_removed_even_after_a_failure(spark):
         assert part.exists()
         raise ZeroDivisionError
     assert not part.exists() and lasting.count() == 3
+
+
+def test_storing_a_table_leaves_the_session_as_it_was(spark):
+    settings = spark.conf.getAll
+    store(spark.range(3).repartition("id"))
+    assert spark.conf.getAll == settings

@@ -79,6 +79,7 @@ def test_decoding_takes_null_lists_but_no_unknown_ids(spark, vocabulary):
 
 
 def test_both_file_formats_give_the_same_merges(vocabulary):
-    assert Vocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json")).merges.tolist() == vocabulary.merges.tolist()
+    from_json = Vocabulary.from_tokenizer_json(tokenizer_file("byte_bpe_50k.json"))
+    assert from_json.merges.tolist() == vocabulary.merges.tolist()
     with pytest.raises(ValueError, match="byte-level"):
         Vocabulary.from_tokenizer_json(tokenizer_file("word_bpe_49k.json"))

@@ -34,7 +34,8 @@ class PlainModel:
     def grams(self, text):
         tokens = (START, *lowered_words(text), END)
         return [
-            [tokens[end - size : end] for size in range(1, min(self.order, end) + 1)] for end in range(2, len(tokens) + 1)
+            [tokens[end - size : end] for size in range(1, min(self.order, end) + 1)]
+            for end in range(2, len(tokens) + 1)
         ]
 
     def stored(self, chance):

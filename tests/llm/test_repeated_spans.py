@@ -66,7 +66,8 @@ def test_frequent_passages_and_edges_over_many_shards_and_lanes(spark, length, l
     passage, exact = prose(3, 60), "é" * 20 + prose(4, 60)
     texts = [f"{prose(100 + seed, 20)} {passage[seed % 9 :]} {prose(200 + seed % 40, 10)}" for seed in range(90)]
     texts += [edited(prose(5, 300), seed, 3) for seed in range(6)]
-    texts += [exact, *(f"<{size}>{exact[20 : 20 + size]}<{size}>" for size in (length - 1, length)), exact[:70], exact[70:]]
+    texts += [exact, exact[:70], exact[70:]]
+    texts += [f"<{size}>{exact[20 : 20 + size]}<{size}>" for size in (length - 1, length)]
     rows = list(zip(random.Random(0).sample(range(100, 9000), len(texts)), texts)) + ODD_ROWS
     rules = SpanRules(length, home_bytes=256, lane_occurrences=lane_occurrences)
     assert rows_of(remove_repeats(documents(spark, rows), rules, TINY)) == remembering_every_window(rows, length)

@@ -79,7 +79,8 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark, model
 
 
 def test_without_samples_of_both_classes_only_the_patterns_count(spark):
-    one_sided = small_frame(spark, [(RANDOM_KEY, True), (None, False), ("word", None)], "text string, is_secret boolean")
+    labelled = [(RANDOM_KEY, True), (None, False), ("word", None)]
+    one_sided = small_frame(spark, labelled, "text string, is_secret boolean")
     for samples in (one_sided, secret_scan.bootstrap_samples(documents(spark, []))):
         model = secret_scan.train(samples)
         assert model.spans(f"{RANDOM_KEY} secret=hunter2") == [("assign", 25, 39)]

@@ -54,7 +54,9 @@ def test_written_files_roll_over_and_leftovers_of_lost_tasks_are_not_read(spark,
     ]
 
 
-@pytest.mark.parametrize("damaged", [FOREIGN[0][:-9], FOREIGN[0][:20], b"junk\r\n\r\n", FOREIGN[0].replace(b":18", b":11")])
+@pytest.mark.parametrize(
+    "damaged", [FOREIGN[0][:-9], FOREIGN[0][:20], b"junk\r\n\r\n", FOREIGN[0].replace(b":18", b":11")]
+)
 def test_damaged_streams_are_refused(damaged):
     with pytest.raises(ValueError):
         list(warc.parse_records(io.BytesIO(damaged)))
