@@ -65,6 +65,11 @@ def _labels(spark: SparkSession, options: argparse.Namespace) -> None:
     label_runs.run_dates(LabelMart(spark, options.root), ledger, _definition(options), options.dates)
 
 
+def _label_branches(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the labels of all dates from a folder of branch ledger files whose headers vary."""
+    label_runs.run_branch_files(LabelMart(spark, options.root), options.folder, _definition(options))
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build the labels of all dates that no earlier backfill has completed."""
     ledger = read_csv(spark, options.loan_ledger, options.multiline)
@@ -172,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--batch-id", type=int, required=True, help="a number that rises from batch to batch")
     labels = command("labels", _labels, root, ledger, csv, label)
     labels.add_argument("dates", type=_day, nargs="+", metavar="yyyy-MM-dd")
+    command("label-branches", _label_branches, root, label).add_argument("folder", help="folder of CSV files")
     backfill = command("backfill", _backfill, root, ledger, csv, label)
     backfill.add_argument("--before", type=_day, default=date.max, metavar="yyyy-MM-dd", help="stop at this date")
     command("check-model", _check_model, root, label)

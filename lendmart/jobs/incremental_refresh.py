@@ -21,6 +21,7 @@ from lendmart.operators.columns import select_columns
 from lendmart.operators.dedup import key_filter, with_keys_in
 from lendmart.operators.quantiles import tallied_quantiles, value_tally
 from lendmart.operators.rows import stamp, union_all
+from lendmart.operators.skew import even_join
 from lendmart.plans import features, silver
 from lendmart.runtime import concurrently, materialize, small_frame
 from lendmart.sources import files
@@ -188,14 +189,12 @@ def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -
     earliest = stale.agg(F.min("stale_from")).first()[0]
     if earliest is None:
         return 0
+    with_stale_date, of_customers = even_join(stale, "customer_id", "inner"), key_filter(stale, "customer_id")
 
     def stale_rows(rows: DataFrame) -> DataFrame:
-        recent = rows.where(from_month_of(earliest)).join(stale, "customer_id")
+        recent = with_stale_date(rows.where(from_month_of(earliest)))
         return select_columns(recent.where("snapshot_date >= stale_from"), rows.columns)
 
-    of_customers = key_filter(stale, "customer_id")
-    # Adaptive execution splits a busy customer's part of a join only if no later step relies on the join's
-    # partitioning, so the loan rows are stored in between.
     wanted = materialize(mart.table(SILVER_LOANS).read(stale_rows))
     rebuilt = features.feature_store(*(table.read(of_customers) for table in _silver_tables(mart)), rows=wanted)
     store = mart.table(FEATURE_STORE)

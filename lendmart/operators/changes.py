@@ -1,4 +1,4 @@
-"""Comparing and merging two versions of a table with one row per key. A null in a key is a value."""
+"""Comparing two versions of a table with one row per key. A null in a key is a value."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
-from lendmart.operators.dedup import same_key, without_keys_in
+from lendmart.operators.dedup import same_key
 
 # Doubles this close, relative to the larger, count as equal: sums vary that much with their order.
 RELATIVE_TOLERANCE = 1e-9
@@ -31,8 +31,3 @@ def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Dat
         .where(f"_known IS NULL OR array_contains(array({checks}), false)")
         .selectExpr("new.*", "IF(_known, 'updated', 'inserted') AS change_type")
     )
-
-
-def upsert(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows``, and the stored rows whose keys are not among them."""
-    return rows.unionByName(without_keys_in(stored, rows.select(*key)), allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, select_columns, string_columns, text_array
+from lendmart.operators.skew import even_join
 from lendmart.runtime import materialize
 
 # Up to this many values are looked up as a list, which lets a scan of sorted files skip the rest.
@@ -56,10 +57,16 @@ def same_key(key: Sequence[str], left: str, right: str) -> Column:
 
 
 def with_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key is listed. The list is distinct, so adaptive execution can split a key with many rows."""
+    """The rows whose key is listed. For rows among which a key may be very frequent, see :func:`with_hot_keys_in`."""
     return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "semi")
 
 
+def with_hot_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Like :func:`with_keys_in`, but no task gets all rows of a frequent key. The distinct list is stored first."""
+    key = F.struct(*map(quoted, keys.columns)).alias("_key")
+    return even_join(materialize(keys).select(key), "_key", "semi")(df.select("*", key)).drop("_key")
+
+
 def without_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
     return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "anti")
 
@@ -70,7 +77,8 @@ def key_filter(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]
     listed = [value for (value,) in values.limit(MAX_LISTED_KEYS + 1).collect()]
     if len(listed) <= MAX_LISTED_KEYS:
         return lambda rows: rows.where(F.col(name).isin(listed))
-    return lambda rows: select_columns(rows.join(values, name, "semi"), rows.columns)
+    matching = even_join(values, name, "semi")
+    return lambda rows: select_columns(matching(rows), rows.columns)
 
 
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -83,7 +91,7 @@ def key_conflicts(df: DataFrame, key: Sequence[str]) -> DataFrame:
     Most keys occur once, so they are counted first, and only the others' rows are compared.
     """
     values = other_columns(df, key)
-    repeats = with_keys_in(df, materialize(repeated_keys(df, key)))
+    repeats = with_hot_keys_in(df, repeated_keys(df, key))
     versions = repeats.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias("_copies"))
     # Inside a struct, null is compared like any other value.
     differs = ", ".join(f"min(struct({n})) != max(struct({n}))" for n in map(quoted, values))

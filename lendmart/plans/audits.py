@@ -9,7 +9,7 @@ from lendmart.functions.dates import month_number
 from lendmart.functions.names import quoted
 from lendmart.functions.parsing import iso_date, plain_number, stripped_number
 from lendmart.operators.columns import empty_to_null, melt
-from lendmart.operators.dedup import key_conflicts, repeated_keys, with_keys_in
+from lendmart.operators.dedup import key_conflicts, repeated_keys, with_hot_keys_in, with_keys_in
 from lendmart.operators.rows import drop_null_keys, one_row_each, union_all
 from lendmart.plans import silver
 from lendmart.plans.labels import ledger_snapshots, with_arrears
@@ -49,7 +49,7 @@ def dropped_rows(
     if partner is not None:
         keys, partner_keys = (side.select(*feed.key).distinct() for side in (keyed, partner))
         unmatched = keys.join(partner_keys, list(feed.key), "anti")
-    contenders = materialize(with_keys_in(keyed, materialize(doubtful.union(unmatched).distinct())))
+    contenders = materialize(with_hot_keys_in(keyed, doubtful.union(unmatched).distinct()))
     # Silver passes unknown columns through, so each survivor can carry the text that it came from.
     survivors = to_silver(contenders.selectExpr("*", "struct(*) AS _raw")).select("_raw.*")
 

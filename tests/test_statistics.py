@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendmart.operators import profiling, quality, roc, splits
 from lendmart.operators.cumulative import running_totals
 from lendmart.operators.drift import population_stability
-from lendmart.operators.quantiles import exact_quantiles
+from lendmart.operators.quantiles import exact_quantiles, tallied_quantiles, value_tally
 from lendmart.operators.type_inference import with_inferred_types
 from lendmart.runtime import small_frame
 from tests.brute_force import pairwise_auc
@@ -40,6 +40,13 @@ def test_quantiles_stay_exact_when_the_candidates_are_narrowed(spark, shape):
     df.unpersist()
 
 
+def test_the_tallies_of_batches_give_the_quantiles_of_all_their_rows(spark):
+    df = spark.range(300).selectExpr("id", "IF(id < 200, double(id * id % 37), double('NaN')) AS x", "int(NULL) AS y")
+    wanted = [("x", share) for share in (0.0, 0.07, 0.5, 0.99, 1.0)] + [("id", 0.07), ("id", 0.99), ("y", 0.5)]
+    even, odd = (value_tally(df.where(f"id % 2 = {rest}"), df.columns) for rest in (0, 1))
+    assert tallied_quantiles(even.union(odd), wanted) == exact_quantiles(df, wanted)
+
+
 def test_a_column_without_values_has_no_quantile(spark):
     assert exact_quantiles(small_frame(spark, [(None,)], "x double"), [("x", 0.5)]) == [None]
 

@@ -3,10 +3,19 @@
 from datetime import datetime
 
 import pytest
-
-from lendmart.operators import columns, rows
-from lendmart.operators.changes import changed_rows, upsert
-from lendmart.operators.dedup import keep_latest, keep_lowest, key_conflicts, repeated_keys, with_keys_in
+from pyspark.sql import functions as F
+
+from lendmart.operators import columns, rows, skew
+from lendmart.operators.changes import changed_rows
+from lendmart.operators.dedup import (
+    keep_latest,
+    keep_lowest,
+    key_conflicts,
+    key_filter,
+    repeated_keys,
+    with_hot_keys_in,
+    with_keys_in,
+)
 from lendmart.runtime import small_frame
 from tests.support import day, plan_of, rows_of
 
@@ -51,12 +60,37 @@ def test_a_key_with_a_third_of_the_rows_is_split_when_its_rows_are_looked_up(spa
     assert "skew=true" in plan_of(found)
 
 
+def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"))
+    table = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
+    joined = skew.salted_lookup(rows, table, "key", ["id"], "left")
+    assert rows_of(joined, "id", "value") == rows_of(rows.join(table, "key", "left"), "id", "value")
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
+
+
+def test_only_tables_of_a_checked_size_are_broadcast(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("lendmart.runtime.MAX_BROADCAST_BYTES", 1000)
+    plans = [plan_of(spark.range(9).join(skew.broadcast_if_small(spark.range(size)), "id")) for size in (10, 1000)]
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 10**6])
+def test_listed_keys_are_found_with_or_without_a_broadcast(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("lendmart.runtime.MAX_BROADCAST_BYTES", broadcast_limit)
+    df = spark.range(3000).selectExpr("id", "greatest(id, 999) AS who", "string(NULL) AS loan")
+    wanted = df.where("who BETWEEN 999 AND 1299").select("who", "loan").distinct()
+    for found in (with_hot_keys_in(df, wanted), key_filter(wanted, "who")(df)):
+        assert rows_of(found) == rows_of(df.where("id < 1300"))
+
+
 def test_changes_ignore_rounding_noise_and_match_null_keys(spark):
     before = small_frame(spark, [("noise", 1.0), ("gone", 1.0), ("null", None), (None, 1.0)], "key string, x double")
     after = [("noise", 1 + 1e-12), ("gone", None), ("null", None), (None, 1.001), ("new", 0.0)]
     changes = changed_rows(before, small_frame(spark, after, "key string, x double"), ["key"])
     assert rows_of(changes, "key", "change_type") == [("gone", "updated"), ("new", "inserted"), (None, "updated")]
-    assert dict(upsert(before, changes.drop("change_type"), ["key"]).collect()) == dict(after) | {"noise": 1.0}
 
 
 def test_a_schema_types_its_columns_passes_others_and_insists_on_its_own(spark):
