@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.blocks import Store
-from lendmart.llm.joins import salted_lookup
+from lendmart.operators.skew import salted_lookup
 
 
 def local_roots(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:

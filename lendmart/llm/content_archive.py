@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart.llm import warc
-from lendmart.llm.joins import salted_lookup
 from lendmart.llm.scratch import store, write_long_rows
+from lendmart.operators.skew import salted_lookup
 from lendmart.sources import files
 from lendmart.sources.tables import ParquetTable
 

@@ -6,10 +6,10 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.joins import broadcast_if_small, every_lane, join_on_id, lane_of, salted_lookup
-from lendmart.llm.rows import keep_representatives
+from lendmart.llm.rows import join_on_id, keep_representatives
 from lendmart.llm.scratch import interim_tables, store
 from lendmart.llm.tasks import id_and_text
+from lendmart.operators.skew import broadcast_if_small, every_lane, lane_of, salted_lookup
 
 Keep = Literal["smallest", "largest"]
 

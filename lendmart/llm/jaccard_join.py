@@ -23,11 +23,11 @@ from lendmart.llm.arrays import Ragged, combine, mix, offsets_of, opens_run, ran
 from lendmart.llm.blocks import Blocks, Recurrences, Sizing, Store, text_content, texts_of, with_recurrences
 from lendmart.llm.components import connected_components, local_roots
 from lendmart.llm.count_tree import BitSets, CountTree, count_vectors, is_similar
-from lendmart.llm.joins import every_lane, lane_of, salted_lookup
 from lendmart.llm.parcels import Columns
 from lendmart.llm.rows import keep_representatives
 from lendmart.llm.scratch import interim_tables, store
 from lendmart.llm.tasks import id_and_text, map_groups
+from lendmart.operators.skew import every_lane, lane_of, salted_lookup
 
 _PROFILES = "doc_id long, text_key long, n_shingles long, set_key binary, shared binary, homes array<long>"
 _NODE = "struct<doc_id: long, set_key: binary>"

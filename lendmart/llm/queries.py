@@ -18,9 +18,9 @@ from lendmart.llm import (
     warc,
 )
 from lendmart.llm.content_archive import ContentArchive
-from lendmart.llm.joins import salted_lookup
 from lendmart.llm.scratch import store
 from lendmart.llm.vocabulary import Vocabulary, tokenizer_file
+from lendmart.operators.skew import salted_lookup
 from lendmart.runtime import scratch_folder
 from lendmart.sources import files
 

@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.arrays import Ragged, combine, eight_bytes, mix, offsets_of, opens_run, run_bounds, scaled, slices
 from lendmart.llm.blocks import Blocks, Recurrences, Sizing, Store, text_content, texts_of, with_recurrences
-from lendmart.llm.joins import broadcast_if_small
 from lendmart.llm.parcels import Columns
 from lendmart.llm.run_index import seen_earlier
 from lendmart.llm.scratch import interim_tables, store
 from lendmart.llm.tasks import id_and_text, map_groups, map_tables
 from lendmart.operators.rows import union_all
+from lendmart.operators.skew import broadcast_if_small
 
 # A piece is a stretch of a document from its byte ``start`` on. A finding without a text is a repeated span.
 _PIECE = "doc_id long, text_key long, start long, text binary"

@@ -1,10 +1,19 @@
 """Applying an operator's decisions to whole rows, whatever their other columns are called."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.joins import broadcast_if_small, join_on_id
 from lendmart.llm.tasks import whole_text
+from lendmart.operators.skew import broadcast_if_small
+
+
+def join_on_id(rows: DataFrame, table: DataFrame, how: str, also: Sequence[str] = ()) -> DataFrame:
+    """Join on ``doc_id`` and the columns in ``also``. A null id matches a null id."""
+    keys = ["doc_id", *also]
+    renamed = table.select(F.struct(*keys).alias("_key"), *(name for name in table.columns if name not in keys))
+    return rows.join(renamed, F.struct(*(rows[name] for name in keys)) == renamed["_key"], how).drop(renamed["_key"])
 
 
 def keep_representatives(docs: DataFrame, members: DataFrame) -> DataFrame:

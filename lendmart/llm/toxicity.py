@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.arrays import Ragged, counted, offsets_of, opens_run
-from lendmart.llm.joins import broadcast_if_small
 from lendmart.llm.scratch import interim_tables
 from lendmart.llm.tasks import id_and_text, map_partitions
+from lendmart.operators.skew import broadcast_if_small
 
 NGRAM_SIZES = range(3, 9)
 

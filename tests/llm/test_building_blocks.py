@@ -1,4 +1,4 @@
-"""Batches, parcels, joins, components and scratch space."""
+"""Batches, parcels, components and scratch space."""
 
 import random
 from pathlib import Path
@@ -8,9 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from lendmart.llm import joins
 from lendmart.llm.arrays import word_hashes
 from lendmart.llm.components import connected_components, local_roots
 from lendmart.llm.parcels import PARCELS, Route, pack, unpack
@@ -18,7 +16,7 @@ from lendmart.llm.scratch import interim_tables, store
 from lendmart.llm.tasks import sized_tables
 from lendmart.runtime import small_frame
 from tests.llm.samples import as_bytes, lowered_words
-from tests.support import plan_of, rows_of
+from tests.support import rows_of
 
 
 @settings(deadline=None, database=None)
@@ -66,23 +64,6 @@ def test_items_reach_their_receivers_over_several_hops(spark):
     assert rows_of(received) == sorted((value % 50, sender, value) for sender in range(9) for value in range(200))
 
 
-def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark, configure):
-    configure("spark.sql.adaptive.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows = spark.range(9000).select("id", F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"))
-    table = spark.range(0, 9000, 2).select(F.col("id").alias("key"), (F.col("id") + 1).alias("value"))
-    joined = joins.salted_lookup(rows, table, "key", ["id"], "left")
-    assert rows_of(joined, "id", "value") == rows_of(rows.join(table, "key", "left"), "id", "value")
-    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2500
-
-
-def test_only_tables_of_a_checked_size_are_broadcast(spark, configure, monkeypatch):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr("lendmart.runtime.MAX_BROADCAST_BYTES", 1000)
-    plans = [plan_of(spark.range(9).join(joins.broadcast_if_small(spark.range(size)), "id")) for size in (10, 1000)]
-    assert ["Broadcast" in plan for plan in plans] == [True, False]
-
-
 def test_components_of_a_long_path_a_large_star_and_a_loop(spark):
     path = random.Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 400)), (900, 900)]
