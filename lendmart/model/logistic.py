@@ -40,7 +40,7 @@ class FitSettings:
 # A quick fit for checking features, one that has settled enough to compare AUCs, and one whose very
 # coefficients can be reproduced.
 BASELINE = FitSettings(max_iterations=10)
-FOR_RANKING = FitSettings(max_iterations=100)
+FOR_RANKING = FitSettings(max_iterations=300)
 TO_CONVERGENCE = FitSettings(max_iterations=500, tolerance=1e-12)
 
 

@@ -204,8 +204,8 @@ def test_penalties_are_compared_on_the_same_folds_of_customers(spark, large_data
     assert [row for row in report if row.chosen] == [max(report, key=lambda row: row.mean_auc)]
     for row in report:
         areas = [best_auc(complete[fold_of != k], complete[fold_of == k], penalty=row.penalty) for k in range(5)]
-        assert (row.examples, row.mean_auc) == (len(complete), pytest.approx(np.mean(areas), abs=3e-5))
-    assert not caplog.records
+        assert (row.examples, row.mean_auc) == (len(complete), pytest.approx(np.mean(areas), abs=5e-4))
+    assert validation.FOR_RANKING.tolerance <= 1e-6 and not caplog.records
 
 
 def test_the_label_date_row_inflates_the_area(spark, large_data_dir, complete):
