@@ -6,23 +6,28 @@ keyword lists do not.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import astuple, dataclass
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.tasks import whole_text
 
-WHITE_SPACE = r"\x20\x09-\x0D"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"#*$%&|<>"
 
-# Small or caseless letters, white space, capitals, digits and the punctuation of sentences. The rest is a sixth class.
-CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", WHITE_SPACE, r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-""")
+# Small or caseless letters, capitals, digits and the punctuation of sentences. In a histogram, white space comes
+# before these classes and all other characters after them.
+CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-""")
 
 # Fewer than a thousand languages, and fewer than a thousand words in each, can exceed this share.
 MIN_SHARE = 0.001
 
+# The bits that hold any place in an array.
+_PLACE_BITS = 31
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -39,13 +44,9 @@ class LanguageReference:
     """A language's shares of each character class, and of each common word followed by that of all other words."""
 
     lang: str
-    character_shares: Sequence[float]
-    common_words: Sequence[str]
-    word_shares: Sequence[float]
-
-
-def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+    character_shares: list[float]
+    common_words: list[str]
+    word_shares: list[float]
 
 
 def _language(docs: DataFrame) -> Column:
@@ -61,54 +62,64 @@ def _evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _with_character_counts(rows: DataFrame) -> DataFrame:
-    """Add ``characters``, the count of each class. The largest goes first, which leaves little for the others."""
-    rows = _evaluated(rows, no_letters=F.regexp_replace("text", f"[{CHARACTER_CLASSES[0]}]+", ""))
-    rows = _evaluated(rows, marks=F.regexp_replace("no_letters", f"[{CHARACTER_CLASSES[1]}]+", ""))
-    remainders = [F.col("text"), F.col("no_letters"), F.col("marks")]
-    for members in CHARACTER_CLASSES[2:]:
-        remainders.append(F.regexp_replace(remainders[-1], f"[{members}]+", ""))
-    lengths = [*map(F.length, remainders), F.lit(0)]
-    return _evaluated(rows, characters=F.array(*(before - after for before, after in zip(lengths, lengths[1:]))))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once. Lambdas read such an array faster than one stored in a row."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
+def _with_characters(rows: DataFrame) -> DataFrame:
+    """Add the text's ``length``, the count of each class of ``characters``, and the ``others`` that are in none.
+
+    Classes are counted by taking them out. Blanks and a-z go first, which leaves little for the slower patterns.
+    """
+    blanks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    rows = _evaluated(rows, length=F.length("text"), blanks=blanks, rest0=F.regexp_replace("text", "[a-z ]+", ""))
+    classes = (WHITE_SPACE, *CHARACTER_CLASSES)
+    for step, members in enumerate(classes):
+        rows = _evaluated(rows, **{f"rest{step + 1}": F.regexp_replace(f"rest{step}", f"[{members}]+", "")})
+    left = [F.length(f"rest{step}") for step in range(len(classes) + 1)]
+    white_space = F.col("blanks") + left[0] - left[1]
+    later = (before - after for before, after in pairwise([*left[2:], F.lit(0)]))
+    counts = F.array(white_space, F.col("length") - white_space - left[2], *later)
+    return _evaluated(rows, characters=counts, others=F.col(f"rest{len(classes)}"))
+
+
+def _shares(counts: Sequence[int]) -> list[float]:
+    return [count / sum(counts) for count in counts]
 
 
 def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> list[LanguageReference]:
     """The reference of each language, counted over all its documents. A null or absent ``lang`` is one language.
 
     A language needs ``min_words`` words and more than a thousandth of the corpus, which bounds what is collected.
+    The references describe what is usual, so for a corpus that is largely junk, fit them on a trusted one.
     """
     rows = docs.select(_language(docs).alias("lang"), whole_text().alias("text"))
-    classes = range(len(CHARACTER_CLASSES) + 1)
-    totals = (
-        _with_character_counts(rows)
-        .groupBy("lang")
-        .agg(
-            F.sum(F.size(_words(F.col("text")))).alias("words"),
-            F.array(*(F.sum(F.col("characters")[index]) for index in classes)).alias("characters"),
-        )
-    )
-    largest = totals.orderBy(F.desc("words"), "lang").limit(round(1 / MIN_SHARE)).collect()
-    least = max(min_words, MIN_SHARE * sum(row.words for row in largest), 1)
-    languages = {row.lang: row for row in largest if row.words >= least}
+    classes = (F.sum(F.col("characters")[index]) for index in range(len(CHARACTER_CLASSES) + 2))
+    # A text has at most one word more than it has white space.
+    sums = {"length": F.sum("length"), "most_words": F.sum(F.col("characters")[0] + 1), "characters": F.array(*classes)}
+    totals = _with_characters(rows).groupBy("lang").agg(*(total.alias(name) for name, total in sums.items()))
+    largest = totals.orderBy(F.desc("length"), "lang").limit(round(1 / MIN_SHARE)).collect()
+    languages = {row.lang: row for row in largest if row.length > MIN_SHARE * sum(each.length for each in largest)}
     if not languages:
         return []
 
-    floors = F.map_from_arrays(F.lit(list(languages)), F.lit([MIN_SHARE * row.words for row in languages.values()]))
+    most_words = F.map_from_arrays(F.lit(list(languages)), F.lit([row.most_words for row in languages.values()]))
     counts = rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    frequent = counts.where(F.col("count") > F.try_element_at(floors, "lang")).withColumn("place", place)
-    common = {lang: {} for lang in languages}
-    for row in sorted(frequent.where(F.col("place") <= common_words).collect(), key=lambda row: row.place):
-        common[row.lang][row.word] = row["count"]
-    return [
-        LanguageReference(
-            lang,
-            [count / sum(row.characters) for count in row.characters],
-            list(common[lang]),
-            [count / row.words for count in (*common[lang].values(), row.words - sum(common[lang].values()))],
-        )
-        for lang, row in languages.items()
-    ]
+    frequent = F.when(F.col("count") > MIN_SHARE * F.try_element_at(most_words, "lang"), F.col("word"))
+    binned = counts.where(F.col("lang").isin(list(languages))).groupBy("lang", frequent).sum("count").collect()
+    references = []
+    for lang, row in languages.items():
+        own = {word: count for each, word, count in binned if each == lang}
+        common = sorted(own.keys() - {None}, key=lambda word: (-own[word], word))[:common_words]
+        histogram = [own.pop(word) for word in common] + [sum(own.values())]
+        if sum(histogram) >= max(min_words, 1):
+            references.append(LanguageReference(lang, _shares(row.characters), common, _shares(histogram)))
+    return references
 
 
 def js_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -127,93 +138,119 @@ def js_distance(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(bits - chance, F.lit(0.0)))
 
 
-def _with_base_counts(rows: DataFrame) -> DataFrame:
-    text, words, windows = F.col("text"), F.col("words"), F.col("windows")
-    has_word = lambda line: line.rlike(f"[^{WHITE_SPACE}]")
-    rows = _evaluated(rows, words=_words(text), lines=F.filter(F.split(text, "\n"), has_word))
+def _window_keys(words: Column) -> Column:
+    """For each three-word window, a hash of it followed by its place."""
+
+    def keys(hashes, seconds):
+        def key(third, place):
+            mixed = hashes[place].bitwiseXOR(F.shiftright(seconds[place], 1)).bitwiseXOR(third)
+            return F.shiftleft(mixed, _PLACE_BITS).bitwiseOR(place)
+
+        return F.transform(_from(hashes, 2), key)
+
+    hashed = F.transform(words, lambda word: F.crc32(word))
+    return _let(hashed, lambda hashes: _let(_from(hashes, 1), lambda seconds: keys(hashes, seconds)))
+
 
-    # Sorting brings equal three-word windows together. Each carries the place of its first word.
-    count = F.size(words) - 2
-    parts = [F.slice(words, place, count).alias(f"word{place}") for place in (1, 2, 3)]
-    zipped = F.arrays_zip(*parts, F.sequence(F.lit(1), count).alias("place"))
-    rows = _evaluated(rows, windows=F.when(count > 1, F.sort_array(zipped)))
+def _from(values: Column, place: int) -> Column:
+    return F.slice(values, place + 1, F.size(values))
 
-    def equals_previous(index):
-        first, second, third = (windows[index][f"word{n}"] == windows[index - 1][f"word{n}"] for n in (1, 2, 3))
-        return third & second & first
 
-    def covered(index):
-        return F.array(*(windows[index - back]["place"] + step for back in (0, 1) for step in range(3)))
+def _repeat_words(words: Column, sorted_keys: Column) -> Column:
+    """How many words lie in three-word windows that occur more than once.
 
-    repeats = F.filter(F.sequence(F.lit(1), count - 1), equals_previous)
-    repeat_words = F.size(F.array_distinct(F.flatten(F.transform(repeats, covered))))
+    Only windows that share a hash with another one are spelled out and compared.
+    """
+
+    def if_same_hash(one, other):
+        return F.when(one.bitwiseXOR(other) < 2**_PLACE_BITS, F.array(one, other)).otherwise(F.array())
+
+    def spelled_out(key):
+        place = key.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *(words[place + step] for step in range(3))).alias("text"), place.alias("at"))
+
+    def covered(windows):
+        def with_equal_predecessor(window, index):
+            previous = F.get(windows, index - 1)
+            places = F.array(*(each["at"] + step for each in (previous, window) for step in range(3)))
+            return F.when(window["text"] == previous["text"], places).otherwise(F.array())
+
+        return F.array_distinct(F.flatten(F.transform(windows, with_equal_predecessor)))
+
+    suspects = F.array_distinct(F.flatten(F.zip_with(sorted_keys, _from(sorted_keys, 1), if_same_hash)))
+    return F.size(_let(F.sort_array(F.transform(suspects, spelled_out)), covered)).cast("long")
+
+
+def _with_base_counts(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
+    """Add the base counts, and as ``common`` the words that any reference lists, each between two blanks."""
+    vocabulary = sorted({word for reference in references for word in reference.common_words})
+
+    def of_words(words):
+        common = _padded(F.array_join(F.filter(words, lambda word: word.isin(vocabulary)), "  "))
+        return F.struct(words.alias("words"), _window_keys(words).alias("keys"), common.alias("common"))
+
+    rows = _evaluated(rows, split=_let(_words(F.col("text")), of_words))
+    rows = _evaluated(rows, sorted_keys=F.sort_array("split.keys"))
+    lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     return _evaluated(
         rows,
-        n_words=F.size(words).cast("long"),
-        word_chars=(F.length(text) - F.col("characters")[1]).cast("long"),
-        n_symbols=F.length(F.regexp_replace("marks", f"[^{SYMBOLS}]+", "")).cast("long"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_repeat_words=F.when(count > 1, repeat_words).otherwise(0).cast("long"),
+        n_words=F.size("split.words").cast("long"),
+        word_chars=(F.col("length") - F.col("characters")[0]).cast("long"),
+        n_symbols=F.length(F.regexp_replace("others", f"[^{SYMBOLS}]+", "")).cast("long"),
+        n_dup_lines=_let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))).cast("long"),
+        n_repeat_words=_repeat_words(F.col("split.words"), F.col("sorted_keys")),
+        common=F.col("split.common"),
     )
 
 
-def _with_distances(rows: DataFrame, references: Sequence[LanguageReference], rules: QualityRules) -> DataFrame:
-    """Add ``fit``: the distances from the document's own language, or from the closest if that does not suit it."""
-    if not references:
-        unknown = "struct<excess:double, lang:string, character_distance:double, word_distance:double>"
-        return rows.withColumn("fit", F.lit(None).cast(unknown))
-
-    known = F.array(
-        *(
-            F.struct(
-                F.lit(reference.lang).alias("lang"),
-                F.lit(list(reference.character_shares)).alias("character_shares"),
-                F.lit(list(reference.common_words)).cast("array<string>").alias("common_words"),
-                F.lit(list(reference.word_shares)).alias("word_shares"),
-            )
-            for reference in references
-        )
-    )
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
-    rows = _evaluated(rows, common=F.filter("words", lambda word: word.isin(vocabulary)))
-    n_words = F.col("n_words")
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _word_histogram(reference: Column) -> Column:
+    """Each common word is counted by taking it out. The most common go first, which leaves little to search."""
+
+    def take_out(so_far, word):
+        def counted(rest):
+            taken = (F.octet_length(so_far["rest"]) - F.octet_length(rest)) / F.octet_length(_padded(word))
+            return F.struct(rest.alias("rest"), F.concat(so_far["counts"], F.array(taken)).alias("counts"))
+
+        return _let(F.replace(so_far["rest"], _padded(word)), counted)
+
+    def with_others(done):
+        others = F.aggregate(done["counts"], F.col("n_words").cast("double"), lambda left, count: left - count)
+        return F.concat(done["counts"], F.array(others))
 
-    def occurrences(word):
-        return F.size("common") - F.size(F.call_function("array_remove", F.col("common"), word))
+    start = F.struct(F.col("common").alias("rest"), F.array().cast("array<double>").alias("counts"))
+    return F.aggregate(reference["common_words"], start, take_out, with_others)
 
-    def word_counts(reference):
-        return F.transform(reference["common_words"], occurrences)
 
-    def distances(reference, counts):
-        others = n_words.cast("int") - F.aggregate(counts, F.lit(0), lambda so_far, count: so_far + count)
-        return F.struct(
-            reference["lang"].alias("lang"),
-            js_distance(F.col("characters"), F.length("text"), reference["character_shares"]).alias("characters"),
-            js_distance(F.array_append(counts, others), n_words, reference["word_shares"]).alias("words"),
-        )
+def _best_fit(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
+    """The distances from the document's own language or, if either exceeds its limit, from the closest one."""
+    layout = "lang: string, character_shares: array<double>, common_words: array<string>, word_shares: array<double>"
+    known = F.array(*(F.struct(*map(F.lit, astuple(reference))).cast(f"struct<{layout}>") for reference in references))
+    known = known.cast(f"array<struct<{layout}>>")
 
-    def graded(fit):
-        excess = F.greatest(fit["characters"] - rules.max_character_distance, fit["words"] - rules.max_word_distance)
-        return F.struct(
-            excess.alias("excess"),
-            fit["lang"].alias("lang"),
-            fit["characters"].alias("character_distance"),
-            fit["words"].alias("word_distance"),
-        )
+    def fit(reference):
+        def graded(distances):
+            excess = F.greatest(distances[0] - rules.max_character_distance, distances[1] - rules.max_word_distance)
+            return F.struct(excess.alias("excess"), reference["lang"].alias("lang"), distances.alias("distances"))
 
-    def closest(candidates):
-        return F.array_min(F.transform(F.zip_with(candidates, F.transform(candidates, word_counts), distances), graded))
+        characters = js_distance(F.col("characters"), F.col("length"), reference["character_shares"])
+        words = js_distance(_word_histogram(reference), F.col("n_words"), reference["word_shares"])
+        return _let(F.array(characters, words), graded)
 
-    rows = _evaluated(rows, own=closest(F.filter(known, lambda reference: reference["lang"] == F.col("lang"))))
-    return _evaluated(rows, fit=F.when(F.col("own.excess") <= 0, F.col("own")).otherwise(closest(known)))
+    own = F.array_min(F.transform(F.filter(known, lambda reference: reference["lang"] == F.col("lang")), fit))
+    return _let(own, lambda best: F.when(best["excess"] <= 0, best).otherwise(F.array_min(F.transform(known, fit))))
 
 
 def _judged(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
     references = fit_references(docs) if references is None else references
     rows = docs.select("doc_id", F.struct("*").alias("row"), _language(docs).alias("lang"), whole_text().alias("text"))
-    rows = _with_distances(_with_base_counts(_with_character_counts(rows)), references, rules)
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    rows = _with_base_counts(_with_characters(rows), references)
+    rows = _evaluated(rows, fit=F.when(~failed, _best_fit(references, rules)))
     return rows.withColumns({"base_failed": failed, "kept": ~failed & (F.coalesce("fit.excess", F.lit(0.0)) <= 0)})
 
 
@@ -228,9 +265,9 @@ def assess(
     - ``base_failed`` if the text is too short for histograms to mean much, or mostly repeats itself;
     - ``character_distance`` and ``word_distance`` from ``reference_lang``, and whether the row is ``kept``.
 
-    A document whose ``lang`` is null, unknown or wrong is judged by the closest reference. Without any reference
-    the distances are null and the base rules decide. Null and empty texts have no words and fail. Each row is
-    judged alone, so null ids and repeated rows are answered like any others.
+    A document whose ``lang`` is null, unknown or wrong is judged by the closest reference. The distances are
+    null if the base rules fail it, and also if there is no reference, in which case those rules decide. Null and
+    empty texts have no words and fail. Each row is judged alone, so null ids and repeated rows are no special case.
     """
     return _judged(docs, references, rules).select(
         "doc_id",
@@ -242,8 +279,8 @@ def assess(
         "base_failed",
         "kept",
         F.col("fit.lang").alias("reference_lang"),
-        "fit.character_distance",
-        "fit.word_distance",
+        F.col("fit.distances")[0].alias("character_distance"),
+        F.col("fit.distances")[1].alias("word_distance"),
     )
 
 
