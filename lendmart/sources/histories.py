@@ -27,7 +27,9 @@ class HistoryTable:
         following = F.lead("snapshot_date").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
         valid_until = F.coalesce(following, F.lit(date.max)).alias(_VALID_UNTIL, metadata={"buckets": self.buckets})
         rows = history.select("*", valid_until, _bucket(self.buckets).alias(_BUCKET)).hint("rebalance", _BUCKET)
-        return self.table.replace(rows.sortWithinPartitions(_BUCKET, "customer_id"), partition_by=[_BUCKET])
+        row_count = self.table.replace(rows.sortWithinPartitions(_BUCKET, "customer_id"), partition_by=[_BUCKET])
+        # Without rows there is no bucket, and so no file that would tell a reader the columns.
+        return row_count or self.table.replace(rows.limit(0))
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
         """The part of the history that an as-of join of ``batch`` can match. Its limits reach the scan."""

@@ -170,6 +170,8 @@ def test_a_batch_fetches_only_its_customers_rows_that_hold_on_its_dates(spark, t
     assert "Exchange" not in plan_of(fetched) and "EqualTo(customer_id,c7)" in plan_of(fetched)
     assert "PartitionFilters: []" not in plan_of(fetched)
     assert rows_of(history.rows_for(small_frame(spark, [], OF_CUSTOMERS))) == []
+    assert history.replace(small_frame(spark, [], OF_CUSTOMERS)) == 0
+    assert rows_of(history.rows_for(small_frame(spark, rows, OF_CUSTOMERS))) == []
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
