@@ -46,14 +46,29 @@ def counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+def _sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort integers with their places packed below their leading bits, which is much faster than ``argsort``."""
+    place_bits = len(values).bit_length()
+    keys = values.astype(np.uint64) - values.min(initial=0).astype(np.uint64)
+    keys >>= max(int(keys.max(initial=0)).bit_length() + place_bits - 64, 0)
+    keys <<= place_bits
+    keys |= np.arange(len(values), dtype=np.uint64)
+    keys.sort()
+    order = keys.view(np.int64) & (1 << place_bits) - 1
+    ordered = values.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        return ordered[mended], order[mended]
+    return ordered, order
+
+
 def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values in rising order, and the place of each value among them."""
-    order = np.argsort(values)
-    ordered = values[order]
+    """The distinct integers in rising order, and the place of each value among them."""
+    ordered, order = _sorted_with_order(values)
     opens = opens_run(ordered)
-    ranks = np.empty(len(values), np.int64)
-    ranks[order] = opens.cumsum() - 1
-    return ordered[opens], ranks
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = opens.cumsum(dtype=np.int32)
+    return ordered.compress(opens), ranks - np.int64(1)
 
 
 def sums_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -20,8 +20,7 @@ class EliasFano:
     def encode(cls, values: np.ndarray) -> "EliasFano":
         size, values = len(values), values.astype(np.uint64)
         largest = int(values[-1]) if size else 0
-        # Low bits are read by one unaligned load of eight bytes, which always holds 56 of them.
-        low_bits = min(max((largest // max(size, 1)).bit_length() - 1, 0), 56)
+        low_bits = max((largest // max(size, 1)).bit_length() - 1, 0)
 
         lows, bit_places = values & np.uint64((1 << low_bits) - 1), np.arange(size) * low_bits
         low_words, shifts = np.zeros(size * low_bits // 64 + 2, np.uint64), (bit_places & 63).astype(np.uint64)
@@ -56,9 +55,10 @@ class EliasFano:
         return np.append(-1, np.flatnonzero(~self._unary)).astype(np.int32)
 
     def _lows(self, indexes: np.ndarray) -> np.ndarray:
-        packed = self.words[2:].view(np.uint8)
-        loads, bit_places = np.ndarray(len(packed) - 7, "<i8", packed, strides=(1,)), indexes * self._low_bits
-        return loads[bit_places >> 3] >> (bit_places & 7) & (1 << self._low_bits) - 1
+        bit_places = indexes * self._low_bits
+        places, shifts = (bit_places >> 6) + 2, (bit_places & 63).view(np.uint64)
+        bits = self.words.take(places) >> shifts | self.words.take(places + 1) << 1 << 63 - shifts
+        return bits.view(np.int64) & (1 << self._low_bits) - 1
 
     def __getitem__(self, indexes: np.ndarray) -> np.ndarray:
         return self._ones[indexes] - indexes << self._low_bits | self._lows(indexes)
@@ -70,9 +70,12 @@ class EliasFano:
         starts, stops = (self._zeros[part] + 1 - part for part in bounds)
         wanted = targets & (1 << self._low_bits) - 1
         searching = np.flatnonzero(starts < stops)
+        low, high = starts[searching], stops[searching]
         while len(searching):
-            middles = starts[searching] + stops[searching] >> 1
-            below = self._lows(middles) < wanted[searching]
-            starts[searching[below]], stops[searching[~below]] = middles[below] + 1, middles[~below]
-            searching = searching[starts[searching] < stops[searching]]
+            middle = low + high >> 1
+            below = self._lows(middle) < wanted[searching]
+            low, high = low + below * (middle + 1 - low), middle + below * (high - middle)
+            starts[searching] = low
+            going_on = np.flatnonzero(low < high)
+            searching, low, high = searching[going_on], low[going_on], high[going_on]
         return starts

@@ -98,17 +98,21 @@ class _Nodes:
         return sums_by(self.parents, self.counts, contexts), sums_by(self.parents, self.counts > 0, contexts)
 
 
+def _distinct_steps(nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a node and a word, in the order in which a level lists them, and each pair's place."""
+    word_bits = int(words.max(initial=0)).bit_length()
+    keys, places = ranked(nodes << word_bits | words.astype(np.int64))
+    return keys >> word_bits, keys & (1 << word_bits) - 1, places
+
+
 def _nodes(items: Columns, order: int, rows: np.ndarray) -> list[_Nodes]:
     levels, nodes, hashes = [], np.zeros(len(rows), np.int64), np.zeros(1, np.uint64)
     for step in range(order):
         deep = items["depth"][rows] > step
         rows, nodes = rows[deep], nodes[deep]
-        words = items[f"word{step}"][rows].astype(np.int64)
-        word_bits = int(words.max(initial=0)).bit_length()
-        keys, nodes = ranked(nodes << word_bits | words)
-        parents, words = keys >> word_bits, keys & (1 << word_bits) - 1
-        counts = sums_by(nodes, items["count"][rows] * (items["first"][rows] <= step + 1), len(keys))
-        split = np.zeros(len(keys), bool)
+        parents, words, nodes = _distinct_steps(nodes, items[f"word{step}"][rows])
+        counts = sums_by(nodes, items["count"][rows] * (items["first"][rows] <= step + 1), len(words))
+        split = np.zeros(len(words), bool)
         split[nodes[items["split"][rows] > step]] = True
         hashes = combine(hashes[parents], words.view(np.uint64))
         levels.append(_Nodes(parents, words, counts, np.flatnonzero(split), hashes[split].view(np.int64)))
@@ -148,7 +152,8 @@ def look_up(levels: list[Level], items: Columns, quantiser: Quantiser) -> Column
     size = len(items["word0"])
     codes, rows, nodes = {}, np.arange(size), np.zeros(size, np.int64)
     for step, level in enumerate(levels):
-        nodes = level.find(nodes, items[f"word{step}"][rows].astype(np.int64))
+        contexts, words, steps = _distinct_steps(nodes, items[f"word{step}"][rows])
+        nodes = level.find(contexts, words)[steps]
         rows, nodes = rows[nodes >= 0], nodes[nodes >= 0]
         if step > 0:
             codes[f"probability{step + 1}"] = np.full(size, quantiser.zero, quantiser.code_type)

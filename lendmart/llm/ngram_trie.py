@@ -17,6 +17,9 @@ from lendmart.llm.mapped import map_arrays, write_arrays
 # Probabilities below ten to the minus this are stored as that.
 _DECADES = 14
 
+# So many searches keep their working arrays in the processor's cache.
+_SEARCHES_PER_STEP = 12_000
+
 
 @dataclass(frozen=True)
 class Quantiser:
@@ -63,6 +66,13 @@ class Level:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word under its context's node, or -1. Words are numbered from 1."""
+        nodes = np.empty(len(words), np.int64)
+        for start in range(0, len(words), _SEARCHES_PER_STEP):
+            step = slice(start, start + _SEARCHES_PER_STEP)
+            nodes[step] = self._find(contexts[step], words[step])
+        return nodes
+
+    def _find(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         targets = self.words[self.pointers[contexts]] + words
         places = self.words.successor(targets)
         inside = np.flatnonzero((places <= self.pointers[contexts + 1]) & (words > 0))

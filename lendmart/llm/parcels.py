@@ -30,20 +30,29 @@ _COMPRESSOR = zstandard.ZstdCompressor(level=1)
 _DECOMPRESSOR = zstandard.ZstdDecompressor()
 
 
+def _reduced(values: np.ndarray) -> tuple[int, bool, list[bytes]]:
+    """A column's least value, whether it rises, and the bytes of its steps or of its excess, lowest first."""
+    if not len(values):
+        return 0, False, []
+    least, most = int(values[values.argmin()]), int(values[values.argmax()])
+    base = least % (1 << 8 * values.itemsize)
+    if least == most:
+        return base, False, []
+    unsigned = values.view(f"<u{values.itemsize}") - base
+    rising = bool(values[0] == least and values[-1] == most and (values[1:] >= values[:-1]).all())
+    if rising:
+        unsigned[1:] = unsigned[1:] - unsigned[:-1]
+    width = ((int(unsigned.max()) if rising else most - least).bit_length() + 7) // 8
+    return base, rising, [(unsigned >> 8 * place).astype(np.uint8).tobytes() for place in range(width)]
+
+
 def pack(columns: Columns) -> bytes:
     """Columns as bytes. Each is reduced to differences, whose bytes are compressed by significance."""
     layout, planes = [], []
     for name, values in columns.items():
-        unsigned, base, rising = np.ascontiguousarray(values).view(f"<u{values.itemsize}"), 0, False
-        if len(values) and values.itemsize > 1:
-            rising = bool((values[1:] >= values[:-1]).all())
-            base = unsigned[0 if rising else values.argmin()]
-            unsigned = unsigned - base
-            if rising:
-                unsigned[1:] = unsigned[1:] - unsigned[:-1]
-        width = (int(unsigned.max(initial=0)).bit_length() + 7) // 8
-        layout.append((name, values.dtype.str, len(values), int(base), rising, width))
-        planes.extend(unsigned.view(np.uint8)[place :: values.itemsize].tobytes() for place in range(width))
+        base, rising, own_planes = _reduced(values)
+        layout.append((name, values.dtype.str, len(values), base, rising, len(own_planes)))
+        planes += own_planes
     stream = _COMPRESSOR.compressobj(size=sum(map(len, planes)))
     parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([json.dumps(layout).encode(), b"\n", *parts, stream.flush()])
