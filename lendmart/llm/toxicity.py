@@ -6,6 +6,8 @@ features of a logistic regression (Wang and Manning, "Baselines and Bigrams", 20
 """
 
 from dataclasses import dataclass
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.llm.arrays import Ragged, counted, offsets_of, opens_run
+from lendmart.llm.parcels import PARCELS, pack, unpack
 from lendmart.llm.scratch import interim_tables
 from lendmart.llm.tasks import id_and_text, map_partitions
 from lendmart.operators.skew import broadcast_if_small
@@ -24,6 +27,9 @@ NGRAM_SIZES = range(3, 9)
 BUCKET_BITS = 22
 _BUCKET_SHIFT = 32 - BUCKET_BITS
 
+# A task fills most buckets, so its counts travel as so many dense arrays and not as a row each.
+_COUNT_PARTS = 128
+
 # Each character gives several n-grams, so batches are smaller than usual, and long texts are hashed in stretches.
 _BATCH_BYTES = 256 * 1024
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -99,11 +105,20 @@ def _bucket_counts(examples: DataFrame) -> DataFrame:
             buckets = buckets.keep(opens_run(buckets.values, buckets.owners))
             cells = np.repeat(table["label"].to_numpy() << BUCKET_BITS, buckets.lengths) + buckets.values
             np.add.at(counts.ravel(), cells, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield {"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]}
-
-    partial = map_partitions(examples, count, "bucket int, clean int, toxic int", limit=_BATCH_BYTES)
-    return partial.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        for part, (clean, toxic) in enumerate(np.split(counts, _COUNT_PARTS, axis=1)):
+            if clean.any() or toxic.any():
+                yield {"address": [part], "parcel": [pack({"clean": clean, "toxic": toxic})]}
+
+    def add_up(tables):
+        rows = chain.from_iterable(table.to_pylist() for table in tables)
+        for part, parcels in groupby(rows, itemgetter("address")):
+            columns = (unpack(row["parcel"]) for row in parcels)
+            clean, toxic = sum(np.stack([each["clean"], each["toxic"]], dtype=np.int64) for each in columns)
+            seen = np.flatnonzero(clean + toxic)
+            yield {"bucket": part * len(clean) + seen, "clean": clean[seen], "toxic": toxic[seen]}
+
+    parts = map_partitions(examples, count, PARCELS, limit=_BATCH_BYTES).repartition("address")
+    return map_partitions(parts.sortWithinPartitions("address"), add_up, "bucket int, clean long, toxic long", "parcel")
 
 
 def _telling_buckets(counts: DataFrame, toxic_rows: int, clean_rows: int, max_features: int) -> pa.Table:
