@@ -20,6 +20,14 @@ def digest_of(payload: Column | str) -> Column:
     return F.unhex(F.sha2(payload, 256))
 
 
+def _with_payloads(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A payload that is lost or no longer has its digest fails the job."""
+    intact = payloads.where(digest_of("payload") == F.col("digest"))
+    joined = salted_lookup(headers.select("header", "digest"), intact, "digest", ["header"], "left")
+    failure = F.raise_error(F.concat(F.lit("the archive has no intact payload "), F.lower(F.hex("digest"))))
+    return joined.select("header", F.coalesce("payload", failure).alias("payload"))
+
+
 @dataclass(frozen=True)
 class ContentArchive:
     spark: SparkSession
@@ -51,22 +59,16 @@ class ContentArchive:
         write_long_rows(headers, archive.headers.path)
         return archive
 
-    def _with_payloads(self, headers: DataFrame) -> DataFrame:
-        """A payload that is lost or no longer has its digest fails the job."""
-        intact = self.payloads.read().where(digest_of("payload") == F.col("digest"))
-        joined = salted_lookup(headers.select("header", "digest"), intact, "digest", ["header"], "left")
-        failure = F.raise_error(F.concat(F.lit("the archive has no intact payload "), F.lower(F.hex("digest"))))
-        return joined.select("header", F.coalesce("payload", failure).alias("payload"))
-
     def records(self) -> DataFrame:
         """The original records, each payload verified against its digest."""
-        return self._with_payloads(self.headers.read())
+        return _with_payloads(self.headers.read(), self.payloads.read())
 
-    def records_with_revisits(self, min_bytes: int, priority: Column) -> DataFrame:
-        """The records as a deduplicating crawler would have written them.
+    def export(self, folder: str, min_bytes: int, priority: Column, passes: int = 2) -> None:
+        """Write the records as WARC files, as a deduplicating crawler would have written them.
 
         Of the responses that share a payload of at least ``min_bytes``, the one whose header has the highest
-        ``priority`` keeps it, and the others become revisits of that one. The greater header breaks a tie.
+        ``priority`` keeps it, and the others become revisits of that one. The greater header breaks a tie. The
+        payloads are joined in ``passes`` portions, so that only one of them takes up shuffle space at a time.
         """
         headers = self.headers.read()
         eligible = warc.field("WARC-Type").eqNullSafe("response") & (F.col("payload_bytes") >= min_bytes)
@@ -76,5 +78,7 @@ class ContentArchive:
         revisits = eligible & F.coalesce(F.col("header") != F.col("original"), F.lit(False))
         header = F.when(revisits, warc.revisit_header(F.col("header"), F.col("original"))).otherwise(F.col("header"))
         rewritten = store(matched.select(header.alias("header"), "digest", revisits.alias("revisits")))
-        whole = self._with_payloads(rewritten.where("NOT revisits"))
-        return whole.union(rewritten.where("revisits").select("header", F.lit(b"")))
+        whole, payloads = rewritten.where("NOT revisits"), self.payloads.read()
+        in_pass = (F.crc32("digest") % passes == number for number in range(passes))
+        portions = [_with_payloads(whole.where(chosen), payloads.where(chosen)) for chosen in in_pass]
+        warc.write_files([*portions, rewritten.where("revisits").withColumn("payload", F.lit(b""))], folder)

@@ -133,7 +133,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     records = warc.response_records(read_table(spark, data_dir, "pages"), datetime.now(UTC))
     archive, exported = ContentArchive.create(records, scratch_folder(spark)), scratch_folder(spark)
     page_id = warc.field(warc.PAGE_ID).cast("long")
-    warc.write_files(archive.records_with_revisits(MIN_REVISIT_BYTES, priority=page_id), exported)
+    archive.export(exported, MIN_REVISIT_BYTES, priority=page_id)
 
     summaries = warc.read_files(spark, exported).select(
         page_id.alias("page_id"),

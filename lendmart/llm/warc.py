@@ -9,7 +9,7 @@ import io
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from itertools import chain
 from typing import BinaryIO
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.scratch import locate, store, write_long_rows
 from lendmart.llm.tasks import BATCH_BYTES, map_partitions, whole_text
+from lendmart.operators.rows import union_all
 from lendmart.sources import files
 from lendmart.sources.tables import ParquetTable
 
@@ -111,13 +112,18 @@ def revisit_header(header: Column, original: Column) -> Column:
     return F.encode(F.concat(kept, F.lit("\r\n"), _lines(fields), F.lit("\r\n"), http), _BYTES)
 
 
-def write_files(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, level: int = 4) -> None:
+def write_files(
+    records: DataFrame | Sequence[DataFrame], folder: str, file_bytes: int = FILE_BYTES, level: int = 4
+) -> None:
     """Write ``.warc.gz`` files of about ``file_bytes``, each record a gzip member, to a folder that has none yet.
 
     Each attempt of a task writes files of its own, and Spark commits a manifest of the attempts that count. What
     a lost executor leaves behind is in no manifest, and :func:`read_files` never sees it.
+
+    Records that come in several portions are written one portion after the other.
     """
-    folder = files.qualified(records.sparkSession, folder)
+    portions = [records] if isinstance(records, DataFrame) else records
+    folder = files.qualified(portions[0].sparkSession, folder)
 
     def write(tables):
         rows = chain.from_iterable(zip(table["header"].to_pylist(), table["payload"].to_pylist()) for table in tables)
@@ -132,8 +138,11 @@ def write_files(records: DataFrame, folder: str, file_bytes: int = FILE_BYTES, l
             system.move(f"{path}.open", path)
             yield {"name": [name]}
 
-    filled = records.select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    write_long_rows(map_partitions(filled, write, "name string", "payload"), files.join(folder, _MANIFEST))
+    names = []
+    for portion in portions:
+        filled = portion.select("header", F.coalesce("payload", F.lit(b"")).alias("payload"))
+        names.append(store(map_partitions(filled, write, "name string", "payload")))
+    write_long_rows(union_all(names), files.join(folder, _MANIFEST))
 
 
 def parse_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
