@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.llm import ngram_shards
@@ -25,7 +25,7 @@ from lendmart.llm.mapped import map_arrays, write_arrays
 from lendmart.llm.ngram_trie import Quantiser, map_trie, write_trie
 from lendmart.llm.parcels import PARCELS, Columns, Route, pack, unpack_all
 from lendmart.llm.scratch import interim_tables, shuffles_released, store
-from lendmart.llm.tasks import id_and_text, map_groups
+from lendmart.llm.tasks import map_groups, whole_text
 from lendmart.operators.rows import union_all
 from lendmart.sources import files
 
@@ -80,12 +80,24 @@ def _tokenised(table: pa.Table) -> tuple[Columns, int]:
     block = {
         "doc_id": table["doc_id"].fill_null(0).to_numpy(),
         "lacks_id": table["doc_id"].is_null().to_numpy(),
+        "learnt": table["learnt"].to_numpy(),
         "words": hashes,
         "tokens": tokens.astype(np.int32),
     }
     return block, len(tokens)
 
 
+def _blocks_of(docs: DataFrame, learn_from: Column, keep: Store, sizing: Sizing) -> Blocks:
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text(), learn_from.eqNullSafe(True))
+    return Blocks.cut(rows.toDF("doc_id", "text", "learnt"), _tokenised, keep, sizing)
+
+
+def _learnt_tokens(block: Columns) -> np.ndarray:
+    """The tokens of those texts of a block that the model learns from."""
+    tokens = block["tokens"]
+    return tokens[np.repeat(block["learnt"], np.diff(np.flatnonzero(tokens == _START), append=len(tokens)))]
+
+
 def _with_every_shard(parcels: DataFrame, route: Route, nothing: Columns) -> DataFrame:
     """The delivered parcels and an empty one for each shard, so that every shard writes a file."""
     empty = parcels.sparkSession.range(route.receivers).select("id", F.lit(pack(nothing)))
@@ -96,9 +108,10 @@ def _write_vocabulary(blocks: Blocks, route: Route, folder: str) -> tuple[int, i
     """Count the tokens and number them, frequent ones low. Returns the texts, the tokens and the distinct ones."""
 
     def send(address, block):
-        words = block["words"][_END:]
-        counts = np.bincount(block["tokens"])[_END:]
-        yield route.send(address, scaled(words, route.receivers), {"word": words, "count": counts})
+        counts = np.bincount(_learnt_tokens(block))
+        seen = _END + np.flatnonzero(counts[_END:])
+        words = block["words"][seen]
+        yield route.send(address, scaled(words, route.receivers), {"word": words, "count": counts[seen]})
 
     def write(shard, parcels):
         items = unpack_all(parcels)
@@ -150,7 +163,7 @@ def _write_trie(blocks: Blocks, model: LanguageModel) -> None:
     route = Route(model.trie_shards, blocks.route.fan_out)
 
     def send(address, block):
-        paths = model.paths_of(block)
+        paths = model.paths_of(block | {"tokens": _learnt_tokens(block)})
         yield route.send(address, paths.shards, paths.items | {"count": ngram_shards.occurrences(paths)})
 
     def report(shard, parcels):
@@ -171,33 +184,42 @@ def _write_trie(blocks: Blocks, model: LanguageModel) -> None:
     written.agg(F.sum("bytes")).collect()
 
 
-def train(
-    docs: DataFrame, folder: str, order: int = 3, discount: float = 0.9, bits: int = 8, sizing: Sizing = Sizing()
-) -> LanguageModel:
-    """Count every n-gram of every row up to length ``order``, and write the model to a ``folder`` that holds none.
-
-    Null and empty texts count as one end token, and a repeated row counts each time. Ids play no part. Without
-    rows, the model knows no token and gives each the probability 1.
-    """
-    spark = docs.sparkSession
+def _trained(
+    docs: DataFrame, learn_from: Column, folder: str, smoothing: tuple[int, float, int], sizing: Sizing, keep: Store
+) -> tuple[LanguageModel, Blocks]:
+    """Write a model of some order, discount and bits. Returns it with all rows as blocks of its word ids."""
+    spark, (order, discount, bits) = docs.sparkSession, smoothing
     if not (order >= 2 and 0 < discount < 1 and 2 <= bits <= 16):
         raise ValueError("the order must be at least 2, the discount between 0 and 1, and the bits from 2 to 16")
     folder, description = files.qualified(spark, folder), files.join(folder, "model.json")
     if files.exists(spark, description):
         raise FileExistsError(description)
 
-    with shuffles_released(spark), interim_tables(spark) as until_written:
+    with shuffles_released(spark):
         with interim_tables(spark) as until_numbered:
-            blocks = Blocks.cut(id_and_text(docs), _tokenised, until_numbered, sizing)
+            blocks = _blocks_of(docs, learn_from, until_numbered, sizing)
             # Words repeat within a block, so fewer of them travel than there are tokens.
-            word_route, trie_route = sizing.route(blocks.items / 3), sizing.route(blocks.items)
+            word_route = sizing.route(blocks.items / 3)
             seen = _write_vocabulary(blocks, word_route, folder)
-            layout = word_route.receivers, trie_route.receivers, max(1, sizing.shard_items // _LANES_PER_SHARD)
+            lane_tokens = max(1, sizing.shard_items // _LANES_PER_SHARD)
+            layout = word_route.receivers, sizing.route(blocks.items).receivers, lane_tokens
             model = LanguageModel(folder, order, discount, bits, *seen, *layout)
-            blocks = _numbered(blocks, model, until_written)
+            blocks = _numbered(blocks, model, keep)
         _write_trie(blocks, model)
     files.write_bytes(spark, json.dumps(asdict(model)).encode(), description)
-    return model
+    return model, blocks
+
+
+def train(
+    docs: DataFrame, folder: str, order: int = 3, discount: float = 0.9, bits: int = 8, sizing: Sizing = Sizing()
+) -> LanguageModel:
+    """Count every n-gram of every row up to length ``order``, and write the model to a ``folder`` that holds none.
+
+    Null and empty texts count as one end token, and a repeated row counts each time. Ids play no part. Without
+    rows, the model knows no token and gives each the probability 1.
+    """
+    with interim_tables(docs.sparkSession) as until_written:
+        return _trained(docs, F.lit(True), folder, (order, discount, bits), sizing, until_written)[0]
 
 
 def _scores(blocks: Blocks, model: LanguageModel) -> DataFrame:
@@ -238,6 +260,12 @@ def _scores(blocks: Blocks, model: LanguageModel) -> DataFrame:
     return blocks.with_replies(route.receive(blocks.map(ask), answer, PARCELS), add_up, SCORES)
 
 
+def _portions(blocks: Blocks, passes: int, sizing: Sizing) -> list[Blocks]:
+    """A pass is only worth its stages if it can keep every core busy."""
+    cores = blocks.table.sparkSession.sparkContext.defaultParallelism
+    return blocks.portions(max(1, min(passes, sizing.route(blocks.items).receivers // (4 * cores))))
+
+
 def score(docs: DataFrame, model: LanguageModel, passes: int = 3, sizing: Sizing = Sizing()) -> DataFrame:
     """Every row as ``doc_id, n_tokens, n_known, unigram_score, score``; the scores are log10 probabilities.
 
@@ -246,10 +274,26 @@ def score(docs: DataFrame, model: LanguageModel, passes: int = 3, sizing: Sizing
     """
     spark, results = docs.sparkSession, []
     with interim_tables(spark) as until_scored:
-        blocks = Blocks.cut(id_and_text(docs), _tokenised, until_scored, sizing)
-        # A pass is only worth its stages if it can keep every core busy.
-        busy = sizing.route(blocks.items).receivers // (4 * spark.sparkContext.defaultParallelism)
-        for portion in blocks.portions(max(1, min(passes, busy))):
+        for portion in _portions(_blocks_of(docs, F.lit(False), until_scored, sizing), passes, sizing):
             with interim_tables(spark) as for_this_pass:
                 results.append(store(_scores(_numbered(portion, model, for_this_pass), model)))
     return union_all(results)
+
+
+def train_and_score(
+    docs: DataFrame,
+    learn_from: Column,
+    folder: str,
+    order: int = 3,
+    discount: float = 0.9,
+    bits: int = 8,
+    passes: int = 3,
+    sizing: Sizing = Sizing(),
+) -> tuple[LanguageModel, DataFrame]:
+    """:func:`train` on the rows for which ``learn_from`` is true, and :func:`score` all rows by that model.
+
+    The results are those of the two calls, but the corpus is read, tokenised and looked up in the vocabulary once.
+    """
+    with interim_tables(docs.sparkSession) as until_scored:
+        model, blocks = _trained(docs, learn_from, folder, (order, discount, bits), sizing, until_scored)
+        return model, union_all([store(_scores(portion, model)) for portion in _portions(blocks, passes, sizing)])

@@ -43,8 +43,8 @@ def _sha256(content: Column | str) -> Column:
 def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model that has not seen one seventh of them."""
     docs, held_out = read_table(spark, data_dir), _in_fold(2, 7)
-    model = language_model.train(docs.where(~held_out), scratch_folder(spark))
-    return language_model.score(docs, model).select(
+    model, scores = language_model.train_and_score(docs, ~held_out, scratch_folder(spark))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lendmart.llm import language_model, queries
 from lendmart.llm.elias_fano import EliasFano
@@ -104,6 +105,16 @@ def test_odd_rows_and_split_contexts_over_many_shards(spark, tmp_path, order):
     assert_scores(actual, scored, PlainModel((text for _, text in training), order, bits=12))
 
 
+@pytest.mark.parametrize("first_unseen", [0, 1010])
+def test_rows_that_are_only_scored_teach_nothing_even_if_they_fill_whole_blocks(spark, tmp_path, first_unseen):
+    rows = [(1, None), (2, ""), (None, "never learnt"), *((1000 + seed, prose(seed, 150, 40)) for seed in range(30))]
+    learn_from = F.col("doc_id") < first_unseen
+    model, scores = language_model.train_and_score(documents(spark, rows), learn_from, str(tmp_path), sizing=TINY)
+    plain = PlainModel(text for doc_id, text in rows if doc_id is not None and doc_id < first_unseen)
+    assert (model.tokens, model.distinct_tokens) == (plain.totals[()], plain.successors[()])
+    assert_scores(rows_of(scores), rows, plain)
+
+
 def test_an_empty_corpus_gives_a_model_that_knows_nothing(spark, tmp_path):
     model = language_model.train(documents(spark, []), str(tmp_path))
     assert rows_of(language_model.score(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
