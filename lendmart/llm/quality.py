@@ -7,13 +7,15 @@ keyword lists do not.
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lendmart.llm.tasks import whole_text
+from lendmart.operators.skew import broadcast_if_small, even_join
+from lendmart.runtime import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 SYMBOLS = r"#*$%&|<>"
@@ -22,8 +24,10 @@ SYMBOLS = r"#*$%&|<>"
 # before these classes and all other characters after them.
 CHARACTER_CLASSES = (r"\p{Ll}\p{Lo}\p{Lm}\p{M}", r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:?'"()\-""")
 
-# Fewer than a thousand languages, and fewer than a thousand words in each, can exceed this share.
-MIN_SHARE = 0.001
+REFERENCES = "lang string, character_shares array<double>, common_words array<string>, word_shares array<double>"
+
+# Up to so many references are written into the plan. More are joined, with the same results.
+INLINED_REFERENCES = 64
 
 # The bits that hold any place in an array.
 _PLACE_BITS = 31
@@ -39,16 +43,6 @@ class QualityRules:
     max_word_distance: float = 0.24
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """A language's shares of each character class, and of each common word followed by that of all other words."""
-
-    lang: str
-    character_shares: list[float]
-    common_words: list[str]
-    word_shares: list[float]
-
-
 def _language(docs: DataFrame) -> Column:
     return whole_text("lang") if "lang" in docs.columns else F.lit("")
 
@@ -88,38 +82,36 @@ def _with_characters(rows: DataFrame) -> DataFrame:
     return _evaluated(rows, characters=counts, others=F.col(f"rest{len(classes)}"))
 
 
-def _shares(counts: Sequence[int]) -> list[float]:
-    return [count / sum(counts) for count in counts]
+def _shares(counts: Column, total: Column) -> Column:
+    return F.transform(counts, lambda count: count / total)
 
 
-def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> list[LanguageReference]:
-    """The reference of each language, counted over all its documents. A null or absent ``lang`` is one language.
+def fit_references(docs: DataFrame, common_words: int = 24, min_words: int = 1000) -> DataFrame:
+    """A stored table of REFERENCES: one for each language that has ``min_words`` words, however rare it is.
 
-    A language needs ``min_words`` words and more than a thousandth of the corpus, which bounds what is collected.
-    The references describe what is usual, so for a corpus that is largely junk, fit them on a trusted one.
+    A reference holds the shares of each character class, and of each common word followed by that of all other words,
+    counted over all the language's documents. A null or absent ``lang`` is one language.
+    The references describe what is usual, so if a language is largely junk, fit them on a trusted corpus.
     """
     rows = docs.select(_language(docs).alias("lang"), whole_text().alias("text"))
-    classes = (F.sum(F.col("characters")[index]) for index in range(len(CHARACTER_CLASSES) + 2))
-    # A text has at most one word more than it has white space.
-    sums = {"length": F.sum("length"), "most_words": F.sum(F.col("characters")[0] + 1), "characters": F.array(*classes)}
-    totals = _with_characters(rows).groupBy("lang").agg(*(total.alias(name) for name, total in sums.items()))
-    largest = totals.orderBy(F.desc("length"), "lang").limit(round(1 / MIN_SHARE)).collect()
-    languages = {row.lang: row for row in largest if row.length > MIN_SHARE * sum(each.length for each in largest)}
-    if not languages:
-        return []
-
-    most_words = F.map_from_arrays(F.lit(list(languages)), F.lit([row.most_words for row in languages.values()]))
+    classes = F.array(*(F.sum(F.col("characters")[index]) for index in range(len(CHARACTER_CLASSES) + 2)))
+    totals = _with_characters(rows).groupBy("lang").agg(F.sum("length").alias("length"), classes.alias("characters"))
+
     counts = rows.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    frequent = F.when(F.col("count") > MIN_SHARE * F.try_element_at(most_words, "lang"), F.col("word"))
-    binned = counts.where(F.col("lang").isin(list(languages))).groupBy("lang", frequent).sum("count").collect()
-    references = []
-    for lang, row in languages.items():
-        own = {word: count for each, word, count in binned if each == lang}
-        common = sorted(own.keys() - {None}, key=lambda word: (-own[word], word))[:common_words]
-        histogram = [own.pop(word) for word in common] + [sum(own.values())]
-        if sum(histogram) >= max(min_words, 1):
-            references.append(LanguageReference(lang, _shares(row.characters), common, _shares(histogram)))
-    return references
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("words")).where(F.col("words") >= max(min_words, 1))
+    ranked = counts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word")))
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word", "count")))
+    leading = ranked.where(F.col("rank") <= max(common_words, 1)).groupBy("lang")
+    common = leading.agg(F.slice(in_order, 1, common_words).alias("common"))
+
+    others = F.aggregate("common.count", F.col("words"), lambda left, count: left - count)
+    references = sizes.join(totals, "lang").join(common, "lang").select(
+        "lang",
+        _shares(F.col("characters"), F.col("length")).alias("character_shares"),
+        F.col("common.word").alias("common_words"),
+        _shares(F.array_append("common.count", others), F.col("words")).alias("word_shares"),
+    )
+    return materialize(references)
 
 
 def js_distance(counts: Column, total: Column, shares: Column) -> Column:
@@ -181,12 +173,12 @@ def _repeat_words(words: Column, sorted_keys: Column) -> Column:
     return F.size(_let(F.sort_array(F.transform(suspects, spelled_out)), covered)).cast("long")
 
 
-def _with_base_counts(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
-    """Add the base counts, and as ``common`` the words that any reference lists, each between two blanks."""
-    vocabulary = sorted({word for reference in references for word in reference.common_words})
+def _with_base_counts(rows: DataFrame, vocabulary: list[str] | None) -> DataFrame:
+    """Add the base counts, and as ``common`` the words, each between two blanks; only a ``vocabulary``'s if given."""
 
     def of_words(words):
-        common = _padded(F.array_join(F.filter(words, lambda word: word.isin(vocabulary)), "  "))
+        listed = words if vocabulary is None else F.filter(words, lambda word: word.isin(vocabulary))
+        common = _padded(F.array_join(listed, "  "))
         return F.struct(words.alias("words"), _window_keys(words).alias("keys"), common.alias("common"))
 
     rows = _evaluated(rows, split=_let(_words(F.col("text")), of_words))
@@ -225,38 +217,68 @@ def _word_histogram(reference: Column) -> Column:
     return F.aggregate(reference["common_words"], start, take_out, with_others)
 
 
-def _best_fit(references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    """The distances from the document's own language or, if either exceeds its limit, from the closest one."""
-    layout = "lang: string, character_shares: array<double>, common_words: array<string>, word_shares: array<double>"
-    known = F.array(*(F.struct(*map(F.lit, astuple(reference))).cast(f"struct<{layout}>") for reference in references))
-    known = known.cast(f"array<struct<{layout}>>")
+def _fit(reference: Column, rules: QualityRules) -> Column:
+    """The document's distances from a reference, led by how far the worse of them exceeds its limit."""
 
-    def fit(reference):
-        def graded(distances):
-            excess = F.greatest(distances[0] - rules.max_character_distance, distances[1] - rules.max_word_distance)
-            return F.struct(excess.alias("excess"), reference["lang"].alias("lang"), distances.alias("distances"))
+    def graded(distances):
+        excess = F.greatest(distances[0] - rules.max_character_distance, distances[1] - rules.max_word_distance)
+        return F.struct(excess.alias("excess"), reference["lang"].alias("lang"), distances.alias("distances"))
 
-        characters = js_distance(F.col("characters"), F.col("length"), reference["character_shares"])
-        words = js_distance(_word_histogram(reference), F.col("n_words"), reference["word_shares"])
-        return _let(F.array(characters, words), graded)
+    characters = js_distance(F.col("characters"), F.col("length"), reference["character_shares"])
+    words = js_distance(_word_histogram(reference), F.col("n_words"), reference["word_shares"])
+    return _let(F.array(characters, words), graded)
 
-    own = F.array_min(F.transform(F.filter(known, lambda reference: reference["lang"] == F.col("lang")), fit))
-    return _let(own, lambda best: F.when(best["excess"] <= 0, best).otherwise(F.array_min(F.transform(known, fit))))
 
+def _seeks_closest(own_fit: Column) -> Column:
+    """Whether the document is too far from its own reference, or has neither a reference nor a language."""
+    return F.coalesce(own_fit["excess"] > 0, F.col("lang") == "")
 
-def _judged(docs: DataFrame, references: Sequence[LanguageReference] | None, rules: QualityRules) -> DataFrame:
-    references = fit_references(docs) if references is None else references
+
+def _measured(docs: DataFrame, vocabulary: list[str] | None, rules: QualityRules) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"), _language(docs).alias("lang"), whole_text().alias("text"))
     n_words = F.col("n_words")
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    rows = _with_base_counts(_with_characters(rows), references)
-    rows = _evaluated(rows, fit=F.when(~failed, _best_fit(references, rules)))
-    return rows.withColumns({"base_failed": failed, "kept": ~failed & (F.coalesce("fit.excess", F.lit(0.0)) <= 0)})
+    return _with_base_counts(_with_characters(rows), vocabulary).withColumn("base_failed", failed)
 
 
-def assess(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
-) -> DataFrame:
+def _fitted_inline(docs: DataFrame, references: Sequence[Row], rules: QualityRules) -> DataFrame:
+    known = F.array(*(F.struct(*map(F.lit, reference)).cast(f"struct<{REFERENCES}>") for reference in references))
+    known = known.cast(f"array<struct<{REFERENCES}>>")
+
+    def closest(candidates):
+        return F.array_min(F.transform(candidates, lambda reference: _fit(reference, rules)))
+
+    own = closest(F.filter(known, lambda reference: reference["lang"] == F.col("lang")))
+    best = _let(own, lambda fit: F.when(_seeks_closest(fit), closest(known)).otherwise(fit))
+    vocabulary = sorted({word for reference in references for word in reference.common_words})
+    return _evaluated(_measured(docs, vocabulary, rules), fit=F.when(~F.col("base_failed"), best))
+
+
+def _fitted_by_joins(docs: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each row meets its own reference, and each distinct text that seeks the closest one meets them all."""
+    known = references.select("lang", F.struct("*").alias("reference"))
+    rows = even_join(known, "lang", "left")(_measured(docs, None, rules))
+    passed, fit = ~F.col("base_failed"), _fit(F.col("reference"), rules)
+    rows = _evaluated(rows, own=F.when(passed & F.col("reference").isNotNull(), fit), digest=F.sha2("text", 256))
+    seeking = passed & _seeks_closest(F.col("own"))
+    texts = materialize(rows.where(seeking).select("digest", "characters", "length", "n_words", "common").distinct())
+    pairs = texts.crossJoin(broadcast_if_small(known.select("reference")))
+    closest = materialize(pairs.groupBy("digest").agg(F.min(fit).alias("closest")))
+    rows = even_join(closest, "digest", "left")(rows)
+    return rows.withColumn("fit", F.when(seeking, F.col("closest")).otherwise(F.col("own")))
+
+
+def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
+    references = fit_references(docs) if references is None else references
+    references = references.select("lang", "character_shares", "common_words", "word_shares")
+    if len(first := references.take(INLINED_REFERENCES + 1)) <= INLINED_REFERENCES:
+        rows = _fitted_inline(docs, first, rules)
+    else:
+        rows = _fitted_by_joins(docs, references, rules)
+    return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("fit.excess", F.lit(0.0)) <= 0))
+
+
+def assess(docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()) -> DataFrame:
     """The measures and the verdict of every row. References are fitted on ``docs`` unless they are given.
 
     - ``n_words`` between ASCII white space, their ``word_chars``, and ``n_symbols`` out of ``#*$%&|<>``;
@@ -265,8 +287,8 @@ def assess(
     - ``base_failed`` if the text is too short for histograms to mean much, or mostly repeats itself;
     - ``character_distance`` and ``word_distance`` from ``reference_lang``, and whether the row is ``kept``.
 
-    A document whose ``lang`` is null, unknown or wrong is judged by the closest reference. The distances are
-    null if the base rules fail it, and also if there is no reference, in which case those rules decide. Null and
+    A document whose ``lang`` is null or wrong is judged by the closest reference. The distances are null if the base
+    rules fail it, and also if it names a language that has no reference, in which case those rules decide. Null and
     empty texts have no words and fail. Each row is judged alone, so null ids and repeated rows are no special case.
     """
     return _judged(docs, references, rules).select(
@@ -285,7 +307,7 @@ def assess(
 
 
 def drop_low_quality(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that :func:`assess` keeps, with all their columns. Nothing is shuffled."""
+    """The rows that :func:`assess` keeps, with all their columns. With few languages they are not shuffled."""
     return _judged(docs, references, rules).where("kept").select("row.*")

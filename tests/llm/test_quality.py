@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart import runtime
 from lendmart.llm import quality, queries
+from lendmart.runtime import small_frame
 from tests.llm.samples import ODD_ROWS, UNKEYED_ROWS, documents, words_of
 from tests.support import plan_of, rows_of
 
@@ -54,6 +56,7 @@ def test_the_distance_is_that_of_jensen_and_shannon_less_chance(spark):
 
 
 def test_references_hold_each_language_s_most_common_words(corpus, references):
+    references = references.collect()
     assert {reference.lang for reference in references} == {"de", "en", "es", "fr"}
     german = next(reference for reference in references if reference.lang == "de")
     counts = Counter(word for (text,) in rows_of(corpus.where("lang = 'de'"), "text") for word in words_of(text))
@@ -76,3 +79,29 @@ def test_without_references_the_base_rules_decide(spark):
     verdicts = quality.assess(documents(spark, [UNKEYED_ROWS[0], (2, "short")]))
     assert rows_of(verdicts, "doc_id", "kept", "word_distance") == [(1, True, None), (2, False, None)]
     assert quality.drop_low_quality(documents(spark, [])).count() == 0
+
+
+def invented_prose(seed, ending, words=300):
+    """Clean text in a language that is made up for the test, and whose words all have one ending."""
+    chance, syllables = random.Random(seed), [first + second for first in "bdgklmnprt" for second in "aeiou"]
+    ranks = (int(2499 ** chance.random()) for _ in range(words))
+    return " ".join(syllables[rank // 50] + syllables[rank % 50] + ending for rank in ranks)
+
+
+def test_clean_prose_stays_however_rare_its_language_is(spark):
+    rows = [(seed, invented_prose(seed, "x"), "rare") for seed in range(4)] + [(4, invented_prose(4, "q"), "tiny")]
+    usual = spark.range(5, 5005).select("id", F.lit(invented_prose(5, "s")), F.lit("usual"))
+    docs = small_frame(spark, rows, "doc_id long, text string, lang string").union(usual)
+    verdicts = rows_of(quality.assess(docs).where("doc_id < 6"), "doc_id", "kept", "reference_lang")
+    assert verdicts == [(doc_id, True, lang) for doc_id, lang in enumerate(["rare"] * 4 + [None, "usual"])]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [runtime.MAX_BROADCAST_BYTES, 0])
+def test_joined_references_give_the_same_verdicts(corpus, references, monkeypatch, broadcast_bytes):
+    labels = F.array("lang", "lang", F.lit("en"), F.lit("unheard of"), F.lit(None))
+    docs = corpus.where("doc_id < 300").withColumn("lang", F.get(labels, (F.col("doc_id") % 5).cast("int")))
+    docs = docs.union(docs.where("doc_id < 20"))
+    inlined = rows_of(quality.assess(docs, references))
+    monkeypatch.setattr(quality, "INLINED_REFERENCES", 2)
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert rows_of(quality.assess(docs, references)) == inlined
