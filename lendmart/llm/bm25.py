@@ -1,5 +1,6 @@
 """A BM25 inverted index over one shard of tokenised documents, from which documents can be taken out."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,17 @@ class Bm25:
     b: float = 0.75
     query_terms: int = 32
 
+    def weigh(self, ids: Ragged) -> tuple[Ragged, Ragged]:
+        """The distinct terms of each document, and their weights in it."""
+        terms, counts = term_counts(ids, len(self.idf))
+        counts = counts.astype(np.float32)
+        norms = self.k1 * (1 - self.b + self.b * ids.lengths / self.mean_length)
+        saturated = counts * (self.k1 + 1) / (counts + norms.astype(np.float32)[terms.owners])
+        return terms, Ragged(self.idf[terms.values] * saturated, terms.offsets)
+
+    def query(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return terms[np.argsort(-weights, kind="stable")[: self.query_terms]]
+
 
 def inverse_frequencies(document_frequencies: np.ndarray, documents: int) -> np.ndarray:
     return np.log1p((documents - document_frequencies + 0.5) / (document_frequencies + 0.5)).astype(np.float32)
@@ -30,32 +42,33 @@ def term_counts(ids: Ragged, vocabulary_size: int) -> tuple[Ragged, np.ndarray]:
     return Ragged((keys % vocabulary_size).astype(ids.values.dtype), keys.searchsorted(firsts)), counts
 
 
+def take_best(scores: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+    """Yield the unused documents by falling score, the first of equals first, and mark them used."""
+    scores = np.where(unused, scores, -1.0)
+    while scores[best := int(scores.argmax())] >= 0:
+        unused[best], scores[best] = False, -1.0
+        yield best
+
+
 class ShardIndex:
     """Postings of every term of every document. Each document is handed out once."""
 
     def __init__(self, ids: Ragged, weighting: Bm25):
-        self._terms, counts = term_counts(ids, len(weighting.idf))
-        owners, counts = self._terms.owners, counts.astype(np.float32)
-        norms = weighting.k1 * (1 - weighting.b + weighting.b * ids.lengths / weighting.mean_length)
-        saturated = counts * (weighting.k1 + 1) / (counts + norms.astype(np.float32)[owners])
-        self._weights = Ragged(weighting.idf[self._terms.values] * saturated, self._terms.offsets)
-        self._query_terms = weighting.query_terms
+        self._terms, self._weights = weighting.weigh(ids)
+        self._weighting = weighting
 
         by_term = np.argsort(self._terms.values, kind="stable")
         self._posting_sizes = np.bincount(self._terms.values, minlength=len(weighting.idf))
         self._posting_starts = offsets_of(self._posting_sizes)
-        self._posted_documents, self._posted_weights = owners[by_term], self._weights.values[by_term]
+        self._posted_documents, self._posted_weights = self._terms.owners[by_term], self._weights.values[by_term]
         self.unused = np.ones(len(ids), bool)
 
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document of the shard for the query that ``seed`` makes."""
-        query = self._terms[seed][np.argsort(-self._weights[seed], kind="stable")[: self._query_terms]]
+        query = self._weighting.query(self._terms[seed], self._weights[seed])
         postings = ranges(self._posting_starts[query], self._posting_sizes[query])
         return np.bincount(self._posted_documents[postings], self._posted_weights[postings], len(self.unused))
 
     def take_neighbours(self, seed: int):
         """Yield unused documents, the best match for ``seed`` first and the first of equals, and mark them used."""
-        scores = np.where(self.unused, self.scores(seed), -1.0)
-        while scores[best := int(scores.argmax())] >= 0:
-            self.unused[best], scores[best] = False, -1.0
-            yield best
+        yield from take_best(self.scores(seed), self.unused)

@@ -1,31 +1,45 @@
 """Packing documents into training sequences in which neighbours are lexically related.
 
-Documents are dealt into shards of a few million tokens, each with a BM25 index of its own. A seed opens a
-sequence, and the unused documents that match it best fill the rest. The document that overflows is cut, and its
-remainder is the seed of the next sequence, so only the last sequence of a shard needs padding.
+A seed opens a sequence, and the unused documents of the whole corpus that match it best by BM25 fill the rest. The
+document that overflows is cut, and its remainder is the seed of the next sequence, so only the last sequence needs
+padding. Indexing, searching and cutting run in parallel. Each choice depends on all before it, so one task makes them.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.llm.arrays import Ragged, slices
+from lendmart.llm.arrays import Ragged, offsets_of, slices
+from lendmart.llm.blocks import Store
 from lendmart.llm.bm25 import Bm25, ShardIndex, inverse_frequencies, term_counts
 from lendmart.llm.byte_bpe import BLOCK_BYTES, encode_block
-from lendmart.llm.scratch import store
-from lendmart.llm.tasks import id_and_text, map_groups, map_partitions, ship_library
+from lendmart.llm.corpus_index import CorpusNeighbours, build_index, search_all
+from lendmart.llm.scratch import interim_tables, store
+from lendmart.llm.tasks import id_and_text, map_groups, map_partitions, map_tables, ship_library
 from lendmart.llm.vocabulary import Vocabulary
+from lendmart.operators.skew import broadcast_if_small
+from lendmart.runtime import shared_folder
+from lendmart.sources import files
 
 SHARD_TOKENS = 2_000_000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
+_PLACEMENT = ("document", "start", "length", "sequence_id", "offset")
+_PLACEMENTS_AT_ONCE = 65_536
 
-def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Yield the pieces of a shard as ``(document, start, length, sequence, offset)``."""
+# The bits of a monotonically increasing id that count the rows within a partition.
+_ROW_BITS = 33
+
+
+def fill_windows(
+    index: ShardIndex | CorpusNeighbours, lengths: Sequence[int], window: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """Yield the pieces of the indexed documents as ``(document, start, length, sequence, offset)``."""
     sequence, document, start = 0, None, 0
     while document is not None or index.unused.any():
         if document is None:
@@ -74,6 +88,30 @@ def _term_statistics(tokenised: DataFrame, terms: int, id_type: np.dtype) -> tup
     return frequencies, int(sums["tokens"].to_numpy().sum())
 
 
+def _numbers(tokenised: DataFrame, interim: Store) -> DataFrame:
+    """Each ``row`` with its number as a ``document``, counted from 0 in the order of the ids."""
+    ordered = tokenised.select("row", "doc_id", "digest").orderBy(F.asc_nulls_last("doc_id"), "digest")
+    places = interim(ordered.select("row", F.monotonically_increasing_id().alias("place")))
+    part = F.shiftright("place", _ROW_BITS).cast("int")
+    sizes = dict(places.groupBy(part).count().collect())
+    firsts = F.lit(offsets_of([sizes.get(each, 0) for each in range(max(sizes))]).tolist())
+    return places.select("row", (firsts[part] + F.col("place") % 2**_ROW_BITS).alias("document"))
+
+
+def _cut(tokenised: DataFrame, placements: DataFrame, id_type: np.dtype) -> DataFrame:
+    def widen(table):
+        ids = Ragged.from_binary(table["ids"], id_type)
+        wide = Ragged(ids.values.astype("<u4"), ids.offsets)
+        return dict(zip(table.column_names, table.columns)) | {"ids": wide.to_binary()}
+
+    width = id_type.itemsize
+    size = (F.length("ids") / width).cast("long").alias("doc_tokens")
+    piece = F.col("ids").substr((F.col("start") * width + 1).cast("int"), (F.col("length") * width).cast("int"))
+    rows = tokenised.join(broadcast_if_small(placements), "row")
+    pieces = rows.select("doc_id", "start", "length", size, "sequence_id", "offset", piece.alias("ids"))
+    return map_tables(pieces, widen, PIECES, "ids")
+
+
 def pack(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, window: int = 2048, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
@@ -82,20 +120,21 @@ def pack(
     A document is its ids followed by ``end_id``, ``doc_tokens`` in all. A piece holds ``length`` of them from
     ``start`` on, as little-endian 32-bit ``ids``, and lies at ``offset`` in the sequence ``sequence_id``. Sequences
     have no gaps and at most ``window`` tokens. The terms of the index are the ids, weighted over the whole corpus.
+    A corpus of more than ``shard_tokens`` is indexed in shards, which changes no result: every seed searches them all.
 
     A null or empty text is the end id alone. Rows with a null id and repeated rows are packed like any others.
     Among equally good neighbours the smallest id wins, so the result does not depend on how ``docs`` is partitioned.
     """
     terms = max(len(vocabulary), end_id + 1)
     id_type = np.min_scalar_type(terms)
-    tokenised = store(_tokenised(docs, vocabulary, end_id, id_type))
+    keys = {"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")}
+    tokenised = store(_tokenised(docs, vocabulary, end_id, id_type).withColumns(keys))
     frequencies, tokens = _term_statistics(tokenised, terms, id_type)
     documents = int(frequencies[end_id])
     weighting = Bm25(inverse_frequencies(frequencies, documents), tokens / max(documents, 1))
-    shards = max(1, math.ceil(tokens / shard_tokens))
 
-    def pack_shard(shard, table):
-        table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
+    def pack_in_memory(_, table):
+        table = table.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
         ids = Ragged.from_binary(table["ids"], id_type)
         pieces = np.array(list(fill_windows(ShardIndex(ids, weighting), ids.lengths.tolist(), window)))
         document, start, length, sequence, offset = np.ascontiguousarray(pieces.T)
@@ -104,13 +143,30 @@ def pack(
             "start": start,
             "length": length,
             "doc_tokens": ids.lengths[document],
-            "sequence_id": sequence * shards + shard,
+            "sequence_id": sequence,
             "offset": offset,
             "ids": slices(ids.values.astype("<u4"), ids.offsets[document] + start, length).to_binary(),
         }
 
-    dealt = tokenised.withColumn("shard", F.pmod(F.xxhash64("doc_id", "ids"), F.lit(shards)))
-    return map_groups(dealt, "shard", pack_shard, PIECES)
+    if tokens <= shard_tokens:
+        return map_groups(tokenised.withColumn("shard", F.lit("all")), "shard", pack_in_memory, PIECES)
+
+    spark = docs.sparkSession
+    with interim_tables(spark) as interim, files.short_lived_folder(spark, shared_folder(spark)) as folder:
+        numbers = broadcast_if_small(_numbers(tokenised, interim))
+        numbered = tokenised.join(numbers, "row").select("document", "ids")
+        index = build_index(numbered, id_type, weighting, frequencies, documents, shard_tokens, folder)
+        found = search_all(numbered, id_type, weighting, index)
+
+        def place(_):
+            neighbours = CorpusNeighbours(index, found)
+            pieces = fill_windows(neighbours, neighbours.lengths, window)
+            while batch := list(islice(pieces, _PLACEMENTS_AT_ONCE)):
+                yield pa.record_batch(dict(zip(_PLACEMENT, np.ascontiguousarray(np.array(batch, np.int64).T))))
+
+        placed = spark.range(1, numPartitions=1).mapInArrow(place, ", ".join(f"{name} long" for name in _PLACEMENT))
+        placements = store(placed.join(numbers, "document").drop("document"))
+    return _cut(tokenised, placements, id_type)
 
 
 def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from lendmart.llm import packing, queries
+from lendmart.llm import corpus_index, packing, queries
 from lendmart.llm.arrays import Ragged, offsets_of
 from lendmart.llm.bm25 import Bm25, ShardIndex, inverse_frequencies
 from lendmart.llm.vocabulary import tokenizer_file
@@ -65,6 +65,13 @@ def test_documents_of_one_topic_share_sequences(spark, vocabulary):
     assert sum(mixed) <= 2 < len(mixed) / 10
 
 
+@pytest.mark.parametrize("prefetched", [1, corpus_index.PREFETCHED_HITS])
+def test_seeds_find_the_same_neighbours_in_many_shards_as_in_one(corpus, vocabulary, monkeypatch, prefetched):
+    monkeypatch.setattr(corpus_index, "PREFETCHED_HITS", prefetched)
+    one, many = (packing.pack(corpus.repartition(3), vocabulary, 1, shard_tokens=size) for size in (10**9, 20_000))
+    assert set(rows_of(many)) == set(rows_of(one)) and many.count() == one.count()
+
+
 def test_odd_rows_over_several_shards_whatever_the_partitioning(spark, vocabulary, ids_of):
     rows = [*ODD_ROWS, *UNKEYED_ROWS, (900, "before<|endoftext|>after")]
     one, other = (
