@@ -72,6 +72,24 @@ def test_seeds_find_the_same_neighbours_in_many_shards_as_in_one(corpus, vocabul
     assert set(rows_of(many)) == set(rows_of(one)) and many.count() == one.count()
 
 
+def test_used_up_hits_are_renewed_in_parallel_and_change_no_piece(spark, vocabulary, monkeypatch):
+    # Made-up texts; the last forty are copies of one.
+    words = "cat dog horse cow red blue green pink oak pine elm ash".split()
+    rows = [(n, " ".join(random.Random(min(n, 300)).choices(words, k=5 + min(n, 300) % 40))) for n in range(340)]
+    searched = []
+
+    def search_unused(spark, index, outlines, read_unused, remaining, folder):
+        searched.append(remaining)
+        return corpus_index.search_unused(spark, index, outlines, read_unused, remaining, folder)
+
+    monkeypatch.setattr(corpus_index, "PREFETCHED_HITS", 16)
+    monkeypatch.setattr(packing, "search_unused", search_unused)
+    monkeypatch.setattr(packing, "search_price", lambda *_: lambda remaining: 10)
+    one, many = (packing.pack(documents(spark, rows), vocabulary, 1, 64, size) for size in (10**9, 1000))
+    assert rows_of(many) == rows_of(one)
+    assert len(searched) > 1 and searched == sorted(set(searched), reverse=True)
+
+
 def test_odd_rows_over_several_shards_whatever_the_partitioning(spark, vocabulary, ids_of):
     rows = [*ODD_ROWS, *UNKEYED_ROWS, (900, "before<|endoftext|>after")]
     one, other = (
