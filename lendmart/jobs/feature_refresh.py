@@ -136,11 +136,11 @@ def run_silver(mart: FeatureMart) -> list[TableStatus]:
 
 
 def build_silver_clickstream(mart: FeatureMart) -> TableStatus:
-    return _build(mart, SILVER_CLICKSTREAM, [CLICKSTREAM.name], silver.silver_clicks)
+    return _build(mart, SILVER_CLICKSTREAM, [CLICKSTREAM.name], partial(silver.silver_clicks, sieved=True))
 
 
 def build_silver_loans(mart: FeatureMart) -> TableStatus:
-    return _build(mart, SILVER_LOANS, [LEDGER.name], silver.silver_loans)
+    return _build(mart, SILVER_LOANS, [LEDGER.name], partial(silver.silver_loans, sieved=True))
 
 
 def build_silver_profile(mart: FeatureMart, repairs: silver.Repairs | None = None) -> TableStatus:

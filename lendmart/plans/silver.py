@@ -30,6 +30,7 @@ from lendmart.operators.dedup import keep_lowest
 from lendmart.operators.quality import imputed, winsorized
 from lendmart.operators.quantiles import exact_quantiles
 from lendmart.operators.rows import drop_null_keys, union_all
+from lendmart.operators.sieve import split_repeats
 from lendmart.policy import AGE_RULE, INCOME_CAP_QUANTILE, INCOME_RULE, LOAN_COUNT_RULE
 from lendmart.sources.feeds import (
     ARRIVAL_COLUMNS,
@@ -41,7 +42,6 @@ from lendmart.sources.feeds import (
     FINANCIALS,
     LEDGER,
     LEDGER_NUMBERS,
-    LOAN_DAY,
     Feed,
 )
 
@@ -83,14 +83,27 @@ def keyed(typed: DataFrame) -> DataFrame:
     return drop_null_keys(typed, CUSTOMER_DAY)
 
 
-def silver_loans(bronze: DataFrame) -> DataFrame:
-    """The ledger with one row per loan and date."""
-    return keep_lowest(keyed(typed_loans(bronze)), LOAN_DAY)
+def _one_per_key(bronze: DataFrame, feed: Feed, typed: Callable[[DataFrame], DataFrame], sieved: bool) -> DataFrame:
+    if not sieved:
+        return keep_lowest(keyed(typed(bronze)), feed.key)
+    require_columns(bronze, feed.required, feed.name)
+    # A valid date has one spelling, so equal keys are equal as text, where empty stands for null.
+    digest = F.xxhash64(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in feed.key))
+    repeats, singles = split_repeats(bronze, digest)
+    return union_all([keep_lowest(keyed(typed(repeats)), feed.key), keyed(typed(singles))])
+
+
+def silver_loans(bronze: DataFrame, sieved: bool = False) -> DataFrame:
+    """The ledger with one row per loan and date.
+
+    ``sieved`` scans the keys right away, and then spares the rows of those that occur once a sort and a shuffle.
+    """
+    return _one_per_key(bronze, LEDGER, typed_loans, sieved)
 
 
-def silver_clicks(bronze: DataFrame) -> DataFrame:
-    """The click measures with one row per customer and date."""
-    return keep_lowest(keyed(typed_clicks(bronze)), CUSTOMER_DAY)
+def silver_clicks(bronze: DataFrame, sieved: bool = False) -> DataFrame:
+    """The click measures with one row per customer and date. For ``sieved``, see :func:`silver_loans`."""
+    return _one_per_key(bronze, CLICKSTREAM, typed_clicks, sieved)
 
 
 class Repairs(NamedTuple):
