@@ -8,7 +8,7 @@ joins the list. Text is parsed once, when it lands, and the statistics come from
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,9 +18,10 @@ from lendmart.jobs.feature_refresh import FEATURE_STORE, LAYERS, SILVER_CLICKSTR
 from lendmart.jobs.silver_merges import silver_table
 from lendmart.operators.changes import changed_rows
 from lendmart.operators.columns import select_columns
-from lendmart.operators.dedup import key_filter, with_keys_in
+from lendmart.operators.dedup import key_filter
 from lendmart.operators.quantiles import tallied_quantiles, value_tally
 from lendmart.operators.rows import stamp, union_all
+from lendmart.operators.sieve import KeySieve, key_digest
 from lendmart.operators.skew import even_join
 from lendmart.plans import features, silver
 from lendmart.runtime import concurrently, materialize, small_frame
@@ -65,10 +66,11 @@ class IncrementalMart:
         return MonthlyLog(self.spark, files.join(self.root, "silver", feed.name))
 
     def table(self, name: str) -> MergedTable:
+        """A silver or gold table. Its whole states are too large to be shuffled once more for writing."""
         path = files.join(self.root, LAYERS[name], name)
         if feed := {SILVER_LOANS: LEDGER, SILVER_CLICKSTREAM: CLICKSTREAM}.get(name):
-            return silver_table(self.spark, path, feed)
-        return MergedTable(self.spark, path, CUSTOMER_DAY if name == SILVER_PROFILE else LOAN_DAY)
+            return replace(silver_table(self.spark, path, feed), gather_states=False)
+        return MergedTable(self.spark, path, CUSTOMER_DAY if name == SILVER_PROFILE else LOAN_DAY, gather_states=False)
 
     @property
     def tallies(self) -> BatchLog:
@@ -189,14 +191,14 @@ def _update_features(mart: IncrementalMart, batch_id: int, touched: DataFrame) -
     earliest = stale.agg(F.min("stale_from")).first()[0]
     if earliest is None:
         return 0
-    with_stale_date, of_customers = even_join(stale, "customer_id", "inner"), key_filter(stale, "customer_id")
-
-    def stale_rows(rows: DataFrame) -> DataFrame:
-        recent = with_stale_date(rows.where(from_month_of(earliest)))
-        return select_columns(recent.where("snapshot_date >= stale_from"), rows.columns)
-
-    wanted = materialize(mart.table(SILVER_LOANS).read(stale_rows))
-    rebuilt = features.feature_store(*(table.read(of_customers) for table in _silver_tables(mart)), rows=wanted)
-    store = mart.table(FEATURE_STORE)
-    before = store.read(lambda rows: with_keys_in(rows.where(from_month_of(earliest)), wanted.select(*LOAN_DAY)))
+    # Rows of other customers or keys that slip through the filters match nothing that is wanted.
+    of_customers, recent = key_filter(stale, "customer_id", exact=False), from_month_of(earliest)
+    loans = mart.table(SILVER_LOANS).read(lambda rows: of_customers(rows.where(recent)), many=True)
+    stale_loans = even_join(stale, "customer_id", "inner")(loans).where("snapshot_date >= stale_from")
+    reads = [partial(table.read, of_customers, many=True) for table in _silver_tables(mart)]
+    pick = partial(materialize, select_columns(stale_loans, loans.columns))
+    wanted, *histories = concurrently(mart.spark, [pick, *reads])
+    rebuilt = features.feature_store(*histories, rows=wanted)
+    store, wanted_keys = mart.table(FEATURE_STORE), KeySieve(wanted, key_digest(LOAN_DAY))
+    before = store.read(lambda rows: wanted_keys.caught(rows.where(recent)))
     return store.append(_numbered(changed_rows(before, rebuilt, LOAN_DAY), batch_id))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.names import quoted
 from lendmart.operators.columns import other_columns, select_columns, string_columns, text_array
+from lendmart.operators.sieve import KeySieve, key_digest
 from lendmart.operators.skew import even_join
 from lendmart.runtime import materialize
 
@@ -67,17 +68,22 @@ def with_hot_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
     return even_join(materialize(keys).select(key), "_key", "semi")(df.select("*", key)).drop("_key")
 
 
-def without_keys_in(df: DataFrame, keys: DataFrame) -> DataFrame:
-    return df.alias("rows").join(keys.alias("keys"), same_key(keys.columns, "rows", "keys"), "anti")
+def listed_values(wanted: DataFrame, name: str) -> list | None:
+    """A column's different values, or None if there are too many to look them up as a list."""
+    listed = [value for (value,) in wanted.select(name).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    return listed if len(listed) <= MAX_LISTED_KEYS else None
 
 
-def key_filter(wanted: DataFrame, name: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that keeps the rows of any table whose column ``name`` has a value found in ``wanted``."""
-    values = wanted.select(name).distinct()
-    listed = [value for (value,) in values.limit(MAX_LISTED_KEYS + 1).collect()]
-    if len(listed) <= MAX_LISTED_KEYS:
+def key_filter(wanted: DataFrame, name: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of any table whose column ``name`` has a value found in ``wanted``.
+
+    Unless it has to be ``exact``, it may keep some other rows too, and never shuffles.
+    """
+    if (listed := listed_values(wanted, name)) is not None:
         return lambda rows: rows.where(F.col(name).isin(listed))
-    matching = even_join(values, name, "semi")
+    if not exact:
+        return KeySieve(wanted, key_digest([name])).caught
+    matching = even_join(wanted.select(name).distinct(), name, "semi")
     return lambda rows: select_columns(matching(rows), rows.columns)
 
 

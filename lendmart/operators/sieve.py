@@ -1,14 +1,21 @@
 """Telling without a shuffle which rows cannot have one of many keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.names import quoted
 from lendmart.runtime import MAX_BROADCAST_BYTES, materialize
 
 # A broadcast row of a slot and two numbers takes about 40 bytes.
 SLOTS = MAX_BROADCAST_BYTES // 40
 
 
+def key_digest(key: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, key))
+
+
 def slot_of(digest: Column) -> Column:
     """A 64-bit hash as one of so few values that a table with a row for each can always be broadcast."""
     return F.pmod(digest, F.lit(SLOTS))

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -41,14 +41,19 @@ class MonthlyLog(BatchLog):
     """A log whose batches have a folder per month, sorted by customer. Its rows are read with their ``MONTH``.
 
     A batch's mark holds its schema, so a reader opens no file of a month that it does not ask for.
+    Without ``gather`` the rows are not shuffled for writing, and every task leaves a file in each of its months.
     """
 
+    gather: bool = True
+
     mark = "_schema.json"
 
     def write(self, rows: DataFrame, batch_id: int) -> int:
         table = self.batch(batch_id)
-        # Rebalancing gathers a small month in one task, and shares a large one among several.
-        by_month = rows.withColumn(MONTH, snapshot_month()).hint("rebalance", MONTH)
+        by_month = rows.withColumn(MONTH, snapshot_month())
+        if self.gather:
+            # Rebalancing gathers a small month in one task, and shares a large one among several.
+            by_month = by_month.hint("rebalance", MONTH)
         row_count = table.replace(by_month.sortWithinPartitions(MONTH, "customer_id"), partition_by=[MONTH])
         draft, mark = (files.join(table.path, name) for name in ("_draft", self.mark))
         files.publish_text(self.spark, rows.schema.toNullable().json(), draft, mark)
@@ -69,15 +74,21 @@ class MergedTable(ChangeLog):
     of it or none, and settle it against the older rows by the same rule. There must be one writer at a time.
     """
 
+    gather_states: bool = True
+
     log_type = MonthlyLog
 
+    @property
+    def _states(self) -> MonthlyLog:
+        return replace(super()._states, gather=self.gather_states)
+
     def merge(self, batch: DataFrame) -> int:
         """Merge rows, among which keys may repeat. Returns the number of their keys."""
         return self.append(self.choose(batch.withColumn("batch_id", F.lit(0)), self.key).drop("batch_id"))
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, many: bool = False) -> DataFrame:
         """Each key's current row. ``only`` picks whole keys from the stored rows, which have their ``MONTH``."""
-        return super().read(only).drop(MONTH)
+        return super().read(only, many).drop(MONTH)
 
     def append(self, rows: DataFrame) -> int:
         """Merge rows that already have a key each."""

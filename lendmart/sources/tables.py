@@ -8,10 +8,9 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators.columns import select_columns
-from lendmart.operators.dedup import keep_lowest, with_keys_in, without_keys_in
+from lendmart.operators.dedup import keep_lowest
 from lendmart.operators.rows import union_all
-from lendmart.runtime import is_small
+from lendmart.operators.sieve import KeySieve, key_digest
 from lendmart.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -118,8 +117,11 @@ class ChangeLog:
             self._states.write(self.read(), batch_id)
         return row_count
 
-    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Each key's current row. ``only`` picks whole keys from the stored rows, before any is shuffled."""
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None, many: bool = False) -> DataFrame:
+        """Each key's current row. ``only`` picks whole keys from the stored rows, before any is shuffled.
+
+        If it picks ``many``, or all are read, the changed keys are scanned first to spare the others the shuffle.
+        """
         last_state, later = self._in_use()
         parts = [log.numbered(ids) for log, ids in ((self._states, last_state), (self.changes, later)) if ids]
         if not parts:
@@ -127,13 +129,11 @@ class ChangeLog:
         parts = list(map(only, parts)) if only else parts
         if not later:
             return parts[0].drop("batch_id")
-        changed = select_columns(parts[-1], self.key)
-        if only or not last_state or not is_small(changed):
+        if not last_state or (only and not many):
             return self.choose(union_all(parts), self.key).drop("batch_id")
-        # Few keys have changed, so the rest of the state needs no shuffle.
-        (state, changes), changed = parts, F.broadcast(changed.distinct())
-        contested = self.choose(union_all([with_keys_in(state, changed), changes]), self.key)
-        return union_all([contested, without_keys_in(state, changed)]).drop("batch_id")
+        state, changes = parts
+        contested, settled = KeySieve(changes, key_digest(self.key)).split(state)
+        return union_all([self.choose(union_all([contested, changes]), self.key), settled]).drop("batch_id")
 
     def superseded_folders(self) -> list[str]:
         """The folders that the last state has made needless. A retention job may remove them."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lendmart.operators import sieve
 from lendmart.plans import silver
 from lendmart.sources.feeds import LEDGER
+from lendmart.sources.tables import ChangeLog, last_published
 from tests.support import feed_rows, rows_of
 
 
@@ -27,3 +28,17 @@ def test_only_repeated_ledger_rows_are_compared(spark, monkeypatch):
     monkeypatch.setattr(silver, "keep_lowest", lambda df, key: compared.append(df.count()) or keep_lowest(df, key))
     assert rows_of(silver.silver_loans(bronze, sieved=True)) == expected
     assert (len(expected), compared) == (21, [2])
+
+
+def test_unchanged_rows_are_not_compared_however_large_the_changes(spark, tmp_path, monkeypatch):
+    def choose(versions, key):
+        compared.append(versions.count())
+        return last_published(versions, key)
+
+    monkeypatch.setattr("lendmart.runtime.MAX_BROADCAST_BYTES", 0)
+    log, compared = ChangeLog(spark, str(tmp_path), ["id"], batches_per_state=2, choose=choose), []
+    log.publish(spark.range(100).selectExpr("id", "1 AS x"), 1)
+    log.publish(spark.range(97, 102).selectExpr("id", "2 AS x"), 2)
+    assert rows_of(log.read()) == [(n, 1 + (n >= 97)) for n in range(102)]
+    assert rows_of(log.read(lambda rows: rows.where("id IN (5, 98)"), many=True)) == [(5, 1), (98, 2)]
+    assert compared[-2:] == [8, 2]
