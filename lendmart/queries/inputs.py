@@ -30,8 +30,9 @@ from lendmart.sources.tables import ParquetTable
 def export_csv(spark: SparkSession, rows: Mapping[Feed, DataFrame], folder: str) -> dict[str, str]:
     """Write feeds as the headered CSV sources that the loading jobs take, and return their paths by name."""
     paths = {feed.name: files.join(folder, feed.name) for feed in rows}
-    writes = [partial(csv.write_csv, df.drop(*ARRIVAL_COLUMNS), paths[feed.name]) for feed, df in rows.items()]
-    concurrently(spark, writes)
+    # Files that may hold line breaks cannot be split in any case, so compressing them costs no parallelism.
+    write = partial(csv.write_csv, gzip=True)
+    concurrently(spark, [partial(write, df.drop(*ARRIVAL_COLUMNS), paths[feed.name]) for feed, df in rows.items()])
     return paths
 
 

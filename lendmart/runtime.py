@@ -16,6 +16,8 @@ from lendmart.sources import files
 
 MAX_CONCURRENT_ACTIONS = 8
 
+TABLE_CODEC = "zstd"
+
 # The most that is broadcast of anything that grows with the data, as measured by `text_size`.
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -45,7 +47,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = files.join(scratch_folder(spark), "rows")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=TABLE_CODEC)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,6 +16,9 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": 2_000_000,
 }
 
+# Higher levels take much longer and save little more.
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 def read_options(multiline: bool) -> dict:
     """Options for reading. Files whose headers disagree fail, rather than fill each other's columns."""
@@ -36,6 +39,6 @@ def read_typed_csv(spark: SparkSession, path: str, multiline: bool = False) -> D
     return with_inferred_types(read_csv(spark, path, multiline))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", gzip: bool = False) -> None:
     """Write a folder of CSV files that ``read_csv(..., multiline=True)`` reads back unchanged."""
-    df.write.options(**WRITE_OPTIONS).mode(mode).csv(path)
+    df.write.options(**WRITE_OPTIONS, **(_GZIP_OPTIONS if gzip else {})).mode(mode).csv(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendmart.operators.dedup import keep_lowest
 from lendmart.operators.rows import union_all
 from lendmart.operators.sieve import KeySieve, key_digest
+from lendmart.runtime import TABLE_CODEC
 from lendmart.sources import files
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -40,7 +41,8 @@ class ParquetTable:
         """Store ``df`` in place of the table. Returns its rows, counted during the write."""
         written = Observation()
         counted = df.observe(written, F.count("*").alias("rows"))
-        counted.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*partition_by).parquet(self.path)
+        writer = counted.write.mode("overwrite").option(_MARK_SUCCESS, True).partitionBy(*partition_by)
+        writer.parquet(self.path, compression=TABLE_CODEC)
         return written.get["rows"]
 
 

@@ -1,12 +1,15 @@
 """Rows that jobs need not shuffle, and bytes that they need not write. All rows are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lendmart.operators import sieve
 from lendmart.plans import silver
+from lendmart.queries.inputs import export_csv
+from lendmart.sources.csv import read_csv
 from lendmart.sources.feeds import LEDGER
-from lendmart.sources.tables import ChangeLog, last_published
+from lendmart.sources.tables import ChangeLog, ParquetTable, last_published
 from tests.support import feed_rows, rows_of
 
 
@@ -42,3 +45,14 @@ def test_unchanged_rows_are_not_compared_however_large_the_changes(spark, tmp_pa
     assert rows_of(log.read()) == [(n, 1 + (n >= 97)) for n in range(102)]
     assert rows_of(log.read(lambda rows: rows.where("id IN (5, 98)"), many=True)) == [(5, 1), (98, 2)]
     assert compared[-2:] == [8, 2]
+
+
+def test_sources_and_tables_are_stored_compressed_and_read_back_whole(spark, tmp_path):
+    rows = feed_rows(spark, LEDGER, {"loan_id": ' two\n"lines", é '}, {"customer_id": "A"})
+    source = export_csv(spark, {LEDGER: rows}, str(tmp_path))[LEDGER.name]
+    table = ParquetTable(spark, str(tmp_path / "table"))
+    table.replace(read_csv(spark, source, multiline=True))
+    assert rows_of(table.read()) == rows_of(rows, *LEDGER.columns)
+    assert {path.suffix for path in (tmp_path / LEDGER.name).glob("part-*")} == {".gz"}
+    stored = [pq.read_metadata(path) for path in (tmp_path / "table").glob("part-*")]
+    assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
