@@ -67,8 +67,11 @@ def click_features(clicks: DataFrame, only_on: DataFrame | None = None) -> DataF
     measures = select_columns(clicks, CLICKSTREAM.columns)
     if only_on is None:
         return rolling(measures, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS)
-    # Marking comes before the window, while the rows are half as wide.
-    marked = measures.join(only_on.selectExpr(*CUSTOMER_DAY, "count > 0 AS _listed"), list(CUSTOMER_DAY), "left")
+    # With one list of dates per customer, the join and the window share a shuffle. The calendar bounds a list.
+    days = only_on.groupBy("customer_id").agg(F.expr("collect_list(IF(count > 0, snapshot_date, NULL)) AS _days"))
+    marked = measures.join(days, "customer_id", "left").select(
+        *measures.columns, F.expr("array_contains(_days, snapshot_date) AS _listed")
+    )
     return rolling(marked, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS).where("_listed").drop("_listed")
 
 

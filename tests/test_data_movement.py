@@ -1,16 +1,19 @@
 """Rows that jobs need not shuffle, and bytes that they need not write. All rows are made up for the tests."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lendmart.operators import sieve
-from lendmart.plans import silver
+from lendmart.operators.temporal import counted_timeline
+from lendmart.plans import features, silver
 from lendmart.queries.inputs import export_csv
 from lendmart.sources.csv import read_csv
-from lendmart.sources.feeds import LEDGER
+from lendmart.sources.feeds import CLICKSTREAM, CUSTOMER_DAY, LEDGER
 from lendmart.sources.tables import ChangeLog, ParquetTable, last_published
-from tests.support import feed_rows, rows_of
+from tests.support import day, feed_rows, plan_of, rows_of
 
 
 @pytest.mark.parametrize("slots, most", [(1, 5000), (sieve.SLOTS, 505)])
@@ -56,3 +59,12 @@ def test_sources_and_tables_are_stored_compressed_and_read_back_whole(spark, tmp
     assert {path.suffix for path in (tmp_path / LEDGER.name).glob("part-*")} == {".gz"}
     stored = [pq.read_metadata(path) for path in (tmp_path / "table").glob("part-*")]
     assert {file.row_group(0).column(0).compression for file in stored if file.num_rows} == {"ZSTD"}
+
+
+def test_clicks_are_shuffled_once_for_their_timeline_and_their_windows(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [{"customer_id": "A", "snapshot_date": f"2024-01-0{n}", "fe_1": str(n)} for n in (1, 2, 3)]
+    clicks = silver.typed_clicks(feed_rows(spark, CLICKSTREAM, *rows))
+    rolled = features.click_features(clicks, counted_timeline([clicks.where("fe_1 = 2")], CUSTOMER_DAY))
+    assert re.findall("Exchange|Join", plan_of(rolled))[0] == "Join"
+    assert rows_of(rolled, "snapshot_date", "fe_1_sum_90d") == [(day("2024-01-02"), 3)]
