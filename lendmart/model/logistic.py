@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from enum import StrEnum
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -123,20 +125,37 @@ def log_outcome(outcome: Outcome, counts: LabelCounts, settings: FitSettings) ->
     log.log(logging.INFO if expected else logging.WARNING, "the fit on %d examples %s", counts.rows, outcome)
 
 
+def _error_terms(rows: DataFrame, weights: tuple[float, ...]) -> DataFrame:
+    """By ``position`` of a weight: the mean and worst error, its covariance with the feature, and the feature's spread.
+
+    Each batch of rows is reduced as one matrix, and only the batches' moments are combined.
+    """
+
+    def moments(batches):
+        for batch in filter(len, batches):
+            values = np.insert(batch["features"].flatten().to_numpy().reshape(len(batch), -1), 0, 1, axis=1)
+            errors = (1 + np.tanh(np.einsum("ij,j", values, weights) / 2)) / 2 - batch["label"].to_numpy()
+            values -= (means := values.mean(axis=0))
+            shared = {"n": len(batch), "error": errors.mean(), "worst": np.abs(errors).max()}
+            sums = {"products": np.einsum("i,ij", errors, values), "squares": np.einsum("ij,ij->j", values, values)}
+            columns = {name: np.full(len(weights), value, float) for name, value in shared.items()}
+            yield pa.record_batch({"position": np.arange(len(weights)), **columns, "mean": means, **sums})
+
+    schema = "position long, n double, error double, worst double, mean double, products double, squares double"
+    batches = rows.select("label", "features").mapInArrow(moments, schema)
+    overall = "OVER (PARTITION BY position)"
+    shifted = batches.selectExpr("*", f"mean - sum(n * mean) {overall} / sum(n) {overall} AS shift")
+    return shifted.groupBy("position").agg(
+        F.expr("sum(n * error) / sum(n) AS mean_error"),
+        F.expr("max(worst) AS worst_error"),
+        F.expr("sum(products + n * shift * error) / sum(n) AS slope"),
+        F.expr("sqrt(sum(squares + n * shift * shift) / (sum(n) - 1)) AS spread"),
+    )
+
+
 def _outcome(rows: DataFrame, weights: tuple[float, ...], settings: FitSettings) -> Outcome:
     """The optimiser also stops when it merely gains too little, so an early stop is checked against the gradient."""
-    scored = with_scores(rows, F.col("features"), F.lit(list(weights)))
-    cells = scored.select(
-        (F.col("probability") - F.col("label")).alias("error"),
-        F.posexplode(F.array_prepend("features", 1.0)).alias("position", "value"),
-    )
-    terms = cells.groupBy("position").agg(
-        F.avg("error").alias("mean_error"),
-        F.max(F.abs("error")).alias("worst_error"),
-        F.covar_pop("error", "value").alias("slope"),
-        F.stddev("value").alias("spread"),
-    )
-    intercept, *features = sorted(terms.collect())
+    intercept, *features = sorted(_error_terms(rows, weights).collect())
     if intercept.worst_error < DECISION_THRESHOLD and not settings.penalty:
         return Outcome.SEPARABLE
     gradient = [intercept.mean_error] + [

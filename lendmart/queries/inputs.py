@@ -100,6 +100,11 @@ class FeedFolder:
     def clicks(self) -> DataFrame:
         return silver.silver_clicks(self.raw(CLICKSTREAM))
 
+    @cached_property
+    def sieved_clicks(self) -> DataFrame:
+        """The same rows as :attr:`clicks`. A first pass over their keys pays where all measures are read."""
+        return silver.silver_clicks(self.raw(CLICKSTREAM), sieved=True)
+
     @cached_property
     def ledger(self) -> DataFrame:
         return self.text(LEDGER)
@@ -127,7 +132,7 @@ class FeedFolder:
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Some silver loan rows with the features that the feature store gives them."""
-        return features.feature_store(self.loan_rows, self.profile, self.clicks, rows)
+        return features.feature_store(self.loan_rows, self.profile, self.sieved_clicks, rows)
 
     @cached_property
     def openings(self) -> DataFrame:
@@ -137,8 +142,8 @@ class FeedFolder:
     @cached_property
     def examples(self) -> DataFrame:
         """The training set. Features are attached after the opening rows are chosen, not to every row."""
-        openings, _ = concurrently(self.spark, [lambda: self.openings, lambda: self.profile])
-        return examples.training_columns(self.with_features(openings))
+        concurrently(self.spark, [lambda: self.openings, lambda: self.profile, lambda: self.sieved_clicks])
+        return examples.training_columns(self.with_features(self.openings))
 
     def profile_examples(self, columns: Sequence[str]) -> DataFrame:
         """The loans of the training set with some profile columns. Clicks are not read."""

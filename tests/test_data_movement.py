@@ -2,14 +2,17 @@
 
 import re
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.model import logistic
 from lendmart.operators import sieve
 from lendmart.operators.temporal import counted_timeline
 from lendmart.plans import features, silver
 from lendmart.queries.inputs import export_csv
+from lendmart.runtime import small_frame
 from lendmart.sources.csv import read_csv
 from lendmart.sources.feeds import CLICKSTREAM, CUSTOMER_DAY, LEDGER
 from lendmart.sources.tables import ChangeLog, ParquetTable, last_published
@@ -68,3 +71,14 @@ def test_clicks_are_shuffled_once_for_their_timeline_and_their_windows(spark, co
     rolled = features.click_features(clicks, counted_timeline([clicks.where("fe_1 = 2")], CUSTOMER_DAY))
     assert re.findall("Exchange|Join", plan_of(rolled))[0] == "Join"
     assert rows_of(rolled, "snapshot_date", "fe_1_sum_90d") == [(day("2024-01-02"), 3)]
+
+
+def test_the_gradient_of_a_fit_is_checked_without_a_row_per_cell(spark):
+    values, labels = np.arange(80.0).reshape(40, 2) ** 2 + [0, 1e9], np.arange(40) % 2
+    rows = small_frame(spark, zip(labels.tolist(), values.tolist()), "label int, features array<double>")
+    terms = logistic._error_terms(rows.repartition(3), (-1.0, 0.001, 0.0))
+    assert "Generate" not in plan_of(terms)
+    errors = 1 / (1 + np.exp(1 - 0.001 * values[:, 0])) - labels
+    for found, column in zip(rows_of(terms)[1:], values.T, strict=True):
+        slope = np.cov(errors, column, bias=True)[0, 1]
+        assert found[1:] == pytest.approx((errors.mean(), np.abs(errors).max(), slope, column.std(ddof=1)))
