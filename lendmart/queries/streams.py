@@ -30,7 +30,7 @@ def stored_profiles(folder: FeedFolder) -> HistoryTable:
 
 def stored_clicks(folder: FeedFolder) -> HistoryTable:
     history = HistoryTable(folder.scratch_table("click_history"))
-    history.replace(features.click_history(features.click_features(folder.clicks)))
+    history.replace(features.click_history(features.click_features(folder.sieved_clicks)))
     return history
 
 

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.operators.dedup import key_filter
+from lendmart.operators.dedup import listed_values
+from lendmart.operators.sieve import key_digest, slot_of
 from lendmart.sources.tables import ParquetTable
 
 _BUCKET, _VALID_UNTIL = "_bucket", "_valid_until"
@@ -26,18 +27,31 @@ class HistoryTable:
         """Store a history as it is to be attached, so with its values already carried forward."""
         following = F.lead("snapshot_date").over(Window.partitionBy("customer_id").orderBy("snapshot_date"))
         valid_until = F.coalesce(following, F.lit(date.max)).alias(_VALID_UNTIL, metadata={"buckets": self.buckets})
-        rows = history.select("*", valid_until, _bucket(self.buckets).alias(_BUCKET)).hint("rebalance", _BUCKET)
+        rows = history.select("*", valid_until, _bucket(self.buckets).alias(_BUCKET))
         row_count = self.table.replace(rows.sortWithinPartitions(_BUCKET, "customer_id"), partition_by=[_BUCKET])
         # Without rows there is no bucket, and so no file that would tell a reader the columns.
         return row_count or self.table.replace(rows.limit(0))
 
     def rows_for(self, batch: DataFrame) -> DataFrame:
-        """The part of the history that an as-of join of ``batch`` can match. Its limits reach the scan."""
+        """The part of the history that an as-of join of ``batch`` can match. Its limits reach the scan.
+
+        The history is never shuffled. A batch of many customers may therefore get some rows that match nothing.
+        """
         stored = self.table.read()
         in_use = F.collect_set(_bucket(stored.schema[_VALID_UNTIL].metadata["buckets"]))
         buckets, first, last = batch.agg(in_use, F.min("snapshot_date"), F.max("snapshot_date")).first()
         in_reach = F.col(_BUCKET).isin(buckets) & (F.col("snapshot_date") <= last) & (F.col(_VALID_UNTIL) > first)
-        return key_filter(batch, "customer_id")(stored.where(in_reach)).drop(_BUCKET, _VALID_UNTIL)
+        rows, customers = stored.where(in_reach), listed_values(batch, "customer_id")
+        rows = _in_own_span(rows, batch) if customers is None else rows.where(F.col("customer_id").isin(customers))
+        return rows.drop(_BUCKET, _VALID_UNTIL)
+
+
+def _in_own_span(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows that hold between their customer's first and last date. Customers of one slot share their dates."""
+    slot, date_of_row = slot_of(key_digest(["customer_id"])), F.col("snapshot_date")
+    ends = F.min(date_of_row).alias("_first"), F.max(date_of_row).alias("_last")
+    holds = (slot == F.col("_slot")) & (date_of_row <= F.col("_last")) & (F.col(_VALID_UNTIL) > F.col("_first"))
+    return stored.join(F.broadcast(batch.groupBy(slot.alias("_slot")).agg(*ends)), holds, "semi")
 
 
 def _bucket(buckets: int) -> Column:

@@ -15,6 +15,7 @@ from lendmart.queries.inputs import export_csv
 from lendmart.runtime import small_frame
 from lendmart.sources.csv import read_csv
 from lendmart.sources.feeds import CLICKSTREAM, CUSTOMER_DAY, LEDGER
+from lendmart.sources.histories import HistoryTable
 from lendmart.sources.tables import ChangeLog, ParquetTable, last_published
 from tests.support import day, feed_rows, plan_of, rows_of
 
@@ -82,3 +83,12 @@ def test_the_gradient_of_a_fit_is_checked_without_a_row_per_cell(spark):
     for found, column in zip(rows_of(terms)[1:], values.T, strict=True):
         slope = np.cov(errors, column, bias=True)[0, 1]
         assert found[1:] == pytest.approx((errors.mean(), np.abs(errors).max(), slope, column.std(ddof=1)))
+
+
+def test_one_late_row_does_not_fetch_the_past_of_every_customer(spark, tmp_path):
+    schema, days = "customer_id string, snapshot_date date", [day(f"2024-0{month}-01") for month in (1, 2, 3)]
+    history = HistoryTable(ParquetTable(spark, str(tmp_path)), buckets=2)
+    history.replace(small_frame(spark, [(f"c{n}", at) for n in range(400) for at in days], schema))
+    batch = [("c0", day("2024-01-15")), *((f"c{n}", day("2024-03-15")) for n in range(1, 300))]
+    expected = [("c0", days[0]), *((f"c{n}", days[2]) for n in range(1, 300))]
+    assert rows_of(history.rows_for(small_frame(spark, batch, schema))) == sorted(expected)
