@@ -24,6 +24,7 @@ MIN_CATEGORY_SHARE = 0.01
 _MISSING = "-1e30D"
 
 _ROWS_PER_TASK = 4000
+_MAX_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -65,6 +66,13 @@ class Challenger:
         return cls(**encoding, forest=RandomForestClassificationModel.load(path) if files.exists(spark, path) else None)
 
 
+def training_tasks(spark: SparkSession, rows: int) -> int:
+    """Each task sends a histogram per tree node, however few its rows. Only memory warrants more tasks than cores."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(spark.sparkContext.defaultParallelism, math.ceil(rows / _MAX_ROWS_PER_TASK))
+    return min(math.ceil(rows / _ROWS_PER_TASK), needed, most)
+
+
 def train(
     examples: DataFrame, numbers: Sequence[str], categories: Sequence[str], trees: int = 80, depth: int = 8
 ) -> Challenger:
@@ -76,9 +84,7 @@ def train(
     if not counts.has_both_labels:
         return model
     # The trees draw their rows by position, so every loan is given a fixed one.
-    most_tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(math.ceil(counts.rows / _ROWS_PER_TASK), most_tasks)
-    rows = examples.repartition(tasks, *LOAN).sortWithinPartitions(*LOAN)
+    rows = examples.repartition(training_tasks(examples.sparkSession, counts.rows), *LOAN).sortWithinPartitions(*LOAN)
     learner = RandomForestClassifier(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=25, featureSubsetStrategy="onethird", seed=SEED
     )

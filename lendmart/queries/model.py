@@ -10,7 +10,7 @@ from lendmart.jobs.modelling import SCORECARD_FEATURES
 from lendmart.model import challenger, examples, scorecard, validation
 from lendmart.model.logistic import TO_CONVERGENCE, LogisticModel
 from lendmart.operators import roc
-from lendmart.operators.columns import melt
+from lendmart.operators.columns import melt, select_columns
 from lendmart.operators.correlation import pairwise_correlations
 from lendmart.operators.rows import split_at
 from lendmart.plans.features import pack_clicks
@@ -168,9 +168,11 @@ def credit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def challenger_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every example's default probability by a stored random forest that saw the training period only."""
     folder = FeedFolder(spark, data_dir)
-    known = materialize(folder.with_features(folder.openings))
+    openings = folder.with_features(folder.openings)
+    numbers = examples.feature_names(openings)
+    known = materialize(select_columns(openings, (*LOAN, *examples.LABEL, *SEGMENTS, *numbers)))
     earlier, _ = split_at(known, "label_date", OUT_OF_TIME_START)
-    challenger.train(earlier, examples.feature_names(known), SEGMENTS).save(spark, folder.scratch("challenger"))
+    challenger.train(earlier, numbers, SEGMENTS).save(spark, folder.scratch("challenger"))
     scored = challenger.Challenger.load(spark, folder.scratch("challenger")).score(known)
     period = temporal_split(scored["label_date"], OUT_OF_TIME_START).alias("dataset_split")
     scores = materialize(scored.select(*LOAN, "label", period, "probability"))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendmart.model import logistic
+from lendmart.model import challenger, logistic
 from lendmart.operators import sieve
 from lendmart.operators.temporal import counted_timeline
 from lendmart.plans import features, silver
@@ -92,3 +92,9 @@ def test_one_late_row_does_not_fetch_the_past_of_every_customer(spark, tmp_path)
     batch = [("c0", day("2024-01-15")), *((f"c{n}", day("2024-03-15")) for n in range(1, 300))]
     expected = [("c0", days[0]), *((f"c{n}", days[2]) for n in range(1, 300))]
     assert rows_of(history.rows_for(small_frame(spark, batch, schema))) == sorted(expected)
+
+
+def test_a_forest_gets_more_tasks_than_cores_only_for_memory(spark, configure):
+    configure("spark.sql.shuffle.partitions", "600")
+    tasks = [challenger.training_tasks(spark, rows) for rows in (100, 1_000_000, 10_000_000)]
+    assert tasks == [1, spark.sparkContext.defaultParallelism, 40]
