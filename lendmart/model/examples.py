@@ -11,6 +11,7 @@ from lendmart.operators.columns import melt, numeric_columns, other_columns, sel
 from lendmart.operators.dedup import keep_lowest, lowest
 from lendmart.operators.roc import LEAKAGE_AUC, approx_auc, exact_auc
 from lendmart.operators.rows import drop_null_keys, one_row_each
+from lendmart.operators.sieve import KeySieve, key_digest
 from lendmart.operators.splits import random_split
 from lendmart.operators.temporal import first_values
 from lendmart.plans import silver
@@ -39,9 +40,13 @@ def opening_rows(loan_rows: DataFrame) -> DataFrame:
 
 
 def opening_features(features: DataFrame) -> DataFrame:
-    """Each identified loan's earliest date in a feature store, and its features on that date."""
+    """Each identified loan's earliest date in a feature store, and its features on that date.
+
+    The dates are found right away, from the keys alone, so that the wide rows of later dates are not aggregated.
+    """
     numbers = select_columns(drop_null_keys(features, LOAN), (*LOAN_DAY, *feature_names(features)))
-    return first_values(numbers, LOAN, "snapshot_date")
+    first_days = numbers.groupBy(*LOAN).agg(F.min("snapshot_date").alias("snapshot_date"))
+    return first_values(KeySieve(first_days, key_digest(LOAN_DAY)).caught(numbers), LOAN, "snapshot_date")
 
 
 def with_labels(openings: DataFrame, labels: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lendmart.model import challenger, logistic
+from lendmart.model import challenger, examples, logistic
 from lendmart.operators import sieve
 from lendmart.operators.temporal import counted_timeline
 from lendmart.plans import features, silver
@@ -98,3 +98,12 @@ def test_a_forest_gets_more_tasks_than_cores_only_for_memory(spark, configure):
     configure("spark.sql.shuffle.partitions", "600")
     tasks = [challenger.training_tasks(spark, rows) for rows in (100, 1_000_000, 10_000_000)]
     assert tasks == [1, spark.sparkContext.defaultParallelism, 40]
+
+
+def test_only_opening_rows_of_the_feature_store_are_aggregated(spark, monkeypatch):
+    rows = [(f"L{n}", "A", day(f"2024-0{month}-01"), float(month)) for n in (1, 2, 3) for month in range(n, 9)]
+    store = small_frame(spark, rows, "loan_id string, customer_id string, snapshot_date date, x double")
+    seen, first_values = [], examples.first_values
+    monkeypatch.setattr(examples, "first_values", lambda df, *key: seen.append(df.count()) or first_values(df, *key))
+    assert rows_of(examples.opening_features(store), "loan_id", "x") == [("L1", 1), ("L2", 2), ("L3", 3)]
+    assert seen == [3]
