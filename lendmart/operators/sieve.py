@@ -31,19 +31,20 @@ def _bits_of(digest: Column) -> Column:
 
 
 class KeySieve:
-    """A Bloom filter of the ``digest`` of some keys, a 64-bit hash. It is built right away, and its size is bounded.
+    """A Bloom filter of the ``digest`` of some keys, a 64-bit hash. Its size is bounded.
 
     Every row with one of the keys is caught, and a few others are: one in a hundred at four million keys. So it
-    only narrows down the input of an exact step, and more keys cost time but never a row.
+    only narrows down the input of an exact step, and more keys cost time but never a row. A ``stored`` one is built
+    once, right away; any other becomes part of each plan that uses it.
     """
 
-    def __init__(self, keys: DataFrame, digest: Column):
+    def __init__(self, keys: DataFrame, digest: Column, stored: bool = True):
         self._digest = digest
         slots = keys.groupBy(slot_of(digest).alias("_slot")).agg(F.bit_or(_bits_of(digest)).alias("_bits"))
-        self._slots = F.broadcast(materialize(slots))
+        self._slots = F.broadcast(materialize(slots) if stored else slots)
 
     def split(self, rows: DataFrame, digest: Column | None = None) -> tuple[DataFrame, DataFrame]:
-        """The rows that may have one of the keys, and the rest. Their ``digest`` is by default formed like the keys'."""
+        """The rows that may have one of the keys, and the rest. ``digest`` defaults to that of the keys."""
         digest = self._digest if digest is None else digest
         bits = _bits_of(digest)
         listed = (slot_of(digest) == F.col("_slot")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)

@@ -122,7 +122,7 @@ class ChangeLog:
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None, many: bool = False) -> DataFrame:
         """Each key's current row. ``only`` picks whole keys from the stored rows, before any is shuffled.
 
-        If it picks ``many``, or all are read, the changed keys are scanned first to spare the others the shuffle.
+        If it picks ``many``, or all are read, a filter of the changed keys spares the others the shuffle.
         """
         last_state, later = self._in_use()
         parts = [log.numbered(ids) for log, ids in ((self._states, last_state), (self.changes, later)) if ids]
@@ -134,7 +134,7 @@ class ChangeLog:
         if not last_state or (only and not many):
             return self.choose(union_all(parts), self.key).drop("batch_id")
         state, changes = parts
-        contested, settled = KeySieve(changes, key_digest(self.key)).split(state)
+        contested, settled = KeySieve(changes, key_digest(self.key), stored=False).split(state)
         return union_all([self.choose(union_all([contested, changes]), self.key), settled]).drop("batch_id")
 
     def superseded_folders(self) -> list[str]:
