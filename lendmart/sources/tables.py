@@ -134,7 +134,7 @@ class ChangeLog:
         if not last_state or (only and not many):
             return self.choose(union_all(parts), self.key).drop("batch_id")
         state, changes = parts
-        contested, settled = KeySieve(changes, key_digest(self.key), stored=False).split(state)
+        contested, settled = KeySieve(changes, key_digest(self.key), stored=many).split(state)
         return union_all([self.choose(union_all([contested, changes]), self.key), settled]).drop("batch_id")
 
     def superseded_folders(self) -> list[str]:
