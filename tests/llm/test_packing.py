@@ -9,6 +9,7 @@ from tokenizers import Tokenizer
 from lendmart.llm import corpus_index, packing, queries
 from lendmart.llm.arrays import Ragged, offsets_of
 from lendmart.llm.bm25 import Bm25, ShardIndex, inverse_frequencies
+from lendmart.llm.mapped import map_arrays
 from lendmart.llm.vocabulary import tokenizer_file
 from tests.llm.samples import ODD_ROWS, UNKEYED_ROWS, documents
 from tests.support import rows_of
@@ -90,6 +91,32 @@ def test_used_up_hits_are_renewed_in_parallel_and_change_no_piece(spark, vocabul
     assert len(searched) > 1 and searched == sorted(set(searched), reverse=True)
 
 
+def test_only_likely_seeds_search_ahead_and_all_find_their_best_neighbours(spark, vocabulary, ids_of, monkeypatch):
+    # Made-up texts of common and rare numbers. Every tenth is long, and the last sixty are copies of a short one.
+    def text(number):
+        chance = random.Random(number)
+        return " ".join(str(int(2000 ** chance.random())) for _ in range(3 if number % 10 else 70))
+
+    rows, ahead = [(number, text(min(number, 601))) for number in range(661)], []
+
+    def search_unused(*arguments):
+        paths = corpus_index.search_unused(*arguments)
+        ahead.extend(document for path in paths for document in map_arrays(path)["documents"].tolist())
+        return paths
+
+    monkeypatch.setattr(packing, "search_unused", search_unused)
+    one, many = (packing.pack(documents(spark, rows), vocabulary, 1, 64, size) for size in (10**9, 1000))
+    assert rows_of(many) == rows_of(one)
+    assert set(ahead) == {number for number, words in rows if len(ids_of(words)) > 64}
+
+
+def test_more_equal_neighbours_than_a_search_returns_are_taken_in_order(spark, vocabulary):
+    # Made-up texts: two large groups of copies, taking turns.
+    rows = [(number, ("cat dog", "red blue green")[number % 2]) for number in range(5 * corpus_index.PREFETCHED_HITS)]
+    one, many = (packing.pack(documents(spark, rows), vocabulary, 1, 64, size) for size in (10**9, 1000))
+    assert rows_of(many) == rows_of(one)
+
+
 def test_odd_rows_over_several_shards_whatever_the_partitioning(spark, vocabulary, ids_of):
     rows = [*ODD_ROWS, *UNKEYED_ROWS, (900, "before<|endoftext|>after")]
     one, other = (
