@@ -89,6 +89,30 @@ def rolling(
     return history.selectExpr("*", *totals).selectExpr(*map(quoted, other_columns(history, measures)), *rolled)
 
 
+def rolling_on(
+    history: DataFrame, wanted: DataFrame, by: str, on: str, measures: Sequence[str], days: int
+) -> DataFrame:
+    """The keys and statistics of :func:`rolling` for the rows whose entity and date are ``wanted``, each listed once.
+
+    All rows feed the windows, but each is added only to the wanted windows that hold it. No other window is formed.
+    """
+    entity, day = quoted(by), quoted(on)
+    ends = wanted.join(select_columns(history, (by, on)), grouping_order(wanted, (by, on)), "semi")
+    # With one list of dates per entity, the join and the sums share a shuffle. The calendar bounds a list.
+    lists = ends.groupBy(entity).agg(F.collect_list(day).alias("_ends"))
+    # Adding in date order, as a window does, makes the rounding independent of the order of the input.
+    rows = history.join(lists, by).sortWithinPartitions(entity, day).withColumn("_end", F.explode("_ends"))
+    windows = rows.where(F.datediff("_end", day).between(0, days)).groupBy(entity, F.col("_end").alias(on))
+    formulas = {"sum": "sum({0})", "avg": "try_divide(sum({0}), count({0}))"}
+    return windows.agg(
+        *(
+            F.expr(formulas[statistic].format(quoted(measure))).alias(rolling_name(measure, statistic, days))
+            for measure in measures
+            for statistic in ROLLING_STATISTICS
+        )
+    )
+
+
 def expiring_rolling(history: DataFrame, by: str, on: str, measures: Sequence[str], days: int) -> DataFrame:
     """:func:`rolling` on every date on which a row enters or leaves the window, with ``rows_in_window``.
 

@@ -19,6 +19,7 @@ from lendmart.operators.temporal import (
     latest_values,
     rolling,
     rolling_name,
+    rolling_on,
 )
 from lendmart.policy import CLICK_WINDOW_DAYS, OUT_OF_TIME_START
 from lendmart.sources.feeds import ARRIVAL_COLUMNS, CLICK_MEASURES, CLICKSTREAM, CUSTOMER_DAY, LEDGER
@@ -67,12 +68,7 @@ def click_features(clicks: DataFrame, only_on: DataFrame | None = None) -> DataF
     measures = select_columns(clicks, CLICKSTREAM.columns)
     if only_on is None:
         return rolling(measures, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS)
-    # With one list of dates per customer, the join and the window share a shuffle. The calendar bounds a list.
-    days = only_on.groupBy("customer_id").agg(F.expr("collect_list(IF(count > 0, snapshot_date, NULL)) AS _days"))
-    marked = measures.join(days, "customer_id", "left").select(
-        *measures.columns, F.expr("array_contains(_days, snapshot_date) AS _listed")
-    )
-    return rolling(marked, *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS).where("_listed").drop("_listed")
+    return rolling_on(measures, only_on.where("count > 0"), *CUSTOMER_DAY, CLICK_MEASURES, CLICK_WINDOW_DAYS)
 
 
 def click_history(rolled_clicks: DataFrame) -> DataFrame:

@@ -74,6 +74,18 @@ def test_clicks_are_shuffled_once_for_their_timeline_and_their_windows(spark, co
     assert rows_of(rolled, "snapshot_date", "fe_1_sum_90d") == [(day("2024-01-02"), 3)]
 
 
+def test_only_click_windows_on_the_timeline_are_formed_and_they_round_alike(spark):
+    keys = ("nullif(string(id % 4), '3') AS customer_id", "date_from_unix_date(int(id DIV 4)) AS snapshot_date")
+    measures = (f"IF(id DIV 4 % {n} = 0, NULL, sqrt(id + {n})) AS fe_{n}" for n in range(1, 21))
+    clicks = spark.range(800).where("id % 7 > 0").selectExpr(*keys, *measures).repartition(3)
+    loans = spark.range(0, 1000, 5).where("id % 4 > 0").selectExpr(*keys)
+    rolled = features.click_features(clicks, counted_timeline([loans, loans], CUSTOMER_DAY))
+    assert "Window" not in plan_of(rolled)
+    expected = features.click_features(clicks).join(loans, list(CUSTOMER_DAY), "semi")
+    assert rolled.dtypes == expected.dtypes
+    assert rows_of(rolled) == rows_of(expected) != []
+
+
 def test_the_gradient_of_a_fit_is_checked_without_a_row_per_cell(spark):
     values, labels = np.arange(80.0).reshape(40, 2) ** 2 + [0, 1e9], np.arange(40) % 2
     rows = small_frame(spark, zip(labels.tolist(), values.tolist()), "label int, features array<double>")
