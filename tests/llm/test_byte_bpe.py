@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,6 +47,15 @@ def test_overlapping_merges_agree_with_tiktoken(vocabulary, encoding, texts):
     assert encoded(texts, vocabulary) == encoding.encode_ordinary_batch(texts, num_threads=1)
 
 
+def test_thousands_of_merges_are_replayed_in_a_few_hundred_steps(vocabulary, encoding, monkeypatch):
+    # Made-up texts: every token of the vocabulary, glued to the next.
+    tokens = [bytes(vocabulary.tokens[number]).decode(errors="ignore") for number in range(len(vocabulary))]
+    texts, steps, add = [first + second.strip() for first, second in pairwise(tokens)], [], byte_bpe._PairIndex.add
+    monkeypatch.setattr(byte_bpe._PairIndex, "add", lambda *arguments: steps.append(add(*arguments)))
+    assert encoded(texts, vocabulary) == list(map(encoding.encode_ordinary, texts))
+    assert len(steps) < 500
+
+
 def test_every_code_point_agrees_with_tiktoken(vocabulary, encoding):
     points = [point for point in range(0x40000) if not 0xD800 <= point <= 0xDFFF]
     texts = ["".join(f"{chr(point)}'s" for point in points[start : start + 64]) for start in range(0, len(points), 64)]

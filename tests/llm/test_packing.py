@@ -110,6 +110,32 @@ def test_only_likely_seeds_search_ahead_and_all_find_their_best_neighbours(spark
     assert set(ahead) == {number for number, words in rows if len(ids_of(words)) > 64}
 
 
+def test_the_index_shrinks_while_hits_are_kept_and_no_piece_changes(spark, vocabulary, ids_of, monkeypatch):
+    # Made-up texts of common and rare numbers, of all lengths up to about two windows.
+    def text(number):
+        chance = random.Random(number)
+        return " ".join(str(int(2000 ** chance.random())) for _ in range(number % 70))
+
+    rows, ahead, widths = [(number, text(number)) for number in range(300)], [], []
+
+    def search_unused(*arguments):
+        paths = corpus_index.search_unused(*arguments)
+        ahead.extend(document for path in paths for document in map_arrays(path)["documents"].tolist())
+        return paths
+
+    def narrow_index(spark, index, read_unused, folder):
+        widths.append(int(read_unused().sum()))
+        return corpus_index.narrow_index(spark, index, read_unused, folder)
+
+    monkeypatch.setattr(packing, "BOUNDS_PER_TURN", 1000)
+    monkeypatch.setattr(packing, "search_unused", search_unused)
+    monkeypatch.setattr(packing, "narrow_index", narrow_index)
+    one, many = (packing.pack(documents(spark, rows), vocabulary, 1, 64, size) for size in (10**9, 1000))
+    assert rows_of(many) == rows_of(one)
+    assert sorted(ahead) == [number for number, words in rows if len(ids_of(words)) > 64]
+    assert len(widths) > 1 and all(after <= 0.75 * before for before, after in zip([len(rows), *widths], widths))
+
+
 def test_more_equal_neighbours_than_a_search_returns_are_taken_in_order(spark, vocabulary):
     # Made-up texts: two large groups of copies, taking turns.
     rows = [(number, ("cat dog", "red blue green")[number % 2]) for number in range(5 * corpus_index.PREFETCHED_HITS)]
