@@ -101,7 +101,8 @@ def rolling_on(
     # With one list of dates per entity, the join and the sums share a shuffle. The calendar bounds a list.
     lists = ends.groupBy(entity).agg(F.collect_list(day).alias("_ends"))
     # Adding in date order, as a window does, makes the rounding independent of the order of the input.
-    rows = history.join(lists, by).sortWithinPartitions(entity, day).withColumn("_end", F.explode("_ends"))
+    ordered = history.join(lists.hint("merge"), by).sortWithinPartitions(entity, day)
+    rows = ordered.withColumn("_end", F.explode("_ends"))
     windows = rows.where(F.datediff("_end", day).between(0, days)).groupBy(entity, F.col("_end").alias(on))
     formulas = {"sum": "sum({0})", "avg": "try_divide(sum({0}), count({0}))"}
     return windows.agg(
