@@ -127,12 +127,13 @@ def test_the_index_shrinks_while_hits_are_kept_and_no_piece_changes(spark, vocab
         widths.append(int(read_unused().sum()))
         return corpus_index.narrow_index(spark, index, read_unused, folder)
 
-    monkeypatch.setattr(packing, "BOUNDS_PER_TURN", 1000)
+    monkeypatch.setattr(packing, "BOUNDS_PER_TURN", 0)
     monkeypatch.setattr(packing, "search_unused", search_unused)
     monkeypatch.setattr(packing, "narrow_index", narrow_index)
     one, many = (packing.pack(documents(spark, rows), vocabulary, 1, 64, size) for size in (10**9, 1000))
     assert rows_of(many) == rows_of(one)
-    assert sorted(ahead) == [number for number, words in rows if len(ids_of(words)) > 64]
+    likely = 3 * 64 / spark.sparkContext.defaultParallelism
+    assert sorted(ahead) == [number for number, words in rows if len(ids_of(words)) >= likely]
     assert len(widths) > 1 and all(after <= 0.75 * before for before, after in zip([len(rows), *widths], widths))
 
 
